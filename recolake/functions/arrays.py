@@ -20,3 +20,23 @@ def as_set(values: Column | str) -> Column:
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call instead of one call per entry."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors, in double precision."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda partial, product: partial + product)
+
+
+def unit_vector(vector: Column | str) -> Column:
+    """The vector scaled to length 1, in double precision. A zero vector stays as it is."""
+
+    def divided(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.coalesce(F.try_divide(x, F.sqrt(squares)), x))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + F.pow(x, 2), divided)
+
+
+def is_nonzero(vector: Column | str) -> Column:
+    """Whether the vector has a direction, which a cosine needs."""
+    return F.exists(vector, lambda entry: entry != 0)

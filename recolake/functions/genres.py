@@ -3,26 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENVELOPE = "items array<struct<name: string>>, closed boolean"
+_LISTS = "array<array<struct<name: string>>>"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of the genre text"
 
 
 def genre_names(text: Column) -> Column:
     """The non-empty names in a JSON array of objects, in which single quotes are allowed.
 
     Anything else gives null. `from_json` alone would accept a bare object or an array followed
-    by junk, so the text is parsed inside an envelope that only closes after one whole array.
+    by junk, so an end mark is put after the text, and the parser has to find it in second place.
     """
-    envelope = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(F.when(text.rlike(r"\]\s*\z"), envelope), _ENVELOPE, _JSON_OPTIONS)
+    marked = F.concat(F.lit("["), text, F.lit(f',[{{"name":"{_END_MARK}"}}]]'))
+    parsed = F.from_json(marked, _LISTS, _JSON_OPTIONS)
     # Passing the value through a lambda parses it once, however often it is used.
-    return F.transform(F.array(parsed), _names_in)[0]
+    return F.transform(F.array(parsed), _names_before_mark)[0]
 
 
-def _names_in(envelope: Column) -> Column:
-    items = envelope["items"]
-    only_objects = envelope["closed"] & F.forall(items, lambda item: item.isNotNull())
-    return F.when(only_objects, F.filter(items["name"], lambda name: name != ""))
+def _names_before_mark(lists: Column) -> Column:
+    objects, mark = F.get(lists, 0), F.get(F.get(lists, 1), 0)
+    readable = (mark["name"] == _END_MARK) & F.forall(objects, lambda each: each.isNotNull())
+    return F.when(readable, F.filter(objects["name"], lambda name: name != ""))
 
 
 def genre_text(names: Column | str) -> Column:

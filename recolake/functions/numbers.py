@@ -1,17 +1,17 @@
-"""Read numbers out of dirty text. A value that is no number becomes null, never an error."""
+"""Read numbers out of dirty text, and do arithmetic that cannot fail.
+
+A value that is no number becomes null, never an error.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: outer spaces, a sign, ASCII digits, and a point with more digits.
 # Spark's own casts accept more than that, such as '1e3', 'NaN' and tabs.
-PLAIN_DECIMAL = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
+PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 PLAIN_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DIGITS = r"\A[0-9]+\z"
 
-# Scores are compared at this many decimals, so that summation order cannot reorder ties.
-SCORE_DECIMALS = 9
-
 
 def decimal_number(text: Column, data_type: str = "double") -> Column:
     """The value of a plain decimal number."""
@@ -20,7 +20,7 @@ def decimal_number(text: Column, data_type: str = "double") -> Column:
 
 def whole_number(text: Column) -> Column:
     """A plain decimal number without its fraction, if that fits a bigint."""
-    return F.regexp_extract(text, PLAIN_DECIMAL, 1).try_cast("bigint")
+    return F.when(text.rlike(PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def digits_number(text: Column) -> Column:
@@ -33,14 +33,14 @@ def finite(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name))
 
 
-def share(part: Column, whole: Column) -> Column:
-    """`part / whole`, or 0 where there is nothing to divide by."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def total(values: Column | str) -> Column:
+    """Aggregate: the sum, or 0 over no rows."""
+    return F.coalesce(F.sum(values), F.lit(0))
 
 
-def comparable(score: Column | str) -> Column:
-    """The score at the precision at which scores are ranked."""
-    return F.round(score, SCORE_DECIMALS)
+def share(part: Column | str, whole: Column | str) -> Column:
+    """`part / whole`, or 0 where there is nothing to divide by."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
 def sparsity(ratings: Column, users: Column, movies: Column) -> Column:

@@ -22,10 +22,10 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.recolake.broadcastBytes", 64 * MEBIBYTE)
 
 # A key with more rows than this is hot, and is split over several tasks.
-TASK_ROWS = Limit("spark.recolake.taskRows", 2_000_000)
+TASK_ROWS = Limit("spark.recolake.taskRows", 1_000_000)
 
 # The vectors or lists that one Python task is given at a time.
-BLOCK_BYTES = Limit("spark.recolake.blockBytes", 128 * MEBIBYTE)
+BLOCK_BYTES = Limit("spark.recolake.blockBytes", 256 * MEBIBYTE)
 
 # The longest rating history that is packed whole into a user's row for scoring.
 HISTORY_ROWS = Limit("spark.recolake.historyRows", 50_000)

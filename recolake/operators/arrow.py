@@ -1,8 +1,12 @@
 """Move list columns between Arrow and numpy inside tasks, without Python objects per entry."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ListColumn = pa.Array | pa.ChunkedArray
 
@@ -14,7 +18,8 @@ def lengths(column: ListColumn) -> np.ndarray:
 
 def split_like(values: np.ndarray, column: ListColumn) -> list[np.ndarray]:
     """Cut `values`, one for each entry of the column's lists, into one array per row."""
-    return np.split(values, np.cumsum(lengths(column)))[:-1]
+    ends = np.cumsum(lengths(column)).tolist()
+    return [values[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def lists(column: ListColumn) -> list[np.ndarray]:
@@ -27,9 +32,9 @@ def matrix(column: ListColumn) -> np.ndarray:
     return np.array(pc.list_flatten(column), dtype=np.float64).reshape(len(column), -1)
 
 
-def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+def list_column(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
     """The list column whose rows take `sizes` consecutive values each."""
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
@@ -38,6 +43,17 @@ def matrix_column(rows: np.ndarray) -> pa.ListArray:
     return list_column(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A Spark schema for `table_of`. It needs the session, so call it outside the task."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    """Rows of numbers and numpy arrays as a table."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.table(columns, schema=schema)
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1; a row of zeros stays as it is."""
     norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]

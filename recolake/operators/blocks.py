@@ -1,23 +1,27 @@
 """Bring matching blocks of two frames together in Python tasks."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recolake.limits import BLOCK_BYTES
+from recolake.operators.arrow import arrow_schema, table_of
 
 BLOCK = "_block"
 MAX_PARTITIONS = 100_000
-MIN_BLOCK_ROWS = 256
+MIN_BLOCK_ROWS = 128
 
 
-def blocks_needed(spark: SparkSession, rows: int, row_bytes: int, cores: int = 1) -> int:
-    """Blocks that fit the size limit, and more if that keeps `cores` usefully busy."""
-    by_size = min(rows, math.ceil(rows * row_bytes / BLOCK_BYTES.of(spark)))
-    return max(1, by_size, min(cores, rows // MIN_BLOCK_ROWS))
+def blocks_needed(spark: SparkSession, rows: int, row_bytes: int, cores: int | None = None) -> int:
+    """Blocks that fit the size limit, in whole waves over `cores`; by default over all cores."""
+    cores = cores or spark.sparkContext.defaultParallelism
+    by_size = max(1, min(rows, math.ceil(rows * row_bytes / BLOCK_BYTES.of(spark))))
+    whole_waves = cores * math.ceil(by_size / cores)
+    return max(by_size, min(whole_waves, rows // MIN_BLOCK_ROWS))
 
 
 def block_of(key: str, blocks: Column | int) -> Column:
@@ -25,18 +29,47 @@ def block_of(key: str, blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), blocks).cast("int")
 
 
+def supply_blocks(needs: DataFrame, stock: DataFrame, key: str, blocks: int) -> DataFrame:
+    """One copy of a `stock` row for each block that `needs` its key, however often.
+
+    A row that everyone wants thus costs one copy per block. The join is sized by the number of
+    blocks, because it gives out far more bytes than it takes in.
+    """
+    partitions = min(blocks, MAX_PARTITIONS)
+    wanted = needs.select(BLOCK, key).distinct().repartition(partitions, key)
+    return stock.repartition(partitions, key).join(wanted.hint("shuffle_hash"), key)
+
+
 def apply_to_blocks(
     left: DataFrame,
     right: DataFrame,
     partitions: int,
     task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema,
+    schema: StructType | str,
 ) -> DataFrame:
     """Call `task` with the rows of both frames for each value of their `BLOCK` column.
 
     Blocks are dealt to partitions in turn. Their cost lies in computing, not in bytes, so neither
     hash collisions nor adaptive coalescing may put several on one core while others idle.
     """
-    partitions = min(partitions, MAX_PARTITIONS)
-    left, right = (side.repartitionById(partitions, BLOCK).groupBy(BLOCK) for side in (left, right))
-    return left.cogroup(right).applyInArrow(lambda first, second: task(first, second), schema)
+
+    def in_blocks(side: DataFrame) -> GroupedData:
+        # Without new names, `cogroup` confuses the columns of two sides that stem from one frame.
+        renamed = side.repartitionById(min(partitions, MAX_PARTITIONS), BLOCK).toDF(*side.columns)
+        return renamed.groupBy(BLOCK)
+
+    paired = in_blocks(left).cogroup(in_blocks(right))
+    return paired.applyInArrow(lambda first, second: task(first, second), schema)
+
+
+def map_rows(
+    frame: DataFrame, task: Callable[[pa.Table], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that `task` makes of each batch of the frame, wherever that batch lies."""
+    layout = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from table_of(task(pa.Table.from_batches([batch])), layout).to_batches()
+
+    return frame.mapInArrow(run, schema)

@@ -56,7 +56,7 @@ def approximate_neighbours(vectors: DataFrame, limit: int, recall: float) -> Dat
         matches = _search_cells(materialize(_with_cells(vectors, centres, probes)), search, probes)
     else:
         matches = best_matches(vectors, vectors, search, rows, rows)
-    pairs = match_rows(matches, ["id"], "_found", "neighbour_id", "similarity")
+    pairs = match_rows(matches, "_found", "neighbour_id", "similarity")
     others = pairs.where(F.col("neighbour_id") != F.col("id"))
     return top_per_group(others, ["id"], ["_found"], limit, "neighbour_rank").drop("_found")
 

@@ -11,20 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.operators.ranking import running_total
-from recolake.sources.scratch import materialize
 
 SMALLEST_DENSITY = 1e-12
 
 
-def tally(values: DataFrame) -> DataFrame:
-    """The tally of the non-null `value` column of each `series`."""
-    present = values.where(F.col("value").isNotNull())
-    return present.groupBy("series", "value").agg(F.count("*").alias("n"))
+def tally(rows: DataFrame, value: Column) -> DataFrame:
+    """The distinct non-null values of one series as doubles, with their counts."""
+    values = rows.select(value.alias("value")).dropna()
+    counts = values.groupBy("value").agg(F.count("*").alias("n"))
+    return counts.withColumn("value", F.col("value").cast("double"))
 
 
 def in_order(counts: DataFrame) -> DataFrame:
     """The tally with `running`, the count up to each value, and the series' `total`."""
-    return running_total(counts, ["value"], F.col("n"), by=["series"])
+    return running_total(counts, ["value"], "n", by=["series"])
 
 
 def quantile(fraction: float) -> Column:
@@ -86,8 +86,10 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
 
 
 def density_curve(counts: DataFrame, points: int) -> DataFrame:
-    """Per series with two values or more, a Gaussian kernel estimate with Scott's bandwidth."""
-    counts = materialize(counts)
+    """Per series with two values or more, a Gaussian kernel estimate with Scott's bandwidth.
+
+    `counts` is read several times, so it should be stored.
+    """
     shapes = describe(counts).where(F.col("low") < F.col("high"))
     bandwidth = F.col("count") ** -0.2 * F.col("deviation")
     grid_value = F.col("low") + F.col("grid_index") * (F.col("high") - F.col("low")) / (points - 1)

@@ -1,6 +1,6 @@
 """Put DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,15 +15,41 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as a frame whose size Spark knows and that needs no Python worker to read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def stack(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """`union_all`, with each frame's name in a first column called `label`."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def one_row(*summaries: DataFrame) -> DataFrame:
+    """Frames of one row each, side by side."""
+    rows = union_all(summaries)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
 def expand_rows(summary: DataFrame, rows: Iterable[dict[str, Column | str | int]]) -> DataFrame:
     """Turn each row of `summary` into the given rows, whose cells are columns or constants."""
     structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]
     return summary.select(F.inline(F.array(*structs)))
+
+
+def unpack(packed: DataFrame, rank: str, *arrays: str) -> DataFrame:
+    """One row per place of some equally long array columns, with the place from 1 as `rank`."""
+    first, *others = arrays
+    rows = packed.select("*", F.posexplode(first).alias("_place", "_entry"))
+    entries = {first: F.col("_entry"), **{name: F.get(name, "_place") for name in others}}
+    return rows.withColumns({**entries, rank: F.col("_place") + 1}).drop("_place", "_entry")
+
+
+def with_share(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Add each row's share of the sum of the column `count`."""
+    return counts.withColumn(name, F.try_divide(count, counts.agg(F.sum(count)).scalar()))
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a frame whose size Spark knows and that needs no Python worker to read."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,16 +1,15 @@
 """Weighted fusion of ranked lists.
 
-An *owner* row names its `sources`, each a `list_key` with a `weight`, and the ids it has `seen`.
-Seen ids are taken out of every source list, and an id at place r of what is left earns
+An *owner* row names its `sources`, each a `list_key` with a `weight` and a `rank`, and the ids it
+has `seen`. Seen ids are taken out of every source list, and an id at place r of what is left earns
 weight / log2(r + 1).
 
 Exploding the lists would shuffle tens of thousands of rows per owner. Instead the owners are
 hashed into blocks, each block is sent one copy of every list that it needs, and the sums are
-taken there. A list that everyone wants thus costs one row per block.
+taken there.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,16 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.arrow import lengths, lists, split_like
-from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, blocks_needed
-from recolake.operators.scores import locate
+from recolake.operators.arrow import arrow_schema, lengths, lists, split_like, table_of
+from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, supply_blocks
+from recolake.operators.frames import unpack
+from recolake.operators.scored import Scored, first_places, locate, scale
 
-
-class Fused(NamedTuple):
-    """The ids that an owner's lists lead to, ascending, and the sum that each one earned."""
-
-    ids: np.ndarray
-    scores: np.ndarray
+_NO_LIST = -1
 
 
 class ListBlock:
@@ -42,56 +37,80 @@ class ListBlock:
         self._unseen = np.ones(len(self._ids), bool)
         self._sums = np.zeros(len(self._ids))
 
-    def fuse(self, owners: pa.Table, wanted: pc.Expression | None = None) -> Iterator[Fused]:
-        """Each owner's fused scores, from all its sources or only the `wanted` ones."""
-        sources = pa.Table.from_struct_array(pc.list_flatten(owners["sources"]).combine_chunks())
-        sources = sources.append_column("row", pc.index_in(sources["list_key"], self._keys))
-        owner_of = np.repeat(np.arange(len(owners)), lengths(owners["sources"]))
-        usable = pc.field("row").is_valid()
-        sources = sources.append_column("owner", pa.array(owner_of)).filter(
-            usable if wanted is None else usable & wanted
+    def fuse(self, owners: pa.Table, max_rank: float = np.inf) -> Iterator[Scored]:
+        """Each owner's fused scores by ascending id, from its sources up to `max_rank`."""
+        sources = owners["sources"]
+        keys, weights, ranks = (
+            pc.struct_field(pc.list_flatten(sources), name)
+            for name in ("list_key", "weight", "rank")
         )
-        rows, weights = sources["row"].to_pylist(), sources["weight"].to_pylist()
-        bounds = np.searchsorted(sources["owner"].to_numpy(), np.arange(len(owners) + 1))
-        for start, end, seen in zip(bounds, bounds[1:], lists(owners["seen"])):
-            yield self._fuse_one(rows[start:end], weights[start:end], seen)
-
-    def _fuse_one(self, rows: list[int], weights: list[float], seen: np.ndarray) -> Fused:
-        if not rows:
-            return Fused(self._ids[:0], self._sums[:0])
-        positions, listed = locate(self._ids, seen)
-        self._unseen[positions[listed]] = False
-        remaining = [members[self._unseen[members]] for members in (self._members[r] for r in rows)]
-        self._unseen[positions[listed]] = True
-
-        gains = [weight * self._discounts[: len(left)] for weight, left in zip(weights, remaining)]
+        rows = np.asarray(pc.index_in(keys, self._keys).fill_null(_NO_LIST))
+        rows = np.where(np.asarray(ranks) <= max_rank, rows, _NO_LIST)
+        return map(
+            self._fuse_one,
+            split_like(rows, sources),
+            split_like(np.asarray(weights), sources),
+            lists(owners["seen"]),
+        )
+
+    def _fuse_one(self, rows: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> Scored:
+        listed = rows != _NO_LIST
+        if not listed.any():
+            return Scored(self._ids[:0], self._sums[:0])
+        _, seen_codes = locate(self._ids, seen)
+        self._unseen[seen_codes] = False
+        whole = (self._members[row] for row in rows[listed].tolist())
+        remaining = [members[self._unseen[members]] for members in whole]
+        self._unseen[seen_codes] = True
+
+        gains = [self._discounts[: len(left)] * w for left, w in zip(remaining, weights[listed])]
         codes = np.concatenate(remaining)
         np.add.at(self._sums, codes, np.concatenate(gains))
         codes = np.sort(codes.astype(np.int32))
         found = codes[np.diff(codes, prepend=-1) > 0]
         scores = self._sums[found]
         self._sums[found] = 0.0
-        return Fused(self._ids[found], scores)
-
-
-def apply_to_owners(
-    owners: DataFrame,
-    key: str,
-    owner_rows: int,
-    owner_bytes: int,
-    ranked_lists: DataFrame,
-    task: Callable[[pa.Table, ListBlock], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call `task` on each block of owners with its part of `ranked_lists` (`list_key`, `ids`).
-
-    `owner_bytes` bounds the lists that one owner names. `owners` is read twice.
-    """
-    spark = owners.sparkSession
-    blocks = blocks_needed(spark, owner_rows, owner_bytes, spark.sparkContext.defaultParallelism)
-    owners = owners.withColumn(BLOCK, block_of(key, blocks))
-    needs = owners.select(BLOCK, F.explode("sources.list_key").alias("list_key")).distinct()
-    supplies = ranked_lists.join(needs.hint("shuffle_hash"), "list_key")
-    return apply_to_blocks(
-        owners, supplies, blocks, lambda left, right: task(left, ListBlock(right)), schema
-    )
+        return Scored(self._ids[found], scores)
+
+
+class OwnerBlocks:
+    """Stored owners, hashed by their unique `key` into blocks that are supplied with lists."""
+
+    def __init__(self, owners: DataFrame, key: str, ranked_lists: DataFrame, blocks: int):
+        self._owners, self._key, self._blocks = owners, key, blocks
+        self._block = block_of(key, blocks).alias(BLOCK)
+        needs = owners.select(self._block, F.explode("sources.list_key").alias("list_key"))
+        self._supplies = supply_blocks(needs, ranked_lists, "list_key", blocks)
+
+    def apply(
+        self, owners: DataFrame, task: Callable[[pa.Table, ListBlock], Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        """The rows that `task` makes of each block. The `owners` may have gained columns."""
+        layout = arrow_schema(schema)
+
+        def run(block: pa.Table, supplies: pa.Table) -> pa.Table:
+            return table_of(task(block, ListBlock(supplies)), layout)
+
+        in_blocks = owners.select("*", self._block)
+        return apply_to_blocks(in_blocks, self._supplies, self._blocks, run, schema)
+
+    def best_fused(self, limit: int) -> DataFrame:
+        """Each `owner`'s first `limit` by fused score, then by smaller id.
+
+        Further columns: `rank`, `id`, `score`, the score `scaled` over all the owner's scored ids,
+        and the number of those `candidates`.
+        """
+        key = self._key
+
+        def task(block: pa.Table, ranked_lists: ListBlock) -> Iterator[tuple]:
+            for owner, (ids, scores) in zip(block[key].to_pylist(), ranked_lists.fuse(block)):
+                best = first_places(limit, ids, scores)
+                yield owner, len(ids), ids[best], scores[best], scale(scores)[best]
+
+        packed = self.apply(
+            self._owners.select(key, "sources", "seen"),
+            task,
+            "owner bigint, candidates bigint, "
+            "id array<bigint>, score array<double>, scaled array<double>",
+        )
+        return unpack(packed, "rank", "id", "score", "scaled")

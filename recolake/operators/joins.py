@@ -7,12 +7,12 @@ from recolake.operators.sizing import fits_broadcast, hot_keys, with_pieces
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is within the limit, else for a shuffle."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+    """Mark a join side for broadcast if it is within the limit."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def restrict(frame: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `frame` that agree with a row of `keys` on all of that frame's columns."""
+    """The rows of `frame`, which has few rows per key, that agree with a row of `keys`."""
     return frame.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
@@ -21,16 +21,40 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     A small lookup is broadcast, and the facts stay where they are. Otherwise both are shuffled:
     the facts of each hot key are salted over as many tasks as they need, and only the lookup rows
-    of those keys are copied. `how` is an inner or any left join.
+    of those keys are copied. `how` is an inner or any left join. Both frames may be read twice.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(facts, key)
+    facts, lookup = _salted(facts, lookup, key, hot_keys(facts, key), "_salt")
+    return facts.join(lookup.drop("_pieces"), [key, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, how)
+    hot_left, hot_right = hot_keys(left, key), hot_keys(right.dropna(subset=key), key)
+    left, right = _salted(left, right, key, hot_left, "_left_salt")
+    right, left = _salted(right.drop("_pieces"), left, key, hot_right, "_right_salt")
+    joined = left.join(
+        right.withColumn("_matched", F.lit(True)), [key, "_left_salt", "_right_salt"], how
+    )
+    # A left row that was copied has partners, though perhaps not in every piece.
+    wanted = F.col("_matched") | (F.col("_pieces") == 1)
+    return joined.where(wanted).drop("_left_salt", "_right_salt", "_pieces", "_matched")
+
+
+def _salted(
+    divided: DataFrame, copied: DataFrame, key: str, hot: DataFrame | None, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows of one frame into pieces, and copy the other's to every piece."""
     if hot is None:
-        return facts.join(lookup.hint("merge"), key, how)
+        one_piece = {salt: F.lit(0), "_pieces": F.lit(1)}
+        return divided.withColumn(salt, F.lit(0)), copied.withColumns(one_piece)
     # The partition id separates exact copies of a row and, unlike `rand`, survives a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_pieces"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    salted = with_pieces(facts, key, hot).withColumn("_salt", salt).drop("_pieces")
-    copies = with_pieces(lookup, key, hot).withColumn("_salt", every_salt).drop("_pieces")
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *divided.columns), F.col("_pieces"))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return (
+        with_pieces(divided, key, hot).withColumn(salt, piece).drop("_pieces"),
+        with_pieces(copied, key, hot).withColumn(salt, every_piece),
+    )

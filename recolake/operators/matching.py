@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recolake.functions.numbers import SCORE_DECIMALS
+from recolake.functions.scores import SCORE_DECIMALS
 from recolake.operators.arrow import list_column
 from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, blocks_needed
+from recolake.operators.frames import unpack
 from recolake.operators.scorers import Scorer
 
 MATCHES = "match_ids array<bigint>, match_scores array<double>"
@@ -49,7 +50,7 @@ class Search:
     ) -> tuple[int, int]:
         """The numbers of query blocks and corpus blocks that keep a tile within its limit."""
         corpus_row_bytes = self.row_bytes + 8 * MIN_CHUNK_QUERIES
-        corpus_blocks = blocks_needed(spark, corpus_rows, corpus_row_bytes)
+        corpus_blocks = blocks_needed(spark, corpus_rows, corpus_row_bytes, cores=1)
         query_row_bytes = self.row_bytes + MATCH_BYTES * min(self.limit, corpus_rows)
         idle_cores = math.ceil(cores / corpus_blocks)
         return blocks_needed(spark, query_rows, query_row_bytes, idle_cores), corpus_blocks
@@ -98,7 +99,9 @@ def score_tiles(queries: DataFrame, corpus: DataFrame, search: Search, tasks: in
 def merge_matches(partial: DataFrame, search: Search, lists_per_query: int) -> DataFrame:
     """Merge each query's lists into one, a bounded number of them at a time."""
     pairs = F.zip_with(
-        "match_scores", "match_ids", lambda score, id_: F.struct((-score).alias("cost"), id_.alias("id"))
+        "match_scores",
+        "match_ids",
+        lambda score, id_: F.struct((-score).alias("cost"), id_.alias("id")),
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, search.limit)
     while lists_per_query > 1:
@@ -113,15 +116,10 @@ def merge_matches(partial: DataFrame, search: Search, lists_per_query: int) -> D
     return partial.drop(BLOCK)
 
 
-def match_rows(matches: DataFrame, keep: Sequence[str], rank: str, id_: str, score: str) -> DataFrame:
-    """One row per match: the `keep` columns, then its rank from 1, id and score, as named."""
-    exploded = matches.select(*keep, "match_scores", F.posexplode("match_ids").alias("_place", id_))
-    return exploded.select(
-        *keep,
-        (F.col("_place") + 1).alias(rank),
-        id_,
-        F.col("match_scores")[F.col("_place")].alias(score),
-    )
+def match_rows(matches: DataFrame, rank: str, id_: str, score: str) -> DataFrame:
+    """One row per match, with its rank from 1, its id and its score under the given names."""
+    named = matches.withColumnsRenamed({"match_ids": id_, "match_scores": score})
+    return unpack(named, rank, id_, score)
 
 
 def _score_tile(queries: pa.Table, corpus: pa.Table, search: Search) -> pa.Table:

@@ -4,13 +4,11 @@ Every `order` given to these functions has to tell all rows of a group apart, un
 that tie are interchangeable.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recolake.operators.frames import small_frame
 from recolake.operators.sizing import hot_keys, with_pieces
 from recolake.sources.scratch import materialize
 
@@ -18,6 +16,9 @@ Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def top_rows(frame: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
     """The first `limit` rows, numbered from 1. Only those rows reach the window."""
@@ -46,42 +47,35 @@ def first_per_group(frame: DataFrame, by: Order, order: Order) -> DataFrame:
     return top_per_group(frame, by, order, 1, "_rank").drop("_rank")
 
 
-def running_total(
-    frame: DataFrame, order: Order, weight: Column, by: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Order, number: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1, or those of each of a few large groups with non-null names.
+
+    The rows are cut into ranges of the order. Each task counts through its own range, and the
+    sizes of the earlier ranges are added, so a group of any size is numbered by many tasks.
+    """
+    counter = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    ranged = materialize(_in_ranges(frame, [*by, *order]).withColumn("_counter", counter))
+    offsets = _range_offsets(ranged, by, F.count("*"), F.min("_counter").alias("_first"))
+    position = F.col("_before") + F.col("_counter") - F.col("_first") + 1
+    return ranged.join(offsets, ["_range", *by]).select(*frame.columns, position.alias(number))
+
+
+def running_total(frame: DataFrame, order: Order, weight: str, by: Sequence[str]) -> DataFrame:
     """Add `running`, the weight up to and including each row, and `total`, that of its group.
 
-    The rows are cut into ranges of the order, so a group of any size is summed by many tasks.
-    Only one subtotal per range and group is collected: `by` must have few values, none null.
+    Like `number_rows`, this works through a few groups of any size in ranges.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
-    subtotals = ranged.groupBy("_range", *by).agg(F.sum(weight).alias("_before"))
-    totals, starts = Counter(), []
-    for index, *group, subtotal in sorted(subtotals.collect()):
-        starts.append((index, tuple(group), totals[tuple(group)]))
-        totals[tuple(group)] += subtotal
-    offsets = small_frame(
-        frame.sparkSession,
-        [(index, *group, before, totals[group]) for index, group, before in starts],
-        subtotals.withColumn("total", F.col("_before")).schema,
-    )
-    within_range = (
+    ranged = materialize(_in_ranges(frame, [*by, *order]))
+    so_far = (
         Window.partitionBy("_range", *by)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.col("_before") + F.sum(weight).over(within_range)
-    joined = ranged.join(F.broadcast(offsets), ["_range", *by])
+    running = F.col("_before") + F.sum(weight).over(so_far)
+    joined = ranged.join(_range_offsets(ranged, by, F.sum(weight)), ["_range", *by])
     return joined.select(*frame.columns, running.alias("running"), "total")
 
 
-def number_rows(frame: DataFrame, order: Order, number: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1, or those of each of a few large groups."""
-    return running_total(frame, order, F.lit(1), by).withColumnRenamed("running", number).drop("total")
-
-
 def with_group_columns(
     frame: DataFrame,
     key: str,
@@ -94,10 +88,15 @@ def with_group_columns(
     ranges instead, so that none is held by one task. The key must not be null.
     """
     group = Window.partitionBy(key)
-    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    windowed = {}
     if numbering:
         number, order = numbering
         windowed[number] = F.row_number().over(group.orderBy(*order)).cast("bigint")
+        # With the same order, the aggregates share the numbering's sort and pass.
+        group = group.orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+    windowed |= {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     hot = hot_keys(frame, key)
     if hot is None:
         return frame.withColumns(windowed)
@@ -109,3 +108,26 @@ def with_group_columns(
     if numbering:
         heavy = number_rows(heavy, order, number, by=[key])
     return ordinary.withColumns(windowed).unionByName(heavy.join(F.broadcast(per_hot_key), key))
+
+
+def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """The rows sorted into numbered ranges. The bounds are sampled, so store the result."""
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn("_range", F.spark_partition_id())
+
+
+def _range_offsets(
+    ranged: DataFrame, by: Sequence[str], size: Column, *further: Column
+) -> DataFrame:
+    """One row per range and group: the `size` of the group's earlier ranges, and of all of them.
+
+    Groups follow each other, so there are no more rows than ranges and groups together.
+    """
+    sizes = ranged.groupBy("_range", *by).agg(size.alias("_size"), *further)
+    ranges = Window.partitionBy(*by).orderBy("_range")
+    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = {
+        "_before": F.sum("_size").over(ranges) - F.col("_size"),
+        "total": F.sum("_size").over(all_ranges),
+    }
+    return F.broadcast(sizes.withColumns(offsets))

@@ -1,49 +1,63 @@
 """Find out how large a frame is before choosing a plan for it."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
 from recolake.limits import BROADCAST_BYTES, TASK_ROWS
 from recolake.operators.frames import small_frame
+from recolake.sources.scratch import materialize
 
-# How much larger rows are taken to be in memory than in Parquet files.
+# How much larger numbers are taken to be in memory than in Parquet files.
 DECODED_GROWTH = 8
 WORD_BYTES = 8
 MAX_HOT_KEYS = 100_000
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether everything the frame reads is well below the broadcast limit. This runs no job.
+    """Whether all the files behind the frame are far below the broadcast limit. This runs no job.
 
-    It bounds the frame itself as long as the frame does not multiply its input rows.
+    It bounds the frame's rows as long as the frame does not multiply those of its input.
     """
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    budget = BROADCAST_BYTES.of(frame.sparkSession) // DECODED_GROWTH
-    for index in range(leaves.size()):
-        budget -= int(str(leaves.apply(index).stats().sizeInBytes()))
-        if budget <= 0:
-            return False
-    return True
+    return _input_bytes(frame) * DECODED_GROWTH < BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the broadcast limit, measured if its input does not tell."""
-    if is_small(frame):
+    """Whether the frame is within the broadcast limit.
+
+    Texts and lists can be packed to almost nothing in a file, so they are always measured.
+    """
+    fixed_width = all(isinstance(f.dataType, NumericType | BooleanType) for f in frame.schema)
+    if fixed_width and is_small(frame):
         return True
-    row_bytes = _total(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    measured = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured < BROADCAST_BYTES.of(frame.sparkSession)
+    return measured_bytes(frame) < BROADCAST_BYTES.of(frame.sparkSession)
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of the frame's rows in memory."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def store_if_large(frame: DataFrame) -> DataFrame:
+    """Prepare a frame for being read several times. A small one is cheaper to compute again."""
+    return frame if is_small(frame) else materialize(frame)
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of heavy work. A large one is spread already."""
+    spark = frame.sparkSession
+    if _input_bytes(frame) < BROADCAST_BYTES.of(spark):
+        return frame.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return frame
 
 
 def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     """The values of `key` with too many rows for one task, or None if there are none.
 
     The result has the value as `_hot_key` and the tasks it needs as `_pieces`. It lists the
-    heaviest `MAX_HOT_KEYS` values, so it can always be broadcast; any others are simply treated
-    like ordinary keys.
+    heaviest `MAX_HOT_KEYS` values, so it can always be broadcast. Any further ones hold a tiny
+    share of the rows each, and are treated like ordinary keys.
     """
     if is_small(frame):
         return None
@@ -59,28 +73,24 @@ def with_pieces(frame: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy work. A large one is spread already."""
-    if is_small(frame):
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
-    return frame
+def _input_bytes(frame: DataFrame) -> int:
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
-        content = _total(_bytes(value[field.name], field.dataType) for field in data_type)
+        content = sum(_bytes(value[field.name], field.dataType) for field in data_type)
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         content = F.array_size(value).cast("bigint") * WORD_BYTES
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
-            value, _total([]), lambda total, entry: total + _bytes(entry, data_type.elementType)
+            value,
+            F.lit(0).cast("bigint"),
+            lambda size, entry: size + _bytes(entry, data_type.elementType),
         )
     else:
-        content = F.lit(0)
+        return F.lit(WORD_BYTES)
     return F.coalesce(content, F.lit(0)).cast("bigint") + WORD_BYTES
-
-
-def _total(sizes) -> Column:
-    return reduce(lambda total, size: total + size, sizes, F.lit(0).cast("bigint"))

@@ -25,6 +25,9 @@ MOVIE_COLUMNS = tuple(
 # with more than `maxColumns` fields, so that bound is set far above any record seen in practice.
 DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n", "maxColumns": "100000"}
 
+# The first record that is not blank; it ends at the first line break outside quotes.
+_FIRST_RECORD = r'\A(?: *\r?\n)*+((?:[^"\n]++|"[^"]*+")*+)'
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -82,6 +85,19 @@ def read_records(reader: DataFrameReader | DataStreamReader, uri: str, layout: L
     return records.select(file_id.alias("file_id"), *fields)
 
 
+def read_inferred(reader: DataFrameReader, uri: str) -> DataFrame:
+    """Any CSV file under its own header and with guessed types, for a first look at it."""
+    return reader.csv(uri, header=True, inferSchema=True, multiLine=True, escape='"')
+
+
+def header_fields(content: Column) -> Column:
+    """The names in the header of a whole file's text; null where one is empty or absent."""
+    header = without_carriage_return(F.regexp_extract(content, _FIRST_RECORD, 1))
+    named = F.from_csv(header, MOVIES.text_schema, DIALECT)
+    # Passing the value through a lambda parses it once, however often it is used.
+    return F.transform(F.array(named), lambda row: F.array(*(row[n] for n in MOVIE_COLUMNS)))[0]
+
+
 def without_carriage_return(text: Column) -> Column:
     """A field less the CR that a CRLF line end leaves on it; null if nothing remains."""
     stripped = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))

@@ -3,20 +3,25 @@
 import posixpath
 import re
 import uuid
+from functools import cached_property
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
     """A path on any file system that the session's Hadoop settings can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(given)
-        self.uri: str = self._path.toString()
+        self.uri = uri
+
+    @classmethod
+    def of(cls, spark: SparkSession, path) -> "Location":
+        """The location of a path that may be relative or lack a scheme."""
+        given = cls(spark, str(path))
+        return cls(spark, given._system.makeQualified(given._path).toString())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
@@ -25,12 +30,6 @@ class Location:
         """A path inside this folder that nothing else uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
-    def temporary(self, prefix: str) -> "Location":
-        """Make a new folder inside this one, which is removed when the application ends."""
-        folder = self.fresh(prefix).make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -38,11 +37,22 @@ class Location:
         self._system.mkdirs(self._path)
         return self
 
+    def temporary(self, name: str) -> "Location":
+        """The folder `name` in this one. If this call makes it, it goes when the process ends."""
+        folder = self / name
+        if not folder.exists():
+            folder.make_folder()
+            folder._system.deleteOnExit(folder._path)
+        return folder
+
     def fingerprint(self) -> str:
-        """A text that changes when the file or folder is replaced, grows or shrinks."""
-        summary = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri} {summary.getFileCount()} {summary.getLength()} {modified}"
+        """A text that changes when this file, or any file in this folder, is added or rewritten."""
+        status = self._system.getFileStatus(self._path)
+        if status.isFile():
+            return f"{self.uri} {status.getLen()} {status.getModificationTime()}"
+        files = self.spark.read.load(self.uri, format="binaryFile", recursiveFileLookup=True)
+        listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return f"{self.uri} {listing.first()[0]}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -62,6 +72,14 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 def write_from_task(uri: str, content: bytes) -> None:
     """Write a file from a Python task. A retried task replaces it; readers never see half."""

@@ -10,7 +10,6 @@ from recolake.sources.tables import Table
 # The tables that take upserts, with their keys.
 KEYS = {
     "bronze_ratings": ("user_id", "movie_id"),
-    "live_ratings": ("user_id", "movie_id"),
     "live_movie_popularity": ("movie_id",),
     "live_user_profiles": ("user_id",),
 }
@@ -19,13 +18,12 @@ KEYS = {
 class Lake:
     """Tables are named `<layer>_<name>` and kept in `<root>/<layer>/<name>`.
 
-    Without a root the lake is a scratch folder, which lasts until the application ends.
+    Without a root the lake is a new scratch folder, which lasts until the process ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.is_scratch = root is None
-        self.root = scratch_folder(spark) if root is None else Location(spark, root)
+        self.root = Location.of(spark, root) if root else scratch_folder(spark).fresh("lake")
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.root / name.replace("_", "/", 1), KEYS.get(name, ()))
@@ -37,3 +35,10 @@ class Lake:
     def stream_checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress; it lives and moves with the tables it feeds."""
         return f"{self.root.uri}/_streams/{stream_name}"
+
+    def branch(self, *names: str) -> "Lake":
+        """A scratch lake that starts with the named tables. Changes to it leave this one alone."""
+        branch = Lake(self.spark)
+        for name in names:
+            branch[name].create_from(self[name])
+        return branch

@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 RECEIPT = "file_id bigint, file_name string, status string, size_bytes bigint, sha256 string"
 
+# By default a stream ignores files that are a week older than the newest that it has seen.
+NEVER_FORGET = "36500d"
+
 
 class Landing:
     """Holds each delivery as `<file name>/<file id>.csv`, so landing it again replaces it."""
@@ -24,19 +27,18 @@ class Landing:
     def __init__(self, folder: Location):
         self.folder = folder
 
-    def land(self, deliveries: DataFrame) -> DataFrame:
+    def land(self, deliveries: DataFrame, kinds: Iterable[Layout] = LAYOUTS.values()) -> DataFrame:
         """Write the catalog, link and rating files among `deliveries`; give a receipt for each.
 
         Executors write the files. One without content is skipped with a warning.
         """
-        wanted = deliveries.where(F.col("file_name").isin(*LAYOUTS))
+        wanted = deliveries.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
+        files = wanted.select("file_id", "file_name", "content")
         receipts = write_scratch(
-            wanted.select("file_id", "file_name", "content").mapInArrow(
-                partial(_write_files, self.folder.uri), RECEIPT
-            ),
+            files.mapInArrow(partial(_write_files, self.folder.uri), RECEIPT),
             missing=F.count_if(F.col("status") == "skipped"),
         )
-        missing = receipts.measures["missing"]
+        missing = receipts.metrics["missing"]
         if missing:
             log.warning("Skipped %d of %d delivered files as missing.", missing, receipts.rows)
         return receipts.frame
@@ -48,10 +50,16 @@ class Landing:
     def watch(self, layout: Layout, files_per_batch: int) -> DataFrame:
         """`records` as a stream that takes each file once, however late it lands or lands again."""
         reader = self.folder.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_FORGET
         )
         return read_records(reader, self._uri(layout), layout)
 
+    def as_input_folder(self) -> str:
+        """This folder for `RawTables`, with a kind of file that never came as an empty table."""
+        for layout in LAYOUTS.values():
+            self._uri(layout)
+        return self.folder.uri
+
     def _uri(self, layout: Layout) -> str:
         return (self.folder / layout.file_name).make_folder().uri
 

@@ -21,6 +21,9 @@ SCHEMAS = {
     "word_vectors": "word string, weights array<float>",
 }
 
+# The three tables that a lake is built from.
+SOURCE_TABLES = ("ratings", "links", "movies_metadata")
+
 
 class RawTables:
     """The tables in one input folder, each as `<name>.parquet`, a file or a folder of files.
@@ -30,19 +33,22 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._folder = Location(spark, data_dir)
+        self.folder = Location.of(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         uri = self.location(name).uri
         if uri.endswith(".csv"):
             layout = csv_files.LAYOUTS[f"{name}.csv"]
-            return layout.typed(csv_files.read_records(self.spark.read, uri, layout)).drop("file_id")
+            records = csv_files.read_records(self.spark.read, uri, layout)
+            return layout.typed(records).drop("file_id")
         return self.spark.read.schema(SCHEMAS[name]).parquet(uri)
 
+    def sources(self) -> list[DataFrame]:
+        """Ratings, links and the catalog."""
+        return [self[name] for name in SOURCE_TABLES]
+
     def location(self, name: str) -> Location:
-        parquet = self._folder / f"{name}.parquet"
-        if f"{name}.csv" in csv_files.LAYOUTS and not parquet.exists():
-            as_csv = self._folder / f"{name}.csv"
-            if as_csv.exists():
-                return as_csv
+        parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
+        if name in SOURCE_TABLES and not parquet.exists() and csv.exists():
+            return csv
         return parquet

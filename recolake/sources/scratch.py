@@ -2,7 +2,9 @@
 
 import tempfile
 import threading
-from typing import Any, NamedTuple
+import uuid
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,49 +13,60 @@ from recolake.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"recolake-{uuid.uuid4().hex}"
 _choosing_folder = threading.Lock()
 
 
-class Written(NamedTuple):
-    """A frame read back from the files it was written to, and what was measured on the way."""
+@dataclass(frozen=True)
+class Written:
+    """A frame read back from the folder it was written to, and what was measured on the way."""
 
     frame: DataFrame
-    rows: int
-    measures: dict[str, Any]
+    uri: str
+    metrics: dict[str, Any]
+
+    @property
+    def rows(self) -> int:
+        return self.metrics["rows_written"]
+
+    def reporting(self, **metrics: Any) -> "Written":
+        """The same rows with further metrics."""
+        return replace(self, metrics={**self.metrics, **metrics})
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset.
+
+    Spark's own checkpoints, such as those of model training, are sent there too.
+    """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            folder = tempfile.mkdtemp(prefix="recolake-")
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return Location(spark, folder)
+            if not folder and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="recolake-"))
+        return Location.of(spark, folder or context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new shared folder that lasts until the application ends."""
-    return shared_folder(spark).temporary("recolake")
+    """This run's own folder in shared storage, which lasts until the process ends."""
+    return shared_folder(spark).temporary(_RUN_FOLDER)
 
 
 def write_parquet(frame: DataFrame, target: Location, **measures: Column) -> Written:
     """Write to a new folder, counting rows and evaluating `measures` in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    frame.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(target.uri)
-    observed = dict(observation.get)
+    aggregates = {"rows_written": F.count("*"), **measures}
+    observed = frame.observe(observation, *(each.alias(name) for name, each in aggregates.items()))
+    observed.write.parquet(target.uri)
     stored = target.spark.read.schema(frame.schema).parquet(target.uri)
-    return Written(stored, observed.pop("_rows"), observed)
+    return Written(stored, target.uri, dict(observation.get))
 
 
 def write_scratch(frame: DataFrame, **measures: Column) -> Written:
-    """`write_parquet` into a scratch folder."""
-    return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows", **measures)
+    """`write_parquet` into the scratch folder."""
+    return write_parquet(frame, scratch_folder(frame.sparkSession).fresh("rows"), **measures)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

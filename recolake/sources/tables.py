@@ -8,18 +8,18 @@ deleted, and a table has one writer at a time.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recolake.operators.frames import union_all
+from recolake.operators.frames import small_frame, union_all
 from recolake.operators.joins import broadcast_if_small, restrict
 from recolake.operators.ranking import first_per_group
 from recolake.sources.files import Location
-from recolake.sources.scratch import write_parquet
+from recolake.sources.scratch import Written, write_parquet
 
 # Added folders are folded into one when a table has more than this many, and into the first
 # folder once they hold this share of its rows.
@@ -33,27 +33,19 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: the table's folders, oldest first, with their row counts."""
+    """One finished write."""
 
     number: int
     schema: dict
+    # The table's folders, oldest first, with their row counts.
     folders: dict[str, int]
-    metrics: dict[str, Any] = field(default_factory=dict)
-    built_from: dict[str, Any] = field(default_factory=dict)
+    metrics: dict[str, Any]
+    # What writers note about their progress; adding rows keeps the earlier marks.
+    marks: dict[str, Any]
     # The folder of rows that this write added, or None if it replaced the table.
     added: str | None = None
 
 
-@dataclass
-class Draft:
-    """Rows written for a table, which its readers do not see until they are committed."""
-
-    folder: str
-    frame: DataFrame
-    rows: int
-    metrics: dict[str, Any]
-
-
 class Table:
     """A stored table. If it has a `key`, an added row replaces the earlier one with that key."""
 
@@ -95,73 +87,109 @@ class Table:
             first = first.join(replaced, self.key, "left_anti").select(*first.columns)
         return first.unionByName(self._combine(later))
 
+    def count(self) -> int:
+        """The number of rows. They were counted as they were written, unless upserts overlap."""
+        version = self.current()
+        if self.key and len(version.folders) > 1:
+            return self.read(version).count()
+        return sum(version.folders.values())
+
     def read_or_empty(self, schema: str) -> DataFrame:
         """`read`, with an absent table as an empty one. Any other failure is raised."""
         version = self.latest()
-        return self.read(version) if version else self.spark.createDataFrame([], schema).limit(0)
+        return self.read(version) if version else small_frame(self.spark, [], schema)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. Few keys cost a scan but no shuffle of the table."""
+        """The current rows with the given keys. Few keys cost a scan, but no shuffle."""
         return self._combine(self._frames(self.current()), keys)
 
-    def read_added(self, version: Version, schema: str) -> DataFrame:
-        """The rows that `version` added, with any extra columns they were written with."""
-        return self.spark.read.schema(schema).parquet((self.location / version.added).uri)
+    def read_added(self, after: int, until: int, schema: str) -> DataFrame | None:
+        """The rows added between two versions, with any extra columns they were written with.
 
-    def draft(self, frame: DataFrame, **measures: Column) -> Draft:
-        """Write rows for `replace` or `add`, evaluating `measures` over them as metrics."""
-        target = self.location.fresh("rows")
-        written = write_parquet(frame, target, **measures)
-        metrics = {"rows_written": written.rows, **written.measures}
-        return Draft(target.uri.rpartition("/")[2], written.frame, written.rows, metrics)
+        None if the table was replaced in between.
+        """
+        folders = [self.version(number).added for number in range(after + 1, until + 1)]
+        if not all(folders):
+            return None
+        return self.spark.read.schema(schema).parquet(*map(self._uri, folders))
 
-    def replace(self, draft: Draft, **built_from: Any) -> Version:
+    def draft(self, frame: DataFrame, **measures: Column) -> Written:
+        """Write rows that readers do not see until they are given to `overwrite` or `add`."""
+        return write_parquet(frame, self.location.fresh("rows"), **measures)
+
+    def overwrite(self, draft: Written, **marks: Any) -> Version:
         """Make the draft the whole table."""
         last = self.latest()
-        number = last.number + 1 if last else 1
-        schema = draft.frame.schema.jsonValue()
         return self._commit(
-            Version(number, schema, {draft.folder: draft.rows}, draft.metrics, built_from)
+            Version(
+                number=last.number + 1 if last else 1,
+                schema=draft.frame.schema.jsonValue(),
+                folders={self._folder(draft): draft.rows},
+                metrics=draft.metrics,
+                marks=marks,
+            )
         )
 
-    def add(self, draft: Draft, **built_from: Any) -> Version:
+    def add(self, draft: Written, **marks: Any) -> Version:
         """Append the draft, or upsert it if the table has a key, without rewriting the table."""
         last = self.current()
         version = Version(
-            last.number + 1,
-            last.schema,
-            {**last.folders, draft.folder: draft.rows},
-            draft.metrics,
-            {**last.built_from, **built_from},
-            added=draft.folder,
+            number=last.number + 1,
+            schema=last.schema,
+            folders={**last.folders, self._folder(draft): draft.rows},
+            metrics=draft.metrics,
+            marks={**last.marks, **marks},
+            added=self._folder(draft),
         )
         if len(version.folders) > MAX_FOLDERS:
-            version = self._compacted(version)
+            version = self._folded(version)
         return self._commit(version)
 
-    def _compacted(self, version: Version) -> Version:
+    def create_if_absent(self, schema: str) -> None:
+        """Start as an empty table, unless there is one already."""
+        if self.latest() is None:
+            columns = StructType.fromDDL(schema).jsonValue()
+            self._commit(Version(1, columns, folders={}, metrics={"rows_written": 0}, marks={}))
+
+    def create_from(self, other: "Table") -> None:
+        """Start with the current rows of another table, sharing its files."""
+        version = other.current()
+        folders = {other._uri(folder): rows for folder, rows in version.folders.items()}
+        self._commit(replace(version, number=1, folders=folders, added=None))
+
+    def folders_in_use(self) -> list[str]:
+        """Where the current rows are. The table's other folders hold only earlier versions."""
+        return [self._uri(folder) for folder in self.current().folders]
+
+    def _folded(self, version: Version) -> Version:
         (first, first_rows), *later = version.folders.items()
         if sum(rows for _, rows in later) >= REWRITE_SHARE * first_rows:
-            kept, folded = {}, self.read(version)
+            kept, rows = {}, self.read(version)
         else:
-            kept, folded = {first: first_rows}, self._combine(self._frames(version)[1:])
-        draft = self.draft(folded.hint("rebalance"))
-        return replace(version, folders={**kept, draft.folder: draft.rows})
+            kept, rows = {first: first_rows}, self._combine(self._frames(version)[1:])
+        draft = self.draft(rows.hint("rebalance"))
+        return replace(version, folders={**kept, self._folder(draft): draft.rows})
 
     def _combine(self, frames: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
-        rows = union_all(frame.withColumn("_age", F.lit(-n)) for n, frame in enumerate(frames))
+        rows = union_all(frame.withColumn("_write", F.lit(n)) for n, frame in enumerate(frames))
         if keys is not None:
             rows = restrict(rows, keys)
         if self.key and len(frames) > 1:
-            rows = first_per_group(rows, self.key, ["_age"])
+            rows = first_per_group(rows, self.key, [F.desc("_write")])
         return rows.select(*frames[0].columns)
 
     def _frames(self, version: Version) -> list[DataFrame]:
         schema = StructType.fromJson(version.schema)
-        return [
-            self.spark.read.schema(schema).parquet(f"{self.location.uri}/{folder}")
-            for folder in version.folders
-        ]
+        reader = self.spark.read.schema(schema)
+        frames = [reader.parquet(self._uri(folder)) for folder in version.folders]
+        return frames or [small_frame(self.spark, [], schema)]
+
+    def _folder(self, draft: Written) -> str:
+        # Own folders are recorded by name, so that the table can be moved.
+        return draft.uri.removeprefix(f"{self.location.uri}/")
+
+    def _uri(self, folder: str) -> str:
+        return folder if "/" in folder else f"{self.location.uri}/{folder}"
 
     def _commit(self, version: Version) -> Version:
         self._record(version.number).create_text(json.dumps(asdict(version)))
