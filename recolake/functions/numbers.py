@@ -3,6 +3,8 @@
 A value that is no number becomes null, never an error.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def digits_number(text: Column) -> Column:
 
 def finite(name: str) -> Column:
     """The column with NaN and the infinities turned into null."""
-    return F.when(F.abs(name) < float("inf"), F.col(name))
+    value = F.col(name)
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def total(values: Column | str) -> Column:
