@@ -1,6 +1,6 @@
 """Move list columns between Arrow and numpy inside tasks, without Python objects per entry."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,12 @@ def lengths(column: ListColumn) -> np.ndarray:
 
 def split_like(values: np.ndarray, column: ListColumn) -> list[np.ndarray]:
     """Cut `values`, one for each entry of the column's lists, into one array per row."""
-    ends = np.cumsum(lengths(column)).tolist()
+    return split_by(values, lengths(column))
+
+
+def split_by(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Cut `values` into consecutive arrays of the given sizes."""
+    ends = np.cumsum(sizes).tolist()
     return [values[start:end] for start, end in zip([0, *ends], ends)]
 
 
@@ -32,15 +37,16 @@ def matrix(column: ListColumn) -> np.ndarray:
     return np.array(pc.list_flatten(column), dtype=np.float64).reshape(len(column), -1)
 
 
-def list_column(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
-    """The list column whose rows take `sizes` consecutive values each."""
-    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-
-
 def matrix_column(rows: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
-    return list_column(rows.ravel(), np.full(len(rows), rows.shape[1]))
+    offsets = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
+
+
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; a row of zeros stays as it is."""
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return rows / np.where(norms > 0, norms, 1.0)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -52,9 +58,3 @@ def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
     """Rows of numbers and numpy arrays as a table."""
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.table(columns, schema=schema)
-
-
-def unit_rows(rows: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1; a row of zeros stays as it is."""
-    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
-    return rows / np.where(norms > 0, norms, 1.0)

@@ -1,20 +1,24 @@
-"""Bring matching blocks of two frames together in Python tasks."""
+"""Divide rows into blocks of bounded size, and work on each block in a Python task."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recolake.limits import BLOCK_BYTES
-from recolake.operators.arrow import arrow_schema, table_of
+from recolake.operators.arrow import arrow_schema
 
 BLOCK = "_block"
 MAX_PARTITIONS = 100_000
 MIN_BLOCK_ROWS = 128
 
+_RUNS_PER_BATCH = 32
+
 
 def blocks_needed(spark: SparkSession, rows: int, row_bytes: int, cores: int | None = None) -> int:
     """Blocks that fit the size limit, in whole waves over `cores`; by default over all cores."""
@@ -30,14 +34,14 @@ def block_of(key: str, blocks: Column | int) -> Column:
 
 
 def supply_blocks(needs: DataFrame, stock: DataFrame, key: str, blocks: int) -> DataFrame:
-    """One copy of a `stock` row for each block that `needs` its key, however often.
+    """Join a copy of the `stock` row to each row of `needs`, which has one per block and key.
 
     A row that everyone wants thus costs one copy per block. The join is sized by the number of
     blocks, because it gives out far more bytes than it takes in.
     """
     partitions = min(blocks, MAX_PARTITIONS)
-    wanted = needs.select(BLOCK, key).distinct().repartition(partitions, key)
-    return stock.repartition(partitions, key).join(wanted.hint("shuffle_hash"), key)
+    wanted = needs.repartition(partitions, key).hint("shuffle_hash")
+    return stock.repartition(partitions, key).join(wanted, key)
 
 
 def apply_to_blocks(
@@ -62,14 +66,18 @@ def apply_to_blocks(
     return paired.applyInArrow(lambda first, second: task(first, second), schema)
 
 
-def map_rows(
+def map_to_runs(
     frame: DataFrame, task: Callable[[pa.Table], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """The rows that `task` makes of each batch of the frame, wherever that batch lies."""
+    """Turn each batch of the frame into many rows, which leave the task a few at a time.
+
+    `task` gives runs of rows: tuples with an array, or one value for the whole run, per column.
+    """
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from table_of(task(pa.Table.from_batches([batch])), layout).to_batches()
+        runs = (run for batch in batches for run in task(pa.Table.from_batches([batch])))
+        while some := [np.broadcast_arrays(*each) for each in islice(runs, _RUNS_PER_BATCH)]:
+            yield pa.record_batch([np.concatenate(column) for column in zip(*some)], schema=layout)
 
     return frame.mapInArrow(run, schema)

@@ -8,11 +8,10 @@ the sample is used for all.
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.functions.randomness import draw
@@ -20,6 +19,7 @@ from recolake.operators.arrow import matrix, matrix_column, unit_rows
 from recolake.operators.blocks import blocks_needed
 from recolake.operators.frames import small_frame
 from recolake.operators.matching import (
+    CHUNK_QUERIES,
     Search,
     best_columns,
     best_matches,
@@ -31,93 +31,97 @@ from recolake.operators.ranking import top_per_group
 from recolake.operators.scorers import cosine
 from recolake.sources.scratch import materialize
 
-# The centres are the only thing broadcast; this bounds them.
+NEIGHBOURS = "id bigint, neighbour_id bigint, neighbour_rank int, similarity double"
+
+# The centres and the calibration sample are all that is gathered or broadcast; these bound them.
 MAX_CELLS = 16_384
-CLUSTERING_PASSES = 2
 CALIBRATION_QUERIES = 256
-ASSIGN_ROWS = 512
+CLUSTERING_PASSES = 2
 
 # Cell sums are taken in whole numbers, which add up the same in any order.
-FIXED_POINT = 1 << 20
+_FIXED_POINT = 1 << 20
 
 
-def approximate_neighbours(vectors: DataFrame, limit: int, recall: float) -> DataFrame:
-    """About the `limit` nearest others of each (`id`, nonzero `vector`) of a stored frame.
+def approximate_neighbours(vectors: DataFrame, rows: int, limit: int, recall: float) -> DataFrame:
+    """About the `limit` nearest others of up to `rows` stored (`id`, nonzero `vector`) rows.
 
-    Columns: `id`, `neighbour_id`, `neighbour_rank` and the true cosine as `similarity`.
+    Each `similarity` is the true cosine.
     """
-    rows = vectors.count()
-    # One more than asked for, because a vector finds itself.
-    search = Search(cosine, limit + 1, key="id", row_bytes=0)
-    if rows:
-        centres = _cluster(vectors, min(MAX_CELLS, math.isqrt(rows)))
-        search = replace(search, row_bytes=4 * centres.shape[1])
-        probes = _probes_needed(vectors, rows, centres, search, recall)
-        matches = _search_cells(materialize(_with_cells(vectors, centres, probes)), search, probes)
-    else:
-        matches = best_matches(vectors, vectors, search, rows, rows)
-    pairs = match_rows(matches, "_found", "neighbour_id", "similarity")
-    others = pairs.where(F.col("neighbour_id") != F.col("id"))
-    return top_per_group(others, ["id"], ["_found"], limit, "neighbour_rank").drop("_found")
-
-
-def _cluster(vectors: DataFrame, cells: int) -> np.ndarray:
-    """Spherical k-means from a hashed choice of starting points."""
-    starts = vectors.orderBy(draw("id", F.lit("centre")), "id").limit(cells).toArrow()
-    centres = np.unique(unit_rows(matrix(starts["vector"])), axis=0)
+    spark, cell_count = vectors.sparkSession, min(MAX_CELLS, math.isqrt(rows))
+    drawn = vectors.orderBy(draw("id"), "id").limit(cell_count + CALIBRATION_QUERIES).toArrow()
+    if not len(drawn):
+        return small_frame(spark, [], NEIGHBOURS)
+    starts = np.unique(unit_rows(matrix(drawn["vector"][:cell_count])), axis=0)
+    cells = Cells(spark, starts)
     for _ in range(CLUSTERING_PASSES):
-        partial = _with_cells(vectors, centres, 1, _cell_sums, "cell int, sums array<bigint>")
-        entries = partial.select("cell", F.posexplode("sums").alias("axis", "part"))
-        totals = entries.groupBy("cell", "axis").agg(F.sum("part").alias("total")).toArrow()
-        moved = np.zeros_like(centres)
-        moved[totals["cell"].to_numpy(), totals["axis"].to_numpy()] = totals["total"].to_numpy()
-        centres = np.where(moved.any(axis=1, keepdims=True), unit_rows(moved), centres)
-    return centres
-
-
-def _cell_sums(batch: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-    homes, slots = np.unique(cells[:, 0], return_inverse=True)
-    scaled = np.rint(unit_rows(matrix(batch["vector"])) * FIXED_POINT).astype(np.int64)
-    sums = np.zeros((len(homes), scaled.shape[1]), np.int64)
-    np.add.at(sums, slots, scaled)
-    return pa.record_batch({"cell": homes, "sums": matrix_column(sums)})
+        cells = cells.recentred(vectors)
 
-
-def _append_cells(batch: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-    return batch.append_column("cells", matrix_column(cells))
-
-
-def _with_cells(
-    vectors: DataFrame, centres: np.ndarray, count: int, finish=_append_cells, schema=None
-) -> DataFrame:
-    """Add `cells`, the `count` closest to each vector, closest first; or `finish` otherwise."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield finish(batch, _closest_cells(batch["vector"], shared.value, count))
-
-    with_column = vectors.withColumn("cells", F.lit(None).cast("array<int>"))
-    return vectors.mapInArrow(assign, schema or with_column.schema)
+    # One more than asked for, because a vector finds itself.
+    search = Search(cosine, limit + 1, key="id", row_bytes=4 * starts.shape[1])
+    probes = _probes_needed(drawn[-CALIBRATION_QUERIES:], vectors, rows, cells, search, recall)
+    assigned = materialize(vectors.withColumn("cells", cells.closest(probes)))
+    matches = _search_cells(assigned, search, probes)
+
+    own_place = F.array_position("match_ids", F.col("id")).alias("own_place")
+    pairs = match_rows(matches.select("*", own_place), "place", "neighbour_id", "similarity")
+    rank = F.col("place") - F.col("own_place").between(1, F.col("place")).cast("int")
+    others = pairs.where((F.col("neighbour_id") != F.col("id")) & (rank <= limit))
+    return others.select("id", "neighbour_id", rank.alias("neighbour_rank"), "similarity")
+
+
+class Cells:
+    """A division of all directions by their closest centre."""
+
+    def __init__(self, spark: SparkSession, centres: np.ndarray):
+        self.centres = centres
+        self._shared = spark.sparkContext.broadcast(centres)
+
+    def closest(self, count: int) -> Column:
+        """The `count` cells closest to a row's `vector`, closest first."""
+        shared = self._shared
+
+        @F.arrow_udf("array<int>")
+        def closest(vectors: pa.Array) -> pa.Array:
+            return matrix_column(_closest(vectors, shared.value, count))
+
+        return closest("vector")
+
+    def recentred(self, vectors: DataFrame) -> "Cells":
+        """One step of spherical k-means. Each task sums up its own vectors before the shuffle."""
+        shared = self._shared
+
+        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shared.value.shape, np.int64)
+            for batch in filter(len, batches):
+                scaled = np.rint(unit_rows(matrix(batch["vector"])) * _FIXED_POINT).astype(np.int64)
+                np.add.at(sums, _closest(batch["vector"], shared.value, 1)[:, 0], scaled)
+            cells, axes = np.nonzero(sums)
+            yield pa.record_batch({"cell": cells, "axis": axes, "part": sums[cells, axes]})
+
+        parts = vectors.select("vector").mapInArrow(sum_up, "cell bigint, axis bigint, part bigint")
+        totals = parts.groupBy("cell", "axis").agg(F.sum("part").alias("total")).toArrow()
+        moved = np.zeros_like(self.centres)
+        moved[totals["cell"].to_numpy(), totals["axis"].to_numpy()] = totals["total"].to_numpy()
+        centres = np.where(moved.any(axis=1, keepdims=True), unit_rows(moved), self.centres)
+        return Cells(vectors.sparkSession, centres)
 
 
-def _closest_cells(column: pa.Array, centres: np.ndarray, count: int) -> np.ndarray:
-    chunks = (column.slice(start, ASSIGN_ROWS) for start in range(0, len(column), ASSIGN_ROWS))
+def _closest(vectors: pa.Array, centres: np.ndarray, count: int) -> np.ndarray:
+    chunks = (vectors[n : n + CHUNK_QUERIES] for n in range(0, len(vectors), CHUNK_QUERIES))
     closest = [best_columns(unit_rows(matrix(chunk)) @ centres.T, count)[0] for chunk in chunks]
     return np.concatenate(closest).astype(np.int32)
 
 
 def _probes_needed(
-    vectors: DataFrame, rows: int, centres: np.ndarray, search: Search, recall: float
+    sample: pa.Table, vectors: DataFrame, rows: int, cells: Cells, search: Search, recall: float
 ) -> int:
     """The number of closest cells that hold the share `recall` of a sample's true neighbours."""
-    sample = vectors.orderBy(draw("id"), "id").limit(CALIBRATION_QUERIES).toArrow()
     queries = vectors.sparkSession.createDataFrame(sample)
     exact = best_matches(queries, vectors, search, len(sample), rows)
     pairs = exact.select(F.col("id").alias("query"), F.explode("match_ids").alias("id"))
     neighbours = vectors.join(F.broadcast(pairs.where(F.col("query") != F.col("id"))), "id")
-    homes = _with_cells(neighbours, centres, 1).select("query", F.col("cells")[0]).collect()
-    places = np.argsort(_closest_cells(sample["vector"], centres, len(centres)), axis=1)
+    homes = neighbours.select("query", cells.closest(1)[0]).collect()
+    places = np.argsort(_closest(sample["vector"], cells.centres, len(cells.centres)), axis=1)
     place_of_cell = dict(zip(sample["id"].to_pylist(), places))
     needed = [place_of_cell[query][cell] + 1 for query, cell in homes]
     return int(np.quantile(needed or [1], recall, method="higher"))
@@ -139,16 +143,15 @@ def _search_cells(assigned: DataFrame, search: Search, probes: int) -> DataFrame
     # Of many copies of one vector, only those with the smallest ids can be in any list.
     residents = top_per_group(
         assigned.select("id", "vector", F.col("cells")[0].alias("cell")),
-        [F.xxhash64("vector")],
+        ["cell", F.xxhash64("vector")],
         ["id"],
         search.limit,
-        "_copy",
+        "copy",
     )
-    cores = spark.sparkContext.defaultParallelism
     partial = score_tiles(
         visits.join(layout, "cell").drop("cell", "place"),
-        residents.join(layout, "cell").drop("cell", "_copy"),
+        residents.join(layout, "cell").drop("cell", "copy"),
         search,
-        blocks_needed(spark, sum(load[1] for load in loads), search.row_bytes, cores),
+        blocks_needed(spark, sum(visitors for _, visitors, _ in loads), search.row_bytes),
     )
     return merge_matches(partial, search, probes * max(width for *_, width in grids))

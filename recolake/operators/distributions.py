@@ -6,11 +6,13 @@ gathers all distinct values in one task, is never needed.
 """
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.ranking import running_total
+from recolake.operators.ranking import Ranges
 
 SMALLEST_DENSITY = 1e-12
 
@@ -22,18 +24,28 @@ def tally(rows: DataFrame, value: Column) -> DataFrame:
     return counts.withColumn("value", F.col("value").cast("double"))
 
 
-def in_order(counts: DataFrame) -> DataFrame:
-    """The tally with `running`, the count up to each value, and the series' `total`."""
-    return running_total(counts, ["value"], "n", by=["series"])
+def in_order(counts: DataFrame) -> Ranges:
+    """The tally, stored in order of value."""
+    return Ranges(counts, ["value"], by=["series"])
 
 
-def quantile(fraction: float) -> Column:
-    """Aggregate over `in_order` rows: the exact, linearly interpolated quantile."""
-    position = (F.col("total") - 1) * fraction
-    first_position = F.col("running") - F.col("n")
-    below = F.max(F.when(first_position <= F.floor(position), F.col("value")))
-    above = F.max(F.when(first_position <= F.ceil(position), F.col("value")))
-    return below + F.max(position - F.floor(position)) * (above - below)
+def quantiles(ordered: Ranges, **fractions: float) -> DataFrame:
+    """Per series, the named exact, linearly interpolated quantiles.
+
+    Only the ranges that hold one of them are counted through.
+    """
+    positions = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
+    start, end = F.col("before") - 1, F.col("before") + F.col("size")
+    wanted = reduce(or_, (position.between(start, end) for position in positions.values()))
+
+    def interpolated(position: Column) -> Column:
+        first_position = F.col("running") - F.col("n")
+        below = F.max(F.when(first_position <= F.floor(position), F.col("value")))
+        above = F.max(F.when(first_position <= F.ceil(position), F.col("value")))
+        return below + F.max(position - F.floor(position)) * (above - below)
+
+    counted = ordered.running_total("n", wanted).groupBy("series")
+    return counted.agg(*(interpolated(each).alias(name) for name, each in positions.items()))
 
 
 def mean() -> Column:
@@ -41,8 +53,8 @@ def mean() -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("n"))
 
 
-def describe(counts: DataFrame, **further: Column) -> DataFrame:
-    """Per series: `count`, `mean`, sample `deviation`, `low`, `high` and `further` aggregates."""
+def moments(counts: DataFrame) -> DataFrame:
+    """Per series of a stored tally: `count`, `mean`, sample `deviation`, `low` and `high`."""
     means = F.broadcast(counts.groupBy("series").agg(mean().alias("mean")))
     squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
     return (
@@ -53,7 +65,6 @@ def describe(counts: DataFrame, **further: Column) -> DataFrame:
             F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("deviation"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            *(aggregate.alias(name) for name, aggregate in further.items()),
         )
     )
 
@@ -90,7 +101,7 @@ def density_curve(counts: DataFrame, points: int) -> DataFrame:
 
     `counts` is read several times, so it should be stored.
     """
-    shapes = describe(counts).where(F.col("low") < F.col("high"))
+    shapes = moments(counts).where(F.col("low") < F.col("high"))
     bandwidth = F.col("count") ** -0.2 * F.col("deviation")
     grid_value = F.col("low") + F.col("grid_index") * (F.col("high") - F.col("low")) / (points - 1)
     kernel = F.exp(-(((F.col("grid_value") - F.col("value")) / bandwidth) ** 2) / 2)
@@ -107,12 +118,10 @@ def density_curve(counts: DataFrame, points: int) -> DataFrame:
 def box_plot(counts: DataFrame) -> DataFrame:
     """Per series: `count`, `mean`, the quartiles, and whiskers within 1.5 quartile ranges."""
     ordered = in_order(counts)
-    boxes = ordered.groupBy("series").agg(
-        quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
-    )
+    boxes = quantiles(ordered, q1=0.25, median=0.5, q3=0.75)
     value, reach = F.col("value"), 1.5 * (F.col("q3") - F.col("q1"))
     return (
-        ordered.join(F.broadcast(boxes), "series")
+        ordered.rows.join(F.broadcast(boxes), "series")
         .groupBy(*boxes.columns)
         .agg(
             F.sum("n").alias("count"),

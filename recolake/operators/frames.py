@@ -21,7 +21,7 @@ def stack(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
 
 
 def one_row(*summaries: DataFrame) -> DataFrame:
-    """Frames of one row each, side by side."""
+    """Frames of at most one row each, side by side."""
     rows = union_all(summaries)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 

@@ -1,98 +1,133 @@
 """Weighted fusion of ranked lists.
 
-An *owner* row names its `sources`, each a `list_key` with a `weight` and a `rank`, and the ids it
-has `seen`. Seen ids are taken out of every source list, and an id at place r of what is left earns
-weight / log2(r + 1).
+An *owner* row names its `sources` in order, and the ids that it has `seen`. Each source leads to
+some weighted lists. Seen ids are taken out of every list, and an id at place r of what is left
+earns weight / log2(r + 1).
 
 Exploding the lists would shuffle tens of thousands of rows per owner. Instead the owners are
 hashed into blocks, each block is sent one copy of every list that it needs, and the sums are
 taken there.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.arrow import arrow_schema, lengths, lists, split_like, table_of
+from recolake.operators.arrow import arrow_schema, lists, split_by, table_of
 from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, supply_blocks
 from recolake.operators.frames import unpack
-from recolake.operators.scored import Scored, first_places, locate, scale
+from recolake.operators.scored import NO_IDS, Scored, first_places, scale
 
-_NO_LIST = -1
+ID_TYPE = np.dtype("<i8")
+
+
+def packed_ids(ids: Column | str) -> Column:
+    """A list of ids as the bytes of 64-bit integers.
+
+    Lists are copied to many blocks, and bytes move in one piece where arrays move entry by entry.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(column: pa.Array) -> pa.Array:
+        return pa.array([each.astype(ID_TYPE).tobytes() for each in lists(column)], pa.binary())
+
+    return pack(ids)
 
 
 class ListBlock:
-    """The lists that one block of owners needs, with ids coded as small dense numbers."""
+    """The lists that one block of owners needs, and the sums of the owner that was fused last."""
 
     def __init__(self, table: pa.Table):
-        self._keys = table["list_key"].combine_chunks()
-        codes, self._ids = pd.factorize(np.asarray(pc.list_flatten(table["ids"])), sort=True)
-        self._members = split_like(codes, table["ids"])
-        self._discounts = 1 / np.log2(np.arange(lengths(table["ids"]).max(initial=0)) + 2)
-        self._unseen = np.ones(len(self._ids), bool)
-        self._sums = np.zeros(len(self._ids))
-
-    def fuse(self, owners: pa.Table, max_rank: float = np.inf) -> Iterator[Scored]:
-        """Each owner's fused scores by ascending id, from its sources up to `max_rank`."""
-        sources = owners["sources"]
-        keys, weights, ranks = (
-            pc.struct_field(pc.list_flatten(sources), name)
-            for name in ("list_key", "weight", "rank")
-        )
-        rows = np.asarray(pc.index_in(keys, self._keys).fill_null(_NO_LIST))
-        rows = np.where(np.asarray(ranks) <= max_rank, rows, _NO_LIST)
-        return map(
-            self._fuse_one,
-            split_like(rows, sources),
-            split_like(np.asarray(weights), sources),
-            lists(owners["seen"]),
-        )
-
-    def _fuse_one(self, rows: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> Scored:
-        listed = rows != _NO_LIST
-        if not listed.any():
-            return Scored(self._ids[:0], self._sums[:0])
-        _, seen_codes = locate(self._ids, seen)
+        packed = [np.frombuffer(each.as_buffer(), ID_TYPE) for each in table["ids"]]
+        sizes = np.array([len(ids) for ids in packed], np.int64)
+        # Ids are coded as small dense numbers, so that their sums can be kept in an array.
+        codes, self._ids = pd.factorize(np.concatenate([NO_IDS, *packed]), size_hint=len(packed))
+        self._code_of = pd.Index(self._ids).get_indexer
+        discounts = 1 / np.log2(np.arange(sizes.max(initial=0)) + 2)
+        gains = cache(lambda weight: weight * discounts)
+
+        self._lists_of = defaultdict(list)
+        weights, served = table["weight"].to_pylist(), table["sources"].to_pylist()
+        for members, weight, sources in zip(split_by(codes, sizes), weights, served):
+            for source in sources:
+                self._lists_of[source].append((members, gains(weight)))
+        # An unknown id has the code -1, which the one further place at the end stands for.
+        self._unseen = np.ones(len(self._ids) + 1, bool)
+        self._sums = np.zeros(len(self._ids) + 1)
+        self._scored = NO_IDS
+
+    def fuse(self, sources: np.ndarray, seen: np.ndarray) -> Scored:
+        """One owner's fused scores."""
+        self._sums[self._scored] = 0.0
+        codes, earned = self._earnings(sources, seen)
+        np.add.at(self._sums, codes, earned)
+        # Looking at every sum is cheaper than hashing the codes, unless the block has many more.
+        scan = len(self._sums) < 8 * len(codes)
+        self._scored = np.flatnonzero(self._sums > 0) if scan else pd.unique(codes)
+        return Scored(self._ids[self._scored], self._sums[self._scored])
+
+    def scores_of(self, ids: np.ndarray) -> np.ndarray:
+        """What the last `fuse` gave these ids; 0 for one that was in no list."""
+        return self._sums[self._code_of(ids)]
+
+    def _earnings(self, sources: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = [each for source in sources.tolist() for each in self._lists_of[source]]
+        if not chosen:
+            return NO_IDS, np.empty(0)
+        codes = np.concatenate([members for members, _ in chosen])
+        bounds = np.cumsum([0, *(len(members) for members, _ in chosen)])
+
+        seen_codes = self._code_of(seen)
         self._unseen[seen_codes] = False
-        whole = (self._members[row] for row in rows[listed].tolist())
-        remaining = [members[self._unseen[members]] for members in whole]
+        kept = self._unseen.take(codes, mode="wrap")
         self._unseen[seen_codes] = True
 
-        gains = [self._discounts[: len(left)] * w for left, w in zip(remaining, weights[listed])]
-        codes = np.concatenate(remaining)
-        np.add.at(self._sums, codes, np.concatenate(gains))
-        codes = np.sort(codes.astype(np.int32))
-        found = codes[np.diff(codes, prepend=-1) > 0]
-        scores = self._sums[found]
-        self._sums[found] = 0.0
-        return Scored(self._ids[found], scores)
+        remaining = np.diff(bounds - np.searchsorted(np.flatnonzero(~kept), bounds)).tolist()
+        earned = [gains[:size] for (_, gains), size in zip(chosen, remaining)]
+        return codes[kept], np.concatenate(earned)
 
 
 class OwnerBlocks:
-    """Stored owners, hashed by their unique `key` into blocks that are supplied with lists."""
+    """Stored owners, hashed by their unique bigint `key` into blocks that are supplied with lists.
 
-    def __init__(self, owners: DataFrame, key: str, ranked_lists: DataFrame, blocks: int):
+    `routes` leads from a `source` to a `list_key` with a positive `weight`; `ranked_lists` holds
+    the `packed_ids` of each `list_key` as `ids`.
+    """
+
+    def __init__(
+        self, owners: DataFrame, key: str, routes: DataFrame, ranked_lists: DataFrame, blocks: int
+    ):
         self._owners, self._key, self._blocks = owners, key, blocks
         self._block = block_of(key, blocks).alias(BLOCK)
-        needs = owners.select(self._block, F.explode("sources.list_key").alias("list_key"))
-        self._supplies = supply_blocks(needs, ranked_lists, "list_key", blocks)
+        needs = (
+            owners.select(self._block, F.explode("sources").alias("source"))
+            .distinct()
+            .join(routes, "source")
+            .groupBy(BLOCK, "list_key", "weight")
+            .agg(F.collect_list("source").alias("sources"))
+        )
+        self._supplies = supply_blocks(needs, ranked_lists, "list_key", blocks).drop("list_key")
 
     def apply(
-        self, owners: DataFrame, task: Callable[[pa.Table, ListBlock], Iterable[tuple]], schema: str
+        self,
+        task: Callable[[pa.Table, ListBlock], Iterable[tuple]],
+        schema: str,
+        enriched: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows that `task` makes of each block. The `owners` may have gained columns."""
+        """The rows that `task` makes of each block of owners, or of them `enriched` by columns."""
         layout = arrow_schema(schema)
 
         def run(block: pa.Table, supplies: pa.Table) -> pa.Table:
             return table_of(task(block, ListBlock(supplies)), layout)
 
-        in_blocks = owners.select("*", self._block)
-        return apply_to_blocks(in_blocks, self._supplies, self._blocks, run, schema)
+        owners = (self._owners if enriched is None else enriched).select("*", self._block)
+        return apply_to_blocks(owners, self._supplies, self._blocks, run, schema)
 
     def best_fused(self, limit: int) -> DataFrame:
         """Each `owner`'s first `limit` by fused score, then by smaller id.
@@ -103,12 +138,12 @@ class OwnerBlocks:
         key = self._key
 
         def task(block: pa.Table, ranked_lists: ListBlock) -> Iterator[tuple]:
-            for owner, (ids, scores) in zip(block[key].to_pylist(), ranked_lists.fuse(block)):
+            fused = map(ranked_lists.fuse, lists(block["sources"]), lists(block["seen"]))
+            for owner, (ids, scores) in zip(block[key].to_pylist(), fused):
                 best = first_places(limit, ids, scores)
-                yield owner, len(ids), ids[best], scores[best], scale(scores)[best]
+                yield owner, len(ids), ids[best], scores[best], scale(scores[best], among=scores)
 
         packed = self.apply(
-            self._owners.select(key, "sources", "seen"),
             task,
             "owner bigint, candidates bigint, "
             "id array<bigint>, score array<double>, scaled array<double>",

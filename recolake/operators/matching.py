@@ -1,13 +1,15 @@
 """Exact top-k join: for every query row, the corpus rows that score highest.
 
 Queries and corpus are hashed into blocks, and each pair of blocks is a tile that one task scores
-with matrix products. A tile gives out only its best `limit` per query, so pairs are never rows
-and neither side is broadcast or collected. Lists from different corpus blocks are then merged.
+with matrix products. A tile gives out only its best `limit` per query, so pairs are never rows.
+Lists from different corpus blocks are then merged.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,27 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recolake.functions.scores import SCORE_DECIMALS
-from recolake.operators.arrow import list_column
+from recolake.limits import BROADCAST_BYTES
+from recolake.operators.arrow import arrow_schema, lists, table_of
 from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, blocks_needed
 from recolake.operators.frames import unpack
+from recolake.operators.scored import NO_IDS, Scored
 from recolake.operators.scorers import Scorer
 
 MATCHES = "match_ids array<bigint>, match_scores array<double>"
 MATCH_BYTES = 16
 MERGE_FAN_IN = 32
 
-# A tile is scored some queries at a time: at least so many, and about so many scores.
-MIN_CHUNK_QUERIES = 64
-CHUNK_SCORES = 1 << 19
+# A tile is scored so many queries at a time, and ranked in parts that fit the processor's cache.
+CHUNK_QUERIES = 128
+RANKED_SCORES = 1 << 16
 
 
 @dataclass(frozen=True)
 class Search:
     """What to find.
 
-    Queries have a unique `key`, and corpus rows a unique bigint `id`. A result row has the query's
-    key and `carry` columns, then `match_ids` and `match_scores`, best first. Scores are rounded
-    to the precision at which they are compared, and ties go to the smaller id.
+    Queries have a unique `key`, corpus rows a unique bigint `id`, and both up to `row_bytes` each.
+    A result row has the query's key and `carry` columns, then `match_ids` and `match_scores`, best
+    first. Scores have the precision at which they are compared, and ties go to the smaller id.
     """
 
     scorer: Scorer
@@ -49,12 +53,32 @@ class Search:
         self, spark: SparkSession, query_rows: int, corpus_rows: int, cores: int = 1
     ) -> tuple[int, int]:
         """The numbers of query blocks and corpus blocks that keep a tile within its limit."""
-        corpus_row_bytes = self.row_bytes + 8 * MIN_CHUNK_QUERIES
+        corpus_row_bytes = self.row_bytes + 8 * CHUNK_QUERIES
         corpus_blocks = blocks_needed(spark, corpus_rows, corpus_row_bytes, cores=1)
         query_row_bytes = self.row_bytes + MATCH_BYTES * min(self.limit, corpus_rows)
         idle_cores = math.ceil(cores / corpus_blocks)
         return blocks_needed(spark, query_rows, query_row_bytes, idle_cores), corpus_blocks
 
+    def run(self, queries: pa.Table, corpus: pa.Table) -> Iterator[Scored]:
+        """Inside a task: each query's matches in one block of the corpus."""
+        if not (len(queries) and len(corpus)):
+            yield from repeat(Scored(NO_IDS, np.empty(0)), len(queries))
+            return
+        corpus = corpus.sort_by("id")
+        ids, score = corpus["id"].to_numpy(), self.scorer(corpus)
+        for start in range(0, len(queries), CHUNK_QUERIES):
+            chunk = score(queries.slice(start, CHUNK_QUERIES))
+            for part in np.array_split(chunk, min(len(chunk), 1 + chunk.size // RANKED_SCORES)):
+                for columns, scores, real in zip(*best_columns(part, self.limit)):
+                    yield Scored(ids[columns[:real]], scores[:real])
+
+
+class Ranking(NamedTuple):
+    """Queries on their way to a Python task, and the function that gives their matches there."""
+
+    queries: DataFrame
+    matches: Callable[[pa.Table], Iterator[Scored]]
+
 
 def best_matches(
     queries: DataFrame, corpus: DataFrame, search: Search, query_rows: int, corpus_rows: int
@@ -75,6 +99,23 @@ def best_matches(
     return merge_matches(partial, search, corpus_blocks)
 
 
+def ranking(
+    queries: DataFrame, corpus: DataFrame, search: Search, query_rows: int, corpus_rows: int
+) -> Ranking:
+    """`best_matches` for a later Python task that only boils the long lists down.
+
+    A corpus within the broadcast limit is searched right in that task, so the lists never travel.
+    """
+    spark = queries.sparkSession
+    if corpus_rows * search.row_bytes < BROADCAST_BYTES.of(spark):
+        shared = spark.sparkContext.broadcast(corpus.toArrow())
+        return Ranking(queries, lambda block: search.run(block, shared.value))
+    return Ranking(
+        best_matches(queries, corpus, search, query_rows, corpus_rows),
+        lambda block: map(Scored, lists(block["match_ids"]), lists(block["match_scores"])),
+    )
+
+
 def score_tiles(queries: DataFrame, corpus: DataFrame, search: Search, tasks: int) -> DataFrame:
     """One row per query and tile, for `merge_matches`.
 
@@ -89,11 +130,14 @@ def score_tiles(queries: DataFrame, corpus: DataFrame, search: Search, tasks: in
     grid = ("first_tile", "query_blocks", "corpus_blocks")
     queries = queries.withColumn(BLOCK, F.explode(grid_row)).drop(*grid)
     corpus = corpus.withColumn(BLOCK, F.explode(grid_column)).drop(*grid)
-    kept = queries.select(search.key, *search.carry, BLOCK).schema
-    schema = StructType([*kept, *StructType.fromDDL(MATCHES)])
-    return apply_to_blocks(
-        queries, corpus, tasks, lambda left, right: _score_tile(left, right, search), schema
-    )
+    kept, layout = [search.key, *search.carry, BLOCK], arrow_schema(MATCHES)
+
+    def score_tile(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
+        found = table_of(search.run(query_block, corpus_block), layout)
+        return pa.table([*query_block.select(kept).columns, *found.columns], [*kept, *layout.names])
+
+    schema = StructType([*queries.select(*kept).schema, *StructType.fromDDL(MATCHES)])
+    return apply_to_blocks(queries, corpus, tasks, score_tile, schema)
 
 
 def merge_matches(partial: DataFrame, search: Search, lists_per_query: int) -> DataFrame:
@@ -122,27 +166,8 @@ def match_rows(matches: DataFrame, rank: str, id_: str, score: str) -> DataFrame
     return unpack(named, rank, id_, score)
 
 
-def _score_tile(queries: pa.Table, corpus: pa.Table, search: Search) -> pa.Table:
-    found_ids, found_scores = [np.empty(0, np.int64)], [np.empty(0)]
-    sizes = np.zeros(len(queries), np.int64)
-    if len(queries) and len(corpus):
-        corpus = corpus.sort_by("id")
-        ids, score = corpus["id"].to_numpy(), search.scorer(corpus)
-        step = max(MIN_CHUNK_QUERIES, CHUNK_SCORES // len(ids))
-        for start in range(0, len(queries), step):
-            columns, scores, real = best_columns(score(queries.slice(start, step)), search.limit)
-            found_ids.append(ids[columns[real]])
-            found_scores.append(scores[real])
-            sizes[start : start + step] = real.sum(axis=1)
-    return (
-        queries.select([search.key, *search.carry, BLOCK])
-        .append_column("match_ids", list_column(np.concatenate(found_ids), sizes))
-        .append_column("match_scores", list_column(np.concatenate(found_scores), sizes))
-    )
-
-
 def best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row, best first: the columns, their rounded scores, and which are real matches.
+    """Per row, best first: the columns and their rounded scores, and how many are real matches.
 
     Score and column are packed into one integer, so that one partial sort settles ties exactly.
     `scores` is used up.
@@ -156,8 +181,10 @@ def best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray
     packed = np.minimum(costs, ruled_out, out=costs).astype(np.int64)
     packed <<= column_bits
     packed |= np.arange(width)
-    if limit < width:
+    if 2 * limit < width:
         packed.partition(limit - 1, axis=1)
-    packed = np.sort(packed[:, :limit], axis=1)
+        packed = packed[:, :limit]
+    packed = np.sort(packed, axis=1)[:, :limit]
     costs = packed >> column_bits
-    return packed & ((1 << column_bits) - 1), -costs / 10.0**SCORE_DECIMALS, costs < ruled_out
+    real = np.count_nonzero(costs < ruled_out, axis=1)
+    return packed & ((1 << column_bits) - 1), -costs / 10.0**SCORE_DECIMALS, real

@@ -16,9 +16,6 @@ Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# `monotonically_increasing_id` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
-
 
 def top_rows(frame: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
     """The first `limit` rows, numbered from 1. Only those rows reach the window."""
@@ -47,33 +44,56 @@ def first_per_group(frame: DataFrame, by: Order, order: Order) -> DataFrame:
     return top_per_group(frame, by, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(frame: DataFrame, order: Order, number: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1, or those of each of a few large groups with non-null names.
+class Ranges:
+    """The rows of a few groups of any size, with non-null names, stored in ranges of an order.
 
-    The rows are cut into ranges of the order. Each task counts through its own range, and the
-    sizes of the earlier ranges are added, so a group of any size is numbered by many tasks.
+    Each task counts through its own range, and the sizes of the earlier ranges are added. The
+    bounds are found by sampling, so the rows are stored to keep them fixed.
     """
-    counter = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    ranged = materialize(_in_ranges(frame, [*by, *order]).withColumn("_counter", counter))
-    offsets = _range_offsets(ranged, by, F.count("*"), F.min("_counter").alias("_first"))
-    position = F.col("_before") + F.col("_counter") - F.col("_first") + 1
-    return ranged.join(offsets, ["_range", *by]).select(*frame.columns, position.alias(number))
 
+    def __init__(self, frame: DataFrame, order: Order, by: Sequence[str] = ()):
+        ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        places = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+        self._stored = materialize(ranged.withColumns(places))
+        self._order, self._by = order, by
+        self.rows = self._stored.drop(*places)
+
+    def numbered(self, number: str) -> DataFrame:
+        """Add each row's place in its group, from 1."""
+        offsets = self._offsets(F.count("*"), F.min("_counter").alias("_first"))
+        place = F.col("before") + F.col("_counter") - F.col("_first") + 1
+        return self._with(offsets).select(*self.rows.columns, place.alias(number))
+
+    def running_total(self, weight: str, wanted: Column | None = None) -> DataFrame:
+        """Add `running`, the weight up to and including each row, and `total`, that of its group.
+
+        `wanted` may pick ranges by the weight `before` them, their own `size`, and the `total`.
+        """
+        offsets = self._offsets(F.sum(weight))
+        rows = self._with(offsets if wanted is None else offsets.where(wanted))
+        so_far = (
+            Window.partitionBy("_range", *self._by)
+            .orderBy(*self._order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        running = F.col("before") + F.sum(weight).over(so_far)
+        return rows.select(*self.rows.columns, running.alias("running"), "total")
 
-def running_total(frame: DataFrame, order: Order, weight: str, by: Sequence[str]) -> DataFrame:
-    """Add `running`, the weight up to and including each row, and `total`, that of its group.
+    def _offsets(self, size: Column, *further: Column) -> DataFrame:
+        """One row per range and group: as groups follow each other, at most both counts together."""
+        sizes = self._stored.groupBy("_range", *self._by).agg(size.alias("size"), *further)
+        earlier = Window.partitionBy(*self._by).orderBy("_range")
+        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = F.sum("size").over(earlier) - F.col("size")
+        return sizes.withColumns({"before": before, "total": F.sum("size").over(whole)})
 
-    Like `number_rows`, this works through a few groups of any size in ranges.
-    """
-    ranged = materialize(_in_ranges(frame, [*by, *order]))
-    so_far = (
-        Window.partitionBy("_range", *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = F.col("_before") + F.sum(weight).over(so_far)
-    joined = ranged.join(_range_offsets(ranged, by, F.sum(weight)), ["_range", *by])
-    return joined.select(*frame.columns, running.alias("running"), "total")
+    def _with(self, offsets: DataFrame) -> DataFrame:
+        return self._stored.join(F.broadcast(offsets), ["_range", *self._by])
+
+
+def number_rows(frame: DataFrame, order: Order, number: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1, or those of each of a few large groups."""
+    return Ranges(frame, order, by).numbered(number)
 
 
 def with_group_columns(
@@ -108,26 +128,3 @@ def with_group_columns(
     if numbering:
         heavy = number_rows(heavy, order, number, by=[key])
     return ordinary.withColumns(windowed).unionByName(heavy.join(F.broadcast(per_hot_key), key))
-
-
-def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
-    """The rows sorted into numbered ranges. The bounds are sampled, so store the result."""
-    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn("_range", F.spark_partition_id())
-
-
-def _range_offsets(
-    ranged: DataFrame, by: Sequence[str], size: Column, *further: Column
-) -> DataFrame:
-    """One row per range and group: the `size` of the group's earlier ranges, and of all of them.
-
-    Groups follow each other, so there are no more rows than ranges and groups together.
-    """
-    sizes = ranged.groupBy("_range", *by).agg(size.alias("_size"), *further)
-    ranges = Window.partitionBy(*by).orderBy("_range")
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = {
-        "_before": F.sum("_size").over(ranges) - F.col("_size"),
-        "total": F.sum("_size").over(all_ranges),
-    }
-    return F.broadcast(sizes.withColumns(offsets))

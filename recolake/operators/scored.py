@@ -3,9 +3,12 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from recolake.functions.scores import MIN_DEVIATION, SCORE_DECIMALS, Z_LIMIT
 
+NO_IDS = np.empty(0, np.int64)
+
 
 class Scored(NamedTuple):
     """Distinct ids and a score for each."""
@@ -14,15 +17,13 @@ class Scored(NamedTuple):
     scores: np.ndarray
 
 
-def scale(scores: np.ndarray) -> np.ndarray:
-    """The scores on a scale from 0 to 1: the sigmoids of their clipped z-scores."""
-    if not len(scores):
-        return scores
-    centred = scores - scores.mean()
-    deviation = np.sqrt(centred @ centred / len(scores))
+def scale(scores: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The scores on a scale from 0 to 1: the sigmoids of their clipped z-scores `among` all."""
+    deviation = among.std() if len(among) else 0.0
     if deviation < MIN_DEVIATION:
         return np.full(len(scores), 0.5)
-    return 1 / (1 + np.exp(np.clip(centred / -deviation, -Z_LIMIT, Z_LIMIT)))
+    z = (scores - among.mean()) / deviation
+    return 1 / (1 + np.exp(-z.clip(-Z_LIMIT, Z_LIMIT)))
 
 
 def first_places(limit: int, ids: np.ndarray, *scores: np.ndarray) -> np.ndarray:
@@ -34,10 +35,6 @@ def first_places(limit: int, ids: np.ndarray, *scores: np.ndarray) -> np.ndarray
     return contenders[np.lexsort([ids[contenders], *keys])[:limit]]
 
 
-def locate(ascending: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of `ids` are in an ascending array, and where those are."""
-    if not len(ascending):
-        return np.zeros(len(ids), bool), np.empty(0, np.intp)
-    positions = np.searchsorted(ascending, ids)
-    found = ascending.take(positions, mode="clip") == ids
-    return found, positions[found]
+def is_in(ids: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """`np.isin` by hashing, which is several times faster than its sorting."""
+    return pd.Index(ids).isin(members)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from recolake.functions.numbers import finite, share, sparsity, total
 from recolake.operators import distributions
-from recolake.operators.distributions import in_order, quantile, tally
+from recolake.operators.distributions import in_order, quantiles, tally
 from recolake.operators.frames import expand_rows, one_row, stack
-from recolake.operators.ranking import number_rows, running_total, top_rows
+from recolake.operators.ranking import Ranges, number_rows, top_rows
 
 SIDES = ("user", "movie")
 ACTIVITY_BINS = 60
@@ -59,10 +59,9 @@ def activity_histogram(ratings: DataFrame, bins: int = ACTIVITY_BINS) -> DataFra
     """Users and movies counted in bins of their number of ratings, with its mean and median."""
     counts = {side: tally(activity(ratings, side), F.col("rating_count")) for side in SIDES}
     ordered = in_order(stack("series", counts))
-    centres = ordered.groupBy("series").agg(
-        distributions.mean().alias("mean_count"), quantile(0.5).alias("median_count")
-    )
-    binned = distributions.histogram(ordered, bins).join(F.broadcast(centres), "series")
+    means = ordered.rows.groupBy("series").agg(distributions.mean().alias("mean_count"))
+    medians = quantiles(ordered, median_count=0.5)
+    binned = distributions.histogram(ordered.rows, bins).join(means, "series").join(medians, "series")
     return binned.withColumnsRenamed({"series": "side", "n": "entity_count"})
 
 
@@ -87,7 +86,7 @@ def popularity_concentration(ratings: DataFrame) -> DataFrame:
     Movies with equal counts are interchangeable, so only the distinct counts are put in order.
     """
     counts = stack("series", {"movie": tally(activity(ratings, "movie"), F.col("rating_count"))})
-    ordered = running_total(counts, [F.desc("value")], "n", by=["series"])
+    ordered = Ranges(counts, [F.desc("value")], by=["series"]).running_total("n")
     movies = F.col("total")
     hundredth, tenth, half = (F.floor(movies / parts) for parts in (100, 10, 2))
     # Each band holds the places after its first bound, up to its second.

@@ -7,10 +7,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.functions.arrays import dot
+from recolake.functions.arrays import dot, mean_vector
 from recolake.operators.frames import stack
-from recolake.operators.joins import join_lookup
-from recolake.operators.matching import Search, best_matches, match_rows
+from recolake.operators.joins import join_lookup, restrict
+from recolake.operators.matching import Ranking, Search, best_matches, match_rows, ranking
 from recolake.operators.ranking import number_rows
 from recolake.operators.scorers import dot_product
 from recolake.operators.sizing import store_if_large
@@ -42,82 +42,91 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `user_mean` and `predicted_rating`, which is null for an unknown user or movie."""
         pairs = pairs.drop("user_mean")
-        with_user = join_lookup(pairs, self._side("user"), "user_id", "left")
-        movies = self._side("movie").select("movie_id", F.col("vector").alias("movie_vector"))
+        with_user = join_lookup(pairs, self._users(), "user_id", "left")
+        movies = self._movies().toDF("movie_id", "movie_vector")
         prediction = dot("vector", "movie_vector") + F.col("user_mean")
         return join_lookup(with_user, movies, "movie_id", "left").select(
             *pairs.columns, "user_mean", prediction.alias("predicted_rating")
         )
 
-    def best_movies(self, users: DataFrame, depth: int, user_rows: int) -> DataFrame:
+    def top_movies(self, length: int, users: DataFrame | None = None) -> DataFrame:
+        """The movies with the highest prediction, rated already or not, for some users or all."""
+        queries = self._users() if users is None else restrict(self._users(), users)
+        search, movie_rows = self._search(queries, length)
+        matches = best_matches(queries, self._movies(), search, queries.count(), movie_rows)
+        prediction = F.col("lift") + F.col("user_mean")
+        return match_rows(matches, "rec_rank", "movie_id", "lift").select(
+            "user_id", "rec_rank", "movie_id", prediction.alias("predicted_rating")
+        )
+
+    def ranking(self, users: DataFrame, depth: int, user_rows: int) -> Ranking:
         """As for any `Predictor`. Users that the model does not know are left out."""
-        queries = users.drop("user_mean").join(self._side("user"), "user_id")
-        return self._search(queries, depth, user_rows)
+        queries = users.join(self._users().drop("user_mean"), "user_id")
+        search, movie_rows = self._search(queries, depth)
+        return ranking(queries, self._movies(), search, user_rows, movie_rows)
+
+    def _search(self, queries: DataFrame, depth: int) -> tuple[Search, int]:
+        movie_rows, rank = self._movies().agg(F.count("*"), F.max(F.size("vector"))).first()
+        carried = queries.drop("user_id", "vector").columns
+        return Search(dot_product, depth, "user_id", 8 + 4 * (rank or 0), carried), movie_rows
+
+    def _users(self) -> DataFrame:
+        return self.factors.where(F.col("side") == "user").select(
+            F.col("entity_id").alias("user_id"), "user_mean", F.col("factors").alias("vector")
+        )
 
-    def top_movies(self, length: int) -> DataFrame:
-        """Every user's movies with the highest prediction, whether rated already or not."""
-        users = self._side("user")
-        rows = match_rows(self._search(users, length, users.count()), "rec_rank", "movie_id", "lift")
-        prediction = F.col("lift") + F.col("user_mean")
-        return rows.select("user_id", "rec_rank", "movie_id", prediction.alias("predicted_rating"))
-
-    def _search(self, users: DataFrame, depth: int, user_rows: int) -> DataFrame:
-        movies = self._side("movie").select(F.col("movie_id").alias("id"), "vector")
-        movie_rows, rank = movies.agg(F.count("*"), F.max(F.size("vector"))).first()
-        carried = [name for name in users.columns if name not in ("user_id", "vector")]
-        search = Search(dot_product, depth, "user_id", row_bytes=4 * (rank or 0), carry=carried)
-        return best_matches(users, movies, search, user_rows, movie_rows)
-
-    def _side(self, side: str) -> DataFrame:
-        return self.factors.where(F.col("side") == side).select(
-            F.col("entity_id").alias(f"{side}_id"), "user_mean", F.col("factors").alias("vector")
+    def _movies(self) -> DataFrame:
+        return self.factors.where(F.col("side") == "movie").select(
+            F.col("entity_id").alias("id"), F.col("factors").alias("vector")
         )
 
 
 class TrainingSet:
     """The training rows of a split, prepared once for any number of fits.
 
-    Spark's ALS takes 32-bit ids, so users and movies are numbered in the order of their 64-bit ids.
+    Spark's ALS takes 32-bit ids, so users and movies are numbered in the order of their 64-bit
+    ids. It also solves each of them in one task, so one with more than `block_ratings` is dealt
+    into pieces that are fitted apart and averaged. Each piece is a very large random sample of
+    its ratings, so the pieces all but agree.
     """
 
-    def __init__(self, split: DataFrame, user_means: DataFrame):
+    def __init__(
+        self, split: DataFrame, user_means: DataFrame, block_ratings: int = RATINGS_PER_BLOCK
+    ):
         rows = split.where(is_training()).select("user_id", "movie_id", "rating_norm")
-        counts = {
-            side: rows.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
-                F.count("*").alias("train_count")
-            )
-            for side in SIDES
-        }
-        means = user_means.withColumnRenamed("user_id", "entity_id")
-        entities = stack("side", {**counts, "user": counts["user"].join(means, "entity_id")})
+        pieces = (
+            _entities(rows, user_means)
+            .withColumn("pieces", F.ceil(F.col("train_count") / block_ratings))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        )
         numbered = write_scratch(
-            number_rows(entities, ["entity_id"], "id", by=["side"]),
-            largest=F.max("id"),
-            ratings=F.sum("train_count") / len(SIDES),
+            number_rows(pieces, ["entity_id", "piece"], "id", by=["side"]),
+            largest_id=F.max("id"),
+            any_divided=F.bool_or(F.col("pieces") > 1),
+            ratings=F.sum(F.when(F.col("piece") == 0, F.col("train_count"))) / len(SIDES),
         )
-        if (numbered.metrics["largest"] or 0) > _LARGEST_INT:
+        if (numbered.metrics["largest_id"] or 0) > _LARGEST_INT:
             raise ValueError(f"The model holds at most {_LARGEST_INT} users and as many movies.")
-
         for side in SIDES:
-            numbers = numbered.frame.where(F.col("side") == side).select(
-                F.col("entity_id").alias(f"{side}_id"), F.col("id").cast("int").alias(side)
-            )
-            rows = join_lookup(rows, numbers, f"{side}_id").drop(f"{side}_id")
-        self._rows = store_if_large(rows)
-        self._entities = numbered.frame
-        self.size = int(numbered.metrics["ratings"] or 0)
+            rows = _with_piece_id(rows, numbered.frame, side)
+        self._rows = store_if_large(rows.select(*SIDES, "rating_norm"))
+        self._pieces = numbered
+        self._blocks = max(MIN_BLOCKS, math.ceil((numbered.metrics["ratings"] or 0) / block_ratings))
 
     def fit(self, settings: AlsSettings) -> DataFrame:
         """The table of a `FactorModel`, to be stored."""
-        if self.size:
-            entities = self._entities.join(self._solve(settings), ["side", "id"])
+        if self._pieces.rows:
+            fitted = self._pieces.frame.join(self._solve(settings), ["side", "id"])
         else:
-            entities = self._entities.withColumn("features", F.array().cast("array<float>"))
-        factors = F.col("features").alias("factors")
-        return entities.select("side", "entity_id", "train_count", factors, "user_mean")
+            fitted = self._pieces.frame.withColumn("factors", F.array().cast("array<float>"))
+        entity = ["side", "entity_id", "train_count", "user_mean"]
+        whole = fitted.where(F.col("pieces") == 1).select(*entity, "factors")
+        if not self._pieces.metrics["any_divided"]:
+            return whole
+        divided = fitted.where(F.col("pieces") > 1).groupBy(*entity)
+        return whole.unionByName(divided.agg(mean_vector("factors", settings.rank).alias("factors")))
 
     def _solve(self, settings: AlsSettings) -> DataFrame:
-        blocks = max(MIN_BLOCKS, math.ceil(self.size / RATINGS_PER_BLOCK))
         trainer = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -128,11 +137,33 @@ class TrainingSet:
             ratingCol="rating_norm",
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
-        model = trainer.setNumBlocks(blocks).fit(self._rows)
-        return stack("side", {"user": model.userFactors, "movie": model.itemFactors})
+        model = trainer.setNumBlocks(self._blocks).fit(self._rows)
+        sides = stack("side", {"user": model.userFactors, "movie": model.itemFactors})
+        return sides.withColumnRenamed("features", "factors")
 
 
 def held_out_predictions(split: DataFrame, model: FactorModel) -> DataFrame:
     """The prediction for every test row whose movie the model knows."""
     test = split.where(~is_training()).select("user_id", "movie_id", "rating")
     return model.predict(test).dropna(subset="predicted_rating")
+
+
+def _entities(rows: DataFrame, user_means: DataFrame) -> DataFrame:
+    counts = {
+        side: rows.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
+            F.count("*").alias("train_count")
+        )
+        for side in SIDES
+    }
+    means = user_means.withColumnRenamed("user_id", "entity_id")
+    return stack("side", {**counts, "user": counts["user"].join(means, "entity_id")})
+
+
+def _with_piece_id(rows: DataFrame, pieces: DataFrame, side: str) -> DataFrame:
+    """Add the 32-bit id of each row's piece of its user or movie, named for that side."""
+    first_pieces = pieces.where((F.col("side") == side) & (F.col("piece") == 0)).select(
+        F.col("entity_id").alias(f"{side}_id"), "id", "pieces"
+    )
+    piece_id = F.col("id") + F.pmod(F.xxhash64("user_id", "movie_id"), "pieces")
+    joined = join_lookup(rows, first_pieces, f"{side}_id")
+    return joined.select(*rows.columns, piece_id.cast("int").alias(side))

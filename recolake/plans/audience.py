@@ -1,12 +1,18 @@
 """Pack all that scoring needs to know about an active user into one row of bounded size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.limits import HISTORY_ROWS
+from recolake.operators.arrow import lists
+from recolake.operators.blocks import map_to_runs
 from recolake.operators.frames import union_all
-from recolake.operators.joins import join_lookup
-from recolake.plans.neighbours import NeighbourLists, list_sources
+from recolake.operators.fusion import ListBlock
+from recolake.operators.scored import NO_IDS
+from recolake.plans.neighbours import NeighbourLists
 from recolake.plans.predictors import Predictor
 from recolake.plans.ratings import RATING_KEY
 from recolake.plans.split import is_liked_test, is_training, of_active_users, seed_movies
@@ -23,51 +29,61 @@ def pack_users(
     """One stored row per active user, for scoring by a `predictor`, by `neighbours`, or by both.
 
     Columns: `user_id`, `user_mean`, the ascending ids of the movies `seen` in training and `liked`
-    in the test period, and, with neighbours, the seed movies' lists as `sources`.
+    in the test period, and, with neighbours, the seed movies in order as `sources`.
 
     A history too long for one row is first cut down, by a join, to the movies that can become this
     user's candidates. The others cannot affect any score, so the result is the same.
     """
     rows = of_active_users(split)
     is_long = F.col("user_event_count") > HISTORY_ROWS.of(split.sparkSession)
-    history = rows.where(~is_long)
-    if not rows.where(is_long).isEmpty():
-        heavy_users = write_scratch(_with_seeds(rows.where(is_long), settings, neighbours))
-        within_reach = _within_reach(heavy_users, settings, predictor, neighbours)
-        history = history.unionByName(rows.where(is_long).join(within_reach, RATING_KEY, "semi"))
-
-    packed = history.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.when(is_training(), F.col("movie_id")))).alias("seen"),
-        F.sort_array(F.collect_list(F.when(is_liked_test(), F.col("movie_id")))).alias("liked"),
+    history, long_histories = rows.where(~is_long), rows.where(is_long)
+    if not long_histories.isEmpty():
+        # The first row stays in any case, so that no user is lost.
+        first_rows = long_histories.where(F.col("row_num") == 1).select(*RATING_KEY)
+        relevant = [first_rows]
+        if predictor:
+            relevant.append(_ranked_movies(first_rows.select("user_id"), predictor, settings))
+        if neighbours:
+            relevant.append(_listed_movies(_seeds(long_histories, settings), neighbours, settings))
+        history = history.unionByName(long_histories.join(union_all(relevant), RATING_KEY, "semi"))
+
+    users = history.groupBy("user_id").agg(
+        F.first("user_mean").alias("user_mean"),
+        _movies_where(is_training()).alias("seen"),
+        _movies_where(is_liked_test()).alias("liked"),
     )
-    return write_scratch(_with_seeds(rows, settings, neighbours).join(packed, "user_id", "left"))
+    return write_scratch(users.join(_seeds(rows, settings), "user_id") if neighbours else users)
 
 
-def _with_seeds(
-    rows: DataFrame, settings: BlendSettings, neighbours: NeighbourLists | None
-) -> DataFrame:
-    users = rows.where(F.col("row_num") == 1).select("user_id", "user_mean")
-    if neighbours is None:
-        return users
-    seeds = join_lookup(seed_movies(rows, settings.seed_limit), neighbours.keys, "movie_id")
-    sources = F.sort_array(F.flatten(F.collect_list(list_sources(F.col("seed_rank"), settings))))
-    return users.join(seeds.groupBy("user_id").agg(sources.alias("sources")), "user_id", "left")
+def _movies_where(condition: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(condition, F.col("movie_id"))))
 
 
-def _within_reach(
-    users: Written,
-    settings: BlendSettings,
-    predictor: Predictor | None,
-    neighbours: NeighbourLists | None,
+def _seeds(rows: DataFrame, settings: BlendSettings) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("seed_rank", "movie_id")))["movie_id"]
+    return seed_movies(rows, settings.seed_limit).groupBy("user_id").agg(in_order.alias("sources"))
+
+
+def _ranked_movies(users: DataFrame, predictor: Predictor, settings: BlendSettings) -> DataFrame:
+    """Every movie that the predictor could put forward for each user."""
+    queries, matches = predictor.ranking(users, settings.collab_depth, users.count())
+
+    def ranked(block: pa.Table) -> Iterator[tuple]:
+        return zip(block["user_id"].to_pylist(), (found.ids for found in matches(block)))
+
+    return map_to_runs(queries, ranked, "user_id bigint, movie_id bigint")
+
+
+def _listed_movies(
+    seeds: DataFrame, neighbours: NeighbourLists, settings: BlendSettings
 ) -> DataFrame:
-    """Every user and movie that either side could put forward."""
-    lists = []
-    if predictor:
-        ranked = predictor.best_movies(
-            users.frame.select("user_id"), settings.collab_depth, users.rows
-        )
-        lists.append(ranked.select("user_id", F.col("match_ids").alias("ids")))
-    if neighbours:
-        wanted = users.frame.select("user_id", F.explode("sources.list_key").alias("list_key"))
-        lists.append(join_lookup(wanted, neighbours.lists, "list_key").select("user_id", "ids"))
-    return union_all(lists).select("user_id", F.explode("ids").alias("movie_id"))
+    """Every movie in a list of each user's seeds."""
+
+    def listed(block: pa.Table, supplied: ListBlock) -> Iterator[tuple]:
+        for user_id, sources in zip(block["user_id"].to_pylist(), lists(block["sources"])):
+            yield user_id, supplied.fuse(sources, seen=NO_IDS).ids
+
+    users = write_scratch(seeds)
+    blocks = neighbours.for_owners(users.frame, "user_id", users.rows, settings)
+    packed = blocks.apply(listed, "user_id bigint, ids array<bigint>")
+    return packed.select("user_id", F.explode("ids").alias("movie_id"))

@@ -85,7 +85,7 @@ def _encode_in_blocks(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
             owners = batch[BLOCK].take(pc.list_parent_indices(words))
             yield pa.record_batch({BLOCK: owners, "word": pc.list_flatten(words)})
 
-    needs = texts.mapInArrow(words_used, f"{BLOCK} int, word string")
+    needs = texts.mapInArrow(words_used, f"{BLOCK} int, word string").distinct()
     supplies = supply_blocks(needs, word_vectors, "word", blocks)
     return apply_to_blocks(texts, supplies, blocks, _embed, EMBEDDINGS)
 

@@ -1,13 +1,11 @@
 """Collaborative and content candidates for every active user, and their blend.
 
-A user has thousands of candidates on each side, but only twenty are kept. Candidates therefore
-travel as arrays in the user's row, are scaled and blended block by block, and become rows only
-after the cut.
+A user has thousands of candidates on each side, but only twenty are kept. Candidates are therefore
+found, scaled and blended where a block of users is, and become rows only after the cut.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.operators.arrow import lists
-from recolake.operators.blocks import map_rows
+from recolake.operators.blocks import MAX_PARTITIONS, blocks_needed, map_to_runs
 from recolake.operators.frames import unpack
 from recolake.operators.fusion import ListBlock
-from recolake.operators.scored import Scored, first_places, locate, scale
+from recolake.operators.matching import MATCH_BYTES
+from recolake.operators.scored import Scored, first_places, is_in, scale
 from recolake.plans.audience import pack_users
 from recolake.plans.neighbours import NeighbourLists
 from recolake.plans.predictors import Predictor
@@ -28,6 +27,10 @@ from recolake.settings import BlendSettings
 SCORES = ("collab_score", "content_score", "hybrid_score")
 LIMITS = ("collab_limit", "seed_limit")
 
+_CANDIDATES = (
+    "user_id bigint, candidate_rank int, movie_id bigint, "
+    "predicted_rating double, collab_score double"
+)
 _BLENDED = (
     "user_id bigint, collab_limit int, seed_limit int, liked_candidates bigint, "
     "movie_id array<bigint>, "
@@ -51,21 +54,17 @@ class Shortlist(NamedTuple):
 def collab_candidates(split: DataFrame, predictor: Predictor, settings: BlendSettings) -> DataFrame:
     """Each active user's best unseen movies under the predictor, with scores from 0 to 1."""
     users = pack_users(split, settings, predictor=predictor)
-    ranked = predictor.best_movies(users.frame.drop("liked"), settings.collab_depth, users.rows)
-
-    def shortlists(block: pa.Table) -> Iterator[tuple]:
-        users = zip(block["user_id"].to_pylist(), block["user_mean"].to_pylist())
-        for (user_id, mean), found in zip(users, _shortlists(block, settings)):
-            yield user_id, found.ids, found.lifts + mean, found.scores
-
-    packed = map_rows(
-        ranked,
-        shortlists,
-        "user_id bigint, movie_id array<bigint>, "
-        "predicted_rating array<double>, collab_score array<double>",
-    )
-    entries = packed.columns[1:]
-    return unpack(packed, "candidate_rank", *entries).select("user_id", "candidate_rank", *entries)
+    depth = settings.collab_depth
+    queries, matches = predictor.ranking(users.frame.drop("liked"), depth, users.rows)
+
+    def candidates(block: pa.Table) -> Iterator[tuple]:
+        labels = (block[name].to_pylist() for name in ("user_id", "user_mean"))
+        for user_id, mean, ranked, seen in zip(*labels, matches(block), lists(block["seen"])):
+            ids, lifts, scores = _shortlist(ranked, seen, settings)
+            yield user_id, np.arange(1, len(ids) + 1, dtype=np.int32), ids, lifts + mean, scores
+
+    tasks = min(blocks_needed(split.sparkSession, users.rows, depth * MATCH_BYTES), MAX_PARTITIONS)
+    return map_to_runs(queries.repartition(tasks, "user_id"), candidates, _CANDIDATES)
 
 
 def content_recommendations(
@@ -73,7 +72,7 @@ def content_recommendations(
 ) -> DataFrame:
     """Each active user's unseen movies that stand highest in the lists of their seed movies."""
     users = pack_users(split, settings, neighbours=neighbours)
-    blocks = neighbours.in_blocks(users.frame, "user_id", users.rows, settings.seed_limit)
+    blocks = neighbours.for_owners(users.frame.drop("liked"), "user_id", users.rows, settings)
     return blocks.best_fused(settings.list_length).select(
         F.col("owner").alias("user_id"),
         F.col("rank").alias("rec_rank"),
@@ -99,14 +98,28 @@ def blend(
     """
     collab_limits = collab_limits or [settings.collab_limit]
     seed_limits = seed_limits or [settings.seed_limit]
+    variants = [replace(settings, collab_limit=limit) for limit in collab_limits]
     widest = replace(settings, collab_limit=max(collab_limits), seed_limit=max(seed_limits))
     users = pack_users(split, widest, predictor, neighbours)
     if not users.rows:
         raise NoActiveUsers("No user has enough ratings to be given a hybrid list.")
-    blocks = neighbours.in_blocks(users.frame, "user_id", users.rows, widest.seed_limit)
-    ranked = predictor.best_movies(users.frame, widest.collab_depth, users.rows)
-    task = partial(_blend_block, settings, collab_limits, seed_limits)
-    return blocks.apply(ranked, task, _BLENDED)
+    queries, matches = predictor.ranking(users.frame, widest.collab_depth, users.rows)
+
+    def blended(block: pa.Table, supplied: ListBlock) -> Iterator[tuple]:
+        movies = (lists(block[name]) for name in ("sources", "seen", "liked"))
+        user_ids = block["user_id"].to_pylist()
+        for user_id, ranked, seeds, seen, liked in zip(user_ids, matches(block), *movies):
+            shortlists = [_shortlist(ranked, seen, variant) for variant in variants]
+            for seed_limit in seed_limits:
+                fused = supplied.fuse(seeds[:seed_limit], seen)
+                has_content = supplied.scores_of(liked) > 0
+                for collab_limit, collab in zip(collab_limits, shortlists):
+                    reached = np.count_nonzero(has_content | is_in(liked, collab.ids))
+                    best = _hybrid_list(collab, fused, supplied, settings)
+                    yield user_id, collab_limit, seed_limit, reached, *best
+
+    blocks = neighbours.for_owners(users.frame, "user_id", users.rows, widest)
+    return blocks.apply(blended, _BLENDED, enriched=queries)
 
 
 def list_rows(blended: DataFrame, *further: str) -> DataFrame:
@@ -115,47 +128,27 @@ def list_rows(blended: DataFrame, *further: str) -> DataFrame:
     return rows.select("user_id", "movie_id", "rec_rank", *SCORES, *further)
 
 
-def _shortlists(users: pa.Table, settings: BlendSettings) -> Iterator[Shortlist]:
+def _shortlist(ranked: Scored, seen: np.ndarray, settings: BlendSettings) -> Shortlist:
     """Scores are scaled over all the unseen movies within the depth, and only then cut."""
-    depth, limit = settings.collab_depth, settings.collab_limit
-    columns = (lists(users[name]) for name in ("match_ids", "match_scores", "seen"))
-    for ids, lifts, seen in zip(*columns):
-        unseen = ~locate(seen, ids[:depth])[0]
-        ids, lifts = ids[:depth][unseen], lifts[:depth][unseen]
-        yield Shortlist(ids[:limit], lifts[:limit], scale(lifts)[:limit])
-
-
-def _blend_block(
-    settings: BlendSettings,
-    collab_limits: Sequence[int],
-    seed_limits: Sequence[int],
-    users: pa.Table,
-    neighbours: ListBlock,
-) -> Iterator[tuple]:
-    per_user = zip(
-        users["user_id"].to_pylist(),
-        lists(users["liked"]),
-        zip(*(_shortlists(users, replace(settings, collab_limit=n)) for n in collab_limits)),
-        zip(*(neighbours.fuse(users, max_rank=n) for n in seed_limits)),
-    )
-    for user_id, liked, shortlists, fusions in per_user:
-        for seed_limit, fused in zip(seed_limits, fusions):
-            content = Scored(fused.ids, scale(fused.scores))
-            for collab_limit, collab in zip(collab_limits, shortlists):
-                yield user_id, collab_limit, seed_limit, *_blend(collab, content, liked, settings)
-
-
-def _blend(collab: Shortlist, content: Scored, liked: np.ndarray, settings: BlendSettings) -> tuple:
-    """A movie that one side did not put forward scores 0 there."""
-    in_both, places = locate(content.ids, collab.ids)
-    collab_only = collab.ids[~in_both]
-    ids = np.concatenate([content.ids, collab_only])
-    content_scores = np.concatenate([content.scores, np.zeros(len(collab_only))])
-    collab_scores = np.concatenate([np.zeros(len(content.ids)), collab.scores[~in_both]])
-    collab_scores[places] = collab.scores[in_both]
-
-    weight = settings.collab_weight
-    hybrid = weight * collab_scores + (1 - weight) * content_scores
-    best = first_places(settings.list_length, ids, hybrid, collab_scores, content_scores)
-    reached = locate(content.ids, liked)[0].sum() + locate(liked, collab_only)[0].sum()
-    return reached, ids[best], collab_scores[best], content_scores[best], hybrid[best]
+    unseen = np.flatnonzero(~is_in(ranked.ids[: settings.collab_depth], seen))
+    kept = unseen[: settings.collab_limit]
+    lifts = ranked.scores[kept]
+    return Shortlist(ranked.ids[kept], lifts, scale(lifts, among=ranked.scores[unseen]))
+
+
+def _hybrid_list(
+    collab: Shortlist, fused: Scored, supplied: ListBlock, settings: BlendSettings
+) -> tuple[np.ndarray, ...]:
+    """The ids and the three scores. A movie that one side did not put forward scores 0 there."""
+    ids, collab_scores, weight = collab.ids, collab.scores, settings.collab_weight
+    # A movie of the content side alone stays below 1 - weight, which is seldom enough.
+    if np.count_nonzero(weight * collab_scores >= 1 - weight) < settings.list_length:
+        content_only = fused.ids[~is_in(fused.ids, ids)]
+        ids = np.concatenate([ids, content_only])
+        collab_scores = np.concatenate([collab_scores, np.zeros(len(content_only))])
+
+    raw = supplied.scores_of(ids)
+    content_scores = np.where(raw > 0, scale(raw, among=fused.scores), 0.0)
+    hybrid_scores = weight * collab_scores + (1 - weight) * content_scores
+    best = first_places(settings.list_length, ids, hybrid_scores, collab_scores, content_scores)
+    return ids[best], collab_scores[best], content_scores[best], hybrid_scores[best]

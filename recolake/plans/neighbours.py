@@ -1,6 +1,6 @@
 """The movies closest to each movie, by synopsis and by genres."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,8 @@ from recolake.functions.arrays import is_nonzero, unit_vector
 from recolake.functions.scores import SCORE_DECIMALS
 from recolake.operators.blocks import BLOCK, block_of, blocks_needed, supply_blocks
 from recolake.operators.clustered_search import approximate_neighbours
-from recolake.operators.fusion import OwnerBlocks
+from recolake.operators.frames import expand_rows
+from recolake.operators.fusion import ID_TYPE, OwnerBlocks, packed_ids
 from recolake.operators.matching import MATCH_BYTES, Search, best_matches, match_rows
 from recolake.operators.ranking import top_per_group
 from recolake.operators.scorers import NO_MATCH, Score, cosine, sparse_dot_product
@@ -24,41 +25,40 @@ NEIGHBOUR_COLUMNS = ("neighbour_rank", "neighbour_id", "similarity")
 # The share of the true neighbours that the approximate search is tuned to find.
 APPROXIMATE_RECALL = 0.9
 
-_ID_BYTES = 8
 _GENRE_VECTOR_BYTES = 128
 
 
 @dataclass(frozen=True)
 class NeighbourLists:
-    """The stored lists of the movies in a vector index: up to `length` `ids` per `list_key`."""
+    """A vector index and the stored `packed_lists` of its movies, of up to `length` ids each."""
 
     index: DataFrame
     lists: DataFrame
     length: int
 
-    @property
-    def keys(self) -> DataFrame:
-        """The keys of each movie's lists. Movies with equal genre vectors share a genre list."""
-        return self.index.select(
-            "movie_id", _synopsis_key().alias("synopsis_key"), _genre_key().alias("genre_key")
-        )
-
-    def in_blocks(self, owners: DataFrame, key: str, rows: int, seeds: int) -> OwnerBlocks:
-        """Prepare to fuse lists for `rows` stored owners of up to `seeds` movies each."""
-        owner_bytes = 2 * seeds * self.length * _ID_BYTES
+    def for_owners(
+        self, owners: DataFrame, key: str, rows: int, settings: BlendSettings
+    ) -> OwnerBlocks:
+        """Prepare to fuse both lists of each seed movie in the `sources` of stored owners."""
+        routes = expand_rows(
+            self.index,
+            [
+                {"source": F.col("movie_id"), "list_key": list_key, "weight": float(weight)}
+                for list_key, weight in [
+                    (_synopsis_key(), settings.synopsis_weight),
+                    (_genre_key(), settings.genre_weight),
+                ]
+            ],
+        ).where(F.col("weight") > 0)
+        owner_bytes = 2 * settings.seed_limit * self.length * ID_TYPE.itemsize
         blocks = blocks_needed(owners.sparkSession, rows, owner_bytes)
-        return OwnerBlocks(owners, key, self.lists, blocks)
+        return OwnerBlocks(owners, key, routes, self.lists, blocks)
 
 
-def list_sources(rank: Column, settings: BlendSettings) -> Column:
-    """For a row of `NeighbourLists.keys`: both of the movie's lists as sources for fusion."""
-    weights = {"synopsis_key": settings.synopsis_weight, "genre_key": settings.genre_weight}
-    return F.array(
-        *(
-            F.struct(rank.alias("rank"), F.col(key).alias("list_key"), F.lit(w).alias("weight"))
-            for key, w in weights.items()
-        )
-    )
+def packed_lists(index: DataFrame, limit: int) -> DataFrame:
+    """Both lists of every movie, for fusion. Movies with equal genre vectors share a genre list."""
+    lists = synopsis_lists(index, limit).unionByName(genre_lists(index, limit))
+    return lists.select("list_key", packed_ids("match_ids").alias("ids"))
 
 
 def synopsis_lists(embeddings: DataFrame, limit: int) -> DataFrame:
@@ -110,28 +110,25 @@ def genre_neighbours(genre_vectors: DataFrame, limit: int) -> DataFrame:
     movies = genre_vectors.select(
         "movie_id", _genre_key().alias("list_key"), block_of("movie_id", blocks).alias(BLOCK)
     )
-    supplies = supply_blocks(movies, genre_lists(genre_vectors, limit), "list_key", blocks)
-    keys = [BLOCK, "list_key"]
+    keys, lists = [BLOCK, "list_key"], genre_lists(genre_vectors, limit)
+    supplies = supply_blocks(movies.select(*keys).distinct(), lists, "list_key", blocks)
     members = movies.repartition(blocks, *keys).hint("shuffle_hash")
     return _neighbour_rows(supplies.repartition(blocks, *keys).join(members, keys))
 
 
 def approximate_synopsis_neighbours(embeddings: DataFrame, limit: int) -> DataFrame:
     """About the `limit` nearest other movies of each, found without comparing all pairs."""
-    found = approximate_neighbours(_directions(embeddings), limit, APPROXIMATE_RECALL)
-    return found.select(
-        F.col("id").alias("movie_id"), "neighbour_id", "neighbour_rank", "similarity"
-    )
+    vectors, rows = _directions(embeddings), embeddings.count()
+    found = approximate_neighbours(vectors, rows, limit, APPROXIMATE_RECALL)
+    return found.withColumnRenamed("id", "movie_id")
 
 
 def similar_movies(neighbours: NeighbourLists, settings: BlendSettings) -> DataFrame:
     """Each movie's best other movies after fusing its synopsis list with its genre list."""
-    movies = neighbours.keys.select(
-        "movie_id",
-        list_sources(F.lit(1), settings).alias("sources"),
-        F.array("movie_id").alias("seen"),
-    )
-    blocks = neighbours.in_blocks(movies, "movie_id", movies.count(), seeds=1)
+    itself = F.array("movie_id")
+    movies = neighbours.index.select("movie_id", itself.alias("sources"), itself.alias("seen"))
+    one_seed = replace(settings, seed_limit=1)
+    blocks = neighbours.for_owners(movies, "movie_id", movies.count(), one_seed)
     return blocks.best_fused(settings.list_length).select(
         F.col("owner").alias("movie_id"),
         F.col("rank").alias("neighbour_rank"),

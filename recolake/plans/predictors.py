@@ -1,27 +1,26 @@
 """What a rating predictor offers, the two simple ones, and how a predictor's error is measured."""
 
 from dataclasses import dataclass
+from itertools import repeat
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.functions.arrays import literal_array
 from recolake.functions.numbers import share
 from recolake.functions.scores import comparable
 from recolake.operators.frames import expand_rows
 from recolake.operators.joins import join_lookup
+from recolake.operators.matching import Ranking
+from recolake.operators.scored import Scored
 from recolake.plans.split import is_training
 
 
 class Predictor(Protocol):
     """Predicts how far above their own mean a user will rate a movie."""
 
-    def best_movies(self, users: DataFrame, depth: int, user_rows: int) -> DataFrame:
-        """Add `match_ids` and `match_scores`: each user's `depth` best movies, best first.
-
-        `user_rows` is an upper bound of the number of users.
-        """
+    def ranking(self, users: DataFrame, depth: int, user_rows: int) -> Ranking:
+        """The `depth` best movies of each of up to `user_rows` users, with that lift."""
 
 
 @dataclass(frozen=True)
@@ -30,13 +29,10 @@ class MovieBias:
 
     scores: DataFrame
 
-    def best_movies(self, users: DataFrame, depth: int, user_rows: int) -> DataFrame:
-        best = self.scores.orderBy(F.desc("movie_bias"), "movie_id").take(depth)
-        return users.select(
-            "*",
-            literal_array([row.movie_id for row in best], "bigint").alias("match_ids"),
-            literal_array([row.movie_bias for row in best], "double").alias("match_scores"),
-        )
+    def ranking(self, users: DataFrame, depth: int, user_rows: int) -> Ranking:
+        best = self.scores.orderBy(F.desc("movie_bias"), "movie_id").limit(depth).toArrow()
+        for_everyone = Scored(best["movie_id"].to_numpy(), best["movie_bias"].to_numpy())
+        return Ranking(users, lambda block: repeat(for_everyone, len(block)))
 
 
 def movie_biases(split: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recolake.functions.dates import utc_date
 from recolake.functions.numbers import finite
 from recolake.operators import distributions
-from recolake.operators.distributions import in_order, quantile, tally
+from recolake.operators.distributions import in_order, moments, quantiles, tally
 from recolake.operators.frames import one_row, small_frame, stack, with_share
 from recolake.plans.merged import Merge
 from recolake.sources.scratch import materialize
@@ -24,8 +24,8 @@ _MEDIAN_ACCURACY = 1000
 def describe_columns(table: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of the finite values of each numeric column."""
     counts = stack("series", {name: tally(table, finite(name)) for name in table.columns})
-    quartiles = {f"p{percent}": quantile(percent / 100) for percent in (25, 50, 75)}
-    described = distributions.describe(in_order(counts), **quartiles)
+    ordered, quartiles = in_order(counts), {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    described = moments(ordered.rows).join(quantiles(ordered, **quartiles), "series")
     names = small_frame(table.sparkSession, zip(table.columns), "series string")
     return names.join(described, "series", "left").select(
         F.col("series").alias("column_name"),
@@ -50,13 +50,14 @@ def bias_summary(ratings: DataFrame) -> DataFrame:
     rating = finite("rating")
     shares = ratings.agg(
         F.count("*").alias("total_rows"),
+        F.avg(rating).alias("mean_rating"),
         F.try_divide(F.count_if(rating >= HIGH_RATING), F.count("*")).alias("high_share"),
         F.try_divide(F.count_if(rating <= LOW_RATING), F.count("*")).alias("low_share"),
     )
-    centre = in_order(_rating_tally(ratings)).agg(
-        distributions.mean().alias("mean_rating"), quantile(0.5).alias("median_rating")
+    median = quantiles(in_order(_rating_tally(ratings)), median_rating=0.5).drop("series")
+    return one_row(shares, median).select(
+        "total_rows", "mean_rating", "median_rating", "high_share", "low_share"
     )
-    return one_row(shares, centre).select("total_rows", *centre.columns, "high_share", "low_share")
 
 
 def rating_histogram(ratings: DataFrame, bins: int = RATING_BINS) -> DataFrame:

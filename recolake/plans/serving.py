@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from recolake.functions.genres import genre_text
 from recolake.operators.frames import one_row, unpack
 from recolake.operators.joins import join_lookup, restrict
-from recolake.operators.matching import match_rows
 from recolake.operators.ranking import number_rows, top_per_group
 from recolake.operators.sizing import store_if_large
 from recolake.plans.als import FactorModel
 from recolake.plans.movies import MOVIE_DETAILS
 from recolake.plans.ratings import RATING_KEY
 from recolake.plans.split import is_active
-from recolake.sources.scratch import write_scratch
+from recolake.sources.scratch import materialize
 
 CARD_COLUMNS = ("title", "release_date", "runtime_minutes", "genre_text", "overview_short")
 
@@ -73,14 +72,13 @@ def answer_from_model(requests: DataFrame, model: FactorModel, ratings: DataFram
     Each user is scored once, for the longest list, however often they ask.
     """
     asked = requests_of(requests, "als_model").select("request_id", "user_id", "length")
-    users = write_scratch(asked.select("user_id").dropna().distinct())
+    users = materialize(asked.select("user_id").dropna().distinct())
     deepest = max(CANDIDATES_PER_PLACE * MAX_LENGTH, MIN_CANDIDATES)
-    ranked = model.best_movies(users.frame, deepest, users.rows)
-    rated = join_lookup(ratings.select(*RATING_KEY), users.frame, "user_id", "left_semi")
-    prediction = F.round(F.col("lift") + F.col("user_mean"), SHOWN_DECIMALS)
-    offer = F.struct("place", "movie_id", prediction.alias("predicted_rating"))
+    rated = join_lookup(ratings.select(*RATING_KEY), users, "user_id", "left_semi")
+    prediction = F.round("predicted_rating", SHOWN_DECIMALS).alias("predicted_rating")
+    offer = F.struct(F.col("rec_rank").alias("place"), "movie_id", prediction)
     offers = (
-        match_rows(ranked, "place", "movie_id", "lift")
+        model.top_movies(deepest, users)
         .join(rated, RATING_KEY, "left_anti")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
@@ -89,7 +87,7 @@ def answer_from_model(requests: DataFrame, model: FactorModel, ratings: DataFram
     depth = F.greatest(CANDIDATES_PER_PLACE * F.col("length"), F.lit(MIN_CANDIDATES))
     chosen = F.slice(F.filter("offers", lambda each: each["place"] <= depth), 1, F.col("length"))
     packed = (
-        join_lookup(asked, write_scratch(offers).frame, "user_id")
+        join_lookup(asked, materialize(offers), "user_id")
         .withColumn("offers", chosen)
         .select("request_id", "user_id", "offers.movie_id", "offers.predicted_rating")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.plans.movies import audit_movies, genre_lists
-from recolake.plans.ratings import audit_ratings, catalog_links
+from recolake.plans.ratings import audit_ratings
 from recolake.sources.raw import RawTables
 from recolake.stages import bronze
 from recolake.stages.updates import merge_feed
@@ -40,6 +40,4 @@ def ratings_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the rating feed into a branch of the bronze ratings, and show what changed."""
     workspace = Workspace(spark, data_dir)
-    lake = workspace.branch(bronze.bronze_movies, bronze.bronze_ratings)
-    mapping = catalog_links(workspace.raw["links"], lake["bronze_movies"].read())
-    return merge_feed(lake["bronze_ratings"], workspace.raw["rating_feed"], mapping)
+    return merge_feed(workspace.branch(bronze.bronze_movies, bronze.bronze_ratings))

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from recolake.plans import genre_vectors
 from recolake.plans.embeddings import SYNOPSIS_DIMENSIONS
-from recolake.plans.vector_index import corrected_movies
-from recolake.sources.csv_files import MOVIES
 from recolake.sources.vector_server import Outbox, ServerCollection, publish
 from recolake.stages import bronze, gold, silver
-from recolake.stages.updates import upsert_index
+from recolake.stages.updates import apply_deliveries
 from recolake.stages.workspace import Workspace
 
 COLLECTION_SETTING = "spark.recolake.vectorCollection"
@@ -37,11 +35,7 @@ def gold_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the movies of the delivered catalog files into a branch of the vector index."""
-    workspace = Workspace(spark, data_dir)
-    index = workspace.branch(gold.gold_vector_index)["gold_vector_index"]
-    corrections = corrected_movies(workspace.delivered_records(MOVIES), workspace.raw["csv_files"])
-    encoder = silver.text_encoder(workspace.raw["word_vectors"], workspace.settings.sentence_model)
-    return upsert_index(index, corrections, encoder)
+    return apply_deliveries(Workspace(spark, data_dir).branch(gold.gold_vector_index))
 
 
 def publish_to_vector_server(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recolake.plans import hybrid
 from recolake.plans.als import FactorModel, TrainingSet
 from recolake.plans.evaluation import prediction_errors
-from recolake.plans.neighbours import NeighbourLists, genre_lists, synopsis_lists
+from recolake.plans.neighbours import NeighbourLists, packed_lists
 from recolake.plans.split import is_training, trial_split, user_means
 from recolake.plans.vector_index import build_index
 from recolake.settings import AlsSettings, BlendSettings, SplitSettings
@@ -42,8 +42,7 @@ def gold_vector_index(
 
 @stage(gold_vector_index, uses=["neighbours"])
 def gold_neighbour_lists(table: Table, index: DataFrame, neighbours: int) -> Written:
-    lists = synopsis_lists(index, neighbours).unionByName(genre_lists(index, neighbours))
-    return table.draft(lists.select("list_key", F.col("match_ids").alias("ids")))
+    return table.draft(packed_lists(index, neighbours))
 
 
 @stage(

@@ -89,10 +89,11 @@ class Workspace:
         self.build(wanted, redo=wanted)
         return self.lake[wanted[-1].name].read()
 
-    def branch(self, *wanted: Stage) -> Lake:
-        """A scratch lake with just these stages, to try changes on."""
+    def branch(self, *wanted: Stage) -> "Workspace":
+        """The same inputs with a scratch lake that holds just these stages, to try changes on."""
         self.build(wanted)
-        return self.lake.branch(*(each.name for each in wanted))
+        lake = self.lake.branch(*(each.name for each in wanted))
+        return Workspace(self.spark, self.raw.folder.uri, lake, self.settings)
 
     def delivered_records(self, layout: Layout) -> DataFrame:
         """The text records of the delivered files of one kind, landed in a scratch folder."""
