@@ -14,7 +14,7 @@ from recolake.limits import BLOCK_BYTES
 from recolake.operators.arrow import arrow_schema
 
 BLOCK = "_block"
-MAX_PARTITIONS = 100_000
+MAX_PARTITIONS = 16_384
 MIN_BLOCK_ROWS = 128
 
 _RUNS_PER_BATCH = 32

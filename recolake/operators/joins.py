@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.operators.sizing import fits_broadcast, hot_keys, with_pieces
+from recolake.sources.scratch import materialize
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -29,6 +30,15 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.join(lookup.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
 
+def join_details(results: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left `join_lookup` for results that are costly to compute, and may need few details."""
+    if fits_broadcast(details):
+        return results.join(F.broadcast(details), key, "left")
+    results = materialize(results)
+    needed = materialize(restrict(details, results.select(key).distinct()))
+    return join_lookup(results, needed, key, "left")
+
+
 def join_many(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may be hot on either side, or on both."""
     if fits_broadcast(right):

@@ -4,11 +4,13 @@ Every `order` given to these functions has to tell all rows of a group apart, un
 that tie are interchangeable.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recolake.operators.frames import small_frame
 from recolake.operators.sizing import hot_keys, with_pieces
 from recolake.sources.scratch import materialize
 
@@ -80,12 +82,21 @@ class Ranges:
         return rows.select(*self.rows.columns, running.alias("running"), "total")
 
     def _offsets(self, size: Column, *further: Column) -> DataFrame:
-        """One row per range and group: as groups follow each other, at most both counts together."""
+        """The `size` of each group in each range, with the sum `before` it and the `total`.
+
+        Groups follow each other, so there are no more such rows than ranges and groups together.
+        """
         sizes = self._stored.groupBy("_range", *self._by).agg(size.alias("size"), *further)
-        earlier = Window.partitionBy(*self._by).orderBy("_range")
-        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        before = F.sum("size").over(earlier) - F.col("size")
-        return sizes.withColumns({"before": before, "total": F.sum("size").over(whole)})
+        totals, parts = Counter(), []
+        for part in sorted(sizes.collect()):
+            group = tuple(part[name] for name in self._by)
+            parts.append((part, group, totals[group]))
+            totals[group] += part["size"]
+        return small_frame(
+            sizes.sparkSession,
+            [(*part, before, totals[group]) for part, group, before in parts],
+            sizes.withColumns({"before": F.col("size"), "total": F.col("size")}).schema,
+        )
 
     def _with(self, offsets: DataFrame) -> DataFrame:
         return self._stored.join(F.broadcast(offsets), ["_range", *self._by])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
+from recolake.functions.randomness import SEED
 from recolake.limits import BROADCAST_BYTES, TASK_ROWS
 from recolake.operators.frames import small_frame
 from recolake.sources.scratch import materialize
@@ -11,7 +12,10 @@ from recolake.sources.scratch import materialize
 # How much larger numbers are taken to be in memory than in Parquet files.
 DECODED_GROWTH = 8
 WORD_BYTES = 8
+
 MAX_HOT_KEYS = 100_000
+# Key sizes are estimated from so many of every task's worth of rows.
+COUNTED_PER_TASK = 1000
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -61,8 +65,11 @@ def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     """
     if is_small(frame):
         return None
-    pieces = F.ceil(F.count("*") / TASK_ROWS.of(frame.sparkSession))
-    sizes = frame.groupBy(F.col(key).alias("_hot_key")).agg(pieces.alias("_pieces"))
+    # The sizes only choose the plan, so an estimate does, and next to nothing is shuffled for it.
+    task_rows = TASK_ROWS.of(frame.sparkSession)
+    counted = min(task_rows, COUNTED_PER_TASK)
+    keys = frame.select(F.col(key).alias("_hot_key")).sample(counted / task_rows, SEED)
+    sizes = keys.groupBy("_hot_key").agg(F.ceil(F.count("*") / counted).alias("_pieces"))
     heaviest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
     return small_frame(frame.sparkSession, heaviest, sizes.schema) if heaviest else None
 

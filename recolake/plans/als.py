@@ -21,8 +21,8 @@ from recolake.sources.scratch import write_scratch
 SIDES = ("user", "movie")
 
 # The starting factors depend on the number of blocks, so it follows from the data alone.
-MIN_BLOCKS = 8
-RATINGS_PER_BLOCK = 10_000_000
+MIN_BLOCKS, MAX_BLOCKS = 8, 4096
+RATINGS_PER_BLOCK = 4_000_000
 
 # After so many iterations the factors are checkpointed, so that a lost executor costs few.
 CHECKPOINT_INTERVAL = 5
@@ -111,7 +111,8 @@ class TrainingSet:
             rows = _with_piece_id(rows, numbered.frame, side)
         self._rows = store_if_large(rows.select(*SIDES, "rating_norm"))
         self._pieces = numbered
-        self._blocks = max(MIN_BLOCKS, math.ceil((numbered.metrics["ratings"] or 0) / block_ratings))
+        blocks = math.ceil((numbered.metrics["ratings"] or 0) / block_ratings)
+        self._blocks = min(max(blocks, MIN_BLOCKS), MAX_BLOCKS)
 
     def fit(self, settings: AlsSettings) -> DataFrame:
         """The table of a `FactorModel`, to be stored."""

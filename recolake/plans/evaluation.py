@@ -69,15 +69,17 @@ def sampled_metrics(
     if recommendations.isEmpty():
         raise NothingToEvaluate("There are no hybrid recommendations to evaluate.")
     positives = liked_test_movies(split).select(*RATING_KEY, F.lit(True).alias("is_positive"))
-    listed_users = recommendations.where(F.col("rec_rank") == 1).select("user_id")
+    # With each short list as a map, one shuffle by user serves the join, the ranks and the sums.
+    entries = F.collect_list(F.struct("movie_id", comparable("hybrid_score")))
+    lists = recommendations.groupBy("user_id").agg(F.map_from_entries(entries).alias("scores"))
     members = (
         positives.unionByName(pool.where(~F.col("is_positive")))
-        .join(recommendations.select(*RATING_KEY, "hybrid_score"), RATING_KEY, "left")
-        .join(listed_users, "user_id", "left_semi")
+        .join(lists, "user_id")
+        .select(*positives.columns, F.try_element_at("scores", "movie_id").alias("hybrid_score"))
     )
 
     is_listed = F.isnotnull("hybrid_score")
-    score = F.coalesce(comparable("hybrid_score"), F.lit(UNLISTED_SCORE))
+    score = F.coalesce("hybrid_score", F.lit(UNLISTED_SCORE))
     in_pool = Window.partitionBy("user_id").orderBy(score.desc(), "movie_id")
     whole_pool = in_pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     can_hit = F.bool_or(~F.col("is_positive")).over(whole_pool)

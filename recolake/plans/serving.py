@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.genres import genre_text
 from recolake.operators.frames import one_row, unpack
-from recolake.operators.joins import join_lookup, restrict
+from recolake.operators.joins import join_details, join_lookup, restrict
 from recolake.operators.ranking import number_rows, top_per_group
 from recolake.operators.sizing import store_if_large
 from recolake.plans.als import FactorModel
@@ -48,7 +48,7 @@ def movie_cards(movies: DataFrame) -> DataFrame:
 
 def with_cards(answers: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the card of each row's movie."""
-    carded = join_lookup(answers, movie_cards(movies), "movie_id", "left")
+    carded = join_details(answers, movie_cards(movies), "movie_id")
     return carded.select(*answers.columns, *CARD_COLUMNS)
 
 
@@ -104,7 +104,7 @@ def user_history(ratings: DataFrame, movies: DataFrame, length: int = HISTORY_LE
     )
     shown = ("title", "release_date", "genre_text")
     details = movie_cards(movies).select("movie_id", *shown)
-    return join_lookup(recent, details, "movie_id", "left").select(*recent.columns, *shown)
+    return join_details(recent, details, "movie_id").select(*recent.columns, *shown)
 
 
 def popularity_score() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recolake.plans.ratings import catalog_links
 from recolake.plans.serving import popular_movies
+from recolake.session import session_settings
 from recolake.sources.csv_files import RATINGS
 from recolake.sources.lake import Lake
 from recolake.sources.raw import RawTables
@@ -15,12 +16,16 @@ from recolake.stages.workspace import Workspace
 from recolake.streaming import answers, landed, monthly, ratings
 from recolake.streaming.runs import REPLAY_BATCHES, replay
 
+# By default Spark starts a task for each file of a batch, just to look up its size.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_landed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered rating files exactly once each, and account for every file."""
     lake = Lake(spark)
     files = lake.landing.land(RawTables(spark, data_dir)["csv_files"], [RATINGS]).count()
-    landed.load_landed_ratings(lake, max(1, math.ceil(files / REPLAY_BATCHES))).awaitTermination()
+    with session_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        landed.load_landed_ratings(lake, math.ceil(files / REPLAY_BATCHES) or 1).awaitTermination()
     return landed.account_for_files(landed.loaded_ratings(lake))
 
 
@@ -42,7 +47,7 @@ def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the bronze ratings and keep every user's mean and activity current."""
     workspace = Workspace(spark, data_dir)
-    lake = workspace.branch(bronze_ratings)
+    lake = workspace.branch(bronze_ratings).lake
     _follow_feed(workspace, lake, ratings.USER_PROFILES)
     profiles = lake[ratings.USER_PROFILES.name].read()
     return profiles.select(

@@ -3,6 +3,8 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyarrow import fs as arrow_fs
@@ -45,6 +47,15 @@ class Location:
             folder._system.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def short_lived(self) -> Iterator["Location"]:
+        """Make a new folder in this one for the length of a `with` block."""
+        folder = self.fresh("brief").make_folder()
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._path, True)
+
     def fingerprint(self) -> str:
         """A text that changes when this file, or any file in this folder, is added or rewritten."""
         status = self._system.getFileStatus(self._path)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.operators.sizing import spread
 from recolake.sources.csv_files import LAYOUTS, Layout, read_records
 from recolake.sources.files import Location, write_from_task
 from recolake.sources.scratch import write_scratch
@@ -33,7 +34,7 @@ class Landing:
         Executors write the files. One without content is skipped with a warning.
         """
         wanted = deliveries.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-        files = wanted.select("file_id", "file_name", "content")
+        files = spread(wanted.select("file_id", "file_name", "content"), "file_id")
         receipts = write_scratch(
             files.mapInArrow(partial(_write_files, self.folder.uri), RECEIPT),
             missing=F.count_if(F.col("status") == "skipped"),

@@ -43,6 +43,9 @@ class RawTables:
             return layout.typed(records).drop("file_id")
         return self.spark.read.schema(SCHEMAS[name]).parquet(uri)
 
+    def __contains__(self, name: str) -> bool:
+        return self.location(name).exists()
+
     def sources(self) -> list[DataFrame]:
         """Ratings, links and the catalog."""
         return [self[name] for name in SOURCE_TABLES]

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"recolake-{uuid.uuid4().hex}"
 _choosing_folder = threading.Lock()
+_brief_folder: ContextVar[Location | None] = ContextVar("brief_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,17 @@ def scratch_folder(spark: SparkSession) -> Location:
     return shared_folder(spark).temporary(_RUN_FOLDER)
 
 
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files of a `with` block at its end, so that endless jobs leave none."""
+    with scratch_folder(spark).short_lived() as folder:
+        token = _brief_folder.set(folder)
+        try:
+            yield
+        finally:
+            _brief_folder.reset(token)
+
+
 def write_parquet(frame: DataFrame, target: Location, **measures: Column) -> Written:
     """Write to a new folder, counting rows and evaluating `measures` in the same pass."""
     observation = Observation()
@@ -66,7 +81,8 @@ def write_parquet(frame: DataFrame, target: Location, **measures: Column) -> Wri
 
 def write_scratch(frame: DataFrame, **measures: Column) -> Written:
     """`write_parquet` into the scratch folder."""
-    return write_parquet(frame, scratch_folder(frame.sparkSession).fresh("rows"), **measures)
+    folder = _brief_folder.get() or scratch_folder(frame.sparkSession)
+    return write_parquet(frame, folder.fresh("rows"), **measures)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from recolake.operators.ranking import first_per_group
 from recolake.sources.files import Location
 from recolake.sources.scratch import Written, write_parquet
 
-# Added folders are folded into one when a table has more than this many, and into the first
-# folder once they hold this share of its rows.
+# The newest folders are folded into one when a table has more than this many. An older folder is
+# rewritten with them only once they hold this share of its rows.
 MAX_FOLDERS = 8
 REWRITE_SHARE = 0.25
 
@@ -162,13 +162,12 @@ class Table:
         return [self._uri(folder) for folder in self.current().folders]
 
     def _folded(self, version: Version) -> Version:
-        (first, first_rows), *later = version.folders.items()
-        if sum(rows for _, rows in later) >= REWRITE_SHARE * first_rows:
-            kept, rows = {}, self.read(version)
-        else:
-            kept, rows = {first: first_rows}, self._combine(self._frames(version)[1:])
-        draft = self.draft(rows.hint("rebalance"))
-        return replace(version, folders={**kept, self._folder(draft): draft.rows})
+        folders, rows = list(version.folders.items()), list(version.folders.values())
+        outgrown = (n for n in range(len(rows)) if sum(rows[n + 1 :]) >= REWRITE_SHARE * rows[n])
+        start = min([*outgrown, len(rows) - 2])
+        newest = self.read(replace(version, folders=dict(folders[start:])))
+        draft = self.draft(newest.hint("rebalance"))
+        return replace(version, folders={**dict(folders[:start]), self._folder(draft): draft.rows})
 
     def _combine(self, frames: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         rows = union_all(frame.withColumn("_write", F.lit(n)) for n, frame in enumerate(frames))

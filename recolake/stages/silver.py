@@ -11,15 +11,17 @@ from recolake.plans.split import chronological_split, is_training
 from recolake.settings import SplitSettings
 from recolake.sources.scratch import Written
 from recolake.sources.sentence_model import SentenceModel
-from recolake.sources.tables import Table
+from recolake.sources.tables import MissingTable, Table
 from recolake.stages.bronze import bronze_movies, bronze_ratings
 from recolake.stages.workspace import stage
 
 
-def text_encoder(word_vectors: DataFrame, sentence_model: str | None) -> Encoder:
+def text_encoder(word_vectors: DataFrame | None, sentence_model: str | None) -> Encoder:
     """The pretrained sentence model if the settings name one, else the word vectors."""
     if sentence_model:
         return model_encoder(partial(SentenceModel, sentence_model))
+    if word_vectors is None:
+        raise MissingTable("Overviews need the input word_vectors, or the setting sentence_model.")
     return word_vector_encoder(word_vectors)
 
 
@@ -31,7 +33,7 @@ def silver_genres_tfidf(table: Table, movies: DataFrame) -> Written:
 
 @stage(bronze_movies, "word_vectors", uses=["sentence_model"])
 def silver_synopsis_embeddings(
-    table: Table, movies: DataFrame, word_vectors: DataFrame, sentence_model: str | None
+    table: Table, movies: DataFrame, word_vectors: DataFrame | None, sentence_model: str | None
 ) -> Written:
     return table.draft(text_encoder(word_vectors, sentence_model)(movies))
 

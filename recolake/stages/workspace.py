@@ -10,24 +10,29 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from recolake import __version__
 from recolake.session import side_by_side
 from recolake.settings import Settings
 from recolake.sources.csv_files import Layout
 from recolake.sources.lake import Lake
 from recolake.sources.raw import SOURCE_TABLES, RawTables
 from recolake.sources.scratch import Written, scratch_folder
+from recolake.sources.tables import MissingTable
 
 log = logging.getLogger(__name__)
 
 LAKE_SETTING = "spark.recolake.lake"
 
+_ABSENT = "absent"
+
 
 @dataclass(frozen=True)
 class Stage:
     """One stored table, named after the function that drafts its rows.
 
     That function is given the table, the frames of what it `needs` (other stages, or input tables
-    by name), and as keywords the fields of `Settings` that it `uses`.
+    by name), and as keywords the fields of `Settings` that it `uses`. An absent input is given as
+    None, unless it is one of the three that no lake can do without.
     """
 
     draft: Callable[..., Written]
@@ -147,9 +152,11 @@ class Workspace:
         log.info("Built %s in %.1f s: %s", step.name, time.monotonic() - started, draft.metrics)
         return step.name
 
-    def _frame(self, need: Stage | str, stamp: str) -> DataFrame:
+    def _frame(self, need: Stage | str, stamp: str) -> DataFrame | None:
         if isinstance(need, Stage):
             return self.lake[need.name].read()
+        if stamp == _ABSENT:
+            return None
         landed = self._landed(need, stamp)
         return self.raw[need] if landed is None else landed
 
@@ -159,8 +166,15 @@ class Workspace:
         return table.read(stored) if stored and stored.marks["origin"] == origin else None
 
     def _origin(self, name: str) -> str:
-        location = self.raw.location(name)
-        return location.fingerprint() if location.exists() else "absent"
+        """What identifies the current content of an input table."""
+        if name in self.raw:
+            return self.raw.location(name).fingerprint()
+        if landed := self.lake[f"landing_{name}"].latest():
+            log.warning("The input %s is missing; its last landed copy is used.", name)
+            return landed.marks["origin"]
+        if name in SOURCE_TABLES:
+            raise MissingTable(f"There is no {name}.parquet or {name}.csv in {self.raw.folder.uri}.")
+        return _ABSENT
 
     def _settings_for(self, step: Stage) -> dict:
         return {field: getattr(self.settings, field) for field in step.uses}
@@ -170,4 +184,4 @@ class Workspace:
 
 
 def _digest(*parts) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+    return hashlib.sha256(repr([__version__, *parts]).encode()).hexdigest()[:32]

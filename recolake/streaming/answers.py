@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recolake.plans.cold_start import ANSWER_SCHEMA, ColdStart
 from recolake.sources.lake import Lake
-from recolake.streaming.runs import start
+from recolake.streaming.runs import for_each_batch, start
 
 ANSWERS_TABLE = "live_cold_start_answers"
 
@@ -21,4 +21,4 @@ def answer_new_visitors(
         if batch_id > table.current().marks.get("last_batch", -1):
             table.add(table.draft(cold_start.answer(batch)), last_batch=batch_id)
 
-    return start(requests.writeStream.foreachBatch(on_batch), lake, "cold_start_answers", every)
+    return start(for_each_batch(requests, on_batch), lake, "cold_start_answers", every)

@@ -13,7 +13,7 @@ from recolake.plans.split import is_active
 from recolake.sources.lake import Lake
 from recolake.sources.scratch import materialize
 from recolake.stages.updates import upsert_ratings
-from recolake.streaming.runs import start
+from recolake.streaming.runs import for_each_batch, start
 
 RATINGS_TABLE = "bronze_ratings"
 
@@ -83,7 +83,7 @@ def keep_ratings_current(
         refresh_summaries()
 
     refresh_summaries()
-    return start(feed.writeStream.foreachBatch(on_batch), lake, "ratings", every)
+    return start(for_each_batch(feed, on_batch), lake, "ratings", every)
 
 
 def _effects(changes: DataFrame, key: Sequence[str]) -> DataFrame:

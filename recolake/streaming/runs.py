@@ -1,6 +1,7 @@
 """Open input tables as streams, and start streams against a lake."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from recolake.sources.lake import Lake
 from recolake.sources.landing import NEVER_FORGET
 from recolake.sources.raw import SCHEMAS, RawTables
-from recolake.sources.scratch import write_scratch
+from recolake.sources.scratch import brief_scratch, write_scratch
 
 REPLAY_BATCHES = 3
 
@@ -31,6 +32,16 @@ def replay(raw: RawTables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     return watch(raw.spark, folder, name, math.ceil(files / batches))
 
 
+def for_each_batch(stream: DataFrame, work: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `work` with each batch and its number, and clears up after it."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with brief_scratch(stream.sparkSession):
+            work(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(on_batch)
+
+
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream. It stops once it has caught up, unless it is to run `every` while."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
