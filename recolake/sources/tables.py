@@ -7,9 +7,11 @@ deleted, and a table has one writer at a time.
 """
 
 import json
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
+from weakref import WeakValueDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from recolake.sources.scratch import Written, write_parquet
 MAX_FOLDERS = 8
 REWRITE_SHARE = 0.25
 
+_writer_locks = WeakValueDictionary()
+_finding_lock = threading.Lock()
+
 
 class MissingTable(LookupError):
     """No write of the table has finished yet."""
@@ -53,6 +58,9 @@ class Table:
         self.location = location
         self.spark = location.spark
         self.key = list(key)
+        with _finding_lock:
+            # Threads of one process hold this to take turns as the writer.
+            self.writer_lock = _writer_locks.setdefault(location.uri, threading.Lock())
 
     def latest(self) -> Version | None:
         """The current version. Numbers have no gaps, so bisection finds it without a listing."""

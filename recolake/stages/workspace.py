@@ -44,6 +44,10 @@ class Stage:
         return self.draft.__name__
 
 
+# What identifies the content of each stage and input table in one run.
+Stamps = dict[Stage | str, str]
+
+
 def stage(*needs: Stage | str, uses: Iterable[str] = ()) -> Callable[[Callable], Stage]:
     """Declare a function as a `Stage`."""
     return lambda draft: Stage(draft, needs, tuple(uses))
@@ -111,8 +115,9 @@ class Workspace:
 
         def land(name: str) -> None:
             table, origin = self.lake[f"landing_{name}"], self._origin(name)
-            if self._landed(name, origin) is None:
-                table.overwrite(table.draft(self.raw[name]), origin=origin)
+            with table.writer_lock:
+                if self._landed(name, origin) is None:
+                    table.overwrite(table.draft(self.raw[name]), origin=origin)
 
         side_by_side(self.spark, land, SOURCE_TABLES)
 
@@ -123,7 +128,7 @@ class Workspace:
         lets the others finish, and is then raised.
         """
         steps = in_dependency_order(wanted)
-        stamps: dict[Stage | str, str] = {}
+        stamps: Stamps = {}
         running: dict[Stage, Future] = {}
         with ThreadPoolExecutor(max(1, len(steps))) as pool:
             for step in steps:
@@ -131,27 +136,37 @@ class Workspace:
                     stamps[step] = self._origin(step)
                     continue
                 recipe = _digest([stamps[need] for need in step.needs], self._settings_for(step))
-                stored = self.lake[step.name].latest()
-                if stored and stored.marks.get("recipe") == recipe and step not in redo:
-                    # An upsert since the build leaves a revision, which outdates later stages.
-                    stamps[step] = stored.marks.get("revision", recipe)
-                else:
-                    stamps[step] = recipe
+                stored = None if step in redo else self._stored_stamp(step, recipe)
+                stamps[step] = stored or recipe
+                if not stored:
                     waits = [running[need] for need in step.needs if need in running]
                     job = inheritable_thread_target(self.spark)(self._build_one)
-                    running[step] = pool.submit(job, step, stamps, waits)
+                    running[step] = pool.submit(job, step, stamps, waits, step in redo)
         return [run.result() for run in running.values()]
 
-    def _build_one(self, step: Stage, stamps: dict[Stage | str, str], waits: list[Future]) -> str:
+    def _build_one(self, step: Stage, stamps: Stamps, waits: list[Future], redo: bool) -> str:
         for earlier in waits:
             earlier.result()
-        started, table = time.monotonic(), self.lake[step.name]
-        frames = [self._frame(need, stamps[need]) for need in step.needs]
-        draft = step.draft(table, *frames, **self._settings_for(step))
-        table.overwrite(draft, recipe=stamps[step])
-        log.info("Built %s in %.1f s: %s", step.name, time.monotonic() - started, draft.metrics)
+        table = self.lake[step.name]
+        with table.writer_lock:
+            # Another thread may have built it in the meantime.
+            if redo or not self._stored_stamp(step, stamps[step]):
+                started = time.monotonic()
+                frames = [self._frame(need, stamps[need]) for need in step.needs]
+                draft = step.draft(table, *frames, **self._settings_for(step))
+                table.overwrite(draft, recipe=stamps[step])
+                seconds = time.monotonic() - started
+                log.info("Built %s in %.1f s: %s", step.name, seconds, draft.metrics)
         return step.name
 
+    def _stored_stamp(self, step: Stage, recipe: str) -> str | None:
+        """What identifies the stage's stored rows, if they were built by this recipe."""
+        stored = self.lake[step.name].latest()
+        if stored is None or stored.marks.get("recipe") != recipe:
+            return None
+        # An upsert since the build leaves a revision, which outdates the later stages.
+        return stored.marks.get("revision", recipe)
+
     def _frame(self, need: Stage | str, stamp: str) -> DataFrame | None:
         if isinstance(need, Stage):
             return self.lake[need.name].read()
