@@ -6,15 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recolake.plans.evaluation import NothingToEvaluate
-from recolake.plans.hybrid import NoActiveUsers
+from recolake.errors import RecolakeError
 from recolake.plans.ratings import catalog_links
 from recolake.plans.serving import popular_movies
 from recolake.queries import all_queries
 from recolake.recommender import Recommender
 from recolake.session import build_session, session_settings
 from recolake.sources.lake import Lake
-from recolake.sources.tables import MissingTable
 from recolake.stages import bronze, gold, updates, whole_lake
 from recolake.stages.workspace import LAKE_SETTING, Workspace
 from recolake.streaming import answers, landed, monthly, ratings
@@ -26,13 +24,14 @@ SHOWN_ROWS = 60
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("recolake").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
         run(spark, options)
-    except (MissingTable, NoActiveUsers, NothingToEvaluate) as problem:
+    except RecolakeError as problem:
         raise SystemExit(f"recolake: {problem}") from None
     finally:
         spark.stop()
@@ -49,6 +48,7 @@ def run(spark: SparkSession, options: Options) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     top = argparse.ArgumentParser(prog="recolake", description=__doc__)
     commands = top.add_subparsers(required=True, metavar="COMMAND")
 

@@ -21,11 +21,13 @@ NO_MATCH = -np.inf
 
 
 def dot_product(corpus: pa.Table) -> Score:
+    """Scores by the dot product of two vectors."""
     vectors = matrix(corpus["vector"])
     return lambda queries: matrix(queries["vector"]) @ vectors.T
 
 
 def cosine(corpus: pa.Table) -> Score:
+    """Scores by the cosine of two vectors."""
     vectors = unit_rows(matrix(corpus["vector"]))
     return lambda queries: unit_rows(matrix(queries["vector"])) @ vectors.T
 

@@ -60,8 +60,8 @@ def activity_histogram(ratings: DataFrame, bins: int = ACTIVITY_BINS) -> DataFra
     counts = {side: tally(activity(ratings, side), F.col("rating_count")) for side in SIDES}
     ordered = in_order(stack("series", counts))
     means = ordered.rows.groupBy("series").agg(distributions.mean().alias("mean_count"))
-    medians = quantiles(ordered, median_count=0.5)
-    binned = distributions.histogram(ordered.rows, bins).join(means, "series").join(medians, "series")
+    centres = means.join(quantiles(ordered, median_count=0.5), "series")
+    binned = distributions.histogram(ordered.rows, bins).join(centres, "series")
     return binned.withColumnsRenamed({"series": "side", "n": "entity_count"})
 
 

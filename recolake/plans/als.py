@@ -25,7 +25,7 @@ MIN_BLOCKS, MAX_BLOCKS = 8, 4096
 RATINGS_PER_BLOCK = 4_000_000
 
 # After so many iterations the factors are checkpointed, so that a lost executor costs few.
-CHECKPOINT_INTERVAL = 5
+CHECKPOINT_INTERVAL = 8
 
 _LARGEST_INT = 2**31 - 1
 
@@ -124,8 +124,8 @@ class TrainingSet:
         whole = fitted.where(F.col("pieces") == 1).select(*entity, "factors")
         if not self._pieces.metrics["any_divided"]:
             return whole
-        divided = fitted.where(F.col("pieces") > 1).groupBy(*entity)
-        return whole.unionByName(divided.agg(mean_vector("factors", settings.rank).alias("factors")))
+        averaged = mean_vector("factors", settings.rank).alias("factors")
+        return whole.unionByName(fitted.where(F.col("pieces") > 1).groupBy(*entity).agg(averaged))
 
     def _solve(self, settings: AlsSettings) -> DataFrame:
         trainer = ALS(

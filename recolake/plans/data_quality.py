@@ -78,7 +78,7 @@ def _shape(size: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _gaps(frame: DataFrame, **keys: str) -> DataFrame:
-    """Per value of the renamed `keys`: the rows, and under each column's name its missing values."""
+    """Per value of the renamed `keys`: the number of rows, and of each column's missing values."""
     return frame.groupBy(*(F.col(name).alias(key) for key, name in keys.items())).agg(
         F.count("*").alias(_ROWS),
         *(F.count_if(_is_missing(name, kind)).alias(name) for name, kind in frame.dtypes),

@@ -1,11 +1,13 @@
-"""Judge the model and the hybrid lists on each user's latest ratings, which were held out."""
+"""Measure the model and the hybrid lists on each user's latest ratings, which were held out."""
 
+from bisect import bisect
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recolake.errors import NothingToEvaluate
 from recolake.functions.numbers import share, sparsity, total
 from recolake.functions.scores import comparable, rank_discount
 from recolake.operators.frames import one_row, small_frame, union_all
@@ -29,9 +31,19 @@ MISSED_RANK = NEGATIVES + 1
 COMPARED_COLLAB_LIMITS = (1000, 2000)
 COMPARED_SEED_LIMITS = (10, 20)
 
+# Rules of thumb: the values at which a metric passes from one grade to the next.
+GRADES = {
+    "rmse": ((0.8, 1.0, 1.2), ("excellent", "good", "fair", "poor")),
+    "hit_at_20": ((0.1, 0.2, 0.3), ("poor", "fair", "good", "excellent")),
+}
 
-class NothingToEvaluate(RuntimeError):
-    """The table of hybrid lists is empty."""
+
+def grade(metric: str, value: float | None) -> str | None:
+    """How good a value is, if there is a rule of thumb for its metric."""
+    if metric not in GRADES or value is None:
+        return None
+    bounds, names = GRADES[metric]
+    return names[bisect(bounds, value)]
 
 
 def prediction_errors(test: DataFrame, model: FactorModel) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.errors import NoActiveUsers
 from recolake.operators.arrow import lists
 from recolake.operators.blocks import MAX_PARTITIONS, blocks_needed, map_to_runs
 from recolake.operators.frames import unpack
@@ -38,10 +39,6 @@ _BLENDED = (
 )
 
 
-class NoActiveUsers(RuntimeError):
-    """Nobody has rated enough movies to get a hybrid list."""
-
-
 class Shortlist(NamedTuple):
     """A user's collaborative candidates, best first."""
 

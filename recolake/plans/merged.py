@@ -60,7 +60,7 @@ class Merge:
         )
 
     def rows(self) -> DataFrame:
-        """The table itself. Links and catalog are joined first, so the ratings move once at most."""
+        """The table itself. Links meet the catalog first, so the ratings move once at most."""
         details = materialize(join_many(self.links, self.catalog, "tmdb_id", "left"))
         merged = join_many(spread(self.ratings, *self.ratings.columns), details, "movie_id", "left")
         return merged.withColumn("genre_list", or_empty("genre_list")).select(*MERGED_TYPES)

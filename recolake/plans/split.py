@@ -23,14 +23,17 @@ QUICK_SHARE = 0.2
 
 
 def is_training() -> Column:
+    """Whether a row of the split is for training."""
     return F.col("split_name") == "train"
 
 
 def is_liked_test() -> Column:
+    """Whether a row of the split is a held-out movie that the user liked."""
     return ~is_training() & (F.col("rating") >= LIKED_RATING)
 
 
 def is_active(interactions: str) -> Column:
+    """Whether the count of rated movies in this column earns a hybrid list."""
     return F.col(interactions) >= MIN_INTERACTIONS
 
 

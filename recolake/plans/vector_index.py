@@ -8,6 +8,7 @@ from recolake.operators.ranking import first_per_group
 from recolake.plans.embeddings import SYNOPSIS_DIMENSIONS, Encoder
 from recolake.plans.genre_vectors import GENRE_DIMENSIONS, with_genre_vectors
 from recolake.plans.movies import MOVIE_DETAILS, clean_movies
+from recolake.sources.scratch import materialize
 
 
 def build_index(movies: DataFrame, genre_vectors: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def upserted_index(index: DataFrame, corrections: DataFrame, encode: Encoder) ->
     """
     replaced = broadcast_if_small(corrections.select("movie_id"))
     kept = index.drop("genre_slots", "genre_weights").join(replaced, "movie_id", "left_anti")
-    points = kept.unionByName(corrections.join(encode(corrections), "movie_id"))
+    points = kept.unionByName(corrections.join(materialize(encode(corrections)), "movie_id"))
     return _checked(with_genre_vectors(points))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.sources.lake import Lake
-from recolake.stages.whole_lake import PRODUCTS, build_lake, recorded_metrics
+from recolake.stages.whole_lake import EVALUATIONS, PRODUCTS, build_lake, recorded_metrics
 from recolake.stages.workspace import LAKE_SETTING, Workspace
 
 
@@ -18,7 +18,7 @@ def build_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts and quality metrics that each product recorded when it was built."""
+    """Evaluate the lake anew, and list every product's counts and metrics, with their grades."""
     workspace = Workspace(spark, data_dir)
-    workspace.build(PRODUCTS)
+    workspace.build(PRODUCTS, redo=EVALUATIONS)
     return recorded_metrics(workspace.lake, [each.name for each in PRODUCTS])

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.plans.als import FactorModel, held_out_predictions
+from recolake.plans.evaluation import prediction_errors
 from recolake.plans.predictors import baseline_errors
+from recolake.plans.split import sample_test_rows
 from recolake.plans.tuning import Tuner
 from recolake.stages import baseline, gold
 from recolake.stages.silver import silver_rating_split
@@ -11,7 +13,7 @@ from recolake.stages.workspace import Workspace
 
 
 def gold_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the user means, then train and save the model; one row of factors per user and movie."""
+    """Store the user means, then train and save the model: the factors of each user and movie."""
     model = Workspace(spark, data_dir).rebuild(gold.gold_user_means, gold.gold_als_model)
     return model.drop("user_mean")
 
@@ -22,6 +24,12 @@ def als_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_predictions(split, FactorModel(factors))
 
 
+def als_sampled_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick check of the saved model: its errors on the repeatable 20% sample of test rows."""
+    split, factors = Workspace(spark, data_dir).read_all(silver_rating_split, gold.gold_als_model)
+    return prediction_errors(sample_test_rows(split), FactorModel(factors))
+
+
 def als_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's 20 movies with the highest prediction under the saved model."""
     workspace = Workspace(spark, data_dir)
@@ -30,7 +38,7 @@ def als_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and errors after 1, 5, 10 and 15 iterations, to judge whether 15 are enough."""
+    """Loss and errors after 1, 5, 10 and 15 iterations, to show whether 15 are enough."""
     return _tuner(Workspace(spark, data_dir)).training_curve()
 
 

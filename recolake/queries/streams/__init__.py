@@ -37,7 +37,7 @@ def stream_bronze_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every movie's count, mean and popularity current as the feed adds and changes ratings."""
+    """Keep every movie's count, mean and popularity current as ratings arrive and change."""
     lake = Lake(spark)
     _follow_feed(Workspace(spark, data_dir), lake, ratings.MOVIE_POPULARITY)
     popularity = lake[ratings.MOVIE_POPULARITY.name].read()

@@ -1,10 +1,12 @@
 """The choices that shape the results. A stored stage is rebuilt when one that it uses changes."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from recolake.errors import BadSettings
+
 SETTINGS_SETTING = "spark.recolake.settings"
 
 
@@ -63,8 +65,15 @@ class Settings:
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
         """The defaults, changed by the JSON in `spark.recolake.settings`: {"als": {"rank": 20}}."""
-        defaults, changes = cls(), json.loads(spark.conf.get(SETTINGS_SETTING, "{}"))
-        for name, value in changes.items():
-            if isinstance(value, dict):
-                changes[name] = replace(getattr(defaults, name), **value)
-        return replace(defaults, **changes)
+        try:
+            return _changed(cls(), json.loads(spark.conf.get(SETTINGS_SETTING, "{}")))
+        except (AttributeError, json.JSONDecodeError) as problem:
+            raise BadSettings(f"{SETTINGS_SETTING} cannot be used: {problem}") from problem
+
+
+def _changed(settings, changes: dict):
+    values = {}
+    for name, change in changes.items():
+        current = getattr(settings, name)
+        values[name] = _changed(current, change) if is_dataclass(current) else change
+    return replace(settings, **values)

@@ -20,10 +20,16 @@ MOVIE_COLUMNS = tuple(
     """.split()
 )
 
-# Quotes are escaped by doubling them. The line end is fixed, because detecting it would rewrite
-# line breaks inside quotes and misread files that mix LF with CRLF. The parser fails on a record
-# with more than `maxColumns` fields, so that bound is set far above any record seen in practice.
-DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n", "maxColumns": "100000"}
+DIALECT = {
+    # Quotes are escaped by doubling them. Without the third option, NUL would escape them too.
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # Detecting the line end would rewrite quoted line breaks and misread a mix of LF and CRLF.
+    "lineSep": "\n",
+    # A record with more fields fails the parser, so the bound is far above any real one.
+    "maxColumns": "100000",
+}
 
 # The first record that is not blank; it ends at the first line break outside quotes.
 _FIRST_RECORD = r'\A(?: *\r?\n)*+((?:[^"\n]++|"[^"]*+")*+)'

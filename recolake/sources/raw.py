@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recolake.errors import MissingTable
 from recolake.sources import csv_files
 from recolake.sources.files import Location
 
@@ -36,7 +37,7 @@ class RawTables:
         self.folder = Location.of(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        uri = self.location(name).uri
+        uri = self.require(name).uri
         if uri.endswith(".csv"):
             layout = csv_files.LAYOUTS[f"{name}.csv"]
             records = csv_files.read_records(self.spark.read, uri, layout)
@@ -50,6 +51,12 @@ class RawTables:
         """Ratings, links and the catalog."""
         return [self[name] for name in SOURCE_TABLES]
 
+    def require(self, name: str) -> Location:
+        """`location`, for a table that has to exist."""
+        if name not in self:
+            raise MissingTable(f"The input table {self.location(name).uri} does not exist.")
+        return self.location(name)
+
     def location(self, name: str) -> Location:
         parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
         if name in SOURCE_TABLES and not parquet.exists() and csv.exists():

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recolake.errors import BadSettings
 from recolake.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,7 +49,7 @@ def shared_folder(spark: SparkSession) -> Location:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not context.getCheckpointDir():
             if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
+                raise BadSettings(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="recolake-"))
         return Location.of(spark, folder or context.getCheckpointDir())
 

@@ -26,7 +26,8 @@ class SentenceModel:
         self._tokenizer.enable_truncation(WINDOW_TOKENS)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._network = onnxruntime.InferenceSession(read_from_task(f"{folder}/model.onnx"), options)
+        network = read_from_task(f"{folder}/model.onnx")
+        self._network = onnxruntime.InferenceSession(network, options)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         windows = [

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recolake.errors import MissingTable
 from recolake.operators.frames import small_frame, union_all
 from recolake.operators.joins import broadcast_if_small, restrict
 from recolake.operators.ranking import first_per_group
@@ -32,10 +33,6 @@ _writer_locks = WeakValueDictionary()
 _finding_lock = threading.Lock()
 
 
-class MissingTable(LookupError):
-    """No write of the table has finished yet."""
-
-
 @dataclass(frozen=True)
 class Version:
     """One finished write."""

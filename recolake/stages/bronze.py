@@ -11,6 +11,7 @@ from recolake.stages.workspace import stage
 
 @stage("movies_metadata")
 def bronze_movies(table: Table, catalog: DataFrame) -> Written:
+    """One typed row per movie."""
     return _with_losses(table.draft(clean_movies(catalog)), catalog)
 
 
@@ -18,6 +19,10 @@ def bronze_movies(table: Table, catalog: DataFrame) -> Written:
 def bronze_ratings(
     table: Table, ratings: DataFrame, links: DataFrame, movies: DataFrame
 ) -> Written:
+    """The current rating of each user and clean movie.
+
+    The write follows the one shuffle, whose small partitions Spark merges, so files are few.
+    """
     return _with_losses(table.draft(clean_ratings(ratings, links, movies)), ratings)
 
 

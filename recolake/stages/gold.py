@@ -23,11 +23,13 @@ from recolake.stages.workspace import Workspace, stage
 
 @stage(bronze_ratings, uses=["split"])
 def gold_user_means(table: Table, ratings: DataFrame, split: SplitSettings) -> Written:
+    """The mean that each user's ratings are centred on."""
     return table.draft(user_means(ratings, split))
 
 
 @stage(silver_rating_split, gold_user_means, uses=["als"])
 def gold_als_model(table: Table, split: DataFrame, means: DataFrame, als: AlsSettings) -> Written:
+    """The saved model, recorded with its error on the held-out ratings."""
     draft = table.draft(TrainingSet(split, means).fit(als))
     holdout = prediction_errors(split.where(~is_training()), FactorModel(draft.frame)).first()
     return draft.reporting(holdout_rmse=holdout.rmse, evaluated_rows=holdout.evaluated_rows)
@@ -37,11 +39,13 @@ def gold_als_model(table: Table, split: DataFrame, means: DataFrame, als: AlsSet
 def gold_vector_index(
     table: Table, movies: DataFrame, genre_vectors: DataFrame, embeddings: DataFrame
 ) -> Written:
+    """Every clean movie with its details and both vectors."""
     return table.draft(build_index(movies, genre_vectors, embeddings), points_upserted=F.count("*"))
 
 
 @stage(gold_vector_index, uses=["neighbours"])
 def gold_neighbour_lists(table: Table, index: DataFrame, neighbours: int) -> Written:
+    """Every movie's nearest movies, searched once for all the users who have it as a seed."""
     return table.draft(packed_lists(index, neighbours))
 
 
@@ -62,6 +66,7 @@ def gold_hybrid_lists(
     neighbours: int,
     trial_users: int | None,
 ) -> Written:
+    """One row per active user: their list, and how many liked movies were candidates for it."""
     if trial_users is not None:
         split = trial_split(split, trial_users)
     close = NeighbourLists(index, lists, neighbours)
@@ -70,6 +75,7 @@ def gold_hybrid_lists(
 
 @stage(gold_hybrid_lists)
 def gold_hybrid_recommendations(table: Table, blended: DataFrame) -> Written:
+    """The hybrid lists as they are served: one row per user and movie."""
     return draft_recommendations(table, blended)
 
 

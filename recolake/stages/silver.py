@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.errors import MissingTable
 from recolake.plans.embeddings import Encoder, model_encoder, word_vector_encoder
 from recolake.plans.genre_vectors import with_genre_vectors
 from recolake.plans.split import chronological_split, is_training
 from recolake.settings import SplitSettings
 from recolake.sources.scratch import Written
 from recolake.sources.sentence_model import SentenceModel
-from recolake.sources.tables import MissingTable, Table
+from recolake.sources.tables import Table
 from recolake.stages.bronze import bronze_movies, bronze_ratings
 from recolake.stages.workspace import stage
 
@@ -27,6 +28,7 @@ def text_encoder(word_vectors: DataFrame | None, sentence_model: str | None) ->
 
 @stage(bronze_movies)
 def silver_genres_tfidf(table: Table, movies: DataFrame) -> Written:
+    """Each movie's sparse genre vector."""
     vectors = with_genre_vectors(movies.select("movie_id", "genre_list"))
     return table.draft(vectors.drop("genre_list"))
 
@@ -35,9 +37,11 @@ def silver_genres_tfidf(table: Table, movies: DataFrame) -> Written:
 def silver_synopsis_embeddings(
     table: Table, movies: DataFrame, word_vectors: DataFrame | None, sentence_model: str | None
 ) -> Written:
+    """Each movie's overview as a unit vector."""
     return table.draft(text_encoder(word_vectors, sentence_model)(movies))
 
 
 @stage(bronze_ratings, uses=["split"])
 def silver_rating_split(table: Table, ratings: DataFrame, split: SplitSettings) -> Written:
+    """Every rating, marked for training or testing and centred on its user's mean."""
     return table.draft(chronological_split(ratings, split), train_rows=F.count_if(is_training()))

@@ -5,10 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from recolake.operators.frames import small_frame
+from recolake.plans.evaluation import grade
 from recolake.sources.lake import Lake
 from recolake.stages import baseline, bronze, evaluate, gold, silver
 from recolake.stages.workspace import Stage, Workspace, in_dependency_order
 
+EVALUATIONS = (
+    evaluate.evaluate_als,
+    evaluate.evaluate_hybrid_sampled,
+    evaluate.evaluate_candidate_coverage,
+)
+
 # The tables that the lake exists for. The stages between them are built as they are needed.
 PRODUCTS = (
     bronze.bronze_movies,
@@ -18,9 +25,7 @@ PRODUCTS = (
     gold.gold_als_model,
     gold.gold_vector_index,
     gold.gold_hybrid_recommendations,
-    evaluate.evaluate_als,
-    evaluate.evaluate_hybrid_sampled,
-    evaluate.evaluate_candidate_coverage,
+    *EVALUATIONS,
 )
 
 STAGES = {
@@ -49,9 +54,9 @@ def recorded_metrics(lake: Lake, names: Iterable[str] = STAGES) -> DataFrame:
     """Every count and metric recorded with the current version of each stored stage."""
     versions = {name: lake[name].latest() for name in names}
     rows = [
-        (name, metric, None if value is None else float(value))
+        (name, metric, None if value is None else float(value), grade(metric, value))
         for name, version in versions.items()
         if version
         for metric, value in version.metrics.items()
     ]
-    return small_frame(lake.spark, rows, "stage string, metric string, value double")
+    return small_frame(lake.spark, rows, "stage string, metric string, value double, grade string")

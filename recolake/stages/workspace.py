@@ -17,7 +17,7 @@ from recolake.sources.csv_files import Layout
 from recolake.sources.lake import Lake
 from recolake.sources.raw import SOURCE_TABLES, RawTables
 from recolake.sources.scratch import Written, scratch_folder
-from recolake.sources.tables import MissingTable
+from recolake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -151,14 +151,18 @@ class Workspace:
         with table.writer_lock:
             # Another thread may have built it in the meantime.
             if redo or not self._stored_stamp(step, stamps[step]):
-                started = time.monotonic()
-                frames = [self._frame(need, stamps[need]) for need in step.needs]
-                draft = step.draft(table, *frames, **self._settings_for(step))
-                table.overwrite(draft, recipe=stamps[step])
-                seconds = time.monotonic() - started
-                log.info("Built %s in %.1f s: %s", step.name, seconds, draft.metrics)
+                self._store(step, table, stamps)
         return step.name
 
+    def _store(self, step: Stage, table: Table, stamps: Stamps) -> None:
+        started, before = time.monotonic(), table.latest()
+        frames = [self._frame(need, stamps[need]) for need in step.needs]
+        draft = step.draft(table, *frames, **self._settings_for(step))
+        table.overwrite(draft, recipe=stamps[step])
+        log.info("Built %s in %.1f s: %s", step.name, time.monotonic() - started, draft.metrics)
+        if before and "revision" in before.marks:
+            log.warning("The upserts into %s remain only in version %d.", step.name, before.number)
+
     def _stored_stamp(self, step: Stage, recipe: str) -> str | None:
         """What identifies the stage's stored rows, if they were built by this recipe."""
         stored = self.lake[step.name].latest()
@@ -188,7 +192,7 @@ class Workspace:
             log.warning("The input %s is missing; its last landed copy is used.", name)
             return landed.marks["origin"]
         if name in SOURCE_TABLES:
-            raise MissingTable(f"There is no {name}.parquet or {name}.csv in {self.raw.folder.uri}.")
+            self.raw.require(name)
         return _ABSENT
 
     def _settings_for(self, step: Stage) -> dict:

@@ -15,7 +15,7 @@ REPLAY_BATCHES = 3
 
 
 def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, under the schema of an input table."""
+    """The Parquet files that lie or arrive in a folder, under the schema of an input table."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_FORGET)
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
@@ -43,6 +43,6 @@ def for_each_batch(stream: DataFrame, work: Callable[[DataFrame, int], None]) ->
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
-    """Start or resume a stream. It stops once it has caught up, unless it is to run `every` while."""
+    """Start or resume a stream. Without an interval in `every`, it catches up and stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=lake.stream_checkpoint(name))

@@ -102,7 +102,7 @@ def sampled_metrics(positives, pools, scores, hits_need_score=False):
     """From each user's positives, pool members, and hybrid scores by movie."""
     ranks, listed, users = [], [], [user for user in positives if scores.get(user)]
     for user in users:
-        order = sorted(pools[user], key=lambda movie: (-round(scores[user].get(movie, -1), 9), movie))
+        order = sorted(pools[user], key=lambda m: (-round(scores[user].get(m, -1), 9), m))
         for movie in positives[user]:
             can_hit = order and (movie in scores[user] or not hits_need_score)
             ranks.append(order.index(movie) + 1 if can_hit else 100)

@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Makes small inputs take the plans meant for huge ones: no broadcasts, hot keys, many tiles."""
+    """Makes small inputs take the plans for huge ones: no broadcasts, hot keys, many tiles."""
     with session_settings(spark, LARGE_DATA_PLANS):
         yield
 

@@ -73,13 +73,13 @@ def awkward_tables(seed=1):
 def _random_movie(rng, movie_id):
     words = rng.choices(WORDS + ["unknown", "short", "broken"], k=rng.choice([1, 3, 8, 150]))
     overview = "".join(rng.choice([w, w.upper()]) + rng.choice(" ,\n_7😀'\"") for w in words)
-    readable = genre_text(rng.choices(GENRES, k=rng.randint(1, 4)))
+    readable = [genre_text(rng.choices(GENRES, k=rng.randint(1, 4)))] * 4
     return movie(
         movie_id,
         title=rng.choice(["", "Zoo", "zoo", "Éclair", "😀", "ｚ", f"Film, the \"{movie_id}\""]),
         runtime=rng.choice(["30", "300", "92.5", "93.5", " 101.0 ", "+045"]),
         overview=rng.choice([overview] * 5 + ["  b cc  ", "b cc", "12 34", "\t"]),
-        genres=rng.choice([readable] * 4 + [genre_text(["Drama"])] * 2 + [rng.choice(BROKEN_GENRES)]),
+        genres=rng.choice(readable + [genre_text(["Drama"])] * 2 + [rng.choice(BROKEN_GENRES)]),
         release_date=rng.choice([None, "", "2001-02-29", "2000-02-29", "1999-3-7", "1999-03-07 "]),
         budget=rng.choice(["0", " 12.5", *NOT_PLAIN_NUMBERS]),
         vote_count=rng.choice([None, "3", "a\\", "line\r\nbreak"]),

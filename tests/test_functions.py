@@ -21,7 +21,8 @@ def check(spark, function, data_type, cases):
         assert [(given, result) for (given, _), result in zip(cases, results)] == list(cases)
 
 
-NOT_NUMBERS = [None, "", " ", "1e3", "4,5", "NaN", ".5", "5.", "--5", "5\n", "\t5", "5 5", "٥", "5d"]
+NOT_NUMBERS = [None, "", " ", "1e3", "4,5", "NaN", ".5", "5."]
+NOT_NUMBERS += ["--5", "5\n", "\t5", "5 5", "٥", "5d"]
 
 
 def test_whole_numbers_drop_the_fraction(spark):

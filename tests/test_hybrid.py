@@ -4,9 +4,10 @@ from functools import cache
 
 import pytest
 
+from recolake.errors import NoActiveUsers, NothingToEvaluate
 from recolake.plans import hybrid
 from recolake.plans.als import FactorModel
-from recolake.plans.evaluation import NothingToEvaluate, candidate_coverage, sampled_metrics
+from recolake.plans.evaluation import candidate_coverage, grade, sampled_metrics
 from recolake.plans.neighbours import NeighbourLists, packed_lists
 from recolake.queries import evaluation
 from recolake.queries import hybrid as hybrid_queries
@@ -156,6 +157,13 @@ def test_nothing_liked_gives_zeros_and_no_lists_give_an_error(spark, awkward_dir
         sampled_metrics(split, pool, lists.limit(0))
 
 
+def test_low_errors_and_high_hit_rates_get_good_grades():
+    best_first = ["excellent", "good", "fair", "poor"]
+    assert [grade("rmse", value) for value in (0.7, 0.9, 1.1, 1.3)] == best_first
+    assert [grade("hit_at_20", value) for value in (0.35, 0.25, 0.15, 0.05)] == best_first
+    assert grade("rmse", None) is grade("mae", 0.5) is None
+
+
 def test_having_no_active_user_is_an_error(spark, empty_dir):
-    with pytest.raises(hybrid.NoActiveUsers):
+    with pytest.raises(NoActiveUsers):
         hybrid_queries.gold_hybrid_recommendations(spark, empty_dir)

@@ -1,5 +1,8 @@
 """Landing and reading delivered files. Their content is made up, some of it deliberately broken."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from recolake.queries import cleaning
@@ -33,14 +36,33 @@ def test_files_land_unchanged_and_only_once(land, tmp_path, caplog):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_catalog_fields_survive_a_trip_through_a_file(land, line_end):
-    texts = ['a "q", b', "one\ntwo\r\n\r\nthree\rfour", " padded ", "ends with \\", '\\"', '"', '""']
-    texts += ["#1", "null", "\t", "😀", "long " * 300_000]
+    texts = ['a "q", b', "one\ntwo\r\n\r\nthree\rfour", " padded ", "ends with \\", '\\"']
+    texts += ['"', '""', "#1", "null", "\t", "😀", "long " * 300_000]
     rows = [dict.fromkeys(MOVIE_COLUMNS[::23], text) | {"overview": text} for text in texts]
     records = land("movies_metadata.csv", catalog_file(rows, line_end)).records(MOVIES)
     read = records.select("adult", "overview", "vote_count", "title")
     assert rows_of(read) == sorted((text, text, text, None) for text in texts)
 
 
+def test_random_catalog_files_are_read_as_they_were_written(land):
+    rng, files, expected = random.Random(0), [], []
+
+    def written(field):
+        plain = not set(field) & set('",\r\n') and rng.random() < 0.7
+        return field if plain else '"' + field.replace('"', '""') + '"'
+
+    for file_id in range(200):
+        text = ",".join(MOVIE_COLUMNS)
+        for width in rng.choices([24, 24, 24, 23, 25, 0], k=6):
+            pieces = ["a", " ", '"', ",", "\\", "\n", "\r\n", "\t", "é", "#", "\0"]
+            fields = ["".join(rng.choices(pieces, k=rng.randint(0, 3))) for _ in range(width)]
+            text += rng.choice(["\n", "\r\n"]) + ",".join(map(written, fields))
+            expected += [(file_id, *(field or None for field in fields))] * (width == 24)
+        files.append(text + rng.choice(["", "\n", "\r\n"]))
+    records = land("movies_metadata.csv", *files).records(MOVIES)
+    assert Counter(rows_of(records)) == Counter(expected)
+
+
 def test_malformed_catalog_records_are_dropped_whatever_is_selected(land):
     header, first, second = catalog_file([movie(1), movie(2)]).splitlines()
     lines = [header, first + ",", first, "", first[:-1], "," * 50_000, '""' + second]

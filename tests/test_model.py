@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from recolake.plans.als import FactorModel, TrainingSet
-from recolake.plans.split import chronological_split, user_means
+from recolake.plans.split import chronological_split, is_training, user_means
 from recolake.plans.tuning import Tuner
-from recolake.queries import evaluation, model
+from recolake.queries import evaluation, model, splits
 from recolake.settings import AlsSettings
 from recolake.stages import gold, silver
 from recolake.stages.workspace import Workspace
@@ -57,6 +57,13 @@ def test_held_out_predictions_use_the_saved_factors_and_beat_the_mean(spark, sam
     assert np.linalg.norm(rated - predicted) <= 0.95 * by_mean
 
 
+def test_the_quick_check_measures_the_sampled_rows(spark, sample_dir, factors):
+    sample = splits.sample_test_ratings(spark, sample_dir)
+    rows = rows_of(sample.select("user_id", "movie_id", "rating_norm"))
+    measured = model.als_sampled_errors(spark, sample_dir).first()
+    assert (measured.test_rows, measured.rmse) == (len(rows), pytest.approx(rmse(rows, factors)))
+
+
 def test_top_movies_are_the_best_of_all(spark, awkward_dir, either_plan):
     factors = brute_force.Factors(Workspace(spark, awkward_dir).read(gold.gold_als_model))
     expected = [
@@ -70,7 +77,8 @@ def test_top_movies_are_the_best_of_all(spark, awkward_dir, either_plan):
 def test_evaluation_reports_and_records_sizes_and_errors(spark, sample_dir, factors):
     train, test = rows_named(sample_dir, "train"), rows_named(sample_dir, "test")
     errors = [factors.users[u] @ factors.movies[m] - r for u, m, r in test if m in factors.movies]
-    users, movies, ratings = len(factors.users), len({r[1] for r in train + test}), len(train + test)
+    users, ratings = len(factors.users), len(train + test)
+    movies = len({movie for _, movie, _ in train + test})
     expected = {
         "num_users": users,
         "num_items": movies,
@@ -137,7 +145,7 @@ def test_movies_that_are_fitted_in_pieces_lose_almost_nothing(spark):
     rows = [(u, m, float(stars[u, m]), int(rng.integers(99))) for u, m in np.ndindex(stars.shape)]
     ratings = input_frame(spark, "ratings", rows)
     split = chronological_split(ratings)
-    train = rows_of(split.where("split_name = 'train'").select("user_id", "movie_id", "rating_norm"))
+    train = rows_of(split.where(is_training()).select("user_id", "movie_id", "rating_norm"))
 
     table = TrainingSet(split, user_means(ratings), block_ratings=1500).fit(AlsSettings(rank=4))
     assert table.count() == 3008

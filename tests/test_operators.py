@@ -52,7 +52,8 @@ def test_keys_may_be_hot_on_both_sides(spark, skewed, many_partitions, how):
     # Exact copies in one partition share a piece, which leaves the key's other pieces empty.
     copies = spark.createDataFrame([(0,)] * 110 + [(5,)] * 200 + [(None,), (6,)], "key bigint")
     left, right = skewed.where("id < 300"), copies.coalesce(1)
-    assert rows_of(joins.join_many(left, right, "key", how)) == rows_of(left.join(right, "key", how))
+    salted = joins.join_many(left, right, "key", how)
+    assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
 def test_text_that_packs_well_is_measured_before_a_broadcast(spark):
@@ -96,12 +97,12 @@ def test_quantiles_across_ranges_equal_numpy(spark, many_partitions):
         "few": rng.normal(size=12).tolist(),
         "ties": rng.integers(0, 9, 40).astype(float).tolist(),
     }
-    frames = {name: spark.createDataFrame(zip(values), "x double") for name, values in series.items()}
+    frames = {name: spark.createDataFrame(zip(x), "x double") for name, x in series.items()}
     counts = stack("series", {n: distributions.tally(f, F.col("x")) for n, f in frames.items()})
     ordered = distributions.in_order(counts)
     for fractions in ([0.5], [0.25, 0.75], np.linspace(0, 1, 14).tolist()):
         named = {f"q{index}": fraction for index, fraction in enumerate(fractions)}
-        found = {name: values for name, *values in rows_of(distributions.quantiles(ordered, **named))}
+        found = {name: x for name, *x in rows_of(distributions.quantiles(ordered, **named))}
         assert found == {n: pytest.approx(np.quantile(x, fractions)) for n, x in series.items()}
 
 

@@ -54,7 +54,8 @@ def test_approximate_neighbours_without_clusters_and_with_many_copies(spark, req
 
     first = rows_of(found)
     request.getfixturevalue("large_data_plans")
-    assert rows_of(neighbours.approximate_synopsis_neighbours(embeddings.repartition(3), 20)) == first
+    again = neighbours.approximate_synopsis_neighbours(embeddings.repartition(3), 20)
+    assert rows_of(again) == first
 
 
 def test_approximate_neighbours_in_tiny_catalogs(spark):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.queries import exploration, serving
 from recolake.recommender import Recommender
-from recolake.stages import gold
+from recolake.stages import bronze, gold
+from recolake.stages.updates import apply_deliveries
 from recolake.stages.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import grouped, movies_by_user
@@ -38,13 +39,14 @@ def answer_rows(request, scored_movies, cards):
     ]
 
 
-def test_hybrid_requests_get_the_start_of_the_stored_list(workspace, awkward_dir, cards, either_plan):
+def test_hybrid_requests_get_the_stored_list(workspace, awkward_dir, cards, either_plan):
     stored = workspace.read(gold.gold_hybrid_recommendations)
     lists, expected = grouped(stored.orderBy("rec_rank"), "user_id"), []
     for request, length in requests_of(workspace, "hybrid"):
         listed = [(row["movie_id"], row["hybrid_score"]) for row in lists[request["user_id"]]]
         expected += answer_rows(request, listed[:length], cards)
-    assert expected and rows_of(serving.serve_hybrid(workspace.spark, awkward_dir)) == sorted(expected)
+    assert expected
+    assert rows_of(serving.serve_hybrid(workspace.spark, awkward_dir)) == sorted(expected)
 
 
 def test_on_demand_requests_get_the_best_unrated_movies(workspace, awkward_dir, cards, either_plan):
@@ -85,6 +87,15 @@ def test_one_visitor_gets_what_the_batch_gives(spark, workspace, awkward_dir):
     assert rows_of(recommender.history(3)) == rows_of(everyone.where("user_id = 3"))
 
 
+def test_upserted_movies_are_served_with_their_details(workspace):
+    branch = workspace.branch(bronze.bronze_movies, gold.gold_vector_index)
+    added = apply_deliveries(branch).where("change_kind = 'inserted'").first()
+    lists = workspace.read(gold.gold_hybrid_recommendations)
+    table = branch.lake["gold_hybrid_recommendations"]
+    table.overwrite(table.draft(lists.withColumn("movie_id", F.lit(added.movie_id))))
+    assert Recommender(branch.lake).hybrid(3).first().title == added.title
+
+
 def test_counts_before_and_after_hybrid_lists_exist(spark, workspace, awkward_dir):
     users, active, movies = (
         len(by_sql(awkward_dir, name)) for name in ("user_means", "active_users", "bronze_movies")

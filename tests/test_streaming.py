@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from recolake.plans.ratings import catalog_links
 from recolake.plans.serving import popular_movies
 from recolake.sources.lake import Lake
+from recolake.sources.raw import RawTables
 from recolake.sources.tables import Table
 from recolake.stages import bronze
 from recolake.stages.workspace import Workspace
@@ -97,16 +98,18 @@ def test_no_request_is_answered_twice(workspace, awkward_dir, stream_of):
 def test_a_restart_loads_only_the_files_that_are_new(spark):
     lake = Lake(spark)
     for file_ids in ([1, 2], [1, 2, 3]):
-        files = [(number, "ratings.csv", START, "header\n1,2,3,4\n1,2,9,5\n") for number in file_ids]
+        files = [(n, "ratings.csv", START, "header\n1,2,3,4\n1,2,9,5\n") for n in file_ids]
         lake.landing.land(input_frame(spark, "csv_files", files))
         landed.load_landed_ratings(lake, files_per_batch=1).awaitTermination()
         accounts = landed.account_for_files(landed.loaded_ratings(lake))
         assert rows_of(accounts) == [(number, 2, 1, 5) for number in file_ids]
 
 
-def test_a_replay_takes_several_batches(workspace):
-    lake = Lake(workspace.spark)
-    query = monthly.track_monthly_ratings(replay(workspace.raw, "ratings", batches=4), lake)
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_takes_several_batches(spark, workspace, tmp_path, files):
+    workspace.raw["ratings"].repartition(files).write.parquet(str(tmp_path / "ratings.parquet"))
+    stream = replay(RawTables(spark, str(tmp_path)), "ratings", batches=4)
+    query = monthly.track_monthly_ratings(stream, Lake(spark))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == workspace.raw["ratings"].count()

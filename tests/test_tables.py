@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from recolake.errors import BadSettings, MissingTable
 from recolake.operators.frames import small_frame
 from recolake.sources import scratch, tables
 from recolake.sources.files import Location
 from recolake.sources.lake import Lake
-from recolake.sources.tables import MissingTable, Table
+from recolake.sources.tables import Table
 from tests.support import rows_of
 
 SCHEMA = "key bigint, value string"
@@ -106,5 +107,5 @@ def test_brief_scratch_takes_only_its_own_files_with_it(spark):
 
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(BadSettings, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

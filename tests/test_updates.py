@@ -4,11 +4,11 @@ import io
 import json
 import urllib.error
 import urllib.request
-from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -82,12 +82,19 @@ def test_an_upsert_gives_the_index_of_the_final_catalog(spark, tmp_path, either_
     assert_same_rows(apply_deliveries(workspace).drop("change_kind"), expected)
 
 
-def test_trying_an_upsert_leaves_the_published_index_alone(spark, sample_dir):
-    upserted = features.upsert_vector_index(spark, sample_dir)
-    published = by_sql(sample_dir, "gold_vector_index")
-    kinds = Counter(kind for kind, in rows_of(upserted.select("change_kind")))
-    assert kinds["inserted"] and kinds["kept"] + kinds["replaced"] == len(published)
-    assert_same_rows(Workspace(spark, sample_dir).read(gold.gold_vector_index), published)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_trying_an_upsert_leaves_the_published_index_alone(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    final = by_sql(data_dir, "upserted_catalog").to_pylist()
+    words = pq.read_table(f"{data_dir}/word_vectors.parquet").to_pylist()
+    after = write_tables(tmp_path, movies_metadata=final, word_vectors=words)
+
+    upserted = features.upsert_vector_index(spark, data_dir)
+    assert_same_rows(upserted.drop("change_kind"), by_sql(after, "gold_vector_index"))
+    kinds = {(row["movie_id"], row["change_kind"]) for row in final}
+    assert set(rows_of(upserted.select("movie_id", "change_kind"))) <= kinds
+    published = Workspace(spark, data_dir).read(gold.gold_vector_index)
+    assert_same_rows(published, by_sql(data_dir, "gold_vector_index"))
 
 
 def test_the_index_refuses_vectors_of_another_size(spark, awkward_dir):

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from recolake.errors import BadSettings, MissingTable
 from recolake.queries import lake as lake_queries
 from recolake.session import session_settings
 from recolake.settings import SETTINGS_SETTING, AlsSettings, Settings
 from recolake.sources.lake import Lake
-from recolake.sources.tables import MissingTable
 from recolake.stages import bronze, gold
 from recolake.stages.updates import merge_feed
 from recolake.stages.whole_lake import PRODUCTS, STAGES
@@ -101,22 +101,24 @@ def test_a_merge_is_kept_and_outdates_the_stages_after_it(spark, awkward_dir):
 def test_settings_come_from_the_session(spark):
     with session_settings(spark, {SETTINGS_SETTING: '{"als": {"rank": 8}, "trial_users": 3}'}):
         assert Settings.of(spark) == Settings(als=AlsSettings(rank=8), trial_users=3)
-    with session_settings(spark, {SETTINGS_SETTING: '{"rnak": 8}'}), pytest.raises(TypeError):
+    with session_settings(spark, {SETTINGS_SETTING: '{"rnak": 8}'}), pytest.raises(BadSettings):
         Settings.of(spark)
     assert Settings.of(spark) == Settings()
 
 
 def test_the_whole_lake_is_built_once(spark, tiny_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path))
     with session_settings(spark, {LAKE_SETTING: str(tmp_path)}):
         report = rows_of(lake_queries.build_whole_lake(spark, tiny_dir))
         assert rows_of(lake_queries.build_whole_lake(spark, tiny_dir)) == report
-        metrics = {row[:2]: row[2] for row in rows_of(lake_queries.lake_metrics(spark, tiny_dir))}
+        assert all(lake[name].current().number == 1 for name in STAGES if "baseline" not in name)
+        recorded = rows_of(lake_queries.lake_metrics(spark, tiny_dir))
 
-    lake = Lake(spark, str(tmp_path))
+    metrics = {(name, metric): value for name, metric, value, _ in recorded}
+    assert {metric for _, metric, _, grade in recorded if grade} == {"rmse", "hit_at_20"}
     names = sorted(each.name for each in PRODUCTS)
     assert report == [(name, name.split("_")[0], lake[name].read().count()) for name in names]
     assert all(metrics[name, "rows_written"] == rows for name, _, rows in report)
-    assert all(lake[name].current().number == 1 for name in STAGES if "baseline" not in name)
     layers = {folder.name for folder in tmp_path.iterdir()}
     assert layers == {"landing", "bronze", "silver", "gold", "evaluate"}
 
