@@ -74,10 +74,15 @@ class Search:
 
 
 class Ranking(NamedTuple):
-    """Queries on their way to a Python task, and the function that gives their matches there."""
+    """Queries on their way to a Python task, and the function that gives their matches there.
+
+    Unpack it first: a task can take the function along, but not the frame.
+    """
 
     queries: DataFrame
     matches: Callable[[pa.Table], Iterator[Scored]]
+    # What the matches add to each query's row, if they travel with it.
+    row_bytes: int = 0
 
 
 def best_matches(
@@ -113,6 +118,7 @@ def ranking(
     return Ranking(
         best_matches(queries, corpus, search, query_rows, corpus_rows),
         lambda block: map(Scored, lists(block["match_ids"]), lists(block["match_scores"])),
+        row_bytes=MATCH_BYTES * min(search.limit, corpus_rows),
     )
 
 

@@ -28,11 +28,14 @@ def shape_report(ratings: DataFrame, links: DataFrame, catalog: DataFrame) -> Da
 
 def missing_values(ratings: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
     """The columns with null, NaN or empty values in each raw table and in their merge."""
+    merge = Merge(ratings, links, catalog)
+    # One pass over the ratings serves both their own counts and those of the merge.
+    per_movie = store_if_large(_gaps(merge.ratings, _source="movie_id"))
     counts = {
-        "ratings": _gaps(ratings),
+        "ratings": per_movie.agg(*(total(name).alias(name) for name in [_ROWS, *ratings.columns])),
         "links": _gaps(links),
         "movies_metadata": _gaps(_with_numeric_id(catalog)),
-        "merged_ratings": _merged_gaps(Merge(ratings, links, catalog)),
+        "merged_ratings": _joined_gaps(per_movie, _detail_gaps(merge), "_source", by=[]),
     }
     columns = {
         name: gaps.unpivot(_ROWS, None, "column_name", "missing_count")
@@ -93,12 +96,12 @@ def _is_missing(name: str, data_type: str) -> Column:
     return F.isnull(name)
 
 
-def _merged_gaps(merge: Merge) -> DataFrame:
+def _detail_gaps(merge: Merge) -> DataFrame:
+    """The `_gaps` of the links joined to the catalog, by source id."""
     # The merge never lacks a genre list, and takes each join column from the left side.
     catalog = _gaps(merge.catalog.drop("genre_list"), _target="tmdb_id").drop("tmdb_id")
     links = _gaps(merge.links, _source="movie_id", _target="tmdb_id").drop("movie_id")
-    details = _joined_gaps(links, catalog, "_target", by=["_source"])
-    return _joined_gaps(_gaps(merge.ratings, _source="movie_id"), details, "_source", by=[])
+    return _joined_gaps(links, catalog, "_target", by=["_source"])
 
 
 def _joined_gaps(left: DataFrame, right: DataFrame, key: str, by: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.arrays import is_nonzero, unit_vector
 from recolake.functions.scores import SCORE_DECIMALS
+from recolake.limits import BLOCK_BYTES
 from recolake.operators.blocks import BLOCK, block_of, blocks_needed, supply_blocks
 from recolake.operators.clustered_search import approximate_neighbours
 from recolake.operators.frames import expand_rows
@@ -25,7 +26,9 @@ NEIGHBOUR_COLUMNS = ("neighbour_rank", "neighbour_id", "similarity")
 # The share of the true neighbours that the approximate search is tuned to find.
 APPROXIMATE_RECALL = 0.9
 
+# Generous sizes of an ordinary row.
 _GENRE_VECTOR_BYTES = 128
+_OWNER_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -37,22 +40,31 @@ class NeighbourLists:
     length: int
 
     def for_owners(
-        self, owners: DataFrame, key: str, rows: int, settings: BlendSettings
+        self, owners: DataFrame, key: str, rows: int, settings: BlendSettings, more_bytes: int = 0
     ) -> OwnerBlocks:
-        """Prepare to fuse both lists of each seed movie in the `sources` of stored owners."""
-        routes = expand_rows(
-            self.index,
-            [
-                {"source": F.col("movie_id"), "list_key": list_key, "weight": float(weight)}
-                for list_key, weight in [
-                    (_synopsis_key(), settings.synopsis_weight),
-                    (_genre_key(), settings.genre_weight),
-                ]
-            ],
-        ).where(F.col("weight") > 0)
-        owner_bytes = 2 * settings.seed_limit * self.length * ID_TYPE.itemsize
-        blocks = blocks_needed(owners.sparkSession, rows, owner_bytes)
-        return OwnerBlocks(owners, key, routes, self.lists, blocks)
+        """Prepare to fuse both lists of each seed movie in the `sources` of stored owners.
+
+        Each of the `rows` owners may yet grow by `more_bytes`.
+        """
+        blocks = self._blocks(rows, _OWNER_BYTES + more_bytes, 2 * settings.seed_limit)
+        return OwnerBlocks(owners, key, self._routes(settings), self.lists, blocks)
+
+    def _routes(self, settings: BlendSettings) -> DataFrame:
+        def route(list_key: Column, weight: float) -> dict:
+            return {"source": F.col("movie_id"), "list_key": list_key, "weight": float(weight)}
+
+        by_synopsis = route(_synopsis_key(), settings.synopsis_weight)
+        by_genres = route(_genre_key(), settings.genre_weight)
+        return expand_rows(self.index, [by_synopsis, by_genres]).where(F.col("weight") > 0)
+
+    def _blocks(self, owners: int, owner_bytes: int, lists_per_owner: int) -> int:
+        spark, list_bytes = self.index.sparkSession, self.length * ID_TYPE.itemsize
+        few = blocks_needed(spark, owners, owner_bytes)
+        many = blocks_needed(spark, owners, owner_bytes + lists_per_owner * list_bytes)
+        # If all lists together fit a block, far more owners can share one copy of them.
+        if few < many and self.lists.count() * list_bytes < BLOCK_BYTES.of(spark):
+            return few
+        return many
 
 
 def packed_lists(index: DataFrame, limit: int) -> DataFrame:

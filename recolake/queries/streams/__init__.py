@@ -1,4 +1,7 @@
-"""Run each streaming job over a stored table, in several batches and into a lake of its own."""
+"""Run each streaming job over a stored table, in several batches and into a lake of its own.
+
+If `spark.recolake.lake` is set, that lake is kept below it, and a stopped query resumes there.
+"""
 
 import math
 
@@ -10,7 +13,6 @@ from recolake.plans.serving import popular_movies
 from recolake.session import session_settings
 from recolake.sources.csv_files import RATINGS
 from recolake.sources.lake import Lake
-from recolake.sources.raw import RawTables
 from recolake.stages.bronze import bronze_movies, bronze_ratings
 from recolake.stages.workspace import Workspace
 from recolake.streaming import answers, landed, monthly, ratings
@@ -22,8 +24,9 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def stream_landed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered rating files exactly once each, and account for every file."""
-    lake = Lake(spark)
-    files = lake.landing.land(RawTables(spark, data_dir)["csv_files"], [RATINGS]).count()
+    workspace = Workspace(spark, data_dir)
+    lake = workspace.side_lake("landed_ratings")
+    files = lake.landing.land(workspace.raw["csv_files"], [RATINGS]).count()
     with session_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         landed.load_landed_ratings(lake, math.ceil(files / REPLAY_BATCHES) or 1).awaitTermination()
     return landed.account_for_files(landed.loaded_ratings(lake))
@@ -31,15 +34,17 @@ def stream_landed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of clean ratings, empty at first, current from the rating feed."""
-    lake = Lake(spark)
-    _follow_feed(Workspace(spark, data_dir), lake)
+    workspace = Workspace(spark, data_dir)
+    lake = workspace.side_lake("clean_ratings")
+    _follow_feed(workspace, lake)
     return lake[ratings.RATINGS_TABLE].read()
 
 
 def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every movie's count, mean and popularity current as ratings arrive and change."""
-    lake = Lake(spark)
-    _follow_feed(Workspace(spark, data_dir), lake, ratings.MOVIE_POPULARITY)
+    workspace = Workspace(spark, data_dir)
+    lake = workspace.side_lake("movie_popularity")
+    _follow_feed(workspace, lake, ratings.MOVIE_POPULARITY)
     popularity = lake[ratings.MOVIE_POPULARITY.name].read()
     return popularity.select("movie_id", "rating_count", "avg_rating", "popularity_score")
 
@@ -47,7 +52,7 @@ def stream_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the bronze ratings and keep every user's mean and activity current."""
     workspace = Workspace(spark, data_dir)
-    lake = workspace.branch(bronze_ratings).lake
+    lake = workspace.side_lake("user_profiles", bronze_ratings)
     _follow_feed(workspace, lake, ratings.USER_PROFILES)
     profiles = lake[ratings.USER_PROFILES.name].read()
     return profiles.select(
@@ -61,21 +66,23 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the number and mean of the raw ratings per calendar month."""
-    lake, stream = Lake(spark), replay(RawTables(spark, data_dir), "ratings")
-    monthly.track_monthly_ratings(stream, lake).awaitTermination()
+    workspace = Workspace(spark, data_dir)
+    lake = workspace.side_lake("monthly_ratings")
+    monthly.track_monthly_ratings(replay(workspace.raw, "ratings", lake), lake).awaitTermination()
     return lake[monthly.MONTHLY_TABLE].read()
 
 
 def stream_cold_start_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each new visitor's request exactly once, from a fixed popularity table."""
-    workspace, lake = Workspace(spark, data_dir), Lake(spark)
+    workspace = Workspace(spark, data_dir)
+    lake = workspace.side_lake("cold_start_answers")
     popular = popular_movies(*workspace.read_all(bronze_ratings, bronze_movies))
-    requests = replay(workspace.raw, "serving_requests")
+    requests = replay(workspace.raw, "serving_requests", lake)
     answers.answer_new_visitors(requests, popular, lake).awaitTermination()
     return lake[answers.ANSWERS_TABLE].read()
 
 
 def _follow_feed(workspace: Workspace, lake: Lake, *summaries: ratings.Summary) -> None:
     mapping = catalog_links(workspace.raw["links"], workspace.read(bronze_movies))
-    feed = replay(workspace.raw, "rating_feed")
+    feed = replay(workspace.raw, "rating_feed", lake)
     ratings.keep_ratings_current(feed, mapping, lake, summaries).awaitTermination()

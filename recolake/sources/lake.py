@@ -36,9 +36,10 @@ class Lake:
         """Where a stream records its progress; it lives and moves with the tables it feeds."""
         return f"{self.root.uri}/_streams/{stream_name}"
 
-    def branch(self, *names: str) -> "Lake":
-        """A scratch lake that starts with the named tables. Changes to it leave this one alone."""
-        branch = Lake(self.spark)
+    def branch(self, *names: str, root: str | None = None) -> "Lake":
+        """Another lake that starts with the named tables. Changes to it leave this one alone."""
+        branch = Lake(self.spark, root)
         for name in names:
-            branch[name].create_from(self[name])
+            if branch[name].latest() is None:
+                branch[name].create_from(self[name])
         return branch

@@ -15,7 +15,7 @@ from recolake.session import side_by_side
 from recolake.settings import Settings
 from recolake.sources.csv_files import Layout
 from recolake.sources.lake import Lake
-from recolake.sources.raw import SOURCE_TABLES, RawTables
+from recolake.sources.raw import SCHEMAS, SOURCE_TABLES, RawTables
 from recolake.sources.scratch import Written, scratch_folder
 from recolake.sources.tables import Table
 
@@ -104,6 +104,19 @@ class Workspace:
         lake = self.lake.branch(*(each.name for each in wanted))
         return Workspace(self.spark, self.raw.folder.uri, lake, self.settings)
 
+    def side_lake(self, purpose: str, *wanted: Stage) -> Lake:
+        """A lake for one long job on the present inputs, which starts with just these stages.
+
+        It lies in the lake that the session names, so that the job finds it again after a stop.
+        If there is none, it is a new scratch lake.
+        """
+        self.build(wanted)
+        root = self.spark.conf.get(LAKE_SETTING, None)
+        if root:
+            inputs = [self._origin(name) for name in SCHEMAS if name in self.raw]
+            root = f"{root}/side/{purpose}-{_digest(inputs)}"
+        return self.lake.branch(*(each.name for each in wanted), root=root)
+
     def delivered_records(self, layout: Layout) -> DataFrame:
         """The text records of the delivered files of one kind, landed in a scratch folder."""
         landing = Lake(self.spark).landing

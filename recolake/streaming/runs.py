@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from recolake.sources.lake import Lake
 from recolake.sources.landing import NEVER_FORGET
 from recolake.sources.raw import SCHEMAS, RawTables
-from recolake.sources.scratch import brief_scratch, write_scratch
+from recolake.sources.scratch import brief_scratch
 
 REPLAY_BATCHES = 3
 
@@ -20,15 +20,19 @@ def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int) ->
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
-def replay(raw: RawTables, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(raw: RawTables, name: str, lake: Lake, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of about so many batches, to fill a new lake from it.
 
-    A table of enough Parquet files is read where it is. Any other is first divided into files.
+    A table of enough Parquet files is read where it is. Any other is landed in the lake as several
+    files, once, so that a resumed stream finds the same ones.
     """
-    table, folder = raw[name], raw.location(name).uri
-    files = len(table.inputFiles())
+    rows, folder = raw[name], raw.location(name).uri
+    files = len(rows.inputFiles())
     if files < batches or not folder.endswith(".parquet"):
-        folder, files = write_scratch(table.repartition(batches)).uri, batches
+        landed = lake[f"landing_replayed_{name}"]
+        if landed.latest() is None:
+            landed.overwrite(landed.draft(rows.repartition(batches)))
+        folder, files = landed.folders_in_use()[0], batches
     return watch(raw.spark, folder, name, math.ceil(files / batches))
 
 

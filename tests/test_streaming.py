@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from recolake.plans.ratings import catalog_links
 from recolake.plans.serving import popular_movies
+from recolake.queries import streams
+from recolake.session import session_settings
 from recolake.sources.lake import Lake
 from recolake.sources.raw import RawTables
 from recolake.sources.tables import Table
 from recolake.stages import bronze
-from recolake.stages.workspace import Workspace
+from recolake.stages.workspace import LAKE_SETTING, Workspace
 from recolake.streaming import answers, landed, monthly, ratings
 from recolake.streaming.runs import replay, watch
 from tests.made_up import START
@@ -66,6 +68,16 @@ def test_ratings_and_summaries_resume_from_between_their_commits(workspace, awkw
     assert_same_rows(lake["live_movie_popularity"].read()[popularity.column_names], popularity)
 
 
+def test_a_stopped_query_resumes_in_a_named_lake(spark, awkward_dir, tmp_path):
+    with session_settings(spark, {LAKE_SETTING: str(tmp_path)}):
+        with stop_after_first("add"):
+            streams.stream_user_profiles(spark, awkward_dir)
+        resumed = streams.stream_user_profiles(spark, awkward_dir)
+    assert_same_rows(resumed, by_sql(awkward_dir, "stream_user_profiles"))
+    batches = tmp_path.glob("side/*/_streams/ratings/offsets/[0-9]")
+    assert sorted(batch.name for batch in batches) == ["0", "1", "2"]
+
+
 def test_a_summary_starts_over_when_the_ratings_are_replaced(workspace):
     lake = workspace.branch(bronze.bronze_ratings).lake
     ratings.USER_PROFILES.refresh(lake)
@@ -108,8 +120,9 @@ def test_a_restart_loads_only_the_files_that_are_new(spark):
 @pytest.mark.parametrize("files", [1, 8])
 def test_a_replay_takes_several_batches(spark, workspace, tmp_path, files):
     workspace.raw["ratings"].repartition(files).write.parquet(str(tmp_path / "ratings.parquet"))
-    stream = replay(RawTables(spark, str(tmp_path)), "ratings", batches=4)
-    query = monthly.track_monthly_ratings(stream, Lake(spark))
+    lake = Lake(spark)
+    stream = replay(RawTables(spark, str(tmp_path)), "ratings", lake, batches=4)
+    query = monthly.track_monthly_ratings(stream, lake)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == workspace.raw["ratings"].count()
