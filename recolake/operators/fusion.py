@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from recolake.operators.arrow import arrow_schema, lists, split_by, table_of
 from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, supply_blocks
 from recolake.operators.frames import unpack
-from recolake.operators.scored import NO_IDS, Scored, first_places, scale
+from recolake.operators.scored import NO_IDS, Scored, first_places, places_in, scale
 
 ID_TYPE = np.dtype("<i8")
 
@@ -47,8 +47,8 @@ class ListBlock:
         packed = [np.frombuffer(each.as_buffer(), ID_TYPE) for each in table["ids"]]
         sizes = np.array([len(ids) for ids in packed], np.int64)
         # Ids are coded as small dense numbers, so that their sums can be kept in an array.
-        codes, self._ids = pd.factorize(np.concatenate([NO_IDS, *packed]), size_hint=len(packed))
-        self._code_of = pd.Index(self._ids).get_indexer
+        all_ids = np.concatenate([NO_IDS, *packed])
+        codes, self._ids = pd.factorize(all_ids, sort=True, size_hint=len(packed))
         discounts = 1 / np.log2(np.arange(sizes.max(initial=0)) + 2)
         gains = cache(lambda weight: weight * discounts)
 
@@ -74,7 +74,7 @@ class ListBlock:
 
     def scores_of(self, ids: np.ndarray) -> np.ndarray:
         """What the last `fuse` gave these ids; 0 for one that was in no list."""
-        return self._sums[self._code_of(ids)]
+        return self._sums[places_in(self._ids, ids)]
 
     def _earnings(self, sources: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen = [each for source in sources.tolist() for each in self._lists_of[source]]
@@ -83,7 +83,7 @@ class ListBlock:
         codes = np.concatenate([members for members, _ in chosen])
         bounds = np.cumsum([0, *(len(members) for members, _ in chosen)])
 
-        seen_codes = self._code_of(seen)
+        seen_codes = places_in(self._ids, seen)
         self._unseen[seen_codes] = False
         kept = self._unseen.take(codes, mode="wrap")
         self._unseen[seen_codes] = True

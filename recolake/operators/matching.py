@@ -148,20 +148,21 @@ def score_tiles(queries: DataFrame, corpus: DataFrame, search: Search, tasks: in
 
 def merge_matches(partial: DataFrame, search: Search, lists_per_query: int) -> DataFrame:
     """Merge each query's lists into one, a bounded number of them at a time."""
+    gathered = F.collect_list(F.struct("match_ids", "match_scores")).alias("_lists")
     pairs = F.zip_with(
-        "match_scores",
-        "match_ids",
+        F.flatten("_lists.match_scores"),
+        F.flatten("_lists.match_ids"),
         lambda score, id_: F.struct((-score).alias("cost"), id_.alias("id")),
     )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, search.limit)
     while lists_per_query > 1:
         lists_per_query = math.ceil(lists_per_query / MERGE_FAN_IN)
         partial = (
             partial.groupBy(search.key, (F.col(BLOCK) % lists_per_query).alias(BLOCK))
-            .agg(best.alias("_best"), *(F.first(name).alias(name) for name in search.carry))
+            .agg(gathered, *(F.first(name).alias(name) for name in search.carry))
+            .withColumn("_best", F.slice(F.sort_array(pairs), 1, search.limit))
             .withColumn("match_ids", F.col("_best.id"))
             .withColumn("match_scores", F.transform("_best.cost", lambda cost: -cost))
-            .drop("_best")
+            .drop("_lists", "_best")
         )
     return partial.drop(BLOCK)
 

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from recolake.functions.scores import MIN_DEVIATION, SCORE_DECIMALS, Z_LIMIT
 
@@ -19,10 +18,12 @@ class Scored(NamedTuple):
 
 def scale(scores: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The scores on a scale from 0 to 1: the sigmoids of their clipped z-scores `among` all."""
-    deviation = among.std() if len(among) else 0.0
+    count = max(len(among), 1)
+    mean = among.sum() / count
+    deviation = np.linalg.norm(among - mean) / count**0.5
     if deviation < MIN_DEVIATION:
         return np.full(len(scores), 0.5)
-    z = (scores - among.mean()) / deviation
+    z = (scores - mean) / deviation
     return 1 / (1 + np.exp(-z.clip(-Z_LIMIT, Z_LIMIT)))
 
 
@@ -35,6 +36,9 @@ def first_places(limit: int, ids: np.ndarray, *scores: np.ndarray) -> np.ndarray
     return contenders[np.lexsort([ids[contenders], *keys])[:limit]]
 
 
-def is_in(ids: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """`np.isin` by hashing, which is several times faster than its sorting."""
-    return pd.Index(ids).isin(members)
+def places_in(ascending: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each of `ids` stands in an ascending array; -1 if it is absent."""
+    if not len(ascending):
+        return np.full(len(ids), -1)
+    places = ascending.searchsorted(ids)
+    return np.where(ascending.take(places, mode="clip") == ids, places, -1)

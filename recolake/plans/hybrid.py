@@ -19,7 +19,7 @@ from recolake.operators.blocks import MAX_PARTITIONS, blocks_needed, map_to_runs
 from recolake.operators.frames import unpack
 from recolake.operators.fusion import ListBlock
 from recolake.operators.matching import MATCH_BYTES
-from recolake.operators.scored import Scored, first_places, is_in, scale
+from recolake.operators.scored import Scored, first_places, places_in, scale
 from recolake.plans.audience import pack_users
 from recolake.plans.neighbours import NeighbourLists
 from recolake.plans.predictors import Predictor
@@ -109,9 +109,9 @@ def blend(
             shortlists = [_shortlist(ranked, seen, variant) for variant in variants]
             for seed_limit in seed_limits:
                 fused = supplied.fuse(seeds[:seed_limit], seen)
-                has_content = supplied.scores_of(liked) > 0
+                missed = liked[supplied.scores_of(liked) == 0]
                 for collab_limit, collab in zip(collab_limits, shortlists):
-                    reached = np.count_nonzero(has_content | is_in(liked, collab.ids))
+                    reached = len(liked) - len(missed) + (places_in(missed, collab.ids) >= 0).sum()
                     best = _hybrid_list(collab, fused, supplied, settings)
                     yield user_id, collab_limit, seed_limit, reached, *best
 
@@ -127,7 +127,7 @@ def list_rows(blended: DataFrame, *further: str) -> DataFrame:
 
 def _shortlist(ranked: Scored, seen: np.ndarray, settings: BlendSettings) -> Shortlist:
     """Scores are scaled over all the unseen movies within the depth, and only then cut."""
-    unseen = np.flatnonzero(~is_in(ranked.ids[: settings.collab_depth], seen))
+    unseen = np.flatnonzero(places_in(seen, ranked.ids[: settings.collab_depth]) < 0)
     kept = unseen[: settings.collab_limit]
     lifts = ranked.scores[kept]
     return Shortlist(ranked.ids[kept], lifts, scale(lifts, among=ranked.scores[unseen]))
@@ -140,7 +140,7 @@ def _hybrid_list(
     ids, collab_scores, weight = collab.ids, collab.scores, settings.collab_weight
     # A movie of the content side alone stays below 1 - weight, which is seldom enough.
     if np.count_nonzero(weight * collab_scores >= 1 - weight) < settings.list_length:
-        content_only = fused.ids[~is_in(fused.ids, ids)]
+        content_only = np.setdiff1d(fused.ids, ids, assume_unique=True)
         ids = np.concatenate([ids, content_only])
         collab_scores = np.concatenate([collab_scores, np.zeros(len(content_only))])
 
