@@ -6,6 +6,7 @@ gathers all distinct values in one task, is never needed.
 """
 
 import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,11 @@ from recolake.operators.ranking import Ranges
 
 SMALLEST_DENSITY = 1e-12
 
+# A sketch of this accuracy misplaces a quantile by 1/2000 of the values at most. Four times that
+# on either side is sure to hold the two values that the exact quantile lies between.
+SKETCH_ACCURACY = 2000
+_SKETCH_MARGIN = 4 / SKETCH_ACCURACY
+
 
 def tally(rows: DataFrame, value: Column) -> DataFrame:
     """The distinct non-null values of one series as doubles, with their counts."""
@@ -48,6 +54,26 @@ def quantiles(ordered: Ranges, **fractions: float) -> DataFrame:
     return counted.agg(*(interpolated(each).alias(name) for name, each in positions.items()))
 
 
+def brackets(value: Column, fractions: Iterable[float]) -> Column:
+    """Aggregate: a low and a high bound around each ascending quantile; null for few values."""
+    places = [min(max(f + side * _SKETCH_MARGIN, 0.0), 1.0) for f in fractions for side in (-1, 1)]
+    bounds = F.percentile_approx(value, places, SKETCH_ACCURACY)
+    return F.when(F.count(value) >= SKETCH_ACCURACY, bounds)
+
+
+def coarsened(value: Column, bounds: Sequence[float] | None) -> Column:
+    """The value if it lies in one of the `brackets`, else a bound next to it.
+
+    The order is kept, so the bracketed quantiles are too, but few distinct values remain.
+    """
+    if not bounds:
+        return value
+    result = F.when(value.isNotNull(), bounds[0])
+    for low, high in zip(bounds[::2], bounds[1::2]):
+        result = F.when(value >= low, F.least(value, F.lit(high))).otherwise(result)
+    return result
+
+
 def mean() -> Column:
     """Aggregate over tally rows: the mean value."""
     return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("n"))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from recolake.functions.dates import utc_date
 from recolake.functions.numbers import finite
 from recolake.operators import distributions
-from recolake.operators.distributions import in_order, moments, quantiles, tally
+from recolake.operators.distributions import brackets, coarsened, in_order, quantiles, tally
 from recolake.operators.frames import one_row, small_frame, stack, with_share
 from recolake.plans.merged import Merge
 from recolake.sources.scratch import materialize
 
 HIGH_RATING, LOW_RATING = 4.0, 2.0
 IMPLICIT_LIKE = 3.5
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 RATING_BINS = 10
 DENSITY_POINTS = 200
 
@@ -22,19 +23,19 @@ _MEDIAN_ACCURACY = 1000
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
-    """Count, mean, spread and exact quartiles of the finite values of each numeric column."""
-    counts = stack("series", {name: tally(table, finite(name)) for name in table.columns})
-    ordered, quartiles = in_order(counts), {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    described = moments(ordered.rows).join(quantiles(ordered, **quartiles), "series")
-    names = small_frame(table.sparkSession, zip(table.columns), "series string")
-    return names.join(described, "series", "left").select(
+    """Count, mean, spread and exact quartiles of the finite values of each numeric column.
+
+    The first pass also brackets the quartiles, so the second shuffles only the values near them.
+    """
+    values = {name: finite(name).cast("double") for name in table.columns}
+    summaries = stack("series", {name: _summary(table, value) for name, value in values.items()})
+    rows = summaries.collect()
+    counts = {row.series: tally(table, coarsened(values[row.series], row.bounds)) for row in rows}
+    quartiles = quantiles(in_order(stack("series", counts)), **QUARTILES)
+    described = small_frame(table.sparkSession, rows, summaries.schema)
+    return described.join(quartiles, "series", "left").select(
         F.col("series").alias("column_name"),
-        F.coalesce("count", F.lit(0)).alias("value_count"),
-        F.col("mean").alias("mean_value"),
-        F.col("deviation").alias("std_value"),
-        F.col("low").alias("min_value"),
-        *quartiles,
-        F.col("high").alias("max_value"),
+        *("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
     )
 
 
@@ -134,3 +135,14 @@ def sketched_years(ratings: DataFrame) -> DataFrame:
 
 def _rating_tally(ratings: DataFrame) -> DataFrame:
     return stack("series", {"rating": tally(ratings, finite("rating"))})
+
+
+def _summary(table: DataFrame, value: Column) -> DataFrame:
+    return table.select(value.alias("value")).agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        brackets(F.col("value"), QUARTILES.values()).alias("bounds"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recolake import limits
 from recolake.operators import distributions, joins, ranking, sizing
 from recolake.operators.frames import stack
+from recolake.plans.rating_stats import describe_columns
 from recolake.session import session_settings
 from recolake.sources.scratch import materialize
 from tests.support import rows_of
@@ -106,6 +107,19 @@ def test_quantiles_across_ranges_equal_numpy(spark, many_partitions):
         assert found == {n: pytest.approx(np.quantile(x, fractions)) for n, x in series.items()}
 
 
+@pytest.mark.parametrize("rows, partitions", [(1, 1), (2000, 3), (2002, 40), (300_002, 60)])
+def test_bracketed_quartiles_are_exact(spark, rows, partitions):
+    table = spark.range(0, rows, 1, partitions).selectExpr(
+        "id AS rising",
+        "pow(xxhash64(id) / 1e18, 5) AS wild",
+        f"id + if(id < {rows // 2}, 0, 1e12) AS gap_at_the_median",
+    )
+    described = describe_columns(table).select("column_name", "p25", "p50", "p75")
+    values = table.toArrow()
+    for name, *quartiles in rows_of(described):
+        assert quartiles == pytest.approx(np.quantile(values[name], [0.25, 0.5, 0.75]), 1e-12, 0)
+
+
 def test_a_single_value_gets_a_histogram_but_no_density(spark):
     counts = spark.createDataFrame([("s", 3.0, 7)], "series string, value double, n bigint")
     expected = [("s", 0, 2.5, 3.0, 0), ("s", 1, 3.0, 3.5, 7)]
