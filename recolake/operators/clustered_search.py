@@ -20,10 +20,11 @@ from recolake.operators.blocks import blocks_needed
 from recolake.operators.frames import small_frame
 from recolake.operators.matching import (
     CHUNK_QUERIES,
+    MATCH_BYTES,
+    MATCHES,
     Search,
     best_columns,
     best_matches,
-    match_rows,
     merge_matches,
     score_tiles,
 )
@@ -31,8 +32,6 @@ from recolake.operators.ranking import top_per_group
 from recolake.operators.scorers import cosine
 from recolake.sources.scratch import materialize
 
-NEIGHBOURS = "id bigint, neighbour_id bigint, neighbour_rank int, similarity double"
-
 # The centres and the calibration sample are all that is gathered or broadcast; these bound them.
 MAX_CELLS = 16_384
 CALIBRATION_QUERIES = 256
@@ -42,31 +41,25 @@ CLUSTERING_PASSES = 2
 _FIXED_POINT = 1 << 20
 
 
-def approximate_neighbours(vectors: DataFrame, rows: int, limit: int, recall: float) -> DataFrame:
-    """About the `limit` nearest others of up to `rows` stored (`id`, nonzero `vector`) rows.
+def approximate_matches(vectors: DataFrame, rows: int, limit: int, recall: float) -> DataFrame:
+    """About the `limit` nearest of each of up to `rows` stored (`id`, nonzero `vector`) rows.
 
-    Each `similarity` is the true cosine.
+    The result is like that of `best_matches`: every score is a true cosine, and a vector may
+    find itself.
     """
     spark, cell_count = vectors.sparkSession, min(MAX_CELLS, math.isqrt(rows))
     drawn = vectors.orderBy(draw("id"), "id").limit(cell_count + CALIBRATION_QUERIES).toArrow()
     if not len(drawn):
-        return small_frame(spark, [], NEIGHBOURS)
+        return small_frame(spark, [], f"id bigint, {MATCHES}")
     starts = np.unique(unit_rows(matrix(drawn["vector"][:cell_count])), axis=0)
     cells = Cells(spark, starts)
     for _ in range(CLUSTERING_PASSES):
         cells = cells.recentred(vectors)
 
-    # One more than asked for, because a vector finds itself.
-    search = Search(cosine, limit + 1, key="id", row_bytes=4 * starts.shape[1])
+    search = Search(cosine, limit, key="id", row_bytes=4 * starts.shape[1])
     probes = _probes_needed(drawn[-CALIBRATION_QUERIES:], vectors, rows, cells, search, recall)
     assigned = materialize(vectors.withColumn("cells", cells.closest(probes)))
-    matches = _search_cells(assigned, search, probes)
-
-    own_place = F.array_position("match_ids", F.col("id")).alias("own_place")
-    pairs = match_rows(matches.select("*", own_place), "place", "neighbour_id", "similarity")
-    rank = F.col("place") - F.col("own_place").between(1, F.col("place")).cast("int")
-    others = pairs.where((F.col("neighbour_id") != F.col("id")) & (rank <= limit))
-    return others.select("id", "neighbour_id", rank.alias("neighbour_rank"), "similarity")
+    return _search_cells(assigned, search, probes)
 
 
 class Cells:
@@ -148,10 +141,11 @@ def _search_cells(assigned: DataFrame, search: Search, probes: int) -> DataFrame
         search.limit,
         "copy",
     )
+    visit_bytes = search.row_bytes + MATCH_BYTES * search.limit
     partial = score_tiles(
         visits.join(layout, "cell").drop("cell", "place"),
         residents.join(layout, "cell").drop("cell", "copy"),
         search,
-        blocks_needed(spark, sum(visitors for _, visitors, _ in loads), search.row_bytes),
+        blocks_needed(spark, sum(visitors for _, visitors, _ in loads), visit_bytes),
     )
     return merge_matches(partial, search, probes * max(width for *_, width in grids))

@@ -11,8 +11,8 @@ from recolake.functions.arrays import is_nonzero, unit_vector
 from recolake.functions.scores import SCORE_DECIMALS
 from recolake.limits import BLOCK_BYTES
 from recolake.operators.blocks import BLOCK, block_of, blocks_needed, supply_blocks
-from recolake.operators.clustered_search import approximate_neighbours
-from recolake.operators.frames import expand_rows
+from recolake.operators.clustered_search import approximate_matches
+from recolake.operators.frames import expand_rows, union_all
 from recolake.operators.fusion import ID_TYPE, OwnerBlocks, packed_ids
 from recolake.operators.matching import MATCH_BYTES, Search, best_matches, match_rows
 from recolake.operators.ranking import top_per_group
@@ -67,19 +67,26 @@ class NeighbourLists:
         return many
 
 
-def packed_lists(index: DataFrame, limit: int) -> DataFrame:
+def packed_lists(index: DataFrame, limit: int, synopsis_recall: float | None = None) -> DataFrame:
     """Both lists of every movie, for fusion. Movies with equal genre vectors share a genre list."""
-    lists = synopsis_lists(index, limit).unionByName(genre_lists(index, limit))
+    by_synopsis = synopsis_lists(index, limit, synopsis_recall)
+    keyed = by_synopsis.withColumn("list_key", _synopsis_key())
+    lists = union_all([keyed, genre_lists(index, limit)])
     return lists.select("list_key", packed_ids("match_ids").alias("ids"))
 
 
-def synopsis_lists(embeddings: DataFrame, limit: int) -> DataFrame:
-    """For each `list_key`, the exact nearest movies by cosine. Zero vectors take no part."""
-    vectors = _directions(embeddings)
-    queries = vectors.select(_synopsis_key("id").alias("list_key"), "vector")
-    search = Search(cosine, limit, key="list_key", row_bytes=4 * SYNOPSIS_DIMENSIONS)
-    rows = embeddings.count()
-    return best_matches(queries, vectors, search, rows, rows)
+def synopsis_lists(embeddings: DataFrame, limit: int, recall: float | None = None) -> DataFrame:
+    """For each `movie_id`, the nearest movies by cosine. Zero vectors take no part.
+
+    The lists are exact, unless finding the share `recall` of the true neighbours is enough.
+    """
+    vectors, rows = _directions(embeddings), embeddings.count()
+    if recall is None:
+        search = Search(cosine, limit, key="id", row_bytes=4 * SYNOPSIS_DIMENSIONS)
+        matches = best_matches(vectors, vectors, search, rows, rows)
+    else:
+        matches = approximate_matches(vectors, rows, limit, recall)
+    return matches.withColumnRenamed("id", "movie_id")
 
 
 def genre_lists(genre_vectors: DataFrame, limit: int) -> DataFrame:
@@ -108,9 +115,8 @@ def genre_lists(genre_vectors: DataFrame, limit: int) -> DataFrame:
 
 
 def synopsis_neighbours(embeddings: DataFrame, limit: int) -> DataFrame:
-    """`synopsis_lists` with one row per movie and neighbour."""
-    lists = synopsis_lists(embeddings, limit)
-    return _neighbour_rows(lists.withColumn("movie_id", F.col("list_key").cast("bigint")))
+    """The exact `synopsis_lists` with one row per movie and neighbour."""
+    return _neighbour_rows(synopsis_lists(embeddings, limit))
 
 
 def genre_neighbours(genre_vectors: DataFrame, limit: int) -> DataFrame:
@@ -130,9 +136,13 @@ def genre_neighbours(genre_vectors: DataFrame, limit: int) -> DataFrame:
 
 def approximate_synopsis_neighbours(embeddings: DataFrame, limit: int) -> DataFrame:
     """About the `limit` nearest other movies of each, found without comparing all pairs."""
-    vectors, rows = _directions(embeddings), embeddings.count()
-    found = approximate_neighbours(vectors, rows, limit, APPROXIMATE_RECALL)
-    return found.withColumnRenamed("id", "movie_id")
+    # One more than asked for, because a movie finds itself.
+    lists = synopsis_lists(embeddings, limit + 1, APPROXIMATE_RECALL)
+    marked = lists.withColumn("own_place", F.array_position("match_ids", F.col("movie_id")))
+    rows = match_rows(marked, "place", "neighbour_id", "similarity")
+    rank = F.col("place") - F.col("own_place").between(1, F.col("place")).cast("int")
+    others = rows.where((F.col("neighbour_id") != F.col("movie_id")) & (rank <= limit))
+    return others.select("movie_id", "neighbour_id", rank.alias("neighbour_rank"), "similarity")
 
 
 def similar_movies(neighbours: NeighbourLists, settings: BlendSettings) -> DataFrame:
@@ -149,8 +159,8 @@ def similar_movies(neighbours: NeighbourLists, settings: BlendSettings) -> DataF
     )
 
 
-def _synopsis_key(movie_id: str = "movie_id") -> Column:
-    return F.col(movie_id).cast("string")
+def _synopsis_key() -> Column:
+    return F.col("movie_id").cast("string")
 
 
 def _genre_key() -> Column:

@@ -55,6 +55,9 @@ class Settings:
     blend: BlendSettings = BlendSettings()
     # The length of each movie's neighbour lists.
     neighbours: int = 1000
+    # For a catalog too large to compare all pairs: the share of the true synopsis neighbours that
+    # the stored lists should hold. Without it they are exact.
+    synopsis_recall: float | None = None
     # A folder with a pretrained sentence model, to be used in place of the word vectors.
     sentence_model: str | None = None
     # For a trial run: give hybrid lists to a random sample of this many users only.

@@ -43,10 +43,12 @@ def gold_vector_index(
     return table.draft(build_index(movies, genre_vectors, embeddings), points_upserted=F.count("*"))
 
 
-@stage(gold_vector_index, uses=["neighbours"])
-def gold_neighbour_lists(table: Table, index: DataFrame, neighbours: int) -> Written:
+@stage(gold_vector_index, uses=["neighbours", "synopsis_recall"])
+def gold_neighbour_lists(
+    table: Table, index: DataFrame, neighbours: int, synopsis_recall: float | None
+) -> Written:
     """Every movie's nearest movies, searched once for all the users who have it as a seed."""
-    return table.draft(packed_lists(index, neighbours))
+    return table.draft(packed_lists(index, neighbours, synopsis_recall))
 
 
 @stage(

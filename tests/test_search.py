@@ -8,9 +8,12 @@ from hypothesis import strategies as st
 
 from recolake.operators import matching
 from recolake.operators.arrow import matrix_column, unit_rows
+from recolake.operators.fusion import ID_TYPE
 from recolake.operators.scorers import NO_MATCH
 from recolake.plans import neighbours
 from recolake.queries import similarity
+from recolake.stages.gold import gold_vector_index
+from recolake.stages.workspace import Workspace
 from tests.brute_force import grouped
 from tests.support import by_sql, rows_of
 
@@ -68,6 +71,17 @@ def test_approximate_neighbours_in_tiny_catalogs(spark):
     assert recall_of(search(few), range(5), few) == 1
 
 
+def test_stored_lists_can_be_approximate(spark, sample_dir):
+    index = Workspace(spark, sample_dir).read(gold_vector_index)
+    exact, rough = (
+        {key: set(np.frombuffer(ids, ID_TYPE)) for key, ids in lists.collect()}
+        for lists in (neighbours.packed_lists(index, 50, recall) for recall in (None, 0.8))
+    )
+    assert rough.keys() == exact.keys()
+    by_synopsis = exact.keys() & {str(row.movie_id) for row in index.select("movie_id").collect()}
+    assert 0.75 < np.mean([len(rough[key] & exact[key]) / 50 for key in by_synopsis]) < 1
+
+
 def test_exact_lists_survive_several_levels_of_merging(spark, large_data_plans, monkeypatch):
     monkeypatch.setattr(matching, "MERGE_FAN_IN", 2)
     vectors = np.random.default_rng(0).integers(-1, 2, size=(120, 3)).astype(float)
