@@ -97,6 +97,19 @@ def test_monthly_totals_count_a_replayed_batch_once(spark, awkward_dir, stream_o
     assert_same_rows(lake[monthly.MONTHLY_TABLE].read(), expected)
 
 
+def test_a_running_stream_takes_files_that_arrive_later(spark, tmp_path):
+    lake, stream = Lake(spark), watch(spark, str(tmp_path), "ratings", files_per_batch=10)
+    query = monthly.track_monthly_ratings(stream, lake, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            rating = input_frame(spark, "ratings", [(1, 1, 4.0, 0)])
+            rating.write.mode("append").parquet(str(tmp_path))
+            query.processAllAvailable()
+            assert rows_of(lake[monthly.MONTHLY_TABLE].read()) == [(1970, 1, count, 4.0)]
+    finally:
+        query.stop()
+
+
 def test_no_request_is_answered_twice(workspace, awkward_dir, stream_of):
     lake, requests = Lake(workspace.spark), stream_of("serving_requests")
     popular = popular_movies(*workspace.read_all(bronze.bronze_ratings, bronze.bronze_movies))
