@@ -14,6 +14,8 @@ DECODED_GROWTH = 8
 WORD_BYTES = 8
 
 MAX_HOT_KEYS = 100_000
+# More pieces than a shuffle has partitions would spread a key no further.
+MAX_PIECES = 100_000
 # Key sizes are estimated from so many of every task's worth of rows.
 COUNTED_PER_TASK = 1000
 
@@ -69,7 +71,8 @@ def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     task_rows = TASK_ROWS.of(frame.sparkSession)
     counted = min(task_rows, COUNTED_PER_TASK)
     keys = frame.select(F.col(key).alias("_hot_key")).sample(counted / task_rows, SEED)
-    sizes = keys.groupBy("_hot_key").agg(F.ceil(F.count("*") / counted).alias("_pieces"))
+    pieces = F.least(F.ceil(F.count("*") / counted), F.lit(MAX_PIECES))
+    sizes = keys.groupBy("_hot_key").agg(pieces.alias("_pieces"))
     heaviest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
     return small_frame(frame.sparkSession, heaviest, sizes.schema) if heaviest else None
 

@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.errors import RecolakeError
 from recolake.functions.arrays import dot, mean_vector
 from recolake.operators.frames import stack
 from recolake.operators.joins import join_lookup, restrict
@@ -39,13 +40,13 @@ class FactorModel:
 
     factors: DataFrame
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def predict(self, pairs: DataFrame, drop_unknown: bool = False) -> DataFrame:
         """Add `user_mean` and `predicted_rating`, which is null for an unknown user or movie."""
-        pairs = pairs.drop("user_mean")
-        with_user = join_lookup(pairs, self._users(), "user_id", "left")
+        pairs, how = pairs.drop("user_mean"), "inner" if drop_unknown else "left"
+        with_user = join_lookup(pairs, self._users(), "user_id", how)
         movies = self._movies().toDF("movie_id", "movie_vector")
         prediction = dot("vector", "movie_vector") + F.col("user_mean")
-        return join_lookup(with_user, movies, "movie_id", "left").select(
+        return join_lookup(with_user, movies, "movie_id", how).select(
             *pairs.columns, "user_mean", prediction.alias("predicted_rating")
         )
 
@@ -106,7 +107,7 @@ class TrainingSet:
             ratings=F.sum(F.when(F.col("piece") == 0, F.col("train_count"))) / len(SIDES),
         )
         if (numbered.metrics["largest_id"] or 0) > _LARGEST_INT:
-            raise ValueError(f"The model holds at most {_LARGEST_INT} users and as many movies.")
+            raise RecolakeError(f"The model holds at most {_LARGEST_INT} users and as many movies.")
         for side in SIDES:
             rows = _with_piece_id(rows, numbered.frame, side)
         self._rows = store_if_large(rows.select(*SIDES, "rating_norm"))
@@ -146,7 +147,7 @@ class TrainingSet:
 def held_out_predictions(split: DataFrame, model: FactorModel) -> DataFrame:
     """The prediction for every test row whose movie the model knows."""
     test = split.where(~is_training()).select("user_id", "movie_id", "rating")
-    return model.predict(test).dropna(subset="predicted_rating")
+    return model.predict(test, drop_unknown=True)
 
 
 def _entities(rows: DataFrame, user_means: DataFrame) -> DataFrame:

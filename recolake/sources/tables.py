@@ -150,6 +150,13 @@ class Table:
             version = self._folded(version)
         return self._commit(version)
 
+    def compact(self) -> Version:
+        """Rewrite the table as one folder, so that readers have no upserts to apply."""
+        with self.writer_lock:
+            last = self.current()
+            draft = self.draft(self.read(last))
+            return self.overwrite(draft.reporting(**last.metrics | draft.metrics), **last.marks)
+
     def create_if_absent(self, schema: str) -> None:
         """Start as an empty table, unless there is one already."""
         if self.latest() is None:

@@ -1,5 +1,7 @@
 """Serving from the saved model and the stored lists, for all requests and for one visitor."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from recolake.stages.updates import apply_deliveries
 from recolake.stages.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import grouped, movies_by_user
-from tests.made_up import LARGEST
-from tests.support import by_sql, rows_of
+from tests.made_up import LARGEST, START, movie
+from tests.support import assert_same_rows, by_sql, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +36,8 @@ def requests_of(workspace, mode):
 
 def answer_rows(request, scored_movies, cards):
     return [
-        (request["request_id"], movie, request["user_id"], rank, round(score, 4), *cards[movie])
-        for rank, (movie, score) in enumerate(scored_movies, 1)
+        (request["request_id"], shown, request["user_id"], rank, round(score, 4), *cards[shown])
+        for rank, (shown, score) in enumerate(scored_movies, 1)
     ]
 
 
@@ -87,6 +89,26 @@ def test_one_visitor_gets_what_the_batch_gives(spark, workspace, awkward_dir):
     assert rows_of(recommender.history(3)) == rows_of(everyone.where("user_id = 3"))
 
 
+def test_liked_movies_move_the_bar_for_movies_without_a_preferred_genre(spark, tmp_path):
+    # Every movie has its own rating count and no genre, and the more rated ones are liked less.
+    rng, movies = random.Random(0), range(1, 72)
+    likes = [list(movies[start:end]) for start in (0, 40, 55) for end in range(start, 72, 3)]
+    likes += [rng.sample(movies, size) for size in range(30)]
+    for name, liked in {"few": [each for each in likes if len(each) < 4], "many": likes}.items():
+        data_dir = write_tables(
+            tmp_path / name,
+            movies_metadata=[movie(number, genres="[]") for number in movies],
+            links=[(number, None, str(number)) for number in movies],
+            ratings=[(user, n, 5 - n / 16, 0) for n in movies for user in range(n)],
+            serving_requests=[
+                (number, START, "cold_start", None, 20, ["War"], ids)
+                for number, ids in enumerate(liked)
+            ],
+        )
+        answers = serving.serve_cold_start(spark, data_dir)
+        assert_same_rows(answers, by_sql(data_dir, "serve_cold_start"))
+
+
 def test_upserted_movies_are_served_with_their_details(workspace):
     branch = workspace.branch(bronze.bronze_movies, gold.gold_vector_index)
     added = apply_deliveries(branch).where("change_kind = 'inserted'").first()

@@ -52,6 +52,15 @@ def test_a_merge_reports_its_changes_and_can_be_repeated(spark, tmp_path):
     assert workspace.lake["bronze_ratings"].current() == merged
 
 
+def test_a_large_merge_leaves_a_table_of_one_folder(spark, skewed_dir, large_data_plans):
+    workspace = Workspace(spark, skewed_dir).branch(bronze.bronze_movies, bronze.bronze_ratings)
+    inserted = merge_feed(workspace).where("change_kind = 'inserted'").count()
+    stored = workspace.lake["bronze_ratings"].current()
+    assert len(stored.folders) == 1 and stored.metrics["rows_inserted"] == inserted
+    expected = by_sql(skewed_dir, "merge_rating_feed").drop_columns("change_kind")
+    assert_same_rows(workspace.read(bronze.bronze_ratings), expected)
+
+
 def test_an_upsert_gives_the_index_of_the_final_catalog(spark, tmp_path, either_plan):
     words = made_up.awkward_tables()["word_vectors"]
     corrected = movie(2, title="Latest", overview="dd ff", genres=genre_text(["War", "War"]))
