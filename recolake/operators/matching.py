@@ -33,6 +33,10 @@ MERGE_FAN_IN = 32
 CHUNK_QUERIES = 128
 RANKED_SCORES = 1 << 16
 
+# Thinning a row out before it is ranked pays from this length, and this many scores per match.
+LONG_ROW = 1 << 14
+LONG_ROW_PER_MATCH = 24
+
 
 @dataclass(frozen=True)
 class Search:
@@ -67,10 +71,19 @@ class Search:
         corpus = corpus.sort_by("id")
         ids, score = corpus["id"].to_numpy(), self.scorer(corpus)
         for start in range(0, len(queries), CHUNK_QUERIES):
-            chunk = score(queries.slice(start, CHUNK_QUERIES))
-            for part in np.array_split(chunk, min(len(chunk), 1 + chunk.size // RANKED_SCORES)):
+            for part_ids, part in self._parts(ids, score(queries.slice(start, CHUNK_QUERIES))):
                 for columns, scores, real in zip(*best_columns(part, self.limit)):
-                    yield Scored(ids[columns[:real]], scores[:real])
+                    yield Scored(part_ids[columns[:real]], scores[:real])
+
+    def _parts(self, ids: np.ndarray, chunk: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and score rows to rank: short rows several at a time, long ones thinned out first."""
+        if len(ids) < max(LONG_ROW, LONG_ROW_PER_MATCH * self.limit):
+            step = max(1, RANKED_SCORES // len(ids))
+            yield from ((ids, chunk[row : row + step]) for row in range(0, len(chunk), step))
+        else:
+            for scores in chunk:
+                kept = contenders(scores, self.limit)
+                yield ids[kept], scores[None, kept]
 
 
 class Ranking(NamedTuple):
@@ -173,6 +186,18 @@ def match_rows(matches: DataFrame, rank: str, id_: str, score: str) -> DataFrame
     return unpack(named, rank, id_, score)
 
 
+def contenders(scores: np.ndarray, limit: int) -> np.ndarray:
+    """A few places that are sure to hold the best `limit` of many more scores, with all ties.
+
+    The scores are dealt into groups. At least `limit` of them reach the highest score of the
+    `limit`-th best group, so nothing that ranks below that one matters.
+    """
+    groups = max(4 * limit, math.isqrt(len(scores)))
+    highest = scores[: len(scores) - len(scores) % groups].reshape(-1, groups).max(axis=0)
+    bar = np.partition(highest, -limit)[-limit] - 2 * 10.0**-SCORE_DECIMALS
+    return np.flatnonzero(~(scores < bar))
+
+
 def best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row, best first: the columns and their rounded scores, and how many are real matches.
 

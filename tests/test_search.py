@@ -106,6 +106,26 @@ def test_best_columns_break_ties_by_place(scores, limit):
     assert columns[0, : real[0]].tolist() == expected
 
 
+@pytest.mark.parametrize("limit", [1, 20, 2500])
+def test_long_rows_lose_nothing_by_being_thinned_out(limit):
+    rng = np.random.default_rng(0)
+    width = matching.LONG_ROW + matching.LONG_ROW_PER_MATCH * limit + 1
+    rows = np.array(
+        [
+            rng.normal(size=width),
+            np.linspace(0, 1, width),
+            rng.integers(0, 3, width) + rng.normal(size=width) * 1e-12,
+            np.where(rng.random(width) < 0.0005, 1.0, NO_MATCH),
+            np.full(width, NO_MATCH),
+        ]
+    )
+    search = matching.Search(lambda corpus: lambda queries: rows.copy(), limit, "id", row_bytes=0)
+    found = search.run(pa.table({"id": range(len(rows))}), pa.table({"id": range(width)}))
+    for scores, matches in zip(rows.round(9), found, strict=True):
+        best = np.argsort(-scores, kind="stable")[:limit]
+        assert matches.ids.tolist() == best[scores[best] != NO_MATCH].tolist()
+
+
 @pytest.mark.parametrize("score", [np.nan, 1e30])
 def test_scores_that_cannot_be_ranked_are_refused(score):
     with pytest.raises(ValueError):
