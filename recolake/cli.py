@@ -26,6 +26,9 @@ SHOWN_ROWS = 60
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     options = parser().parse_args(arguments)
+    if options.command is None:
+        print(query_overview())
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("recolake").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
@@ -47,6 +50,12 @@ def run(spark: SparkSession, options: Options) -> None:
         result.show(SHOWN_ROWS, truncate=40)
 
 
+def query_overview() -> str:
+    """Each query's name and purpose."""
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
 def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     top = argparse.ArgumentParser(prog="recolake", description=__doc__)
@@ -74,7 +83,8 @@ def parser() -> argparse.ArgumentParser:
     build.add_argument("--stage", action="append", default=[], choices=whole_lake.STAGES)
     build.add_argument("--redo", action="store_true", help="also if they are up to date")
     query = command("query", _query, "data")
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `recolake list`")
+    commands.add_parser("list", help="Say what each query does.").set_defaults(command=None)
     command("metrics", _metrics, "lake")
 
     serve = command("serve", _serve, "lake")

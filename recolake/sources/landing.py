@@ -21,6 +21,11 @@ RECEIPT = "file_id bigint, file_name string, status string, size_bytes bigint, s
 # By default a stream ignores files that are a week older than the newest that it has seen.
 NEVER_FORGET = "36500d"
 
+_MISSING_FILES = (
+    "Skipped %(missing)d of %(rows_written)d delivered files as missing, among them file "
+    "%(first_missing)d. The receipts list them all."
+)
+
 
 class Landing:
     """Holds each delivery as `<file name>/<file id>.csv`, so landing it again replaces it."""
@@ -35,13 +40,14 @@ class Landing:
         """
         wanted = deliveries.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
         files = spread(wanted.select("file_id", "file_name", "content"), "file_id")
+        skipped = F.col("status") == "skipped"
         receipts = write_scratch(
             files.mapInArrow(partial(_write_files, self.folder.uri), RECEIPT),
-            missing=F.count_if(F.col("status") == "skipped"),
+            missing=F.count_if(skipped),
+            first_missing=F.min(F.when(skipped, F.col("file_id"))),
         )
-        missing = receipts.metrics["missing"]
-        if missing:
-            log.warning("Skipped %d of %d delivered files as missing.", missing, receipts.rows)
+        if receipts.metrics["missing"]:
+            log.warning(_MISSING_FILES, receipts.metrics)
         return receipts.frame
 
     def records(self, layout: Layout) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from recolake.sources.csv_files import Layout
 from recolake.sources.lake import Lake
 from recolake.sources.raw import SCHEMAS, SOURCE_TABLES, RawTables
 from recolake.sources.scratch import Written, scratch_folder
-from recolake.sources.tables import Table
+from recolake.sources.tables import Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,15 @@ class Stage:
         return self.draft.__name__
 
 
-# What identifies the content of each stage and input table in one run.
-Stamps = dict[Stage | str, str]
+class Stamp(NamedTuple):
+    """What identifies the content of a stage or an input table for the length of one run."""
+
+    identity: str
+    # For a stage that is up to date: the version that the run reads, even if a stream adds more.
+    version: Version | None = None
+
+
+Stamps = dict[Stage | str, Stamp]
 
 
 def stage(*needs: Stage | str, uses: Iterable[str] = ()) -> Callable[[Callable], Stage]:
@@ -146,12 +154,15 @@ class Workspace:
         with ThreadPoolExecutor(max(1, len(steps))) as pool:
             for step in steps:
                 if isinstance(step, str):
-                    stamps[step] = self._origin(step)
+                    stamps[step] = Stamp(self._origin(step))
                     continue
-                recipe = _digest([stamps[need] for need in step.needs], self._settings_for(step))
-                stored = None if step in redo else self._stored_stamp(step, recipe)
-                stamps[step] = stored or recipe
-                if not stored:
+                sources = [stamps[need].identity for need in step.needs]
+                recipe = _digest(sources, self._settings_for(step))
+                if step not in redo and (stored := self._built_by(step, recipe)):
+                    # An upsert since the build leaves a revision, which outdates later stages.
+                    stamps[step] = Stamp(stored.marks.get("revision", recipe), stored)
+                else:
+                    stamps[step] = Stamp(recipe)
                     waits = [running[need] for need in step.needs if need in running]
                     job = inheritable_thread_target(self.spark)(self._build_one)
                     running[step] = pool.submit(job, step, stamps, waits, step in redo)
@@ -163,7 +174,7 @@ class Workspace:
         table = self.lake[step.name]
         with table.writer_lock:
             # Another thread may have built it in the meantime.
-            if redo or not self._stored_stamp(step, stamps[step]):
+            if redo or not self._built_by(step, stamps[step].identity):
                 self._store(step, table, stamps)
         return step.name
 
@@ -171,25 +182,22 @@ class Workspace:
         started, before = time.monotonic(), table.latest()
         frames = [self._frame(need, stamps[need]) for need in step.needs]
         draft = step.draft(table, *frames, **self._settings_for(step))
-        table.overwrite(draft, recipe=stamps[step])
+        table.overwrite(draft, recipe=stamps[step].identity)
         log.info("Built %s in %.1f s: %s", step.name, time.monotonic() - started, draft.metrics)
         if before and "revision" in before.marks:
             log.warning("The upserts into %s remain only in version %d.", step.name, before.number)
 
-    def _stored_stamp(self, step: Stage, recipe: str) -> str | None:
-        """What identifies the stage's stored rows, if they were built by this recipe."""
+    def _built_by(self, step: Stage, recipe: str) -> Version | None:
+        """The stage's current version, if it was built by this recipe."""
         stored = self.lake[step.name].latest()
-        if stored is None or stored.marks.get("recipe") != recipe:
-            return None
-        # An upsert since the build leaves a revision, which outdates the later stages.
-        return stored.marks.get("revision", recipe)
+        return stored if stored and stored.marks.get("recipe") == recipe else None
 
-    def _frame(self, need: Stage | str, stamp: str) -> DataFrame | None:
+    def _frame(self, need: Stage | str, stamp: Stamp) -> DataFrame | None:
         if isinstance(need, Stage):
-            return self.lake[need.name].read()
-        if stamp == _ABSENT:
+            return self.lake[need.name].read(stamp.version)
+        if stamp.identity == _ABSENT:
             return None
-        landed = self._landed(need, stamp)
+        landed = self._landed(need, stamp.identity)
         return self.raw[need] if landed is None else landed
 
     def _landed(self, name: str, origin: str) -> DataFrame | None:

@@ -31,7 +31,7 @@ def test_files_land_unchanged_and_only_once(land, tmp_path, caplog):
     land("RATINGS.csv", "ignored")
     landed = {file.name: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
     assert landed == {f"{n}.csv": text.encode() for n, text in enumerate(contents) if n != 2}
-    assert "Skipped 1 of 4" in caplog.text
+    assert "Skipped 1 of 4 delivered files as missing, among them file 2." in caplog.text
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

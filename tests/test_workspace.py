@@ -70,6 +70,25 @@ def test_changed_settings_and_inputs_outdate_the_stages_after_them(spark, data_d
     assert rows_of(workspace.read(demo_total)) == [(10,)]
 
 
+def test_all_stages_of_a_run_see_the_same_version_of_a_table(spark, data_dir):
+    workspace = Workspace(spark, data_dir)
+    workspace.build([demo_copy])
+
+    @stage(demo_copy)
+    def demo_earlier(table, ratings):
+        # As a stream would, while the run is under way.
+        changed = workspace.lake["demo_copy"]
+        changed.add(changed.draft(ratings), revision="one more row")
+        return table.draft(ratings)
+
+    @stage(demo_earlier, demo_copy)
+    def demo_later(table, _, ratings):
+        return table.draft(ratings)
+
+    assert workspace.read(demo_later).count() == 1
+    assert workspace.read(demo_later).count() == 2
+
+
 def test_a_file_added_to_an_input_folder_is_noticed(spark, data_dir, tmp_path):
     ratings = Workspace(spark, data_dir).raw["ratings"]
     workspace = Workspace(spark, str(tmp_path / "folders"))
