@@ -2,7 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from recolake.functions.randomness import SEED
 from recolake.limits import BROADCAST_BYTES, TASK_ROWS
@@ -89,7 +97,7 @@ def _input_bytes(frame: DataFrame) -> int:
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = sum(_bytes(value[field.name], field.dataType) for field in data_type)

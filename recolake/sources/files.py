@@ -94,7 +94,7 @@ class Location:
 
 def write_from_task(uri: str, content: bytes) -> None:
     """Write a file from a Python task. A retried task replaces it; readers never see half."""
-    system, path = _arrow_path(uri)
+    system, path = task_path(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     system.create_dir(folder)
@@ -105,12 +105,13 @@ def write_from_task(uri: str, content: bytes) -> None:
 
 def read_from_task(uri: str) -> bytes:
     """Read a whole file from a Python task."""
-    system, path = _arrow_path(uri)
+    system, path = task_path(uri)
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
-def _arrow_path(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def task_path(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches a location."""
     if uri.startswith("file:"):
         return arrow_fs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
