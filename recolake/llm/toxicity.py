@@ -18,6 +18,9 @@ from recolake.llm.ordinal import SparseRows, chance_above, fit_cumulative_link
 from recolake.llm.terms import count_terms, term_vectors
 from recolake.sources.scratch import Written, write_scratch
 
+# The number of terms in an ordinary document.
+USUAL_LENGTH = 250
+
 
 @dataclass(frozen=True)
 class Training:
@@ -28,7 +31,7 @@ class Training:
     # The features are the terms whose documents are graded highest above chance, by z-score.
     max_features: int = 2048
     min_z_score: float = 3.5
-    lasso: float = 0.3
+    lasso: float = 0.1
     ridge: float = 0.01
 
 
@@ -124,7 +127,7 @@ def _prediction(model: SeverityModel) -> Column:
 
 def _feature_values(counts: np.ndarray, text_lengths: np.ndarray) -> np.ndarray:
     """Damped counts, which weigh less in a long text, where a stray term is more likely."""
-    return np.log2(1 + counts) / (1 + text_lengths / 250) ** 0.25
+    return np.log2(1 + counts) / np.sqrt(1 + text_lengths / USUAL_LENGTH)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> Written:
