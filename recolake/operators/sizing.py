@@ -1,6 +1,6 @@
 """Find out how large a frame is before choosing a plan for it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -14,14 +14,12 @@ from pyspark.sql.types import (
 
 from recolake.functions.randomness import SEED
 from recolake.limits import BROADCAST_BYTES, TASK_ROWS
-from recolake.operators.frames import small_frame
-from recolake.sources.scratch import materialize
+from recolake.sources.scratch import ROW_COUNTS, Written, materialize, write_scratch
 
-# How much larger numbers are taken to be in memory than in Parquet files.
-DECODED_GROWTH = 8
+# Only inputs that are this many times below the broadcast limit on disk have their rows counted.
+SMALL_FILE_MARGIN = 8
 WORD_BYTES = 8
 
-MAX_HOT_KEYS = 100_000
 # More pieces than a shuffle has partitions would spread a key no further.
 MAX_PIECES = 100_000
 # Key sizes are estimated from so many of every task's worth of rows.
@@ -29,11 +27,12 @@ COUNTED_PER_TASK = 1000
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all the files behind the frame are far below the broadcast limit. This runs no job.
+    """Whether the frame's inputs have few bytes and, however well they pack, few rows.
 
     It bounds the frame's rows as long as the frame does not multiply those of its input.
     """
-    return _input_bytes(frame) * DECODED_GROWTH < BROADCAST_BYTES.of(frame.sparkSession)
+    row_bytes = WORD_BYTES * max(1, len(frame.columns))
+    return _has_few_rows(frame, BROADCAST_BYTES.of(frame.sparkSession) // row_bytes)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -49,8 +48,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def measured_bytes(frame: DataFrame) -> int:
     """The size of the frame's rows in memory."""
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return frame.agg(F.sum(row_size(frame))).first()[0] or 0
+
+
+def row_size(frame: DataFrame) -> Column:
+    """The bytes that each row of the frame takes in memory."""
+    return sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+
+
+def write_measured(frame: DataFrame, **measures: Column) -> Written:
+    """`write_scratch`, with the mean size of a row as the metric `row_bytes`."""
+    mean_size = F.coalesce(F.ceil(F.avg(row_size(frame))), F.lit(0))
+    return write_scratch(frame, row_bytes=mean_size, **measures)
 
 
 def store_if_large(frame: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def store_if_large(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work. A large one is spread already."""
     spark = frame.sparkSession
-    if _input_bytes(frame) < BROADCAST_BYTES.of(spark):
+    if sum(map(_size, _inputs(frame))) < BROADCAST_BYTES.of(spark):
         return frame.repartition(spark.sparkContext.defaultParallelism, *keys)
     return frame
 
@@ -69,20 +78,23 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     """The values of `key` with too many rows for one task, or None if there are none.
 
-    The result has the value as `_hot_key` and the tasks it needs as `_pieces`. It lists the
-    heaviest `MAX_HOT_KEYS` values, so it can always be broadcast. Any further ones hold a tiny
-    share of the rows each, and are treated like ordinary keys.
+    The result has the value as `_hot_key` and the tasks it needs as `_pieces`. If the hot keys
+    would fill more than `MAX_PIECES` tasks, each task takes more rows instead. So all keys are
+    split to the same size, and the result can always be broadcast.
     """
-    if is_small(frame):
+    task_rows = TASK_ROWS.of(frame.sparkSession)
+    if _has_few_rows(frame, task_rows):
         return None
     # The sizes only choose the plan, so an estimate does, and next to nothing is shuffled for it.
-    task_rows = TASK_ROWS.of(frame.sparkSession)
     counted = min(task_rows, COUNTED_PER_TASK)
     keys = frame.select(F.col(key).alias("_hot_key")).sample(counted / task_rows, SEED)
-    pieces = F.least(F.ceil(F.count("*") / counted), F.lit(MAX_PIECES))
-    sizes = keys.groupBy("_hot_key").agg(pieces.alias("_pieces"))
-    heaviest = sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
-    return small_frame(frame.sparkSession, heaviest, sizes.schema) if heaviest else None
+    heavy = write_scratch(
+        keys.groupBy("_hot_key").count().where(F.col("count") > counted), total=F.sum("count")
+    )
+    if not heavy.rows:
+        return None
+    pieces = F.ceil(F.col("count") / max(counted, heavy.metrics["total"] / MAX_PIECES))
+    return heavy.frame.select("_hot_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
 
 
 def with_pieces(frame: DataFrame, key: str, hot: DataFrame) -> DataFrame:
@@ -91,9 +103,33 @@ def with_pieces(frame: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")
 
 
-def _input_bytes(frame: DataFrame) -> int:
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+def _has_few_rows(frame: DataFrame, limit: int) -> bool:
+    spark, inputs = frame.sparkSession, _inputs(frame)
+    if sum(map(_size, inputs)) * SMALL_FILE_MARGIN >= BROADCAST_BYTES.of(spark):
+        return False
+    return sum(_rows(spark, each) for each in inputs) <= limit
+
+
+def _inputs(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
+
+
+def _size(leaf) -> int:
+    return int(str(leaf.stats().sizeInBytes()))
+
+
+def _rows(spark: SparkSession, leaf) -> int:
+    """The rows of one input. Files that this process did not write are counted once."""
+    if leaf.nodeName() != "LogicalRelation":
+        return _size(leaf) // WORD_BYTES
+    folder = leaf.relation().location().rootPaths().mkString(" ")
+    files = f"{folder} {_size(leaf)}"
+    for known in map(ROW_COUNTS.get, (folder, files)):
+        if known is not None:
+            return known
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return ROW_COUNTS.note(files, datasets.ofRows(spark._jsparkSession, leaf).count())
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

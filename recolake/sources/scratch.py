@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -22,6 +22,26 @@ _choosing_folder = threading.Lock()
 _brief_folder: ContextVar[Location | None] = ContextVar("brief_folder", default=None)
 
 
+class RowCounts:
+    """The numbers of rows in the files that were last written or counted."""
+
+    def __init__(self, capacity: int):
+        self._capacity, self._counts, self._changing = capacity, {}, threading.Lock()
+
+    def get(self, files: str) -> int | None:
+        return self._counts.get(files)
+
+    def note(self, files: str, rows: int) -> int:
+        with self._changing:
+            self._counts[files] = rows
+            if len(self._counts) > self._capacity:
+                del self._counts[next(iter(self._counts))]
+        return rows
+
+
+ROW_COUNTS = RowCounts(capacity=10_000)
+
+
 @dataclass(frozen=True)
 class Written:
     """A frame read back from the folder it was written to, and what was measured on the way."""
@@ -70,14 +90,18 @@ def brief_scratch(spark: SparkSession) -> Iterator[None]:
             _brief_folder.reset(token)
 
 
-def write_parquet(frame: DataFrame, target: Location, **measures: Column) -> Written:
+def write_parquet(
+    frame: DataFrame, target: Location, partition_by: Sequence[str] = (), **measures: Column
+) -> Written:
     """Write to a new folder, counting rows and evaluating `measures` in the same pass."""
     observation = Observation()
     aggregates = {"rows_written": F.count("*"), **measures}
     observed = frame.observe(observation, *(each.alias(name) for name, each in aggregates.items()))
-    observed.write.parquet(target.uri)
-    stored = target.spark.read.schema(frame.schema).parquet(target.uri)
-    return Written(stored, target.uri, dict(observation.get))
+    observed.write.partitionBy(*partition_by).parquet(target.uri)
+    stored = target.spark.read.schema(frame.schema).parquet(target.uri).drop(*partition_by)
+    written = Written(stored, target.uri, dict(observation.get))
+    ROW_COUNTS.note(written.uri, written.rows)
+    return written
 
 
 def write_scratch(frame: DataFrame, **measures: Column) -> Written:

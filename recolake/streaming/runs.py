@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recolake.limits import TASK_ROWS
 from recolake.sources.lake import Lake
 from recolake.sources.landing import NEVER_FORGET
 from recolake.sources.raw import SCHEMAS, RawTables
@@ -31,8 +32,9 @@ def replay(raw: RawTables, name: str, lake: Lake, batches: int = REPLAY_BATCHES)
     if files < batches or not folder.endswith(".parquet"):
         landed = lake[f"landing_replayed_{name}"]
         if landed.latest() is None:
-            landed.overwrite(landed.draft(rows.repartition(batches)))
-        folder, files = landed.folders_in_use()[0], batches
+            files_per_batch = rows.count() // (batches * TASK_ROWS.of(raw.spark)) + 1
+            landed.overwrite(landed.draft(rows.repartition(batches * files_per_batch)))
+        folder, files = landed.folders_in_use()[0], len(landed.read().inputFiles())
     return watch(raw.spark, folder, name, math.ceil(files / batches))
 
 

@@ -65,6 +65,23 @@ def test_text_that_packs_well_is_measured_before_a_broadcast(spark):
         assert not sizing.fits_broadcast(copies)
 
 
+@pytest.mark.parametrize("written_here", [True, False])
+def test_a_small_file_of_many_repeated_rows_is_not_taken_for_small(spark, tmp_path, written_here):
+    repeated = spark.range(0, 5_000_000, 1, 1).selectExpr("7L AS key", "1L AS value")
+    if written_here:
+        stored = materialize(repeated)
+    else:
+        repeated.write.parquet(str(tmp_path / "rows"))
+        stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert not sizing.fits_broadcast(stored)
+    assert [key for key, _ in sizing.hot_keys(stored, "key").collect()] == [7]
+
+
+def test_very_many_hot_keys_get_larger_pieces(skewed, large_data_plans, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_PIECES", 12)
+    assert rows_of(sizing.hot_keys(skewed, "key")) == [(0, 11), (None, 2)]
+
+
 def test_numbering_by_ranges_equals_a_window(skewed, many_partitions):
     rows = skewed.withColumn("half", F.col("id") < 100)
     order = [F.desc_nulls_last("key"), "id"]
