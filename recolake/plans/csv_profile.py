@@ -25,7 +25,7 @@ def infer_column_types(landing: Landing, deliveries: DataFrame) -> DataFrame:
         F.count("*").alias("record_count"),
         F.count_if(F.isnull("value")).alias("null_count"),
     )
-    header = header_fields(F.col("content")).alias("header")
+    header = header_fields(F.col("file_name"), F.col("content")).alias("header")
     return columns.join(deliveries.select("file_id", "file_name", header), "file_id").select(
         "file_id",
         (F.col("index") + 1).alias("column_position"),

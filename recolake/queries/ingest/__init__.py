@@ -50,7 +50,6 @@ def bronze_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark)
     lake.landing.land(Workspace(spark, data_dir).raw["csv_files"])
     from_files = Workspace(spark, lake.landing.as_input_folder(), lake)
-    from_files.land_inputs()
     ratings, movies = from_files.read_all(bronze.bronze_ratings, bronze.bronze_movies)
     titled = join_lookup(ratings, movies.select("movie_id", "title"), "movie_id")
     return titled.select(*ratings.columns, "title")

@@ -2,9 +2,10 @@
 WITH files AS (
     SELECT file_id, file_name,
            list_filter(
-               list_transform(regexp_extract_all(content, '(?:[^"\n]|"[^"]*")+'),
-                              lambda line: regexp_replace(line, '\r$', '')),
-               lambda line: trim(line, ' ') <> '') AS lines
+               list_transform(regexp_extract_all(content || chr(10), '(?:[^"\n]|"[^"]*")*\n'),
+                              lambda line: regexp_replace(line, '\r?\n$', '')),
+               lambda line, place: CASE WHEN file_name = 'movies_metadata.csv' THEN line <> ''
+                                        ELSE place = 1 OR trim(line, ' ') <> '' END) AS lines
     FROM csv_files
     WHERE file_name IN ('ratings.csv', 'movies_metadata.csv', 'links.csv')
 ), lines AS (

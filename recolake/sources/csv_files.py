@@ -1,14 +1,24 @@
-"""Read the three kinds of delivered CSV file under fixed, all-text schemas."""
+"""Read the three kinds of delivered CSV file under fixed, all-text schemas.
 
-from collections.abc import Callable, Mapping
+Spark's CSV reader fails the job on one very wide record, skips lines of tabs, and cannot tell a
+quoted CR from a line end. So records are read as plain text, and split into fields by expressions.
+"""
+
+import io
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from recolake.functions.numbers import decimal_number, whole_number
+from recolake.sources.files import open_from_task
 
 # The columns of a catalog file, in file order.
 MOVIE_COLUMNS = tuple(
@@ -20,19 +30,15 @@ MOVIE_COLUMNS = tuple(
     """.split()
 )
 
-DIALECT = {
-    # Quotes are escaped by doubling them. Without the third option, NUL would escape them too.
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    # Detecting the line end would rewrite quoted line breaks and misread a mix of LF and CRLF.
-    "lineSep": "\n",
-    # A record with more fields fails the parser, so the bound is far above any real one.
-    "maxColumns": "100000",
-}
+RECORDS_PER_BATCH = 1024
+
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The first record that is not blank; it ends at the first line break outside quotes.
-_FIRST_RECORD = r'\A(?: *\r?\n)*+((?:[^"\n]++|"[^"]*+")*+)'
+# A quote opens a field only at its start, and inside the field a doubled quote stands for one.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_WHOLE_RECORD = re.compile(rf"{_RECORD}\n?".encode())
 
 
 @dataclass(frozen=True)
@@ -76,35 +82,90 @@ LAYOUTS = {layout.file_name: layout for layout in (RATINGS, MOVIES, LINKS)}
 
 def read_records(reader: DataFrameReader | DataStreamReader, uri: str, layout: Layout) -> DataFrame:
     """The records under `uri` as text, after the `file_id` that a landed file is named for."""
-    records = (
-        reader.schema(layout.text_schema)
-        .options(**DIALECT, header=True, multiLine=layout.free_text)
-        .option("mode", "DROPMALFORMED" if layout.free_text else "PERMISSIVE")
-        .csv(uri)
+    records = _free_text_records(reader, uri) if layout.free_text else _lines(reader, uri)
+    file_name = F.substring_index("file", "/", -1)
+    # Passing the fields through `explode` splits them once, however many columns read them.
+    split = records.select(
+        F.substring_index(file_name, ".", 1).try_cast("bigint").alias("file_id"),
+        F.explode(F.array(_raw_fields(F.col("record"), len(layout.columns)))).alias("fields"),
     )
-    may_end_line = layout.columns[-1:] if layout.free_text else layout.columns
-    fields = [
-        without_carriage_return(F.col(name)).alias(name) if name in may_end_line else name
-        for name in layout.columns
-    ]
-    file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    return records.select(file_id.alias("file_id"), *fields)
-
-
-def read_inferred(reader: DataFrameReader, uri: str) -> DataFrame:
-    """Any CSV file under its own header and with guessed types, for a first look at it."""
-    return reader.csv(uri, header=True, inferSchema=True, multiLine=True, escape='"')
+    if layout.free_text:
+        split = split.where(F.size("fields") == len(layout.columns))
+    fields = (_unquoted(F.get("fields", n)).alias(name) for n, name in enumerate(layout.columns))
+    return split.select("file_id", *fields)
+
+
+def header_fields(file_name: Column, content: Column) -> Column:
+    """The names in the header of a whole file's text; null where one is empty."""
+    skipped = F.when(file_name == MOVIES.file_name, r"(?:\r?\n)*+").otherwise("")
+    pattern = F.concat(F.lit(r"\A"), skipped, F.lit(f"({_RECORD})"))
+    header = F.get(F.regexp_extract_all(content, pattern, 1), 0)
+    return F.transform(_raw_fields(_without_line_end(header), len(MOVIE_COLUMNS)), _unquoted)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    """Each `file` with every `record`: a line after its first that is not just spaces."""
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            starts = np.asarray(batch["start_of"])
+            is_header = (starts != 0) & (starts != np.append(previous, starts[:-1]))
+            previous = starts[-1]
+            yield batch.drop_columns("start_of").filter(~is_header)
+
+    # Lines come in order, so a header is the first line of the split that starts a file.
+    this_file = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    lines = reader.text(uri, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        _without_line_end(F.col("value")).alias("record"),
+        F.when(F.col("_metadata.file_block_start") == 0, this_file).otherwise(0).alias("start_of"),
+    )
+    return lines.mapInArrow(
+        without_headers, "file string, record string"
+    ).where("trim(record) <> ''")
+
+
+def _free_text_records(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    """Each `file` with every `record` after its header. A task streams a file from its start."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in batch["path"].to_pylist())
+        rows = ((file, record) for file in files for record in islice(_records_of(file), 1, None))
+        while some := list(islice(rows, RECORDS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), names=["file", "record"])
+
+    listing = reader.format("binaryFile").schema(_LISTING).load(uri)
+    return listing.select("path").mapInArrow(read, "file string, record string")
+
+
+def _records_of(uri: str) -> Iterator[str]:
+    """The non-empty records of a file. One whose quotes never close is left out."""
+    lines = []
+    with io.BufferedReader(open_from_task(uri)) as file:
+        for line in file:
+            # A line that continues a record starts inside quotes.
+            is_last = _WHOLE_RECORD.fullmatch(b'"' + line if lines else line)
+            lines.append(line)
+            if is_last:
+                record, lines = b"".join(lines).removesuffix(b"\n").removesuffix(b"\r"), []
+                if record:
+                    yield record.decode(errors="replace")
+
+
+def _raw_fields(record: Column, needed: int) -> Column:
+    """The fields with their quotes. Beyond those needed, there is at least one entry for any."""
+    quoted = F.regexp_extract_all(
+        F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1
+    )
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", needed + 1))
 
 
-def header_fields(content: Column) -> Column:
-    """The names in the header of a whole file's text; null where one is empty or absent."""
-    header = without_carriage_return(F.regexp_extract(content, _FIRST_RECORD, 1))
-    named = F.from_csv(header, MOVIES.text_schema, DIALECT)
-    # Passing the value through a lambda parses it once, however often it is used.
-    return F.transform(F.array(named), lambda row: F.array(*(row[n] for n in MOVIE_COLUMNS)))[0]
+def _unquoted(raw: Column) -> Column:
+    inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(raw.startswith('"') & raw.endswith('"'), inside).otherwise(raw)
+    return F.when(~raw.isin("", '""'), text)
 
 
-def without_carriage_return(text: Column) -> Column:
-    """A field less the CR that a CRLF line end leaves on it; null if nothing remains."""
-    stripped = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
-    return F.when(text.endswith("\r"), stripped).otherwise(text)
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

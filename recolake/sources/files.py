@@ -2,11 +2,13 @@
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,12 @@ class Location:
         listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
         return f"{self.uri} {listing.first()[0]}"
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. The target must not exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -80,8 +88,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
 
     @cached_property
     def _path(self):
@@ -92,21 +99,27 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def write_from_task(uri: str, content: bytes) -> None:
+def write_from_task(uri: str, content: bytes | pa.NativeFile) -> None:
     """Write a file from a Python task. A retried task replaces it; readers never see half."""
     system, path = task_path(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        source = content if isinstance(content, pa.NativeFile) else pa.BufferReader(content)
+        shutil.copyfileobj(source, stream)
     system.move(draft, path)
 
 
+def open_from_task(uri: str) -> pa.NativeFile:
+    """Open a file for reading from a Python task."""
+    system, path = task_path(uri)
+    return system.open_input_stream(path, compression=None)
+
+
 def read_from_task(uri: str) -> bytes:
     """Read a whole file from a Python task."""
-    system, path = task_path(uri)
-    with system.open_input_stream(path, compression=None) as stream:
+    with open_from_task(uri) as stream:
         return stream.read()
 
 

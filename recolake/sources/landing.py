@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators.sizing import spread
 from recolake.sources.csv_files import LAYOUTS, Layout, read_records
-from recolake.sources.files import Location, write_from_task
+from recolake.sources.files import Location, open_from_task, write_from_task
 from recolake.sources.scratch import write_scratch
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,23 @@ class Landing:
         return (self.folder / layout.file_name).make_folder().uri
 
 
+def copy_files(source: Location, target: Location) -> DataFrame:
+    """Each file's `name` in the new folder `target`. Executors copy it as its row is produced."""
+    folder = target.make_folder().uri
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri, name in zip(*batch.to_pydict().values()):
+                with open_from_task(uri) as original:
+                    write_from_task(f"{folder}/{name}", original)
+            yield batch.select(["name"])
+
+    files = source.spark.read.load(source.uri, format="binaryFile")
+    below = F.substring("path", len(source.uri.rstrip("/")) + 2, F.length("path"))
+    name = F.coalesce(F.nullif(below, F.lit("")), F.substring_index("path", "/", -1))
+    return files.select("path", name.alias("name")).mapInArrow(copy, "name string")
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests = [None] * len(batch), [None] * len(batch)

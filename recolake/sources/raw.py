@@ -38,7 +38,7 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         uri = self.require(name).uri
-        if uri.endswith(".csv"):
+        if self.is_csv(name):
             layout = csv_files.LAYOUTS[f"{name}.csv"]
             records = csv_files.read_records(self.spark.read, uri, layout)
             return layout.typed(records).drop("file_id")
@@ -47,6 +47,9 @@ class RawTables:
     def __contains__(self, name: str) -> bool:
         return self.location(name).exists()
 
+    def is_csv(self, name: str) -> bool:
+        return self.location(name).uri.endswith(".csv")
+
     def sources(self) -> list[DataFrame]:
         """Ratings, links and the catalog."""
         return [self[name] for name in SOURCE_TABLES]
