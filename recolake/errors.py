@@ -9,6 +9,14 @@ class MissingTable(RecolakeError):
     """An input is absent, or no write of a stored table has finished yet."""
 
 
+class StaleWriter(RecolakeError):
+    """Another writer changed a table after this one read it. Running the job again is safe."""
+
+
+class BadVector(RecolakeError):
+    """A query vector fits neither space of the index."""
+
+
 class BadSettings(RecolakeError):
     """A session setting is absent, unknown or unreadable."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recolake.functions.genres import genre_names
 from recolake.functions.numbers import decimal_number, digits_number
 from recolake.operators.audit import cleaning_audit
+from recolake.operators.joins import join_lookup
 from recolake.operators.ranking import first_per_group
 
 MOVIE_DETAILS = ("title", "genre_list", "release_date", "runtime", "overview")
@@ -42,6 +43,24 @@ def clean_movies(catalog: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def delivered_movies(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Clean each delivered catalog file on its own, keeping its `file_id` and `delivered_at`."""
+    per_file = clean_movies(records, within=["file_id"])
+    return join_lookup(per_file, deliveries.select("file_id", "delivered_at"), "file_id")
+
+
+def latest_movies(delivered: DataFrame) -> DataFrame:
+    """Of each movie among some `delivered_movies`, the row from the latest file."""
+    latest = first_per_group(delivered, ["movie_id"], [F.desc("delivered_at"), F.desc("file_id")])
+    return latest.select("movie_id", *MOVIE_DETAILS)
+
+
+def with_corrections(movies: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The clean movies, with the `latest_movies` added or in place of those with their ids."""
+    kept = movies.join(delivered.select("movie_id").distinct(), "movie_id", "left_anti")
+    return kept.unionByName(latest_movies(delivered))
+
+
 def audit_movies(catalog: DataFrame) -> DataFrame:
     """How many raw rows `clean_movies` writes, and how many each of its rules drops."""
     rejection = _rejection()

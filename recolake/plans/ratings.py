@@ -1,10 +1,13 @@
 """Clean ratings into one current row per user and catalog movie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.numbers import whole_number
 from recolake.operators.audit import cleaning_audit
+from recolake.operators.buckets import Buckets
 from recolake.operators.joins import join_lookup
 from recolake.operators.sizing import store_if_large
 
@@ -38,17 +41,22 @@ def catalog_links(links: DataFrame, movies: DataFrame) -> DataFrame:
     return store_if_large(join_lookup(targets, movies.select("movie_id"), "movie_id", "left_semi"))
 
 
-def valid_ratings(ratings: DataFrame, mapping: DataFrame) -> DataFrame:
+def valid_ratings(ratings: DataFrame, mapping: DataFrame, *further: Column) -> DataFrame:
     """The complete ratings whose movie is in `mapping`, under its catalog id."""
-    return join_lookup(_by_source_id(ratings.where(is_complete())), mapping, "source_movie_id")
+    complete = _by_source_id(ratings.where(is_complete()), *further)
+    return join_lookup(complete, mapping, "source_movie_id")
+
 
+def latest_ratings(valid: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per user and movie, or per each of them and value of the columns `within`.
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
-    """One row per user and movie. Repeats collapse before the shuffle, however many there are."""
+    Repeats collapse before the shuffle, however many there are.
+    """
     return (
-        valid.groupBy(*RATING_KEY)
-        .agg(F.max(_precedence()).alias("kept"))
+        valid.groupBy(*within, *RATING_KEY)
+        .agg(F.max(precedence()).alias("kept"))
         .select(
+            *within,
             *RATING_KEY,
             F.bitwise_not("kept.reversed_source").alias("source_movie_id"),
             "kept.rating",
@@ -57,22 +65,29 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     )
 
 
-def clean_ratings(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
-    """The current rating of each user and clean movie.
+def clean_ratings(
+    ratings: DataFrame, links: DataFrame, movies: DataFrame, buckets: Buckets
+) -> DataFrame:
+    """The current rating of each user and clean movie, arranged in buckets of users.
 
     Ids are mapped before repeats are removed, because two source ids can name one movie.
     """
-    return latest_ratings(valid_ratings(ratings, catalog_links(links, movies)))
+    return buckets.arrange(valid_ratings(ratings, catalog_links(links, movies)), latest_ratings)
+
+
+def precedence() -> Column:
+    """Greatest for the row to keep: the latest, then the highest, then the smallest source id."""
+    return F.struct("rated_at", "rating", F.bitwise_not("source_movie_id").alias("reversed_source"))
 
 
 def rating_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean `arrived` rows that are new or beat the stored row, with its `previous_rating`."""
     previous = stored.select(
-        *RATING_KEY, _precedence().alias("to_beat"), F.col("rating").alias("previous_rating")
+        *RATING_KEY, precedence().alias("to_beat"), F.col("rating").alias("previous_rating")
     )
     return (
         arrived.join(previous, RATING_KEY, "left")
-        .where(F.isnull("previous_rating") | (_precedence() > F.col("to_beat")))
+        .where(F.isnull("previous_rating") | (precedence() > F.col("to_beat")))
         .drop("to_beat")
     )
 
@@ -95,15 +110,10 @@ def audit_ratings(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> Da
     return cleaning_audit(groups, ["unmapped", "missing_value", "out_of_range"], "not_in_catalog")
 
 
-def _by_source_id(ratings: DataFrame) -> DataFrame:
+def _by_source_id(ratings: DataFrame, *further: Column) -> DataFrame:
     source_id = F.col("movie_id").alias("source_movie_id")
-    return ratings.select("user_id", source_id, "rating", "rated_at")
+    return ratings.select("user_id", source_id, "rating", "rated_at", *further)
 
 
 def _on_scale() -> Column:
     return F.col("rating").between(MIN_RATING, MAX_RATING)
-
-
-def _precedence() -> Column:
-    """Greatest for the row to keep: the latest, then the highest, then the smallest source id."""
-    return F.struct("rated_at", "rating", F.bitwise_not("source_movie_id").alias("reversed_source"))

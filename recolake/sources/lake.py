@@ -13,6 +13,12 @@ KEYS = {
     "live_movie_popularity": ("movie_id",),
     "live_user_profiles": ("user_id",),
 }
+BUCKETED = ("bronze_ratings",)
+
+# What came after the inputs were exported, as it came. Every build of a bronze table includes it.
+LATER_MOVIES = "landing_later_movies"
+LATER_LINKS = "landing_later_links"
+LATER_RATINGS = "landing_later_ratings"
 
 
 class Lake:
@@ -26,7 +32,7 @@ class Lake:
         self.root = Location.of(spark, root) if root else scratch_folder(spark).fresh("lake")
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.root / name.replace("_", "/", 1), KEYS.get(name, ()))
+        return Table(self.root / name.replace("_", "/", 1), KEYS.get(name, ()), name in BUCKETED)
 
     @property
     def landing(self) -> Landing:
@@ -37,9 +43,15 @@ class Lake:
         return f"{self.root.uri}/_streams/{stream_name}"
 
     def branch(self, *names: str, root: str | None = None) -> "Lake":
-        """Another lake that starts with the named tables. Changes to it leave this one alone."""
+        """Another lake that starts with the named tables and with all later arrivals.
+
+        Changes to it leave this one alone.
+        """
         branch = Lake(self.spark, root)
-        for name in names:
+        arrivals = [
+            each for each in (LATER_MOVIES, LATER_LINKS, LATER_RATINGS) if self[each].latest()
+        ]
+        for name in [*names, *arrivals]:
             if branch[name].latest() is None:
                 branch[name].create_from(self[name])
         return branch

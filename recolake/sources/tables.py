@@ -3,12 +3,13 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses
 both. Here every write goes to a new folder, and a small numbered record then names the folders
 that make up the table. A stop at any point leaves the old table or the new one. Nothing is
-deleted, and a table has one writer at a time.
+deleted. A change that was worked out from one version is refused if another has come since.
 """
 
 import json
+import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from weakref import WeakValueDictionary
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recolake.errors import MissingTable
+from recolake.errors import MissingTable, StaleWriter
+from recolake.operators.buckets import BUCKET, Buckets, bucket_of
 from recolake.operators.frames import small_frame, union_all
 from recolake.operators.joins import broadcast_if_small, restrict
 from recolake.operators.ranking import first_per_group
@@ -49,12 +51,17 @@ class Version:
 
 
 class Table:
-    """A stored table. If it has a `key`, an added row replaces the earlier one with that key."""
+    """A stored table. If it has a `key`, an added row replaces the earlier one with that key.
 
-    def __init__(self, location: Location, key: Sequence[str] = ()):
+    A `bucketed` table keeps all but its latest upserts in `Buckets` of the first key column, so
+    that reading a few values of that column opens few files.
+    """
+
+    def __init__(self, location: Location, key: Sequence[str] = (), bucketed: bool = False):
         self.location = location
         self.spark = location.spark
         self.key = list(key)
+        self.bucketed = bucketed
         with _finding_lock:
             # Threads of one process hold this to take turns as the writer.
             self.writer_lock = _writer_locks.setdefault(location.uri, threading.Lock())
@@ -104,9 +111,23 @@ class Table:
         version = self.latest()
         return self.read(version) if version else small_frame(self.spark, [], schema)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. Few keys cost a scan, but no shuffle."""
-        return self._combine(self._frames(self.current()), keys)
+    def read_keys(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows with the given keys. Few keys cost a scan of their buckets, but no shuffle."""
+
+        def in_their_buckets(buckets: int) -> Column:
+            needed = keys.select(bucket_of(F.col(self.key[0]), buckets)).distinct().collect()
+            few = len(needed) <= buckets / 2
+            return F.col(BUCKET).isin([row[0] for row in needed]) if few else F.lit(True)
+
+        return self._combine(self._frames(version or self.current(), in_their_buckets), keys)
+
+    def read_one(self, value: int) -> DataFrame:
+        """The current rows with this value in the first key column."""
+        wanted = F.lit(value).cast("bigint")
+        frames = self._frames(
+            self.current(), lambda count: F.col(BUCKET) == bucket_of(wanted, count)
+        )
+        return self._combine([frame.where(F.col(self.key[0]) == wanted) for frame in frames])
 
     def read_added(self, after: int, until: int, schema: str) -> DataFrame | None:
         """The rows added between two versions, with any extra columns they were written with.
@@ -122,9 +143,13 @@ class Table:
         """Write rows that readers do not see until they are given to `overwrite` or `add`."""
         return write_parquet(frame, self.location.fresh("rows"), **measures)
 
-    def overwrite(self, draft: Written, **marks: Any) -> Version:
-        """Make the draft the whole table."""
-        last = self.latest()
+    def draft_buckets(self, arranged: DataFrame, buckets: Buckets) -> Written:
+        """`draft` for rows that were arranged in buckets. The folder's name records how many."""
+        return write_parquet(arranged, self.location.fresh(f"buckets{buckets.count}"), [BUCKET])
+
+    def overwrite(self, draft: Written, after: Version | None = None, **marks: Any) -> Version:
+        """Make the draft the whole table. If given, `after` has to be the current version."""
+        last = after or self.latest()
         return self._commit(
             Version(
                 number=last.number + 1 if last else 1,
@@ -135,9 +160,12 @@ class Table:
             )
         )
 
-    def add(self, draft: Written, **marks: Any) -> Version:
-        """Append the draft, or upsert it if the table has a key, without rewriting the table."""
-        last = self.current()
+    def add(self, draft: Written, after: Version | None = None, **marks: Any) -> Version:
+        """Append the draft, or upsert it if the table has a key, without rewriting the table.
+
+        If given, `after` has to be the current version.
+        """
+        last = after or self.current()
         version = Version(
             number=last.number + 1,
             schema=last.schema,
@@ -154,8 +182,9 @@ class Table:
         """Rewrite the table as one folder, so that readers have no upserts to apply."""
         with self.writer_lock:
             last = self.current()
-            draft = self.draft(self.read(last))
-            return self.overwrite(draft.reporting(**last.metrics | draft.metrics), **last.marks)
+            draft = self._rewritten(last)
+            draft = draft.reporting(**last.metrics | draft.metrics)
+            return self.overwrite(draft, last, **last.marks)
 
     def create_if_absent(self, schema: str) -> None:
         """Start as an empty table, unless there is one already."""
@@ -177,10 +206,15 @@ class Table:
         folders, rows = list(version.folders.items()), list(version.folders.values())
         outgrown = (n for n in range(len(rows)) if sum(rows[n + 1 :]) >= REWRITE_SHARE * rows[n])
         start = min([*outgrown, len(rows) - 2])
-        newest = self.read(replace(version, folders=dict(folders[start:])))
-        draft = self.draft(newest.hint("rebalance"))
+        draft = self._rewritten(replace(version, folders=dict(folders[start:])))
         return replace(version, folders={**dict(folders[:start]), self._folder(draft): draft.rows})
 
+    def _rewritten(self, version: Version) -> Written:
+        if not self.bucketed:
+            return self.draft(self.read(version).hint("rebalance"))
+        buckets = Buckets(self.spark, self.key, sum(version.folders.values()))
+        return self.draft_buckets(buckets.arrange(self.read(version)), buckets)
+
     def _combine(self, frames: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         rows = union_all(frame.withColumn("_write", F.lit(n)) for n, frame in enumerate(frames))
         if keys is not None:
@@ -189,10 +223,17 @@ class Table:
             rows = first_per_group(rows, self.key, [F.desc("_write")])
         return rows.select(*frames[0].columns)
 
-    def _frames(self, version: Version) -> list[DataFrame]:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        frames = [reader.parquet(self._uri(folder)) for folder in version.folders]
+    def _frames(
+        self, version: Version, wanted: Callable[[int], Column] | None = None
+    ) -> list[DataFrame]:
+        """One frame per folder. Given a folder's number of buckets, `wanted` picks among them."""
+        schema, frames = StructType.fromJson(version.schema), []
+        for folder in version.folders:
+            frame = self.spark.read.schema(schema).parquet(self._uri(folder))
+            if wanted and BUCKET in frame.columns:
+                buckets = int(re.search(r"buckets(\d+)-\w+$", folder)[1])
+                frame = frame.where(wanted(buckets)) if buckets > 1 else frame
+            frames.append(frame.drop(BUCKET))
         return frames or [small_frame(self.spark, [], schema)]
 
     def _folder(self, draft: Written) -> str:
@@ -203,7 +244,10 @@ class Table:
         return folder if "/" in folder else f"{self.location.uri}/{folder}"
 
     def _commit(self, version: Version) -> Version:
-        self._record(version.number).create_text(json.dumps(asdict(version)))
+        try:
+            self._record(version.number).create_text(json.dumps(asdict(version)))
+        except FileExistsError:
+            raise StaleWriter(f"Another job has changed {self.location.uri} meanwhile.") from None
         return version
 
     def _record(self, number: int) -> Location:

@@ -2,30 +2,43 @@
 
 from pyspark.sql import DataFrame
 
-from recolake.plans.movies import clean_movies
-from recolake.plans.ratings import clean_ratings
+from recolake.operators.buckets import Buckets
+from recolake.plans.movies import clean_movies, with_corrections
+from recolake.plans.ratings import RATING_KEY, clean_ratings
+from recolake.sources.lake import LATER_LINKS, LATER_MOVIES, LATER_RATINGS
 from recolake.sources.scratch import Written
 from recolake.sources.tables import Table
-from recolake.stages.workspace import stage
+from recolake.stages.workspace import Arrivals, stage
 
 
-@stage("movies_metadata")
-def bronze_movies(table: Table, catalog: DataFrame) -> Written:
-    """One typed row per movie."""
-    return _with_losses(table.draft(clean_movies(catalog)), catalog)
+@stage("movies_metadata", Arrivals(LATER_MOVIES))
+def bronze_movies(table: Table, catalog: DataFrame, later: DataFrame | None) -> Written:
+    """One typed row per movie, as the latest delivery has it."""
+    movies, rows_before = clean_movies(catalog), catalog.count()
+    if later is not None:
+        movies, rows_before = with_corrections(movies, later), rows_before + later.count()
+    return _with_losses(table.draft(movies), rows_before)
 
 
-@stage("ratings", "links", bronze_movies)
+@stage("ratings", "links", bronze_movies, Arrivals(LATER_RATINGS), Arrivals(LATER_LINKS))
 def bronze_ratings(
-    table: Table, ratings: DataFrame, links: DataFrame, movies: DataFrame
+    table: Table,
+    ratings: DataFrame,
+    links: DataFrame,
+    movies: DataFrame,
+    later_ratings: DataFrame | None,
+    later_links: DataFrame | None,
 ) -> Written:
-    """The current rating of each user and clean movie.
+    """The current rating of each user and clean movie, among the exported and all later ones."""
+    ratings, links = _together(ratings, later_ratings), _together(links, later_links)
+    buckets = Buckets(table.spark, RATING_KEY, ratings.count())
+    draft = table.draft_buckets(clean_ratings(ratings, links, movies, buckets), buckets)
+    return _with_losses(draft, buckets.rows)
 
-    The write follows the one shuffle, whose small partitions Spark merges, so files are few.
-    """
-    return _with_losses(table.draft(clean_ratings(ratings, links, movies)), ratings)
 
+def _together(exported: DataFrame, later: DataFrame | None) -> DataFrame:
+    return exported if later is None else exported.unionByName(later)
 
-def _with_losses(draft: Written, raw: DataFrame) -> Written:
-    rows_before = raw.count()
+
+def _with_losses(draft: Written, rows_before: int) -> Written:
     return draft.reporting(rows_before=rows_before, rows_dropped=rows_before - draft.rows)

@@ -3,6 +3,7 @@
 import hashlib
 import logging
 import time
+import uuid
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,8 +17,9 @@ from recolake.session import side_by_side
 from recolake.settings import Settings
 from recolake.sources.csv_files import Layout
 from recolake.sources.lake import Lake
+from recolake.sources.landing import copy_files
 from recolake.sources.raw import SCHEMAS, SOURCE_TABLES, RawTables
-from recolake.sources.scratch import Written, scratch_folder
+from recolake.sources.scratch import Written, materialize, scratch_folder
 from recolake.sources.tables import Table, Version
 
 log = logging.getLogger(__name__)
@@ -27,17 +29,28 @@ LAKE_SETTING = "spark.recolake.lake"
 _ABSENT = "absent"
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A table of the lake that collects rows which came after the inputs, as a stage's need.
+
+    A stage reads all of them whenever it is built. Only a new mark `taken` outdates it, so rows
+    that a merge or stream has also upserted into the stage's table force no new build.
+    """
+
+    name: str
+
+
 @dataclass(frozen=True)
 class Stage:
     """One stored table, named after the function that drafts its rows.
 
-    That function is given the table, the frames of what it `needs` (other stages, or input tables
-    by name), and as keywords the fields of `Settings` that it `uses`. An absent input is given as
-    None, unless it is one of the three that no lake can do without.
+    That function is given the table, the frames of what it `needs` (other stages, `Arrivals`, or
+    input tables by name), and as keywords the fields of `Settings` that it `uses`. What is absent
+    is given as None, unless it is one of the three inputs that no lake can do without.
     """
 
     draft: Callable[..., Written]
-    needs: tuple["Stage | str", ...]
+    needs: tuple["Need", ...]
     uses: tuple[str, ...]
 
     @property
@@ -51,17 +64,20 @@ class Stamp(NamedTuple):
     identity: str
     # For a stage that is up to date: the version that the run reads, even if a stream adds more.
     version: Version | None = None
+    # For a stage that is to be built: what its table will note.
+    marks: dict[str, str] = {}
 
 
-Stamps = dict[Stage | str, Stamp]
+Need = Stage | Arrivals | str
+Stamps = dict[Need, Stamp]
 
 
-def stage(*needs: Stage | str, uses: Iterable[str] = ()) -> Callable[[Callable], Stage]:
+def stage(*needs: Need, uses: Iterable[str] = ()) -> Callable[[Callable], Stage]:
     """Declare a function as a `Stage`."""
     return lambda draft: Stage(draft, needs, tuple(uses))
 
 
-def in_dependency_order(wanted: Iterable[Stage | str]) -> list[Stage | str]:
+def in_dependency_order(wanted: Iterable[Need]) -> list[Need]:
     """The wanted stages and all that they need, each after its own needs."""
     ordered = {}
     for each in wanted:
@@ -121,10 +137,14 @@ class Workspace:
         self.build(wanted)
         root = self.spark.conf.get(LAKE_SETTING, None)
         if root:
-            inputs = [self._origin(name) for name in SCHEMAS if name in self.raw]
-            root = f"{root}/side/{purpose}-{_digest(inputs)}"
+            inputs = self.fingerprint(*(name for name in SCHEMAS if name in self.raw))
+            root = f"{root}/side/{purpose}-{inputs}"
         return self.lake.branch(*(each.name for each in wanted), root=root)
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes with the content of these input tables."""
+        return _digest([self._origin(name) for name in names])
+
     def delivered_records(self, layout: Layout) -> DataFrame:
         """The text records of the delivered files of one kind, landed in a scratch folder."""
         landing = Lake(self.spark).landing
@@ -132,12 +152,23 @@ class Workspace:
         return landing.records(layout)
 
     def land_inputs(self) -> None:
-        """Copy ratings, links and catalog into the lake unchanged. Stages then read the copies."""
+        """Copy ratings, links and catalog into the lake unchanged. Stages then read the copies.
+
+        CSV files are copied byte for byte, and their table lists the copies.
+        """
 
         def land(name: str) -> None:
             table, origin = self.lake[f"landing_{name}"], self._origin(name)
             with table.writer_lock:
-                if self._landed(name, origin) is None:
+                if self._landed(name, origin):
+                    return
+                if self.raw.is_csv(name):
+                    folder = f"files-{uuid.uuid4().hex}"
+                    copies = copy_files(
+                        self.raw.location(name), table.location / folder / f"{name}.csv"
+                    )
+                    table.overwrite(table.draft(copies), origin=origin, files=folder)
+                else:
                     table.overwrite(table.draft(self.raw[name]), origin=origin)
 
         side_by_side(self.spark, land, SOURCE_TABLES)
@@ -156,25 +187,40 @@ class Workspace:
                 if isinstance(step, str):
                     stamps[step] = Stamp(self._origin(step))
                     continue
+                if isinstance(step, Arrivals):
+                    arrived = self.lake[step.name].latest()
+                    stamps[step] = Stamp(
+                        arrived.marks.get("taken", _ABSENT) if arrived else _ABSENT
+                    )
+                    continue
                 sources = [stamps[need].identity for need in step.needs]
                 recipe = _digest(sources, self._settings_for(step))
                 if step not in redo and (stored := self._built_by(step, recipe)):
                     # An upsert since the build leaves a revision, which outdates later stages.
                     stamps[step] = Stamp(stored.marks.get("revision", recipe), stored)
                 else:
-                    stamps[step] = Stamp(recipe)
+                    stamps[step] = self._new_stamp(step, recipe)
                     waits = [running[need] for need in step.needs if need in running]
                     job = inheritable_thread_target(self.spark)(self._build_one)
                     running[step] = pool.submit(job, step, stamps, waits, step in redo)
         return [run.result() for run in running.values()]
 
+    def _new_stamp(self, step: Stage, recipe: str) -> Stamp:
+        """A build that includes arrivals differs from an earlier one by the same recipe."""
+        arrivals = (need.name for need in step.needs if isinstance(need, Arrivals))
+        included = [stored.folders for name in arrivals if (stored := self.lake[name].latest())]
+        if not included:
+            return Stamp(recipe, marks={"recipe": recipe})
+        revision = _digest(recipe, included)
+        return Stamp(revision, marks={"recipe": recipe, "revision": revision})
+
     def _build_one(self, step: Stage, stamps: Stamps, waits: list[Future], redo: bool) -> str:
         for earlier in waits:
             earlier.result()
         table = self.lake[step.name]
         with table.writer_lock:
             # Another thread may have built it in the meantime.
-            if redo or not self._built_by(step, stamps[step].identity):
+            if redo or not self._built_by(step, stamps[step].marks["recipe"]):
                 self._store(step, table, stamps)
         return step.name
 
@@ -182,28 +228,33 @@ class Workspace:
         started, before = time.monotonic(), table.latest()
         frames = [self._frame(need, stamps[need]) for need in step.needs]
         draft = step.draft(table, *frames, **self._settings_for(step))
-        table.overwrite(draft, recipe=stamps[step].identity)
+        table.overwrite(draft, before, **stamps[step].marks)
         log.info("Built %s in %.1f s: %s", step.name, time.monotonic() - started, draft.metrics)
-        if before and "revision" in before.marks:
-            log.warning("The upserts into %s remain only in version %d.", step.name, before.number)
 
     def _built_by(self, step: Stage, recipe: str) -> Version | None:
         """The stage's current version, if it was built by this recipe."""
         stored = self.lake[step.name].latest()
         return stored if stored and stored.marks.get("recipe") == recipe else None
 
-    def _frame(self, need: Stage | str, stamp: Stamp) -> DataFrame | None:
+    def _frame(self, need: Need, stamp: Stamp) -> DataFrame | None:
         if isinstance(need, Stage):
             return self.lake[need.name].read(stamp.version)
+        if isinstance(need, Arrivals):
+            return self.lake[need.name].latest() and self.lake[need.name].read()
         if stamp.identity == _ABSENT:
             return None
-        landed = self._landed(need, stamp.identity)
-        return self.raw[need] if landed is None else landed
-
-    def _landed(self, name: str, origin: str) -> DataFrame | None:
-        table = self.lake[f"landing_{name}"]
-        stored = table.latest()
-        return table.read(stored) if stored and stored.marks["origin"] == origin else None
+        table, landed = self.lake[f"landing_{need}"], self._landed(need, stamp.identity)
+        if landed and "files" not in landed.marks:
+            return table.read(landed)
+        raw = RawTables(
+            self.spark, (table.location / landed.marks["files"]).uri
+        ) if landed else self.raw
+        # Stages read an input several times, and text is worth parsing only once.
+        return materialize(raw[need]) if raw.is_csv(need) else raw[need]
+
+    def _landed(self, name: str, origin: str) -> Version | None:
+        stored = self.lake[f"landing_{name}"].latest()
+        return stored if stored and stored.marks["origin"] == origin else None
 
     def _origin(self, name: str) -> str:
         """What identifies the current content of an input table."""

@@ -12,7 +12,7 @@ from recolake.plans.serving import popularity_score
 from recolake.plans.split import is_active
 from recolake.sources.lake import Lake
 from recolake.sources.scratch import materialize
-from recolake.stages.updates import upsert_ratings
+from recolake.stages.updates import keep_ratings, upsert_ratings
 from recolake.streaming.runs import for_each_batch, start
 
 RATINGS_TABLE = "bronze_ratings"
@@ -68,8 +68,8 @@ def keep_ratings_current(
 ) -> StreamingQuery:
     """Upsert each batch of raw ratings into the lake's clean ratings, then refresh the summaries.
 
-    `mapping` is the result of `catalog_links`. The stored table is the only state, so the stream
-    can take over from a batch build, and its checkpoint stays small.
+    `mapping` is the result of `catalog_links`. The stored tables are the only state, so the stream
+    can take over from a batch build, a later build keeps its ratings, and its checkpoint is small.
     """
     ratings, mapping = lake[RATINGS_TABLE], materialize(mapping)
     ratings.create_if_absent(RATING_SCHEMA)
@@ -79,7 +79,7 @@ def keep_ratings_current(
             summary.refresh(lake)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert_ratings(ratings, valid_ratings(batch, mapping))
+        upsert_ratings(ratings, valid_ratings(keep_ratings(lake, batch).frame, mapping))
         refresh_summaries()
 
     refresh_summaries()

@@ -5,11 +5,14 @@ from collections import Counter
 
 import pytest
 
-from recolake.queries import cleaning
-from recolake.sources.csv_files import LINKS, MOVIE_COLUMNS, MOVIES, RATINGS, read_inferred
+from recolake.queries import cleaning, ingest, streams
+from recolake.session import session_settings
+from recolake.sources.csv_files import LINKS, MOVIE_COLUMNS, MOVIES, RATINGS
 from recolake.sources.lake import Lake
+from recolake.stages import bronze
+from recolake.stages.workspace import Workspace
 from tests.made_up import START, catalog_file, movie
-from tests.support import input_frame, rows_of
+from tests.support import assert_same_rows, by_sql, input_frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def test_files_land_unchanged_and_only_once(land, tmp_path, caplog):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_catalog_fields_survive_a_trip_through_a_file(land, line_end):
     texts = ['a "q", b', "one\ntwo\r\n\r\nthree\rfour", " padded ", "ends with \\", '\\"']
-    texts += ['"', '""', "#1", "null", "\t", "😀", "long " * 300_000]
+    texts += ['"', '""', "#1", "null", "ends with\r", "\t", "😀", "long " * 300_000]
     rows = [dict.fromkeys(MOVIE_COLUMNS[::23], text) | {"overview": text} for text in texts]
     records = land("movies_metadata.csv", catalog_file(rows, line_end)).records(MOVIES)
     read = records.select("adult", "overview", "vote_count", "title")
@@ -65,7 +68,7 @@ def test_random_catalog_files_are_read_as_they_were_written(land):
 
 def test_malformed_catalog_records_are_dropped_whatever_is_selected(land):
     header, first, second = catalog_file([movie(1), movie(2)]).splitlines()
-    lines = [header, first + ",", first, "", first[:-1], "," * 50_000, '""' + second]
+    lines = [header, first + ",", first, "", first[:-1], "," * 200_000, '""' + second]
     records = land("movies_metadata.csv", "\n".join(lines)).records(MOVIES)
     assert records.count() == 2
     assert rows_of(records.select("id", "adult")) == [("1", None), ("2", None)]
@@ -102,5 +105,47 @@ def test_a_folder_of_three_csv_files_is_an_input(spark, tmp_path):
     (tmp_path / "links.csv").write_text("movieId,imdbId,tmdbId\n1,0114709,862\n")
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n7,1,4.5,99\n7,2,1,99\n")
     assert rows_of(cleaning.bronze_ratings(spark, str(tmp_path))) == [(7, 862, 1, 4.5, 99)]
-    guessed = read_inferred(spark.read, str(tmp_path / "ratings.csv"))
-    assert [kind for _, kind in guessed.dtypes] == ["int", "int", "double", "int"]
+
+
+def test_csv_inputs_land_byte_for_byte_and_stages_read_the_copies(spark, tmp_path):
+    contents = {
+        "movies_metadata.csv": catalog_file([movie(862)]) + "too,short\n",
+        "links.csv": "movieId,imdbId,tmdbId\r\n1,0114709,862\r\n",
+        "ratings.csv/first part.csv": "header\n12.7,1,4.5,99\n",
+        "ratings.csv/second.csv": "header\n7,1,four,99",
+    }
+    (tmp_path / "inputs/ratings.csv").mkdir(parents=True)
+    for name, text in contents.items():
+        (tmp_path / "inputs" / name).write_bytes(text.encode())
+    lake = Lake(spark, str(tmp_path / "lake"))
+    Workspace(spark, str(tmp_path / "inputs"), lake).land_inputs()
+    copies = [file for file in (tmp_path / "lake").rglob("*.csv") if file.is_file()]
+    assert sorted(file.read_bytes().decode() for file in copies) == sorted(contents.values())
+    without_inputs = Workspace(spark, str(tmp_path / "nothing"), lake)
+    assert rows_of(without_inputs.read(bronze.bronze_ratings)) == [(12, 862, 1, 4.5, 99)]
+
+
+def test_awkward_lines_lose_nothing_in_batch_or_stream(spark, tmp_path):
+    wide, quoted_wide = "5,6,1,8" + "," * 200_000, '"5",7,1,9' + ',""' * 200_000
+    files = [
+        (1, "ratings.csv", START, f"\n1,2,3,4\n\t\n{wide}\n{quoted_wide}\r\n"),
+        (2, "links.csv", START, '\r\n1,"a\r","b\r"\r\n\t\r\n'),
+        (3, "movies_metadata.csv", START, "\n\r\n" + catalog_file([movie(1)])),
+        (4, "movies_metadata.csv", START, " \n" + catalog_file([movie(2)])),
+    ]
+    data_dir = write_tables(tmp_path, csv_files=files)
+    ratings = [(1, 1, 2, 3.0, 4), (1, 5, 6, 1.0, 8), (1, 5, 7, 1.0, 9), (1, None, None, None, None)]
+    assert rows_of(ingest.read_ratings_csv(spark, data_dir)) == ratings
+    assert rows_of(streams.stream_landed_ratings(spark, data_dir)) == [(1, 4, 3, 9)]
+    links = [(2, 1, "a\r", "b\r"), (2, None, None, None)]
+    assert rows_of(ingest.read_links_csv(spark, data_dir)) == links
+    movies = ingest.read_movies_csv(spark, data_dir).select("file_id", "id")
+    assert rows_of(movies) == [(3, "1"), (4, "2"), (4, "id")]
+    assert_same_rows(ingest.infer_csv_schema(spark, data_dir), by_sql(data_dir, "infer_csv_schema"))
+
+
+def test_a_file_that_is_split_loses_only_its_first_line(spark, land):
+    text = "".join(f"{n},1,1,1\n" for n in range(500))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        records = RATINGS.typed(land("ratings.csv", text, text).records(RATINGS))
+        assert rows_of(records.select("user_id")) == sorted([(n,) for n in range(1, 500)] * 2)

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from recolake.operators.buckets import Buckets
 from recolake.operators.joins import join_lookup
 from recolake.operators.ranking import number_rows
-from recolake.plans.ratings import clean_ratings
+from recolake.plans.ratings import RATING_KEY, clean_ratings
 from recolake.plans.split import chronological_split
 from recolake.queries import all_queries, exploration, splits
 from recolake.recommender import Recommender
@@ -35,14 +36,24 @@ def shuffle_keys(plan):
 def test_ratings_are_shuffled_once_to_clean_and_once_to_split(spark, sample_dir, plan_of):
     workspace = Workspace(spark, sample_dir)
     movies, ratings = workspace.read_all(bronze.bronze_movies, bronze.bronze_ratings)
-    cleaning = plan_of(clean_ratings(workspace.raw["ratings"], workspace.raw["links"], movies))
-    assert [keys for keys in shuffle_keys(cleaning) if "user_id" in keys] == ["user_id, movie_id"]
-    assert "partial_max" in cleaning
+    raw, buckets = workspace.raw, Buckets(spark, RATING_KEY, 10**6)
+    cleaning = plan_of(clean_ratings(raw["ratings"], raw["links"], movies, buckets))
+    assert [keys for keys in shuffle_keys(cleaning) if "user_id" in keys] == []
+    assert len(re.findall("Exchange .*_task", cleaning)) == cleaning.count("Sort [") == 1
     splitting = plan_of(chronological_split(ratings))
     assert shuffle_keys(splitting) == ["user_id"] and splitting.count("Window ") == 1
     assert "Exchange" not in plan_of(splits.seen_movies(spark, sample_dir))
 
 
+def test_a_hot_users_repeats_collapse_before_any_shuffle(
+    spark, skewed_dir, large_data_plans, plan_of
+):
+    workspace, buckets = Workspace(spark, skewed_dir), Buckets(spark, RATING_KEY, 3000)
+    raw, movies = workspace.raw, workspace.read(bronze.bronze_movies)
+    cleaning = plan_of(clean_ratings(raw["ratings"], raw["links"], movies, buckets))
+    assert re.search(r"hashpartitioning\(_pieces, user_id, movie_id.*\n.*partial_max", cleaning)
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(splits.seed_movies(spark, sample_dir)))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from recolake.errors import BadSettings, MissingTable
+from recolake.errors import BadSettings, MissingTable, StaleWriter
 from recolake.operators.frames import small_frame
 from recolake.sources import scratch, tables
 from recolake.sources.files import Location
@@ -68,6 +68,15 @@ def test_upserts_replace_by_key_and_are_folded(table, monkeypatch, first_rows):
     assert table.read_added(0, 5, SCHEMA) is None
 
 
+@pytest.mark.parametrize("change", ["add", "overwrite"])
+def test_a_change_that_was_worked_out_from_an_old_version_is_refused(table, change):
+    read_by_both = table.overwrite(draft(table, [(1, "old")]))
+    table.add(draft(table, [(1, "newest")]), read_by_both)
+    with pytest.raises(StaleWriter):
+        getattr(table, change)(draft(table, [(1, "stale")]), read_by_both)
+    assert rows_of(table.read()) == [(1, "newest")]
+
+
 def test_a_copied_table_reads_its_own_files(table, tmp_path):
     table.overwrite(draft(table, [(1, "a")]))
     shutil.copytree(tmp_path / "a table", tmp_path / "copy")
