@@ -37,11 +37,6 @@ def unit_vector(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + F.pow(x, 2), divided)
 
 
-def mean_vector(vector: str, size: int) -> Column:
-    """Aggregate: the mean of vectors of floats that have one size."""
-    return F.array(*(F.avg(F.col(vector)[axis]) for axis in range(size))).cast("array<float>")
-
-
 def is_nonzero(vector: Column | str) -> Column:
     """Whether the vector has a direction, which a cosine needs."""
     # Nearly always the first entry settles it, which is much cheaper than calling a lambda.

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from recolake.functions.scores import SCORE_DECIMALS
 from recolake.operators.arrow import lengths, matrix, unit_rows
 
 Score = Callable[[pa.Table], np.ndarray]
@@ -53,6 +54,35 @@ def sparse_dot_product(corpus: pa.Table) -> Score:
     return score
 
 
+def shared_terms(corpus: pa.Table) -> Score:
+    """`sparse_dot_product`, with the pairs that score 0 ruled out."""
+    product = sparse_dot_product(corpus)
+
+    def score(queries: pa.Table) -> np.ndarray:
+        scores = product(queries)
+        return np.where(scores > 0.5 * 10.0**-SCORE_DECIMALS, scores, NO_MATCH)
+
+    return score
+
+
+def excluding(scorer: Scorer, key: str, unwanted: str) -> Scorer:
+    """Also rules out the corpus rows whose `key` is in a query's list `unwanted`."""
+
+    def prepare(corpus: pa.Table) -> Score:
+        plain, keys = scorer(corpus), corpus[key].combine_chunks().dictionary_encode()
+
+        def score(queries: pa.Table) -> np.ndarray:
+            named = pc.index_in(pc.list_flatten(queries[unwanted]), keys.dictionary).fill_null(-1)
+            # The one further column takes the keys that this block does not have.
+            is_named = np.zeros((len(queries), len(keys.dictionary) + 1), bool)
+            is_named[np.repeat(np.arange(len(queries)), lengths(queries[unwanted])), named] = True
+            return np.where(is_named.take(keys.indices, axis=1), NO_MATCH, plain(queries))
+
+        return score
+
+    return prepare
+
+
 def _entries(table: pa.Table) -> tuple[np.ndarray, pa.ChunkedArray, np.ndarray]:
     rows = np.repeat(np.arange(len(table)), lengths(table["terms"]))
     return rows, pc.list_flatten(table["terms"]), np.asarray(pc.list_flatten(table["weights"]))

@@ -1,14 +1,14 @@
 """The collaborative model: alternating least squares on ratings centred on each user's mean."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.errors import RecolakeError
-from recolake.functions.arrays import dot, mean_vector
+from recolake.functions.arrays import dot, literal_array
+from recolake.functions.scores import comparable
 from recolake.operators.frames import stack
 from recolake.operators.joins import join_lookup, restrict
 from recolake.operators.matching import Ranking, Search, best_matches, match_rows, ranking
@@ -17,14 +17,10 @@ from recolake.operators.scorers import dot_product
 from recolake.operators.sizing import store_if_large
 from recolake.plans.split import is_training
 from recolake.settings import AlsSettings
-from recolake.sources.scratch import write_scratch
+from recolake.sources.scratch import Written, write_scratch
 
 SIDES = ("user", "movie")
 
-# The starting factors depend on the number of blocks, so it follows from the data alone.
-MIN_BLOCKS, MAX_BLOCKS = 8, 4096
-RATINGS_PER_BLOCK = 4_000_000
-
 # After so many iterations the factors are checkpointed, so that a lost executor costs few.
 CHECKPOINT_INTERVAL = 8
 
@@ -60,6 +56,31 @@ class FactorModel:
             "user_id", "rec_rank", "movie_id", prediction.alias("predicted_rating")
         )
 
+    def top_movies_of(self, user_id: int, length: int) -> list[tuple[int, float]]:
+        """`top_movies` for one user, as pairs of movie and prediction. It takes two scans."""
+        users = self._users().where(F.col("user_id") == user_id).collect()
+        if not users:
+            return []
+        lift = comparable(dot("vector", literal_array(users[0].vector, "double"))).alias("lift")
+        best = self._movies().select("id", lift).orderBy(F.desc("lift"), "id").take(length)
+        return [(row.id, row.lift + users[0].user_mean) for row in best]
+
+    def as_mllib(self) -> tuple[ALSModel, DataFrame]:
+        """The factors as Spark's own model, and each `side` and `entity_id` with its `id` in that.
+
+        The model reads the columns `user` and `movie`, and predicts the rating less `user_mean`.
+        """
+        numbered = _with_small_ids(self.factors).frame
+        rank = numbered.agg(F.max(F.size("factors"))).first()[0] or 1
+        features = numbered.select(
+            "side", F.col("id").cast("int"), F.col("factors").alias("features")
+        )
+        sides = (features.where(F.col("side") == side).drop("side") for side in SIDES)
+        kind = "org.apache.spark.ml.recommendation.ALSModel"
+        model = ALSModel(ALSModel._new_java_obj(kind, "recolake", rank, *sides))
+        model.setUserCol("user").setItemCol("movie").setColdStartStrategy("drop")
+        return model, numbered.drop("factors")
+
     def ranking(self, users: DataFrame, depth: int, user_rows: int) -> Ranking:
         """As for any `Predictor`. Users that the model does not know are left out."""
         queries = users.join(self._users().drop("user_mean"), "user_id")
@@ -85,48 +106,26 @@ class FactorModel:
 class TrainingSet:
     """The training rows of a split, prepared once for any number of fits.
 
-    Spark's ALS takes 32-bit ids, so users and movies are numbered in the order of their 64-bit
-    ids. It also solves each of them in one task, so one with more than `block_ratings` is dealt
-    into pieces that are fitted apart and averaged. Each piece is a very large random sample of
-    its ratings, so the pieces all but agree.
+    Spark's ALS solves each user and movie whole, in one task, however many rows they have.
     """
 
-    def __init__(
-        self, split: DataFrame, user_means: DataFrame, block_ratings: int = RATINGS_PER_BLOCK
-    ):
+    def __init__(self, split: DataFrame, user_means: DataFrame):
         rows = split.where(is_training()).select("user_id", "movie_id", "rating_norm")
-        pieces = (
-            _entities(rows, user_means)
-            .withColumn("pieces", F.ceil(F.col("train_count") / block_ratings))
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        )
-        numbered = write_scratch(
-            number_rows(pieces, ["entity_id", "piece"], "id", by=["side"]),
-            largest_id=F.max("id"),
-            any_divided=F.bool_or(F.col("pieces") > 1),
-            ratings=F.sum(F.when(F.col("piece") == 0, F.col("train_count"))) / len(SIDES),
-        )
-        if (numbered.metrics["largest_id"] or 0) > _LARGEST_INT:
-            raise RecolakeError(f"The model holds at most {_LARGEST_INT} users and as many movies.")
+        self._entities = _with_small_ids(_entities(rows, user_means))
         for side in SIDES:
-            rows = _with_piece_id(rows, numbered.frame, side)
+            ids = self._entities.frame.where(F.col("side") == side).select(
+                F.col("entity_id").alias(f"{side}_id"), F.col("id").cast("int").alias(side)
+            )
+            rows = join_lookup(rows, ids, f"{side}_id")
         self._rows = store_if_large(rows.select(*SIDES, "rating_norm"))
-        self._pieces = numbered
-        blocks = math.ceil((numbered.metrics["ratings"] or 0) / block_ratings)
-        self._blocks = min(max(blocks, MIN_BLOCKS), MAX_BLOCKS)
 
     def fit(self, settings: AlsSettings) -> DataFrame:
         """The table of a `FactorModel`, to be stored."""
-        if self._pieces.rows:
-            fitted = self._pieces.frame.join(self._solve(settings), ["side", "id"])
+        if self._entities.rows:
+            fitted = self._entities.frame.join(self._solve(settings), ["side", "id"])
         else:
-            fitted = self._pieces.frame.withColumn("factors", F.array().cast("array<float>"))
-        entity = ["side", "entity_id", "train_count", "user_mean"]
-        whole = fitted.where(F.col("pieces") == 1).select(*entity, "factors")
-        if not self._pieces.metrics["any_divided"]:
-            return whole
-        averaged = mean_vector("factors", settings.rank).alias("factors")
-        return whole.unionByName(fitted.where(F.col("pieces") > 1).groupBy(*entity).agg(averaged))
+            fitted = self._entities.frame.withColumn("factors", F.array().cast("array<float>"))
+        return fitted.select("side", "entity_id", "train_count", "user_mean", "factors")
 
     def _solve(self, settings: AlsSettings) -> DataFrame:
         trainer = ALS(
@@ -139,7 +138,7 @@ class TrainingSet:
             ratingCol="rating_norm",
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
-        model = trainer.setNumBlocks(self._blocks).fit(self._rows)
+        model = trainer.setNumBlocks(settings.blocks).fit(self._rows)
         sides = stack("side", {"user": model.userFactors, "movie": model.itemFactors})
         return sides.withColumnRenamed("features", "factors")
 
@@ -161,11 +160,11 @@ def _entities(rows: DataFrame, user_means: DataFrame) -> DataFrame:
     return stack("side", {**counts, "user": counts["user"].join(means, "entity_id")})
 
 
-def _with_piece_id(rows: DataFrame, pieces: DataFrame, side: str) -> DataFrame:
-    """Add the 32-bit id of each row's piece of its user or movie, named for that side."""
-    first_pieces = pieces.where((F.col("side") == side) & (F.col("piece") == 0)).select(
-        F.col("entity_id").alias(f"{side}_id"), "id", "pieces"
+def _with_small_ids(entities: DataFrame) -> Written:
+    """Spark's ALS takes 32-bit ids, so each side is numbered in the order of its 64-bit ones."""
+    numbered = write_scratch(
+        number_rows(entities, ["entity_id"], "id", by=["side"]), largest_id=F.max("id")
     )
-    piece_id = F.col("id") + F.pmod(F.xxhash64("user_id", "movie_id"), "pieces")
-    joined = join_lookup(rows, first_pieces, f"{side}_id")
-    return joined.select(*rows.columns, piece_id.cast("int").alias(side))
+    if (numbered.metrics["largest_id"] or 0) > _LARGEST_INT:
+        raise RecolakeError(f"The model holds at most {_LARGEST_INT} users and as many movies.")
+    return numbered

@@ -2,38 +2,36 @@
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.arrays import is_nonzero, unit_vector
-from recolake.functions.scores import SCORE_DECIMALS
 from recolake.limits import BLOCK_BYTES
 from recolake.operators.blocks import BLOCK, block_of, blocks_needed, supply_blocks
 from recolake.operators.clustered_search import approximate_matches
 from recolake.operators.frames import expand_rows, union_all
 from recolake.operators.fusion import ID_TYPE, OwnerBlocks, packed_ids
+from recolake.operators.joins import broadcast_if_small, restrict
 from recolake.operators.matching import MATCH_BYTES, Search, best_matches, match_rows
 from recolake.operators.ranking import top_per_group
-from recolake.operators.scorers import NO_MATCH, Score, cosine, sparse_dot_product
+from recolake.operators.scorers import cosine, shared_terms
+from recolake.operators.sizing import measured_bytes, write_measured
 from recolake.plans.embeddings import SYNOPSIS_DIMENSIONS
 from recolake.settings import BlendSettings
-from recolake.sources.scratch import write_scratch
+from recolake.sources.scratch import Written, write_scratch
 
 NEIGHBOUR_COLUMNS = ("neighbour_rank", "neighbour_id", "similarity")
 
 # The share of the true neighbours that the approximate search is tuned to find.
 APPROXIMATE_RECALL = 0.9
 
-# Generous sizes of an ordinary row.
-_GENRE_VECTOR_BYTES = 128
-_OWNER_BYTES = 8192
+# Rows differ in size, so a block is planned for this many times their mean.
+_HEADROOM = 2
 
 
 @dataclass(frozen=True)
 class NeighbourLists:
-    """A vector index and the stored `packed_lists` of its movies, of up to `length` ids each."""
+    """A vector index and the stored `packed_lists` of its seed movies, of up to `length` ids."""
 
     index: DataFrame
     lists: DataFrame
@@ -46,9 +44,31 @@ class NeighbourLists:
 
         Each of the `rows` owners may yet grow by `more_bytes`.
         """
-        blocks = self._blocks(rows, _OWNER_BYTES + more_bytes, 2 * settings.seed_limit)
+        blocks = self.blocks_for(owners, key, rows, settings, more_bytes)
         return OwnerBlocks(owners, key, self._routes(settings), self.lists, blocks)
 
+    def blocks_for(
+        self, owners: DataFrame, key: str, rows: int, settings: BlendSettings, more_bytes: int = 0
+    ) -> int:
+        """So many blocks that neither a block's owners nor the lists they need exceed the limit.
+
+        Owners share many seeds, so the lists are counted, on the first block of each candidate.
+        """
+        spark, seed_bytes = owners.sparkSession, 2 * self.length * ID_TYPE.itemsize
+        owner_bytes = _HEADROOM * measured_bytes(owners) // max(1, rows) + more_bytes
+        few = blocks_needed(spark, rows, owner_bytes)
+        many = blocks_needed(spark, rows, owner_bytes + settings.seed_limit * seed_bytes)
+        candidates = [few << step for step in range(many.bit_length()) if few << step < many]
+        if not candidates:
+            return many
+        first = owners.where(block_of(key, few) == 0).select(
+            key, F.explode("sources").alias("seed")
+        )
+        in_first = (F.when(block_of(key, blocks) == 0, F.col("seed")) for blocks in candidates)
+        seeds = first.agg(*map(F.approx_count_distinct, in_first)).first()
+        room = BLOCK_BYTES.of(spark) // seed_bytes
+        return next((blocks for blocks, needed in zip(candidates, seeds) if needed <= room), many)
+
     def _routes(self, settings: BlendSettings) -> DataFrame:
         def route(list_key: Column, weight: float) -> dict:
             return {"source": F.col("movie_id"), "list_key": list_key, "weight": float(weight)}
@@ -57,58 +77,77 @@ class NeighbourLists:
         by_genres = route(_genre_key(), settings.genre_weight)
         return expand_rows(self.index, [by_synopsis, by_genres]).where(F.col("weight") > 0)
 
-    def _blocks(self, owners: int, owner_bytes: int, lists_per_owner: int) -> int:
-        spark, list_bytes = self.index.sparkSession, self.length * ID_TYPE.itemsize
-        few = blocks_needed(spark, owners, owner_bytes)
-        many = blocks_needed(spark, owners, owner_bytes + lists_per_owner * list_bytes)
-        # If all lists together fit a block, far more owners can share one copy of them.
-        if few < many and self.lists.count() * list_bytes < BLOCK_BYTES.of(spark):
-            return few
-        return many
-
-
-def packed_lists(index: DataFrame, limit: int, synopsis_recall: float | None = None) -> DataFrame:
-    """Both lists of every movie, for fusion. Movies with equal genre vectors share a genre list."""
-    by_synopsis = synopsis_lists(index, limit, synopsis_recall)
-    keyed = by_synopsis.withColumn("list_key", _synopsis_key())
-    lists = union_all([keyed, genre_lists(index, limit)])
+
+def packed_lists(
+    index: DataFrame,
+    limit: int,
+    synopsis_recall: float | None = None,
+    seeds: DataFrame | None = None,
+) -> DataFrame:
+    """Both lists, for fusion, of each `movie_id` in the stored `seeds`, or of every movie.
+
+    Movies with equal vectors share a list, which is searched once.
+    """
+    wanted = index if seeds is None else restrict(index, seeds)
+    by_vector = wanted.where(is_nonzero("synopsis_embedding")).groupBy(_synopsis_key())
+    searched = write_scratch(by_vector.agg(F.min("movie_id").alias("movie_id")))
+    by_synopsis = synopsis_lists(index, limit, synopsis_recall, searched)
+    lists = union_all([by_synopsis, genre_lists(index, limit, None if seeds is None else wanted)])
     return lists.select("list_key", packed_ids("match_ids").alias("ids"))
 
 
-def synopsis_lists(embeddings: DataFrame, limit: int, recall: float | None = None) -> DataFrame:
+def synopsis_lists(
+    embeddings: DataFrame, limit: int, recall: float | None = None, only: Written | None = None
+) -> DataFrame:
     """For each `movie_id`, the nearest movies by cosine. Zero vectors take no part.
 
-    The lists are exact, unless finding the share `recall` of the true neighbours is enough.
+    The lists are exact, unless finding the share `recall` of the true neighbours is enough. `only`
+    may name the movies that need a list; its further columns are handed on.
     """
-    vectors, rows = _directions(embeddings), embeddings.count()
+    vectors, rows = directions(embeddings), embeddings.count()
+    named = only and broadcast_if_small(only.frame.withColumnRenamed("movie_id", "id"))
     if recall is None:
-        search = Search(cosine, limit, key="id", row_bytes=4 * SYNOPSIS_DIMENSIONS)
-        matches = best_matches(vectors, vectors, search, rows, rows)
+        queries = vectors.join(named, "id") if only else vectors
+        carried = queries.drop("id", "vector").columns
+        search = Search(cosine, limit, "id", 4 * SYNOPSIS_DIMENSIONS, carried)
+        matches = best_matches(queries, vectors, search, only.rows if only else rows, rows)
     else:
         matches = approximate_matches(vectors, rows, limit, recall)
+        matches = matches.join(named, "id") if only else matches
     return matches.withColumnRenamed("id", "movie_id")
 
 
-def genre_lists(genre_vectors: DataFrame, limit: int) -> DataFrame:
-    """For each `list_key`, the exact nearest movies among those that share a genre.
+def directions(embeddings: DataFrame) -> DataFrame:
+    """The `id` and `vector` of each movie whose synopsis vector is not zero."""
+    return embeddings.where(is_nonzero("synopsis_embedding")).select(
+        F.col("movie_id").alias("id"), F.col("synopsis_embedding").alias("vector")
+    )
 
-    Equal vectors are searched once, and only the first `limit` movies of each can be in any list.
-    The work thus grows with the number of genre combinations, not with the catalog.
-    """
+
+def genre_contenders(genre_vectors: DataFrame, limit: int) -> Written:
+    """The unit genre vectors that can be in a list of this length: the first of each equal kind."""
     vectors = genre_vectors.where(F.size("genre_slots") > 0).select(
-        _genre_key().alias("list_key"),
+        _genre_key(),
         F.col("movie_id").alias("id"),
         F.col("genre_slots").alias("terms"),
         unit_vector("genre_weights").alias("weights"),
     )
-    is_first = F.col("copy") == 1
-    eligible = write_scratch(
-        top_per_group(vectors, ["list_key"], ["id"], limit, "copy"), distinct=F.count_if(is_first)
-    )
+    first = top_per_group(vectors, ["list_key"], ["id"], limit, "copy")
+    return write_measured(first, distinct=F.count_if(F.col("copy") == 1))
+
+
+def genre_lists(genre_vectors: DataFrame, limit: int, only: DataFrame | None = None) -> DataFrame:
+    """For each `list_key`, the exact nearest movies among those that share a genre.
+
+    Equal vectors are searched once, so the work grows with the number of genre combinations, not
+    with the catalog. `only` may hold the rows that need a list.
+    """
+    eligible = genre_contenders(genre_vectors, limit)
+    queries = eligible.frame.where(F.col("copy") == 1).select("list_key", "terms", "weights")
     return best_matches(
-        eligible.frame.where(is_first).select("list_key", "terms", "weights"),
+        queries if only is None else queries.join(only.select(_genre_key()).distinct(), "list_key"),
         eligible.frame.select("id", "terms", "weights"),
-        Search(_shared_genres, limit, key="list_key", row_bytes=_GENRE_VECTOR_BYTES),
+        Search(shared_terms, limit, "list_key", eligible.metrics["row_bytes"]),
         eligible.metrics["distinct"],
         eligible.rows,
     )
@@ -160,28 +199,14 @@ def similar_movies(neighbours: NeighbourLists, settings: BlendSettings) -> DataF
 
 
 def _synopsis_key() -> Column:
-    return F.col("movie_id").cast("string")
+    """A 128-bit hash of the vector."""
+    halves = (F.hex(F.xxhash64(F.lit(half), "synopsis_embedding")) for half in range(2))
+    return F.concat_ws("-", *halves).alias("list_key")
 
 
 def _genre_key() -> Column:
-    return F.md5(F.to_json(F.struct("genre_slots", "genre_weights")))
-
-
-def _directions(embeddings: DataFrame) -> DataFrame:
-    return embeddings.where(is_nonzero("synopsis_embedding")).select(
-        F.col("movie_id").alias("id"), F.col("synopsis_embedding").alias("vector")
-    )
+    return F.md5(F.to_json(F.struct("genre_slots", "genre_weights"))).alias("list_key")
 
 
 def _neighbour_rows(lists: DataFrame) -> DataFrame:
     return match_rows(lists, *NEIGHBOUR_COLUMNS).select("movie_id", *NEIGHBOUR_COLUMNS)
-
-
-def _shared_genres(corpus: pa.Table) -> Score:
-    similarity = sparse_dot_product(corpus)
-
-    def score(queries: pa.Table) -> np.ndarray:
-        scores = similarity(queries)
-        return np.where(scores > 0.5 * 10.0**-SCORE_DECIMALS, scores, NO_MATCH)
-
-    return score

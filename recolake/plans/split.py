@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.functions.randomness import draw, uniform
 from recolake.functions.scores import scaled
-from recolake.operators.joins import join_lookup
 from recolake.operators.ranking import top_per_group, with_group_columns
 from recolake.settings import SplitSettings
-from recolake.sources.scratch import materialize
 
 # A user with this many rated movies is active, and gets a hybrid list.
 MIN_INTERACTIONS = 5
@@ -94,12 +92,6 @@ def of_active_users(split: DataFrame) -> DataFrame:
     return split.where(is_active("user_event_count"))
 
 
-def trial_split(split: DataFrame, users: int = TRIAL_USERS) -> DataFrame:
-    """The rows of the active users that `sample_users` draws."""
-    everyone = of_active_users(split).where(F.col("row_num") == 1).select("user_id")
-    return join_lookup(split, materialize(sample_users(everyone, users)), "user_id", "left_semi")
-
-
 def seen_movies(split: DataFrame) -> DataFrame:
     """The training movies of active users, which recommendations leave out."""
     training = of_active_users(split).where(is_training())

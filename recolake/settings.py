@@ -27,6 +27,9 @@ class AlsSettings:
     iterations: int = 15
     regularisation: float = 0.1
     seed: int = 42
+    # Users and movies are each dealt into this many tasks; allow one per few million ratings. Like
+    # the seed, it decides the starting factors, so it is never derived from the data or cluster.
+    blocks: int = 8
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,6 @@ class Settings:
     synopsis_recall: float | None = None
     # A folder with a pretrained sentence model, to be used in place of the word vectors.
     sentence_model: str | None = None
-    # For a trial run: give hybrid lists to a random sample of this many users only.
-    trial_users: int | None = None
     # Count a held-out movie as a hit only if it is in the user's list.
     hits_need_score: bool = False
 

@@ -1,16 +1,18 @@
 """Gold: the trained model, the vector index, and every active user's hybrid list."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.plans import hybrid
 from recolake.plans.als import FactorModel, TrainingSet
-from recolake.plans.evaluation import prediction_errors
+from recolake.plans.evaluation import COMPARED_SEED_LIMITS, prediction_errors
 from recolake.plans.neighbours import NeighbourLists, packed_lists
-from recolake.plans.split import is_training, trial_split, user_means
+from recolake.plans.split import is_training, seed_movies, user_means
 from recolake.plans.vector_index import build_index
 from recolake.settings import AlsSettings, BlendSettings, SplitSettings
-from recolake.sources.scratch import Written
+from recolake.sources.scratch import Written, materialize
 from recolake.sources.tables import Table
 from recolake.stages.bronze import bronze_movies, bronze_ratings
 from recolake.stages.silver import (
@@ -29,10 +31,12 @@ def gold_user_means(table: Table, ratings: DataFrame, split: SplitSettings) -> W
 
 @stage(silver_rating_split, gold_user_means, uses=["als"])
 def gold_als_model(table: Table, split: DataFrame, means: DataFrame, als: AlsSettings) -> Written:
-    """The saved model, recorded with its error on the held-out ratings."""
+    """The saved model, recorded with its settings and its error on the held-out ratings."""
     draft = table.draft(TrainingSet(split, means).fit(als))
     holdout = prediction_errors(split.where(~is_training()), FactorModel(draft.frame)).first()
-    return draft.reporting(holdout_rmse=holdout.rmse, evaluated_rows=holdout.evaluated_rows)
+    return draft.reporting(
+        holdout_rmse=holdout.rmse, evaluated_rows=holdout.evaluated_rows, **asdict(als)
+    )
 
 
 @stage(bronze_movies, silver_genres_tfidf, silver_synopsis_embeddings)
@@ -43,12 +47,19 @@ def gold_vector_index(
     return table.draft(build_index(movies, genre_vectors, embeddings), points_upserted=F.count("*"))
 
 
-@stage(gold_vector_index, uses=["neighbours", "synopsis_recall"])
+@stage(gold_vector_index, silver_rating_split, uses=["blend", "neighbours", "synopsis_recall"])
 def gold_neighbour_lists(
-    table: Table, index: DataFrame, neighbours: int, synopsis_recall: float | None
+    table: Table,
+    index: DataFrame,
+    split: DataFrame,
+    blend: BlendSettings,
+    neighbours: int,
+    synopsis_recall: float | None,
 ) -> Written:
-    """Every movie's nearest movies, searched once for all the users who have it as a seed."""
-    return table.draft(packed_lists(index, neighbours, synopsis_recall))
+    """The nearest movies of every seed movie, searched once for all the users who have it."""
+    seeds = seed_movies(split, max(blend.seed_limit, *COMPARED_SEED_LIMITS))
+    distinct = materialize(seeds.select("movie_id").distinct())
+    return table.draft(packed_lists(index, neighbours, synopsis_recall, distinct))
 
 
 @stage(
@@ -56,7 +67,7 @@ def gold_neighbour_lists(
     gold_als_model,
     gold_vector_index,
     gold_neighbour_lists,
-    uses=["blend", "neighbours", "trial_users"],
+    uses=["blend", "neighbours"],
 )
 def gold_hybrid_lists(
     table: Table,
@@ -66,11 +77,8 @@ def gold_hybrid_lists(
     lists: DataFrame,
     blend: BlendSettings,
     neighbours: int,
-    trial_users: int | None,
 ) -> Written:
     """One row per active user: their list, and how many liked movies were candidates for it."""
-    if trial_users is not None:
-        split = trial_split(split, trial_users)
     close = NeighbourLists(index, lists, neighbours)
     return table.draft(hybrid.blend(split, FactorModel(factors), close, blend))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from recolake.plans.als import FactorModel, TrainingSet
-from recolake.plans.split import chronological_split, is_training, user_means
+from recolake.plans.split import chronological_split, user_means
 from recolake.plans.tuning import Tuner
 from recolake.queries import evaluation, model, splits
 from recolake.settings import AlsSettings
@@ -95,7 +95,7 @@ def test_evaluation_reports_and_records_sizes_and_errors(spark, sample_dir, fact
     lake = Workspace(spark, sample_dir).lake
     assert lake["evaluate_als"].current().metrics == pytest.approx({"rows_written": 1, **expected})
     recorded = lake["gold_als_model"].current().metrics
-    assert recorded["holdout_rmse"] == pytest.approx(expected["rmse"])
+    assert recorded["holdout_rmse"] == pytest.approx(expected["rmse"]) and recorded["blocks"] == 8
 
 
 def test_the_training_curve_falls_and_ends_at_the_saved_model(spark, awkward_dir):
@@ -139,19 +139,21 @@ def test_another_layout_and_plan_give_the_same_predictions(spark, awkward_dir, l
     assert max(abs(first.predict(*pair) - again.predict(*pair)) for pair in pairs) < 0.001
 
 
-def test_movies_that_are_fitted_in_pieces_lose_almost_nothing(spark):
+def test_a_very_heavy_user_and_movie_get_the_same_model_under_both_plans(spark, request):
     rng = np.random.default_rng(0)
-    stars = np.clip(3 + rng.normal(size=(3000, 2)) @ rng.normal(size=(2, 8)) / 2, 0.5, 5)
-    rows = [(u, m, float(stars[u, m]), int(rng.integers(99))) for u, m in np.ndindex(stars.shape)]
+    pairs = {(0, n) for n in range(400)} | {(n, 0) for n in range(400)}
+    pairs |= set(map(tuple, rng.integers(400, size=(400, 2)).tolist()))
+    rows = [(*pair, int(rng.integers(1, 11)) / 2, 0) for pair in sorted(pairs)]
     ratings = input_frame(spark, "ratings", rows)
-    split = chronological_split(ratings)
-    train = rows_of(split.where(is_training()).select("user_id", "movie_id", "rating_norm"))
-
-    table = TrainingSet(split, user_means(ratings), block_ratings=1500).fit(AlsSettings(rank=4))
-    assert table.count() == 3008
-    fitted, whole = brute_force.Factors(table), brute_force.fit(train, rank=4)
-    expected = pytest.approx(brute_force.loss(train, *whole), 0.02)
-    assert brute_force.loss(train, fitted.users, fitted.movies) == expected
+
+    def fitted():
+        training = TrainingSet(chronological_split(ratings), user_means(ratings))
+        return brute_force.Factors(training.fit(AlsSettings()))
+
+    first = fitted()
+    request.getfixturevalue("large_data_plans")
+    again, known = fitted(), [pair for pair in pairs if pair[1] in first.movies]
+    assert max(abs(first.predict(*pair) - again.predict(*pair)) for pair in known) < 0.001
 
 
 def test_unknown_users_and_movies_get_no_prediction(spark):

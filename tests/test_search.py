@@ -5,14 +5,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from recolake.limits import BLOCK_BYTES
 from recolake.operators import matching
 from recolake.operators.arrow import matrix_column, unit_rows
+from recolake.operators.blocks import block_of
 from recolake.operators.fusion import ID_TYPE
 from recolake.operators.scorers import NO_MATCH
 from recolake.plans import neighbours
 from recolake.queries import similarity
-from recolake.stages.gold import gold_vector_index
+from recolake.session import session_settings
+from recolake.settings import BlendSettings
+from recolake.stages.gold import gold_neighbour_lists, gold_vector_index
 from recolake.stages.workspace import Workspace
 from tests.brute_force import grouped
 from tests.support import by_sql, rows_of
@@ -78,10 +83,42 @@ def test_stored_lists_can_be_approximate(spark, sample_dir):
         for lists in (neighbours.packed_lists(index, 50, recall) for recall in (None, 0.8))
     )
     assert rough.keys() == exact.keys()
-    by_synopsis = exact.keys() & {str(row.movie_id) for row in index.select("movie_id").collect()}
+    by_synopsis = exact.keys() - {
+        row.list_key for row in neighbours.genre_lists(index, 1).collect()
+    }
     assert 0.75 < np.mean([len(rough[key] & exact[key]) / 50 for key in by_synopsis]) < 1
 
 
+def test_only_the_distinct_vectors_of_seeds_are_searched(spark, awkward_dir):
+    seeds = set(by_sql(awkward_dir, "seed_movies")["movie_id"].to_pylist())
+    index = by_sql(awkward_dir, "gold_vector_index").to_pylist()
+    own = [row for row in index if row["movie_id"] in seeds]
+    synopses = {tuple(row["synopsis_embedding"]) for row in own if any(row["synopsis_embedding"])}
+    genres = {(*row["genre_slots"], *row["genre_weights"]) for row in own if row["genre_slots"]}
+    assert len(synopses) < len(seeds) < len(index)
+    stored = Workspace(spark, awkward_dir).read(gold_neighbour_lists)
+    assert stored.count() == len(synopses | genres)
+
+
+@pytest.mark.parametrize("seen, seeds", [(20_000, 20), (1, 10**6), (1, 20)])
+def test_blocks_fit_their_histories_and_lists_without_being_needlessly_small(spark, seen, seeds):
+    limit, lists = 4_000_000, neighbours.NeighbourLists(None, None, length=1000)
+    sources = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: (20 * F.col("id") + n) % seeds)
+    owners = spark.range(4000).select(
+        "id", sources.alias("sources"), F.array_repeat("id", seen).alias("seen")
+    )
+    with session_settings(spark, {BLOCK_BYTES.setting: limit}):
+        blocks = lists.blocks_for(owners, "id", 4000, BlendSettings())
+    needed = F.size(F.array_distinct(F.flatten(F.collect_list("sources"))))
+    loads = rows_of(
+        owners.groupBy(block_of("id", blocks)).agg(F.count("*") * 8 * seen, needed * 16_000)
+    )
+    fullest = max(max(load[1:]) for load in loads)
+    assert fullest < 3 * limit
+    assert fullest > limit / 4 or blocks <= spark.sparkContext.defaultParallelism
+    assert max(histories for _, histories, _ in loads) <= limit
+
+
 def test_exact_lists_survive_several_levels_of_merging(spark, large_data_plans, monkeypatch):
     monkeypatch.setattr(matching, "MERGE_FAN_IN", 2)
     vectors = np.random.default_rng(0).integers(-1, 2, size=(120, 3)).astype(float)

@@ -118,8 +118,8 @@ def test_a_merge_is_kept_and_outdates_the_stages_after_it(spark, awkward_dir):
 
 
 def test_settings_come_from_the_session(spark):
-    with session_settings(spark, {SETTINGS_SETTING: '{"als": {"rank": 8}, "trial_users": 3}'}):
-        assert Settings.of(spark) == Settings(als=AlsSettings(rank=8), trial_users=3)
+    with session_settings(spark, {SETTINGS_SETTING: '{"als": {"rank": 8}, "neighbours": 3}'}):
+        assert Settings.of(spark) == Settings(als=AlsSettings(rank=8), neighbours=3)
     with session_settings(spark, {SETTINGS_SETTING: '{"rnak": 8}'}), pytest.raises(BadSettings):
         Settings.of(spark)
     assert Settings.of(spark) == Settings()
