@@ -42,3 +42,19 @@ def shuffle_positions(
         rotation = F.pmod(draw(owner, F.lit(step), seed=seed), size)
         frame = frame.withColumn(position, (mixed + rotation) % size)
     return frame
+
+
+def unshuffle_positions(
+    frame: DataFrame, position: str, size: int, owner: str, seed: int = SEED
+) -> DataFrame:
+    """Undo `shuffle_positions`, which tells at which draw a position comes up."""
+    side = math.isqrt(size)
+    current = F.col(position)
+    low, mixed = F.floor(current / side), current % side
+    for step in reversed(range(_SHUFFLE_PASSES)):
+        rotation = F.pmod(draw(owner, F.lit(step), seed=seed), size)
+        high = F.pmod(mixed - F.pmod(draw(owner, F.lit(step), low, seed=seed), side), side)
+        frame = frame.withColumn(position, F.pmod(current - rotation, size)).withColumn(
+            position, F.when(current < side * side, high * side + low).otherwise(current)
+        )
+    return frame

@@ -3,19 +3,21 @@
 The vectors are clustered into about sqrt(n) cells, and each one is searched only in the cells
 closest to it (an inverted-file index). How many cells that takes depends on the data, so it is
 measured: a sample is searched exactly, and the smallest number that reaches the wanted recall on
-the sample is used for all.
+the sample is used for all. Several cells form a region, and a vector travels once per region.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.functions.randomness import draw
-from recolake.operators.arrow import matrix, matrix_column, unit_rows
+from recolake.operators.arrow import lengths, matrix, matrix_column, unit_rows
 from recolake.operators.blocks import blocks_needed
 from recolake.operators.frames import small_frame
 from recolake.operators.matching import (
@@ -29,11 +31,10 @@ from recolake.operators.matching import (
     score_tiles,
 )
 from recolake.operators.ranking import top_per_group
-from recolake.operators.scorers import cosine
+from recolake.operators.scorers import NO_MATCH, Score, cosine
 from recolake.sources.scratch import materialize
 
-# The centres and the calibration sample are all that is gathered or broadcast; these bound them.
-MAX_CELLS = 16_384
+# Only this sample and the centres, which grow as the root of the rows, are gathered or broadcast.
 CALIBRATION_QUERIES = 256
 CLUSTERING_PASSES = 2
 
@@ -47,7 +48,7 @@ def approximate_matches(vectors: DataFrame, rows: int, limit: int, recall: float
     The result is like that of `best_matches`: every score is a true cosine, and a vector may
     find itself.
     """
-    spark, cell_count = vectors.sparkSession, min(MAX_CELLS, math.isqrt(rows))
+    spark, cell_count = vectors.sparkSession, math.isqrt(rows)
     drawn = vectors.orderBy(draw("id"), "id").limit(cell_count + CALIBRATION_QUERIES).toArrow()
     if not len(drawn):
         return small_frame(spark, [], f"id bigint, {MATCHES}")
@@ -59,7 +60,9 @@ def approximate_matches(vectors: DataFrame, rows: int, limit: int, recall: float
     search = Search(cosine, limit, key="id", row_bytes=4 * starts.shape[1])
     probes = _probes_needed(drawn[-CALIBRATION_QUERIES:], vectors, rows, cells, search, recall)
     assigned = materialize(vectors.withColumn("cells", cells.closest(probes)))
-    return _search_cells(assigned, search, probes)
+    # Larger regions would save few copies, and would need several tiles each.
+    cells_per_tile = len(starts) // search.grid(spark, rows, rows)[1]
+    return _search_regions(assigned, search, probes, max(1, min(probes, cells_per_tile)))
 
 
 class Cells:
@@ -120,32 +123,58 @@ def _probes_needed(
     return int(np.quantile(needed or [1], recall, method="higher"))
 
 
-def _search_cells(assigned: DataFrame, search: Search, probes: int) -> DataFrame:
-    """Search each vector in its cells. A crowded cell is cut into as many tiles as it needs."""
-    spark = assigned.sparkSession
-    visits = assigned.select("id", "vector", F.posexplode("cells").alias("place", "cell"))
-    loads = visits.groupBy("cell").agg(F.count("*"), F.count_if(F.col("place") == 0)).collect()
+def _search_regions(assigned: DataFrame, search: Search, probes: int, span: int) -> DataFrame:
+    """Search each vector in its cells. A crowded region of `span` cells is cut into tiles."""
+
+    def region_of(cell: Column) -> Column:
+        return F.floor(cell / span).cast("int")
+
+    spark, home = assigned.sparkSession, F.col("cells")[0]
+    regions = F.array_distinct(F.transform("cells", region_of))
+    visits = assigned.withColumn("region", F.explode(regions))
+    is_home = F.col("region") == region_of(home)
+    loads = visits.groupBy("region").agg(F.count("*"), F.count_if(is_home)).collect()
+    cores = math.ceil(spark.sparkContext.defaultParallelism / len(loads))
     grids, tiles = [], 0
-    for cell, visitors, residents in sorted(loads):
-        height, width = search.grid(spark, visitors, residents)
-        grids.append((cell, tiles, height, width))
+    for region, visitors, residents in sorted(loads):
+        height, width = search.grid(spark, visitors, residents, cores)
+        grids.append((region, tiles, height, width))
         tiles += height * width
     layout = F.broadcast(
-        small_frame(spark, grids, "cell int, first_tile int, query_blocks int, corpus_blocks int")
+        small_frame(spark, grids, "region int, first_tile int, query_blocks int, corpus_blocks int")
     )
     # Of many copies of one vector, only those with the smallest ids can be in any list.
     residents = top_per_group(
-        assigned.select("id", "vector", F.col("cells")[0].alias("cell")),
+        assigned.select("id", "vector", home.alias("cell"), region_of(home).alias("region")),
         ["cell", F.xxhash64("vector")],
         ["id"],
         search.limit,
         "copy",
     )
+    cells_here = F.filter("cells", lambda cell: region_of(cell) == F.col("region"))
     visit_bytes = search.row_bytes + MATCH_BYTES * search.limit
     partial = score_tiles(
-        visits.join(layout, "cell").drop("cell", "place"),
-        residents.join(layout, "cell").drop("cell", "copy"),
-        search,
+        visits.withColumn("cells", cells_here).join(layout, "region").drop("region"),
+        residents.join(layout, "region").drop("region", "copy"),
+        replace(search, scorer=_cosine_in_cells),
         blocks_needed(spark, sum(visitors for _, visitors, _ in loads), visit_bytes),
     )
-    return merge_matches(partial, search, probes * max(width for *_, width in grids))
+    return merge_matches(partial, search, min(probes, len(grids)) * max(w for *_, w in grids))
+
+
+def _cosine_in_cells(corpus: pa.Table) -> Score:
+    """Scores a query against the rows whose `cell` is among its `cells`, and no others."""
+    vectors, homes = unit_rows(matrix(corpus["vector"])), corpus["cell"].to_numpy()
+    members = {cell: np.flatnonzero(homes == cell) for cell in np.unique(homes)}
+    contents = {cell: vectors[columns].T for cell, columns in members.items()}
+
+    def score(queries: pa.Table) -> np.ndarray:
+        asking, cells = unit_rows(matrix(queries["vector"])), pc.list_flatten(queries["cells"])
+        cells, owners = np.asarray(cells), np.repeat(range(len(queries)), lengths(queries["cells"]))
+        scores = np.full((len(queries), len(corpus)), NO_MATCH)
+        for cell in members.keys() & set(cells):
+            rows = owners[cells == cell]
+            scores[np.ix_(rows, members[cell])] = asking[rows] @ contents[cell]
+        return scores
+
+    return score

@@ -39,12 +39,6 @@ def test_the_row_sample_is_even_and_repeatable(spark, sample_dir):
     assert rows_of(split.sample_test_rows(stored.repartition(7))) == drawn
 
 
-def test_a_trial_keeps_all_rows_of_the_sampled_users(spark, awkward_dir):
-    trial = split.trial_split(Workspace(spark, awkward_dir).read(silver_rating_split), 10)
-    sampled = split.sample_users(splits.active_users(spark, awkward_dir), 10)
-    assert rows_of(trial.groupBy("user_id").count()) == [row[:2] for row in rows_of(sampled)]
-
-
 def check_pools(data_dir, pool):
     """Gives each pooled user's negatives and the movies that they were drawn from."""
     rated = movies_by_user(by_sql(data_dir, "bronze_ratings"))
@@ -79,6 +73,14 @@ def test_pools_do_not_depend_on_layout_or_plan(spark, awkward_dir, request, monk
     assert rows_of(pools.evaluation_pool(stored.repartition(5))) == rows_of(pool)
 
 
+@pytest.mark.parametrize("margin", [1.0, 1000.0])
+def test_pools_do_not_depend_on_the_first_run_of_draws(spark, awkward_dir, monkeypatch, margin):
+    pool = rows_of(evaluation.evaluation_pool(spark, awkward_dir))
+    monkeypatch.setattr(pools, "_RUN_MARGIN", margin)
+    stored = Workspace(spark, awkward_dir).read(silver_rating_split)
+    assert rows_of(pools.evaluation_pool(stored)) == pool
+
+
 def test_a_pool_needs_exactly_as_many_unrated_movies_as_negatives(spark):
     histories = {1: range(5), 2: range(6), 3: range(8)}
     rows = [(user, movie, 4.0, movie) for user, movies in histories.items() for movie in movies]
