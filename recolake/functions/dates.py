@@ -14,6 +14,12 @@ def utc_date(seconds: Column) -> Column:
     return F.when(seconds.between(0, LAST_SECOND_OF_9999), F.date_from_unix_date(days))
 
 
+def period_start(time: Column | str, seconds: int) -> Column:
+    """A UTC time without a zone as seconds since 1970, rounded down to a multiple of `seconds`."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return F.call_function("div", micros - F.pmod(micros, seconds * 10**6), F.lit(10**6))
+
+
 def year_of_iso_date(text: Column) -> Column:
     """The year of a real date written exactly as YYYY-MM-DD, else null."""
     return F.when(text.rlike(ISO_DATE), F.year(text.try_cast("date")))

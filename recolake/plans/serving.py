@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recolake.functions.arrays import literal_array
 from recolake.functions.genres import genre_text
-from recolake.operators.frames import one_row, unpack
+from recolake.operators.frames import one_row, small_frame, unpack
 from recolake.operators.joins import join_details, join_lookup, restrict
 from recolake.operators.ranking import number_rows, top_per_group
 from recolake.operators.sizing import store_if_large
@@ -22,16 +23,39 @@ MIN_LENGTH, DEFAULT_LENGTH, MAX_LENGTH = 5, 10, 20
 # On demand the model ranks so many movies per place, and at least so many, before the rated go.
 CANDIDATES_PER_PLACE, MIN_CANDIDATES = 6, 100
 
+LIKED_CLASS_GROWTH = 32
 HISTORY_LENGTH = 10
 SHOWN_DECIMALS = 4
 SHOWN_CHARACTERS = 240
 
 
-def requests_of(requests: DataFrame, mode: str) -> DataFrame:
-    """The requests of one mode, with the `length` of the list that each gets."""
+def with_length(requests: DataFrame) -> DataFrame:
+    """Add the `length` of the list that each request gets."""
     wanted = F.coalesce("top_k", F.lit(DEFAULT_LENGTH))
     length = F.least(F.greatest(wanted, F.lit(MIN_LENGTH)), F.lit(MAX_LENGTH))
-    return requests.where(F.col("serve_mode") == mode).withColumn("length", length)
+    return requests.withColumn("length", length)
+
+
+def list_length(top_k: int | None) -> int:
+    """`with_length` for a single request."""
+    return DEFAULT_LENGTH if top_k is None else min(max(top_k, MIN_LENGTH), MAX_LENGTH)
+
+
+def requests_of(requests: DataFrame, mode: str) -> DataFrame:
+    """The requests of one mode, `with_length`."""
+    return with_length(requests.where(F.col("serve_mode") == mode))
+
+
+def liked_classes(most_liked: int) -> list[tuple[int, int]]:
+    """Ranges of the number of liked movies, up to the most that any request has.
+
+    Each liked movie may take a place in a list, so it deepens the search. Requests are searched by
+    class, so that a few with huge lists do not deepen the search of all others.
+    """
+    classes = [(0, min(most_liked, LIKED_CLASS_GROWTH))]
+    while (reached := classes[-1][1]) < most_liked:
+        classes.append((reached + 1, min(most_liked, reached * LIKED_CLASS_GROWTH)))
+    return classes
 
 
 def movie_cards(movies: DataFrame) -> DataFrame:
@@ -96,6 +120,21 @@ def answer_from_model(requests: DataFrame, model: FactorModel, ratings: DataFram
     )
 
 
+def answer_one_user(
+    user_id: int, length: int, model: FactorModel, own_ratings: DataFrame
+) -> DataFrame:
+    """`answer_from_model` for one user and their ratings, without a shuffle or a write."""
+    ranked = model.top_movies_of(user_id, max(CANDIDATES_PER_PLACE * length, MIN_CANDIDATES))
+    is_ranked = F.array_contains(literal_array([m for m, _ in ranked], "bigint"), F.col("movie_id"))
+    rated = {row.movie_id for row in own_ratings.where(is_ranked).select("movie_id").collect()}
+    offers = [offer for offer in ranked if offer[0] not in rated][:length]
+    return small_frame(
+        own_ratings.sparkSession,
+        [(movie, user_id, rank, rating) for rank, (movie, rating) in enumerate(offers, 1)],
+        "movie_id bigint, user_id bigint, rec_rank int, predicted_rating double",
+    ).withColumn("predicted_rating", F.round("predicted_rating", SHOWN_DECIMALS))
+
+
 def user_history(ratings: DataFrame, movies: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """Each user's most recent ratings with movie details."""
     order = [F.desc_nulls_last("rated_at"), "movie_id"]

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators.frames import stack
 from recolake.plans import serving
+from recolake.plans.live_popularity import LiveColdStart, popularity_history
 from recolake.recommender import Recommender
 from recolake.stages.bronze import bronze_movies, bronze_ratings
 from recolake.stages.gold import gold_als_model, gold_hybrid_recommendations
+from recolake.stages.updates import current_links
 from recolake.stages.workspace import Stage, Workspace
 
 
@@ -28,6 +30,15 @@ def serve_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return Recommender(workspace.lake).answer_cold_start(workspace.raw["serving_requests"])
 
 
+def serve_from_live_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each new visitor from the popularity of the last five-minute refresh before then."""
+    workspace = Workspace(spark, data_dir)
+    ratings, movies = workspace.read_all(bronze_ratings, bronze_movies)
+    feed, mapping = workspace.raw["rating_feed"], current_links(workspace, movies)
+    history = popularity_history(ratings, feed, mapping)
+    return LiveColdStart(history, movies).answer(workspace.raw["serving_requests"])
+
+
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most recent ratings with movie details."""
     return serving.user_history(*Workspace(spark, data_dir).read_all(bronze_ratings, bronze_movies))

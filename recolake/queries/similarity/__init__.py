@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.plans import neighbours
+from recolake.plans.index_search import search_by_likes
+from recolake.sources.scratch import materialize
 from recolake.stages import gold, silver
 from recolake.stages.workspace import Workspace
 
@@ -32,4 +34,15 @@ def synopsis_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty 'more like this' movies for every movie, from its synopsis and genre neighbours."""
     workspace = Workspace(spark, data_dir)
-    return neighbours.similar_movies(gold.stored_neighbours(workspace), workspace.settings.blend)
+    index, settings = workspace.read(gold.gold_vector_index), workspace.settings
+    lists = neighbours.packed_lists(index, settings.neighbours, settings.synopsis_recall)
+    close = neighbours.NeighbourLists(index, materialize(lists), settings.neighbours)
+    return neighbours.similar_movies(close, settings.blend)
+
+
+def search_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the movies nearest to the sum of those it likes, by synopsis and genre."""
+    workspace = Workspace(spark, data_dir)
+    return search_by_likes(
+        workspace.raw["serving_requests"], workspace.read(gold.gold_vector_index)
+    )
