@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.errors import RecolakeError
-from recolake.plans.ratings import catalog_links
+from recolake.plans.index_search import DIMENSIONS
 from recolake.plans.serving import popular_movies
 from recolake.queries import all_queries
 from recolake.recommender import Recommender
 from recolake.session import build_session, session_settings
 from recolake.sources.lake import Lake
-from recolake.stages import bronze, gold, updates, whole_lake
+from recolake.stages import bronze, exports, gold, updates, whole_lake
 from recolake.stages.workspace import LAKE_SETTING, Workspace
 from recolake.streaming import answers, landed, monthly, ratings
 from recolake.streaming.runs import watch
@@ -95,7 +95,13 @@ def parser() -> argparse.ArgumentParser:
     welcome.add_argument("--genre", action="append", default=[])
     welcome.add_argument("--liked", action="append", default=[], type=int, metavar="MOVIE_ID")
     welcome.add_argument("--top-k", type=int)
+    alike = command("more-like", _more_like, "lake")
+    alike.add_argument("movie", type=int, metavar="MOVIE_ID")
+    alike.add_argument("--by", choices=DIMENSIONS, default="synopsis")
+    alike.add_argument("--top-k", type=int, default=10)
 
+    command("refresh", _refresh, "data", "lake")
+    command("export", _export, "lake").add_argument("--to", required=True, help="the export folder")
     command("merge-feed", _merge_feed, "data", "lake")
     command("upsert-index", _upsert_index, "data", "lake")
     stream("stream-ratings", _stream_ratings, "data", "inbox")
@@ -142,6 +148,23 @@ def _cold_start(spark: SparkSession, options: Options) -> DataFrame:
     return recommender.cold_start(options.genre, options.liked, options.top_k)
 
 
+def _more_like(spark: SparkSession, options: Options) -> DataFrame:
+    """Search the vector index for the movies nearest to one."""
+    recommender = Recommender(Lake(spark, options.lake))
+    return recommender.more_like(options.movie, options.by, options.top_k)
+
+
+def _refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Take delivered files and the rating feed into a built lake, and rebuild what follows."""
+    return whole_lake.refresh_lake(Workspace(spark, options.data))
+
+
+def _export(spark: SparkSession, options: Options) -> DataFrame:
+    """Export the current tables and the model in forms that any Spark job can load by path."""
+    exports.export(Lake(spark, options.lake), options.to)
+    return exports.describe_export(spark, options.to)
+
+
 def _merge_feed(spark: SparkSession, options: Options) -> DataFrame:
     """Upsert the rating feed into the bronze ratings."""
     workspace = Workspace(spark, options.data)
@@ -160,7 +183,7 @@ def _stream_ratings(spark: SparkSession, options: Options) -> None:
     """Keep the bronze ratings, movie popularity and user profiles current."""
     workspace = Workspace(spark, options.data)
     movies, _ = workspace.read_all(bronze.bronze_movies, bronze.bronze_ratings)
-    mapping, lake = catalog_links(workspace.raw["links"], movies), workspace.lake
+    mapping, lake = updates.current_links(workspace, movies), workspace.lake
     feed = watch(spark, options.inbox, "rating_feed", options.files_per_batch)
     ratings.keep_ratings_current(feed, mapping, lake, every=options.every).awaitTermination()
 

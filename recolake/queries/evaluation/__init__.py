@@ -29,6 +29,11 @@ def evaluate_candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     return Workspace(spark, data_dir).rebuild(evaluate.evaluate_candidate_coverage)
 
 
+def backtest_serving_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record how many of the movies that users went on to like each serving mode had listed."""
+    return Workspace(spark, data_dir).rebuild(evaluate.evaluate_serving_modes)
+
+
 def baseline_sampled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit@K, NDCG@20 and the retrieval rates of the baseline hybrid lists."""
     workspace = Workspace(spark, data_dir)

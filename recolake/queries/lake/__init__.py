@@ -1,10 +1,12 @@
-"""Build the whole lake, and read back what its stages recorded."""
+"""Build, refresh and export the whole lake, and read back what its stages recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.sources.lake import Lake
-from recolake.stages.whole_lake import EVALUATIONS, PRODUCTS, build_lake, recorded_metrics
-from recolake.stages.workspace import LAKE_SETTING, Workspace
+from recolake.stages import exports, whole_lake
+from recolake.stages.updates import merge_feed
+from recolake.stages.whole_lake import EVALUATIONS, PRODUCTS
+from recolake.stages.workspace import LAKE_SETTING, Stage, Workspace, in_dependency_order
 
 
 def build_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +16,31 @@ def build_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped run. Without that setting, everything is built in a new scratch lake.
     """
     lake = Lake(spark, spark.conf.get(LAKE_SETTING, None))
-    return build_lake(Workspace(spark, data_dir, lake))
+    return whole_lake.build_lake(Workspace(spark, data_dir, lake))
+
+
+def refresh_whole_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take later movies, links and ratings into a branch of the lake; give its new hybrid lists."""
+    return whole_lake.refresh_lake(_built_branch(spark, data_dir, "refresh"))
+
+
+def export_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a branch of the lake before and after merging the feed, and measure what is there."""
+    workspace = _built_branch(spark, data_dir, "export")
+    folder = (workspace.lake.root / "export").uri
+    exports.export(workspace.lake, folder)
+    merge_feed(workspace)
+    exports.export(workspace.lake, folder)
+    return exports.describe_export(spark, folder)
 
 
 def lake_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the lake anew, and list every product's counts and metrics, with their grades."""
     workspace = Workspace(spark, data_dir)
     workspace.build(PRODUCTS, redo=EVALUATIONS)
-    return recorded_metrics(workspace.lake, [each.name for each in PRODUCTS])
+    return whole_lake.recorded_metrics(workspace.lake, [each.name for each in PRODUCTS])
+
+
+def _built_branch(spark: SparkSession, data_dir: str, purpose: str) -> Workspace:
+    stages = [each for each in in_dependency_order(PRODUCTS) if isinstance(each, Stage)]
+    return Workspace(spark, data_dir, Workspace(spark, data_dir).side_lake(purpose, *stages))

@@ -1,13 +1,21 @@
 """Build the lake from end to end, and report on what it holds."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from recolake.operators.frames import small_frame
+from recolake.operators.frames import small_frame, union_all
 from recolake.plans.evaluation import grade
-from recolake.sources.lake import Lake
+from recolake.plans.hybrid import SCORES
+from recolake.plans.ratings import RATING_KEY
+from recolake.plans.split import active_users
+from recolake.sources.csv_files import LINKS, RATINGS, Layout
+from recolake.sources.lake import LATER_LINKS, LATER_RATINGS, Lake
+from recolake.sources.raw import SCHEMAS
 from recolake.stages import baseline, bronze, evaluate, gold, silver
+from recolake.stages.updates import take_in, take_in_movies
 from recolake.stages.workspace import Stage, Workspace, in_dependency_order
 
 EVALUATIONS = (
@@ -33,6 +41,9 @@ STAGES = {
     for each in in_dependency_order([*PRODUCTS, baseline.baseline_hybrid_recommendations])
     if isinstance(each, Stage)
 }
+RECORDED = (*STAGES, evaluate.evaluate_serving_modes.name)
+
+ARRIVING_INPUTS = ("csv_files", "rating_feed")
 
 
 def build_lake(workspace: Workspace, names: Iterable[str] = (), redo: bool = False) -> DataFrame:
@@ -50,7 +61,43 @@ def build_lake(workspace: Workspace, names: Iterable[str] = (), redo: bool = Fal
     return small_frame(workspace.spark, rows, "stage string, layer string, row_count bigint")
 
 
-def recorded_metrics(lake: Lake, names: Iterable[str] = STAGES) -> DataFrame:
+def refresh_lake(workspace: Workspace) -> DataFrame:
+    """Take the delivered files and the rating feed into a built lake, and rebuild what follows.
+
+    Old ratings are judged anew against the corrected catalog and links. Like `build_lake`, this
+    resumes after a stop, and the same arrivals change nothing a second time. Gives the new hybrid
+    lists, with each user's number of ratings and each movie's rank before these arrivals.
+    """
+    lake, raw = workspace.lake, workspace.raw
+    lists, source = lake["gold_hybrid_recommendations"], workspace.fingerprint(*ARRIVING_INPUTS)
+
+    def delivered(layout: Layout) -> DataFrame:
+        return layout.typed(workspace.delivered_records(layout)).drop("file_id")
+
+    def arrived_ratings() -> DataFrame:
+        parts = [small_frame(lake.spark, [], SCHEMAS["ratings"])]
+        parts += [delivered(RATINGS)] if "csv_files" in raw else []
+        parts += [raw["rating_feed"]] if "rating_feed" in raw else []
+        return union_all(parts).select(*RATINGS.columns)
+
+    take_in(lake[LATER_RATINGS], arrived_ratings, source, lists_before=lists.current().number)
+    if "csv_files" in raw:
+        take_in(lake[LATER_LINKS], partial(delivered, LINKS), workspace.fingerprint("csv_files"))
+        take_in_movies(workspace)
+    workspace.build(PRODUCTS)
+
+    before = lists.read(lists.version(lake[LATER_RATINGS].current().marks["lists_before"]))
+    earlier = before.select(*RATING_KEY, F.col("rec_rank").alias("previous_rank"))
+    counts = active_users(lake["bronze_ratings"].read())
+    return (
+        lists.read()
+        .join(counts, "user_id")
+        .join(earlier, RATING_KEY, "left")
+        .select("user_id", "rec_rank", "movie_id", *SCORES, "interaction_count", "previous_rank")
+    )
+
+
+def recorded_metrics(lake: Lake, names: Iterable[str] = RECORDED) -> DataFrame:
     """Every count and metric recorded with the current version of each stored stage."""
     versions = {name: lake[name].latest() for name in names}
     rows = [

@@ -1,19 +1,29 @@
 """Serving from the saved model and the stored lists, for all requests and for one visitor."""
 
+import math
 import random
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from recolake.queries import exploration, serving
+from recolake.errors import BadVector
+from recolake.plans import live_popularity
+from recolake.plans.als import FactorModel
+from recolake.plans.backtest import backtest, later_likes
+from recolake.plans.cold_start import ColdStart, by_popularity
+from recolake.plans.serving import popular_movies
+from recolake.queries import evaluation, exploration, serving
 from recolake.recommender import Recommender
-from recolake.stages import bronze, gold
-from recolake.stages.updates import apply_deliveries
+from recolake.stages import bronze, gold, silver
+from recolake.stages.updates import apply_deliveries, merge_feed
 from recolake.stages.workspace import Workspace
+from recolake.streaming.ratings import MOVIE_POPULARITY
 from tests import brute_force
 from tests.brute_force import grouped, movies_by_user
-from tests.made_up import LARGEST, START, movie
-from tests.support import assert_same_rows, by_sql, rows_of, write_tables
+from tests.made_up import LARGEST, START, genre_text, movie
+from tests.support import assert_same_rows, by_sql, input_frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +99,147 @@ def test_one_visitor_gets_what_the_batch_gives(spark, workspace, awkward_dir):
     assert rows_of(recommender.history(3)) == rows_of(everyone.where("user_id = 3"))
 
 
+def test_serving_one_visitor_takes_few_jobs_and_writes_nothing(spark, workspace, monkeypatch):
+    recommender, context = Recommender(workspace.lake), spark.sparkContext
+    recommender.cold_start()
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    calls = [
+        (lambda: recommender.hybrid(3), 2),
+        (lambda: recommender.on_demand(3), 4),
+        (lambda: recommender.cold_start(["War"], [3]), 6),
+        (lambda: recommender.more_like(175), 2),
+    ]
+    for number, (call, most_jobs) in enumerate(calls):
+        context.setJobGroup(f"one visitor {number}", "")
+        assert call().collect()
+        assert len(context.statusTracker().getJobIdsForGroup(f"one visitor {number}")) <= most_jobs
+
+
+def test_popularity_follows_the_stored_ratings(workspace):
+    branch = workspace.branch(bronze.bronze_movies, bronze.bronze_ratings)
+    recommender = Recommender(branch.lake)
+    before = recommender.cold_start().collect()
+    merged = popular_movies(merge_feed(branch), branch.lake["bronze_movies"].read())
+    expected = merged.orderBy(*by_popularity()).select("movie_id", "popularity_score").take(10)
+    after = recommender.cold_start()
+    assert before != after.collect()
+    assert after.select("movie_id", "popularity_score").collect() == expected
+    MOVIE_POPULARITY.refresh(branch.lake)
+    assert Recommender(branch.lake).cold_start().collect() == after.collect()
+
+
+def test_a_huge_liked_list_does_not_deepen_the_search_of_others(
+    spark, workspace, awkward_dir, monkeypatch
+):
+    depths, contenders = [], ColdStart._contenders
+
+    def noting(cold_start, bars, depth):
+        depths.append(depth)
+        return contenders(cold_start, bars, depth)
+
+    monkeypatch.setattr(ColdStart, "_contenders", noting)
+    serving.serve_cold_start(spark, awkward_dir)
+    popular = set(by_sql(awkward_dir, "popular_movies")["movie_id"].to_pylist())
+    liked = [
+        popular.intersection(row["liked_ids"] or [])
+        for row, _ in requests_of(workspace, "cold_start")
+    ]
+    assert depths == [20 + 32, 20 + max(map(len, liked))]
+
+
+@pytest.mark.parametrize("space", ["synopsis", "genre"])
+def test_one_movie_gets_the_start_of_its_neighbour_list(workspace, awkward_dir, space):
+    lists = grouped(
+        by_sql(awkward_dir, f"{space}_neighbours").sort_by("neighbour_rank"), "movie_id"
+    )
+    for seed in [*sorted(lists)[:3], 9999]:
+        others = [row for row in lists[seed] if row["neighbour_id"] != seed][:40]
+        expected = [(row["neighbour_id"], pytest.approx(row["similarity"])) for row in others]
+        found = Recommender(workspace.lake).more_like(seed, space, 40).collect()
+        assert [(row.movie_id, row.similarity) for row in found] == expected
+
+
+def test_a_callers_own_vector_must_fit_a_space(workspace):
+    recommender = Recommender(workspace.lake)
+    assert recommender.nearest([1] * 384, 7).count() == 7
+    assert recommender.nearest([1] * 1000, 7).count() == 7
+    assert recommender.nearest([0.0] * 384).isEmpty()
+    for vector in ([1.0] * 383, [float("nan")] * 384):
+        with pytest.raises(BadVector):
+            recommender.nearest(vector)
+
+
+def test_live_answers_follow_each_refresh_in_many_epochs(spark, tmp_path, monkeypatch):
+    # Many movies share their genres, so that most versions are ruled out before the search.
+    rng, movies = random.Random(0), range(300)
+    times = [
+        START + timedelta(seconds=300 * n + shift) for n in range(12) for shift in (-0.5, 0, 1)
+    ]
+
+    def rating(top_movie):
+        return rng.randrange(40), rng.randrange(top_movie), rng.randint(1, 10) / 2, rng.randrange(5)
+
+    data_dir = write_tables(
+        tmp_path,
+        movies_metadata=[movie(n, genres=genre_text(["War"] * (n % 30 == 0))) for n in movies],
+        links=[(n, None, str(n)) for n in movies],
+        ratings=[rating(280) for _ in range(2000)],
+        rating_feed=[(n, *rating(300), rng.choice(times)) for n in range(600)],
+        serving_requests=[
+            (
+                n,
+                rng.choice(times),
+                "cold_start",
+                None,
+                20,
+                ["War"] * (n % 2),
+                rng.sample(movies, n % 4),
+            )
+            for n in range(90)
+        ],
+    )
+    monkeypatch.setattr(live_popularity, "EPOCH_REQUESTS", 20)
+    answers = serving.serve_from_live_popularity(spark, data_dir)
+    assert_same_rows(answers, by_sql(data_dir, "serve_from_live_popularity"))
+
+
+def test_the_backtest_judges_the_lists_that_users_would_get(spark, workspace, awkward_dir):
+    seeds = grouped(by_sql(awkward_dir, "seed_movies").sort_by("seed_rank"), "user_id")
+    new = grouped(by_sql(awkward_dir, "merge_rating_feed"), "change_kind")["inserted"]
+    liked = {
+        (r["user_id"], r["movie_id"]) for r in new if r["rating"] >= 3 and r["user_id"] in seeds
+    }
+    users, recommender, expected = {user for user, _ in liked}, Recommender(workspace.lake), []
+    for mode, answer in [
+        ("als_model", recommender.answer_on_demand),
+        ("cold_start", recommender.answer_cold_start),
+        ("hybrid", recommender.answer_hybrid),
+    ]:
+        asked = [
+            (u, START, mode, u, 20, [], [row["movie_id"] for row in seeds[u][:5]]) for u in users
+        ]
+        rows = answer(input_frame(spark, "serving_requests", asked)).collect()
+        hits = [row for row in rows if (row.request_id, row.movie_id) in liked]
+        rates = [sum(hit.rec_rank <= k for hit in hits) / len(liked) for k in (5, 10, 20)]
+        gain = pytest.approx(sum(1 / math.log2(hit.rec_rank + 1) for hit in hits) / len(liked))
+        reached, listed = {hit.request_id for hit in hits}, {row.movie_id for row in rows}
+        expected.append(
+            (mode, len(liked), len(users), *rates, gain, len(reached) / len(users), len(listed))
+        )
+    assert rows_of(evaluation.backtest_serving_modes(spark, awkward_dir)) == expected
+    recorded = workspace.lake["evaluate_serving_modes"].current().metrics
+    assert recorded["hybrid_hit_at_20"] == rates[-1] > 0
+
+
+def test_a_backtest_without_positives_gives_zeros(spark, workspace):
+    tables = workspace.read_all(
+        bronze.bronze_movies, bronze.bronze_ratings, silver.silver_rating_split
+    )
+    factors, lists = workspace.read_all(gold.gold_als_model, gold.gold_hybrid_recommendations)
+    judged = backtest(later_likes(tables[1], tables[1]), *tables, FactorModel(factors), lists)
+    assert rows_of(judged.drop("serve_mode")) == [(0,) * 8] * 3
+
+
 def test_liked_movies_move_the_bar_for_movies_without_a_preferred_genre(spark, tmp_path):
     # Every movie has its own rating count and no genre, and the more rated ones are liked less.
     rng, movies = random.Random(0), range(1, 72)
