@@ -26,6 +26,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return join_salted(facts, lookup, key, how)
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`join_lookup` for a lookup that grows with the facts, and so is not worth measuring."""
     facts, lookup = _salted(facts, lookup, key, hot_keys(facts, key), "_salt")
     return facts.join(lookup.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
