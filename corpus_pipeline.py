@@ -31,7 +31,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies or of texts without words."""
+    """Keep one row, with the smallest id, of each group of near copies or of wordless texts."""
     return drop_near_duplicates(docs)
 
 

@@ -122,7 +122,9 @@ class LineIndex:
             shards *= 2
         shard = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint") % shards
         keys = stored.frame.select(shard.alias("shard"), "key", "was", common.alias("now"))
-        filters = _updated(self.filters.where(F.lit(shards == self.shards)), keys.where("was OR now"))
+        filters = _updated(
+            self.filters.where(F.lit(shards == self.shards)), keys.where("was OR now")
+        )
         counts = stored.frame.where("documents > 0").drop("was")
         return replace(self, counts=counts, filters=materialize(filters), shards=shards)
 

@@ -106,7 +106,7 @@ def _matches(rule: Rule) -> Column:
 def _spans(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add up the lengths to find each match's place, and list the valid ones per document."""
     listed = matches.select("doc", "rule", F.posexplode("matches").alias("place", "match"))
-    rows = listed.repartition("doc").distinct().select("doc", "rule", "place", "match.*")
+    rows = listed.distinct().select("doc", "rule", "place", "match.*")
     in_order = Window.partitionBy("doc", "rule").orderBy("place")
     placed = rows.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
     start = F.col("end") - F.col("length")

@@ -58,7 +58,9 @@ def trigram_postings(docs: DataFrame, only: Iterable[str] | None = None) -> Data
     """
 
     def slices(text: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)), F.lit(SLICE_TRIGRAMS))
+        starts = F.sequence(
+            F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)), F.lit(SLICE_TRIGRAMS)
+        )
         return F.transform(starts, lambda start: F.substring(text, start, SLICE_TRIGRAMS + 2))
 
     folded = F.lower(whole_text()).cast("binary")

@@ -32,7 +32,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 
 _FILES = "name string, records bigint, bytes bigint"
-_RECORDS = "archive string, offset bigint, headers map<string, string>, payload binary, error string"
+_RECORDS = (
+    "archive string, offset bigint, headers map<string, string>, payload binary, error string"
+)
 
 
 def write_archives(
