@@ -1,24 +1,26 @@
 """Encode texts with a byte-level BPE vocabulary, and decode token ids again.
 
-The tokenizers library applies the file's rules for normalising text and finding words, so that
-its Unicode tables decide. Merging and decoding happen here. Nothing is shuffled.
+Outside the Latin alphabet, the tokenizers library applies the file's rules for normalising text
+and finding words, so that its Unicode tables decide. Nothing is shuffled.
 """
 
-import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from recolake.errors import BadSettings
 from recolake.llm import ragged
@@ -27,38 +29,68 @@ from recolake.operators.arrow import lengths
 
 # A word with the white space before it. No token reaches across the edge of such a chunk.
 CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-# Each task remembers the ids of this many chunks and words, if they are short.
-REMEMBERED = 200_000
-SHORT = 64
+# Chunks of characters on which all Unicode versions agree, and that never combine.
+LATIN_CHUNK = re.compile(r"[ \n]?[!-~\xa1-\u024f]+")
+LATIN_CODES = range(0x250)
+# The words of a byte-level tokenizer that states no pattern of its own.
+DEFAULT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Each task remembers the ids of chunks, and of words, up to this many characters in all.
+REMEMBERED_CHARACTERS = 6_000_000
 DECODED_ROWS = 256
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+# For each left symbol, the rank and result of merging it with a right one.
+Merges = Sequence[Mapping[int, tuple[int, int]]]
+# Marks the ends of a word and the symbols that were merged away. It has no merges.
+GAP = -1
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply `merges` (pair -> rank, result), lowest rank first and leftmost among equals.
+    """Apply the merges, lowest rank first and leftmost among equals.
 
     The symbols form a doubly linked list, and a heap holds the possible merges. An entry whose
     pair has changed since it was queued is skipped, so a word of n symbols costs O(n log n).
     """
-    symbols = [None, *symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    possible = enumerate(map(merges.get, zip(symbols, symbols[1:])))
-    queue = [(merge[0], left) for left, merge in possible if merge]
-    heapq.heapify(queue)
+    size, symbols = len(symbols), [GAP, *symbols, GAP]
+    before, after = [*range(-1, size + 1)], [*range(1, size + 3)]
+    queue = [
+        (merge, at) for at in range(1, size) if (merge := merges[symbols[at]].get(symbols[at + 1]))
+    ]
+    heapify(queue)
     while queue:
-        rank, left = heapq.heappop(queue)
+        merge, left = heappop(queue)
         right = after[left]
-        merge = merges.get((symbols[left], symbols[right]))
-        if not merge or merge[0] != rank:
+        if merges[symbols[left]].get(symbols[right]) is not merge:
             continue
-        symbols[left], symbols[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for start in (before[left], left):
-            if merge := merges.get((symbols[start], symbols[after[start]])):
-                heapq.heappush(queue, (merge[0], start))
-    return [symbol for symbol in symbols if symbol is not None]
+        previous, merged, following = before[left], merge[1], after[right]
+        symbols[left], symbols[right] = merged, GAP
+        after[left], before[following] = following, left
+        if merge := merges[symbols[previous]].get(merged):
+            heappush(queue, (merge, previous))
+        if merge := merges[merged].get(symbols[following]):
+            heappush(queue, (merge, left))
+    return [symbol for symbol in symbols if symbol != GAP]
+
+
+def merge_table(ranked: Iterable[tuple[int, int, int]], symbols: int) -> Merges:
+    """The merges of symbols numbered from 0, given in order of rank as left, right and result."""
+    merges = [{} for _ in range(symbols + 1)]
+    for rank, (left, right, result) in enumerate(ranked):
+        merges[left][right] = rank, result
+    return merges
+
+
+class Remembered(dict):
+    """The results of a function of texts, worked out on first use. It starts anew when full."""
+
+    def __init__(self, work: Callable[[str], bytes]):
+        self._work, self._characters = work, 0
+
+    def __missing__(self, text: str) -> bytes:
+        if self._characters > REMEMBERED_CHARACTERS:
+            self.clear()
+            self._characters = 0
+        self._characters += len(text)
+        return self.setdefault(text, self._work(text))
 
 
 @dataclass(frozen=True)
@@ -72,10 +104,9 @@ class Vocabulary:
         """Read a tokenizer file. One with options that would change the ids is refused."""
         source = Path(path).read_text(encoding="utf-8")
         spec = json.loads(source)
-        model, splitting = spec["model"], spec["pre_tokenizer"] or {}
-        steps = splitting.get("pretokenizers", [splitting])
-        if model["type"] != "BPE" or all(step.get("type") != "ByteLevel" for step in steps):
-            raise BadSettings(f"{path} is not a byte-level BPE tokenizer.")
+        model, steps = spec["model"], _splitting_steps(spec)
+        if model["type"] != "BPE" or not _word_pattern(steps):
+            raise BadSettings(f"{path} is not a byte-level BPE tokenizer with one word pattern.")
         options = ["dropout", "continuing_subword_prefix", "ignore_merges", "add_prefix_space"]
         for option in [*options, "single_word", "lstrip", "rstrip"]:
             if any(part.get(option) for part in [model, *steps, *spec["added_tokens"]]):
@@ -118,30 +149,44 @@ class Vocabulary:
         model = self._spec["model"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        rules = Tokenizer.from_str(json.dumps(self._spec | no_model))
-        normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        find_words = rules.pre_tokenizer.pre_tokenize_str
+        ranked = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        merges = merge_table(ranked, max(ids.values()) + 1)
+        inner, final = ([ids[letter + end] for letter in _byte_letters()] for end in ("", word_end))
+        find_words = self._word_finder()
 
-        @_remembered
+        @Remembered
         def encode_word(word: str) -> bytes:
-            symbols = [ids[each] for each in [*word[:-1], word[-1] + word_end] if each in ids]
+            content = word.encode()
+            symbols = [*map(inner.__getitem__, content[:-1]), final[content[-1]]]
             merged = merge_symbols(symbols, merges)
             return struct.pack(f"<{len(merged)}I", *merged)
 
-        @_remembered
+        @Remembered
         def encode_chunk(chunk: str) -> bytes:
-            return b"".join([encode_word(word) for word, _ in find_words(normalise(chunk))])
+            return b"".join(map(encode_word.__getitem__, find_words(chunk)))
 
-        return encode_chunk
+        return encode_chunk.__getitem__
+
+    def _word_finder(self) -> Callable[[str], list[str]]:
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        normalizer = Tokenizer.from_str(json.dumps(self._spec | no_model)).normalizer
+        normalise = normalizer.normalize_str if normalizer else str
+        pattern = _word_pattern(_splitting_steps(self._spec))
+        any_words = Split(Regex(pattern), "removed", invert=True)
+        latin_words = regex.compile(pattern)
+        normal_latin = [normalise(chr(code)) for code in LATIN_CODES]
+
+        def find_words(chunk: str) -> list[str]:
+            if LATIN_CHUNK.fullmatch(chunk):
+                return latin_words.findall(chunk.translate(normal_latin), concurrent=False)
+            return [word for word, _ in any_words.pre_tokenize_str(normalise(chunk))]
+
+        return find_words
 
     @cached_property
     def _token_bytes(self) -> pa.BinaryArray:
         ids = self._spec["model"]["vocab"] | self._special_ids
-        # Byte-level vocabularies spell visible bytes as themselves and the others from U+0100 on.
-        hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-        to_byte = {0x100 + place: byte for place, byte in enumerate(hidden)}
+        to_byte = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
         tokens = [b""] * (max(ids.values()) + 1)
         for token, number in ids.items():
             if self._spec["decoder"] and token not in self._special_ids:
@@ -188,9 +233,27 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _as_text(map_texts(_texts(docs), both, schema), "decoded")
 
 
-def _remembered(work: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    recall = lru_cache(REMEMBERED)(work)
-    return lambda text: recall(text) if len(text) <= SHORT else work(text)
+def _splitting_steps(spec: dict) -> list[dict]:
+    splitting = spec["pre_tokenizer"] or {}
+    return splitting.get("pretokenizers", [splitting])
+
+
+def _word_pattern(steps: list[dict]) -> str | None:
+    match steps:
+        case [{"type": "ByteLevel", "use_regex": True}]:
+            return DEFAULT_WORDS
+        case [
+            {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": words}},
+            {"type": "ByteLevel", "use_regex": False},
+        ]:
+            return words
+    return None
+
+
+def _byte_letters() -> list[str]:
+    """How vocabularies spell each byte: visible ones as themselves, the others from U+0100 on."""
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    return [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
