@@ -123,57 +123,57 @@ class LiveColdStart:
         """One row per cold-start request and recommended movie, with its figures at the time."""
         asked = self._preferences(requests)
         epochs = Epochs.of(asked)
-        busiest = _most_per_epoch(epochs.of_requests(asked.frame))
-        barred = self._with_bars(asked, epochs, busiest)
-
-        def searched(fewest_liked: int, most_liked: int) -> DataFrame:
-            contenders = write_measured(self._contenders(MAX_LENGTH + most_liked, **barred.metrics))
-            corpus = epochs.of_versions(contenders.frame)
-            row_bytes = max(asked.metrics["row_bytes"], contenders.metrics["row_bytes"])
-            carried = ["length", "refreshed_at"]
-            search = Search(_overlap_then, MAX_LENGTH, "request_id", row_bytes, carried)
-            cores = math.ceil(spark.sparkContext.defaultParallelism / epochs.count)
-            height, width = search.grid(spark, busiest, _most_per_epoch(corpus), cores)
-            grid = {
-                "first_tile": F.col("epoch") * (height * width),
-                "query_blocks": F.lit(height),
-                "corpus_blocks": F.lit(width),
-            }
-            queries = barred.frame.where(F.size("liked").between(fewest_liked, most_liked))
-            tiles = epochs.count * height * width
-            partial = score_tiles(
-                queries.withColumns(grid), corpus.withColumns(grid), search, tiles
-            )
-            return merge_matches(partial, search, width)
-
-        spark, classes = requests.sparkSession, liked_classes(asked.metrics["most_liked"] or 0)
+        asked = asked.reporting(busiest_epoch=_most_per_epoch(epochs.of_requests(asked.frame)))
+        barred = self._with_bars(asked, epochs)
+        classes = liked_classes(asked.metrics["most_liked"] or 0)
+        matches = union_all(self._search(barred, epochs, *liked) for liked in classes)
         figures = self._versions.select("id", "movie_id", "rating_count", "popularity_score")
-        matches = union_all(searched(*liked) for liked in classes)
         return answer_rows(matches, figures).select(*ANSWER_COLUMNS)
 
+    def _search(
+        self, asked: Written, epochs: Epochs, fewest_liked: int, most_liked: int
+    ) -> DataFrame:
+        """The matches of one class of requests. Each epoch has its own grid of tiles."""
+        spark, measured = asked.frame.sparkSession, asked.metrics
+        bars = measured["lowest_bar"] or NEVER, measured["highest_bar"] or 0
+        contenders = write_measured(self._contenders(MAX_LENGTH + most_liked, *bars))
+        corpus = epochs.of_versions(contenders.frame)
+        row_bytes = max(measured["row_bytes"], contenders.metrics["row_bytes"])
+        carried = ["length", "refreshed_at"]
+        search = Search(_overlap_then, MAX_LENGTH, "request_id", row_bytes, carried)
+
+        cores = math.ceil(spark.sparkContext.defaultParallelism / epochs.count)
+        fullest = measured["busiest_epoch"], _most_per_epoch(corpus)
+        height, width = search.grid(spark, *fullest, cores)
+        grid = {
+            "first_tile": F.col("epoch") * (height * width),
+            "query_blocks": F.lit(height),
+            "corpus_blocks": F.lit(width),
+        }
+        in_class = F.size("liked").between(fewest_liked, most_liked)
+        queries, corpus = asked.frame.where(in_class).withColumns(grid), corpus.withColumns(grid)
+        partial = score_tiles(queries, corpus, search, epochs.count * height * width)
+        return merge_matches(partial, search, width)
+
     def _preferences(self, requests: DataFrame) -> Written:
         """The requests' `preferences`, by the version of each liked movie at their moment."""
-        likes = requests_of(requests, "cold_start").select(
+        dated = requests_of(requests, "cold_start").dropna(subset="requested_at")
+        likes = dated.select(
             *("request_id", "length", "genres"),
             period_start("requested_at", REFRESH_SECONDS).alias("refreshed_at"),
             F.explode_outer(as_set("liked_ids")).alias("movie_id"),
-        )
-        # Sorted among a movie's versions, each moment comes after the version that holds then.
-        moments = likes.select("movie_id", F.col("refreshed_at").alias("since")).dropna().distinct()
+        ).withColumn("moment", F.struct("movie_id", F.col("refreshed_at").alias("since")))
+        moments = likes.select("moment", "moment.*").dropna().distinct()
         versions = self._versions.select("*", F.struct("terms", "rating_count").alias("figures"))
+        # Sorted among a movie's versions, each moment comes after the version that holds then.
         in_time = Window.partitionBy("movie_id").orderBy("since", F.isnull("figures"))
         found = (
             union_all([moments, versions])
-            .withColumn("then", F.last("figures", ignorenulls=True).over(in_time))
-            .where(F.isnull("figures") & F.isnotnull("then"))
-            .select(
-                F.struct("movie_id", F.col("since").alias("refreshed_at")).alias("like"), "then.*"
-            )
-        )
-        keyed = likes.dropna(subset="refreshed_at").withColumn(
-            "like", F.struct("movie_id", "refreshed_at")
+            .withColumn("held", F.last("figures", ignorenulls=True).over(in_time))
+            .select("moment", "held.*")
+            .dropna()
         )
-        return preferences(join_lookup(keyed, materialize(found), "like", "left"), "refreshed_at")
+        return preferences(join_lookup(likes, materialize(found), "moment", "left"), "refreshed_at")
 
     def _with_bars(self, asked: Written, epochs: Epochs, busiest: int) -> Written:
         """Add each request's `epoch` and `bar`, from the number of movies per count at its time."""
@@ -193,27 +193,21 @@ class LiveColdStart:
             )
             .where("movies > 0")
         )
-        height = blocks_needed(tally.sparkSession, busiest, asked.metrics["row_bytes"], cores=1)
-        first = F.col("epoch") * height
-        requests = epochs.of_requests(asked.frame)
+        sizes = asked.metrics["busiest_epoch"], asked.metrics["row_bytes"]
+        height = blocks_needed(tally.sparkSession, *sizes, cores=1)
+        first, requests = F.col("epoch") * height, epochs.of_requests(asked.frame)
+        every_block = F.explode(F.sequence(first, first + height - 1))
         barred = apply_to_blocks(
             requests.withColumn(BLOCK, first + block_of("request_id", height)),
-            epochs.of_versions(tally).withColumn(
-                BLOCK, F.explode(F.sequence(first, first + height - 1))
-            ),
+            epochs.of_versions(tally).withColumn(BLOCK, every_block),
             epochs.count * height,
             _add_bars,
-            requests.drop("liked_counts").withColumn(
-                "bar", F.lit(0).cast("bigint")
-            ).schema.toNullable(),
-        )
-        return write_scratch(
-            barred, lowest_bar=F.min(F.nullif("bar", F.lit(0))), highest_bar=F.max("bar")
+            requests.drop("liked_counts").schema.toNullable().add("bar", "long"),
         )
+        bounds = {"lowest_bar": F.min(F.nullif("bar", F.lit(0))), "highest_bar": F.max("bar")}
+        return write_scratch(barred, **bounds).reporting(**asked.metrics)
 
-    def _contenders(
-        self, depth: int, lowest_bar: int | None, highest_bar: int | None, **_
-    ) -> DataFrame:
+    def _contenders(self, depth: int, lowest_bar: int, highest_bar: int) -> DataFrame:
         """The only versions that can be in an answer.
 
         A version is out if `depth` movies with its genres are ahead of it at all times. For one
@@ -228,20 +222,18 @@ class LiveColdStart:
             )
             .where(F.col("since") == ALWAYS)
         )
-        ahead_of = F.when(
-            F.col("fewest") >= (highest_bar or 0), F.lit([False, True])
-        ).otherwise(F.lit([False]))
-        rivals = steady.select("terms", "worst", F.explode(ahead_of).alias("known"))
+        always_clears = F.col("fewest") >= highest_bar
+        rivalled = F.explode(F.array_distinct(F.array(F.lit(False), always_clears)))
+        rivals = steady.select("terms", "worst", rivalled.alias("known"))
         cutoffs = (
             top_per_group(rivals, ["terms", "known"], ["worst"], depth, "place")
             .where(F.col("place") == depth)
             .select(F.struct("terms", "known").alias("kind"), "worst")
         )
-        may_clear = (F.col("rating_count") >= (lowest_bar or NEVER)).alias("known")
+        may_clear = (F.col("rating_count") >= lowest_bar).alias("known")
         kinds = self._versions.withColumn("kind", F.struct("terms", may_clear))
-        kept = join_lookup(kinds, materialize(cutoffs), "kind", "left").where(
-            "worst IS NULL OR id <= worst"
-        )
+        judged = join_lookup(kinds, materialize(cutoffs), "kind", "left")
+        kept = judged.where("worst IS NULL OR id <= worst")
         return with_unit_weights(kept.drop("kind", "worst", "popularity_score"))
 
 

@@ -32,6 +32,7 @@ MOVIE_COLUMNS = tuple(
 
 RECORDS_PER_BATCH = 1024
 
+_RECORDS = "file string, record string"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A quote opens a field only at its start, and inside the field a doubled quote stands for one.
@@ -121,9 +122,7 @@ def _lines(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
         _without_line_end(F.col("value")).alias("record"),
         F.when(F.col("_metadata.file_block_start") == 0, this_file).otherwise(0).alias("start_of"),
     )
-    return lines.mapInArrow(
-        without_headers, "file string, record string"
-    ).where("trim(record) <> ''")
+    return lines.mapInArrow(without_headers, _RECORDS).where(F.trim("record") != "")
 
 
 def _free_text_records(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
@@ -136,7 +135,7 @@ def _free_text_records(reader: DataFrameReader | DataStreamReader, uri: str) ->
             yield pa.record_batch(list(zip(*some)), names=["file", "record"])
 
     listing = reader.format("binaryFile").schema(_LISTING).load(uri)
-    return listing.select("path").mapInArrow(read, "file string, record string")
+    return listing.select("path").mapInArrow(read, _RECORDS)
 
 
 def _records_of(uri: str) -> Iterator[str]:

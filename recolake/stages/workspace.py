@@ -164,9 +164,8 @@ class Workspace:
                     return
                 if self.raw.is_csv(name):
                     folder = f"files-{uuid.uuid4().hex}"
-                    copies = copy_files(
-                        self.raw.location(name), table.location / folder / f"{name}.csv"
-                    )
+                    target = table.location / folder / f"{name}.csv"
+                    copies = copy_files(self.raw.location(name), target)
                     table.overwrite(table.draft(copies), origin=origin, files=folder)
                 else:
                     table.overwrite(table.draft(self.raw[name]), origin=origin)
@@ -184,14 +183,9 @@ class Workspace:
         running: dict[Stage, Future] = {}
         with ThreadPoolExecutor(max(1, len(steps))) as pool:
             for step in steps:
-                if isinstance(step, str):
-                    stamps[step] = Stamp(self._origin(step))
-                    continue
-                if isinstance(step, Arrivals):
-                    arrived = self.lake[step.name].latest()
-                    stamps[step] = Stamp(
-                        arrived.marks.get("taken", _ABSENT) if arrived else _ABSENT
-                    )
+                if not isinstance(step, Stage):
+                    is_input = isinstance(step, str)
+                    stamps[step] = Stamp(self._origin(step) if is_input else self._taken(step))
                     continue
                 sources = [stamps[need].identity for need in step.needs]
                 recipe = _digest(sources, self._settings_for(step))
@@ -246,9 +240,8 @@ class Workspace:
         table, landed = self.lake[f"landing_{need}"], self._landed(need, stamp.identity)
         if landed and "files" not in landed.marks:
             return table.read(landed)
-        raw = RawTables(
-            self.spark, (table.location / landed.marks["files"]).uri
-        ) if landed else self.raw
+        copies = landed and table.location / landed.marks["files"]
+        raw = RawTables(self.spark, copies.uri) if copies else self.raw
         # Stages read an input several times, and text is worth parsing only once.
         return materialize(raw[need]) if raw.is_csv(need) else raw[need]
 
@@ -267,6 +260,10 @@ class Workspace:
             self.raw.require(name)
         return _ABSENT
 
+    def _taken(self, arrivals: Arrivals) -> str:
+        stored = self.lake[arrivals.name].latest()
+        return stored.marks.get("taken", _ABSENT) if stored else _ABSENT
+
     def _settings_for(self, step: Stage) -> dict:
         return {field: getattr(self.settings, field) for field in step.uses}
 

@@ -40,13 +40,14 @@ def stream_of(spark, awkward_dir, tmp_path):
 
 
 @contextmanager
-def stop_after_first(method):
+def stop_after_first(method, folder=""):
     """The stream dies right after a table is changed, before Spark has noted the batch as done."""
     change = getattr(Table, method)
 
-    def change_and_die(*arguments, **marks):
-        change(*arguments, **marks)
-        raise OSError("stopped on purpose")
+    def change_and_die(table, *arguments, **marks):
+        change(table, *arguments, **marks)
+        if table.location.uri.endswith(folder):
+            raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, method, change_and_die)
@@ -57,8 +58,9 @@ def stop_after_first(method):
 def test_ratings_and_summaries_resume_from_between_their_commits(workspace, awkward_dir, stream_of):
     lake, feed = Lake(workspace.spark), stream_of("rating_feed")
     mapping = catalog_links(workspace.raw["links"], workspace.read(bronze.bronze_movies))
-    with stop_after_first("add"):
-        ratings.keep_ratings_current(feed, mapping, lake).awaitTermination()
+    for folder in ("landing/later_ratings", "bronze/ratings"):
+        with stop_after_first("add", folder):
+            ratings.keep_ratings_current(feed, mapping, lake).awaitTermination()
     assert lake["bronze_ratings"].count() and not lake["live_movie_popularity"].count()
     ratings.keep_ratings_current(feed, mapping, lake).awaitTermination()
 
@@ -70,7 +72,7 @@ def test_ratings_and_summaries_resume_from_between_their_commits(workspace, awkw
 
 def test_a_stopped_query_resumes_in_a_named_lake(spark, awkward_dir, tmp_path):
     with session_settings(spark, {LAKE_SETTING: str(tmp_path)}):
-        with stop_after_first("add"):
+        with stop_after_first("add", "bronze/ratings"):
             streams.stream_user_profiles(spark, awkward_dir)
         resumed = streams.stream_user_profiles(spark, awkward_dir)
     assert_same_rows(resumed, by_sql(awkward_dir, "stream_user_profiles"))
