@@ -175,7 +175,7 @@ class LiveColdStart:
         )
         return preferences(join_lookup(likes, materialize(found), "moment", "left"), "refreshed_at")
 
-    def _with_bars(self, asked: Written, epochs: Epochs, busiest: int) -> Written:
+    def _with_bars(self, asked: Written, epochs: Epochs) -> Written:
         """Add each request's `epoch` and `bar`, from the number of movies per count at its time."""
         count = F.col("rating_count")
         ends = [
