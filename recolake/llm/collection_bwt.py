@@ -17,7 +17,8 @@ import pyarrow as pa
 from recolake.llm import ragged
 from recolake.sources.files import task_path
 
-SEGMENT_ROWS = 1 << 19
+ROW_BITS = 19
+SEGMENT_ROWS = 1 << ROW_BITS
 
 
 class Rows(NamedTuple):
@@ -127,32 +128,37 @@ def _locate(
     of each new suffix, or -1 for an old one whose upper neighbour may have changed.
     """
     next_row, offset, found = ragged.offsets(counts)[:-1], 0, []
-    least_since = np.full(len(counts), -1)
+    least_since, row_mask = np.full(len(counts), -1), np.int64(SEGMENT_ROWS - 1)
+    symbol_starts = np.arange(len(counts) + 1, dtype=np.int32) << ROW_BITS
     for symbols, shared, places in generation:
-        order = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, np.arange(len(counts), dtype=symbols.dtype), sorter=order)
-        sizes = np.diff(firsts, append=len(order))
+        # Sorting on symbol and row lists each symbol's rows in order.
+        keys = np.left_shift(symbols, ROW_BITS, dtype=np.int32)
+        keys |= np.arange(len(keys), dtype=np.int32)
+        own = growing[(growing >= offset) & (growing < offset + len(keys))] - offset
+        wanted, grows = np.sort(keys[own]), np.zeros(len(keys), bool)
+        grows[own] = True
+        keys.sort()
+        edges, ranks = keys.searchsorted(symbol_starts), keys.searchsorted(wanted)
+        sizes = edges[1:] - edges[:-1]
         present = np.flatnonzero(sizes[1:]) + 1
-        grows = np.zeros(len(order), bool)
-        grows[growing[(growing >= offset) & (growing < offset + len(order))] - offset] = True
 
-        ranks = np.flatnonzero(grows.take(order))
-        ranks = np.sort(np.concatenate([ranks, ranks[ranks + 1 < len(order)] + 1, firsts[present]]))
+        ranks = np.sort(np.concatenate([ranks, ranks[ranks + 1 < len(keys)] + 1, edges[present]]))
         ranks = ranks[ragged.run_starts(ranks)]
-        rows = order[ranks]
-        own = symbols[rows].astype(np.int64)
-        leading, padded = ranks == firsts[own], np.append(shared, shared.dtype.type(max_shared))
-        least = _least(padded, np.where(leading, 0, order[ranks - 1] + 1), rows + 1)
-        least[leading] = np.minimum(least[leading], least_since[own[leading]])
+        rows = keys[ranks] & row_mask
+        symbol = symbols[rows].astype(np.int64)
+        leading, padded = ranks == edges[symbol], np.append(shared, shared.dtype.type(max_shared))
+        least = _least(padded, np.where(leading, 0, (keys[ranks - 1] & row_mask) + 1), rows + 1)
+        least[leading] = np.minimum(least[leading], least_since[symbol[leading]])
+        targets = next_row[symbol] + ranks - edges[symbol]
         longer = np.where(grows[rows], places[rows].astype(np.int64) - 1, -1)
-        found.append((next_row[own] + ranks - firsts[own], np.minimum(least + 1, max_shared), longer))
+        found.append((targets, np.minimum(least + 1, max_shared), longer))
 
-        after_last = order[firsts[present] + sizes[present] - 1] + 1
-        by_place = np.argsort(after_last)
-        between = np.minimum.reduceat(padded, after_last[by_place])
+        after_last = (keys[edges[present + 1] - 1] & row_mask) + 1
+        by_row = np.argsort(after_last)
+        between = np.minimum.reduceat(padded, after_last[by_row])
         least_since = np.minimum(least_since, shared.min())
-        least_since[present[by_place]] = np.minimum.accumulate(between[::-1])[::-1]
-        next_row, offset = next_row + sizes, offset + len(order)
+        least_since[present[by_row]] = np.minimum.accumulate(between[::-1])[::-1]
+        next_row, offset = next_row + sizes, offset + len(keys)
     columns = [np.concatenate(column) for column in zip(*found)]
     in_order = np.argsort(columns[0], kind="stable")
     return tuple(column[in_order] for column in columns)

@@ -8,14 +8,17 @@ have to be rewritten for every byte of its longest text, so the corpus is divide
    Equal windows have equal anchors, and consecutive windows with one anchor form a fragment.
 2. A fragment whose anchor occurs nowhere else cannot repeat, and is never cut out or shuffled.
 3. The other fragments meet by anchor, and are sorted in small collections by `collection_bwt`.
+   There a short code stands for the anchor's string, which all its windows have in common.
 4. The fragments of an anchor that is too frequent for one task are treated as a corpus of their
    own, in which copies count once and anchors are longer.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +36,22 @@ from recolake.operators.sizing import fits_broadcast
 from recolake.sources.scratch import materialize, scratch_folder, write_scratch
 
 WIDTH = 200
+# A longer anchor leaves less to sort, but gives more anchors to count.
+ANCHOR_SHARE = 0.6
 HOT_FRAGMENTS = 20_000
 COLLECTION_BYTES = 1 << 18
 TASK_FRAGMENTS = 50_000
 WINDOWS_AT_ONCE = 1 << 16
 HASH_BASE = 0x9E3779B97F4A7C15
-
-_FRAGMENTS = "array<struct<anchor: bigint, first: int, windows: int, periodic: boolean>>"
+# An anchor's code is this byte, which UTF-8 never uses, and a number in three bytes of seven bits.
+CODE_MARK = 0xFE
+CODE_BYTES = 4
+PERIODIC = -1
+
+_OUTLINES = (
+    "id binary, last int, "
+    "anchor array<bigint>, first array<int>, windows array<int>, anchor_at array<int>"
+)
 _RUNS = "id binary, first int, last int"
 
 
@@ -56,7 +68,7 @@ def remove_repeats(
     if width < 1:
         raise BadSettings("A repeat must be at least one byte long.")
     texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
-    runs = _repeated_windows(texts, width, (width + 1) // 2, hot_fragments)
+    runs = _repeated_windows(texts, width, math.ceil(ANCHOR_SHARE * width), hot_fragments)
     marked = join_lookup(_with_id(texts), materialize(_spans(runs, width)), "id", "left")
     spans = F.coalesce("spans", F.array())
     gaps = F.zip_with(
@@ -72,6 +84,18 @@ def remove_repeats(
     )
 
 
+class Fragments(NamedTuple):
+    """Each fragment's anchor, first window, number of windows, and the anchor's place in it.
+
+    That place is `PERIODIC` if the fragment holds its anchor twice, and so may repeat in itself.
+    """
+
+    anchor: np.ndarray
+    first: np.ndarray
+    windows: np.ndarray
+    anchor_at: np.ndarray
+
+
 class Anchors:
     """Cuts texts into fragments, given the width of a window and the length of an anchor."""
 
@@ -81,27 +105,29 @@ class Anchors:
         self._powers = np.cumprod(np.full(size, HASH_BASE, np.uint64))
         self._inverses = np.cumprod(np.full(size, pow(HASH_BASE, -1, 1 << 64), np.uint64))
 
-    def fragments(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        """Columns of anchors, first windows, numbers of windows, and which are periodic.
-
-        A periodic fragment holds its anchor more than once, so it may repeat within itself.
-        """
-        choices = self.width - self.length + 1
+    def fragments(self, text: bytes) -> Iterator[Fragments]:
+        """The fragments of a text, for a bounded number of its windows at a time."""
         for offset in range(0, len(text) - self.width + 1, WINDOWS_AT_ONCE):
             hashes = self._hashes(text[offset : offset + WINDOWS_AT_ONCE + self.width - 1])
-            anchors, covered = hashes, 1
-            while covered < choices:
-                step = min(covered, choices - covered)
-                anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
-            edges = np.append(ragged.run_starts(anchors), len(anchors))
+            places = self._smallest(hashes)
+            moves = ragged.run_starts(places)
+            edges = np.append(moves[ragged.run_starts(hashes[places[moves]])], len(places))
             if len(long := np.flatnonzero(edges[1:] - edges[:-1] > self.width)):
                 cuts = [np.arange(edges[run], edges[run + 1], self.width) for run in long]
                 edges = np.unique(np.concatenate([edges, *cuts]))
-            moves_on = hashes[: len(anchors)] == anchors
-            moves_on[edges[1:] - 1] = False
-            firsts = edges[:-1]
-            periodic = np.logical_or.reduceat(moves_on, firsts)
-            yield anchors[firsts], firsts + offset, edges[1:] - firsts, periodic
+            firsts, ends, at = edges[:-1], edges[1:], places[edges[:-1]]
+            anchor_at = np.where(at == places[ends - 1], at - firsts, PERIODIC)
+            yield Fragments(hashes[at], firsts + offset, ends - firsts, anchor_at)
+
+    def _smallest(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each window has its first smallest hash. The lowest bits carry the place."""
+        place_mask = (1 << len(self._powers).bit_length()) - 1
+        choices = self.width - self.length + 1
+        least, covered = hashes & ~place_mask | np.arange(len(hashes)), 1
+        while covered < choices:
+            step = min(covered, choices - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        return least & place_mask
 
     def _hashes(self, text: bytes) -> np.ndarray:
         """A polynomial hash of the string at each place. Collisions only cost work."""
@@ -111,15 +137,52 @@ class Anchors:
         return (shifted * self._inverses[: len(shifted)]).view(np.int64)
 
 
+class Collection:
+    """The distinct fragments of some anchors, which are sorted together, and where each is used."""
+
+    def __init__(self, width: int, length: int):
+        self.size, self._width, self._length = 0, width, length
+        self._codes, self._by_width, self._settled = {}, defaultdict(dict), []
+
+    def add(self, fragments: list[tuple[bytes, int, bytes, int]]) -> None:
+        """Take all fragments of an anchor. They need no sorting if each of them has a copy."""
+        codable = all(at != PERIODIC and CODE_MARK not in text for text, at, _, _ in fragments)
+        width = self._width - self._length + CODE_BYTES if codable else self._width
+        uses = defaultdict(list)
+        for text, at, source, first in fragments:
+            uses[self._coded(text, at) if codable else text].append((source, first))
+        self.size += len(fragments)
+        if min(map(len, uses.values())) > 1:
+            for text, _, source, first in fragments:
+                self._settled.append((source, first, first + len(text) - self._width))
+        else:
+            self._by_width[width].update(uses)
+            self.size += sum(map(len, uses))
+
+    def runs(self, folder: str) -> Iterator[tuple[bytes, int, int]]:
+        """The id of a text with the first and last of a run of its repeated windows."""
+        yield from self._settled
+        for width, strings in self._by_width.items():
+            repeated = repeated_starts(list(strings), width, folder)
+            for (text, uses), marks in zip(strings.items(), repeated):
+                for first, last in _runs(marks) if len(uses) == 1 else [(0, len(text) - width)]:
+                    yield from ((source, start + first, start + last) for source, start in uses)
+
+    def _coded(self, text: bytes, at: int) -> bytes:
+        number = self._codes.setdefault(text[at : at + self._length], len(self._codes))
+        code = bytes([CODE_MARK, number >> 14, number >> 7 & 0x7F, number & 0x7F])
+        return text[:at] + code + text[at + self._length :]
+
+
 def _repeated_windows(texts: DataFrame, width: int, length: int, hot: int | None) -> DataFrame:
     """Runs of repeated windows, `first` to `last`, in the text with each `id`."""
     outlines = materialize(_outlines(texts, Anchors(width, length)))
     copied = outlines.where("copies > 1").select("id", F.lit(0).alias("first"), "last")
-    listed = outlines.select("id", F.inline("fragments"))
+    listed = outlines.select("id", F.inline(F.arrays_zip(*Fragments._fields)))
     is_hot = F.col("uses") > hot if hot else F.lit(False)
     shared = write_scratch(
         listed.groupBy("anchor")
-        .agg(F.sum(F.col("periodic").cast("int") + 1).alias("uses"))
+        .agg(F.sum(F.when(F.col("anchor_at") == PERIODIC, 2).otherwise(1)).alias("uses"))
         .where("uses > 1"),
         uses=F.sum("uses"),
         hot=F.count_if(is_hot),
@@ -129,7 +192,7 @@ def _repeated_windows(texts: DataFrame, width: int, length: int, hot: int | None
     fragments = _cut(texts, join_lookup(listed, shared.frame, "anchor"), is_hot, width)
     tasks = shared.metrics["uses"] // TASK_FRAGMENTS
     if not shared.metrics["hot"]:
-        return copied.union(_sorted_out(fragments, width, tasks))
+        return copied.union(_sorted_out(fragments, width, length, tasks))
 
     fragments = materialize(fragments)
     crowd = fragments.where("hot").select(F.struct("id", "first").alias("source"), "text")
@@ -139,7 +202,8 @@ def _repeated_windows(texts: DataFrame, width: int, length: int, hot: int | None
     placed = join_lookup(_with_id(crowd).drop("text"), inner, "id").select(
         "source.id", *((F.col("source.first") + F.col(end)).alias(end) for end in ("first", "last"))
     )
-    return union_all([copied, _sorted_out(fragments.where("NOT hot"), width, tasks), placed])
+    ordinary = _sorted_out(fragments.where("NOT hot"), width, length, tasks)
+    return union_all([copied, ordinary, placed])
 
 
 def _with_id(texts: DataFrame) -> DataFrame:
@@ -148,27 +212,24 @@ def _with_id(texts: DataFrame) -> DataFrame:
 
 
 def _outlines(texts: DataFrame, anchors: Anchors) -> DataFrame:
-    """Per distinct text with a window: its `id`, `last` window, `fragments` and `copies`."""
+    """Per distinct text with a window: its `id`, `last` window, `Fragments` and `copies`."""
 
     def outline(portion: pa.RecordBatch) -> list:
         parts = [list(anchors.fragments(text)) for text in portion["text"].to_pylist()]
         columns = map(np.concatenate, zip(*(part for text in parts for part in text)))
-        flat = pa.StructArray.from_arrays(list(columns), ["anchor", "first", "windows", "periodic"])
-        sizes = [sum(len(part[0]) for part in text) for text in parts]
-        return [portion["id"], portion["last"], ragged.list_column(flat, sizes)]
+        sizes = [sum(len(part.first) for part in text) for text in parts]
+        return [portion["id"], portion["last"], *(ragged.list_column(c, sizes) for c in columns)]
 
     last = (F.length("text") - anchors.width).alias("last")
     long_enough = _with_id(texts.select("text", last).where("last >= 0"))
-    return (
-        map_texts(long_enough, outline, f"id binary, last int, fragments {_FRAGMENTS}")
-        .groupBy("id", "last")
-        .agg(F.first("fragments").alias("fragments"), F.count("*").alias("copies"))
-    )
+    of_any_copy = [F.first(name).alias(name) for name in Fragments._fields]
+    outlined = map_texts(long_enough, outline, _OUTLINES)
+    return outlined.groupBy("id", "last").agg(*of_any_copy, F.count("*").alias("copies"))
 
 
 def _cut(texts: DataFrame, wanted: DataFrame, is_hot: Column, width: int) -> DataFrame:
     """The `text` of each wanted fragment, taken from one copy of the text that it is part of."""
-    fragment = F.struct("anchor", "first", "windows", is_hot.alias("hot"))
+    fragment = F.struct(*Fragments._fields, is_hot.alias("hot"))
     per_text = materialize(wanted.groupBy("id").agg(F.collect_list(fragment).alias("wanted")))
     sources, ids = _with_id(texts.select("text")), per_text.select("id")
     if fits_broadcast(ids):
@@ -182,51 +243,29 @@ def _cut(texts: DataFrame, wanted: DataFrame, is_hot: Column, width: int) -> Dat
     return joined.select("id", F.inline(F.transform("wanted", with_text)))
 
 
-def _sorted_out(fragments: DataFrame, width: int, tasks: int) -> DataFrame:
+def _sorted_out(fragments: DataFrame, width: int, length: int, tasks: int) -> DataFrame:
     """Bring the fragments of each anchor together and find their repeated windows."""
     spark, schema = fragments.sparkSession, arrow_schema(_RUNS)
     folder = scratch_folder(spark).fresh("suffixes").make_folder().uri
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for collection in _collections(rows):
-            unsettled = [text for text, (_, settled) in collection.items() if not settled]
-            marks = dict(zip(unsettled, repeated_starts(unsettled, width, folder)))
-            runs = [
-                (source, offset + first, offset + last)
-                for text, (uses, _) in collection.items()
-                for first, last in (_runs(marks[text]) if len(uses) == 1 else [(0, len(text) - width)])
-                for source, offset in uses
-            ]
-            yield from table_of(runs, schema).to_batches()
+        collection = Collection(width, length)
+        for _, members in groupby(rows, itemgetter(0)):
+            collection.add([row[1:] for row in members])
+            if collection.size >= COLLECTION_BYTES:
+                yield from table_of(collection.runs(folder), schema).to_batches()
+                collection = Collection(width, length)
+        yield from table_of(collection.runs(folder), schema).to_batches()
 
     return (
-        fragments.select("anchor", "text", "id", "first")
+        fragments.select("anchor", "text", "anchor_at", "id", "first")
         .repartition(max(tasks, spark.sparkContext.defaultParallelism), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(sort_out, _RUNS)
     )
 
 
-def _collections(rows: Iterable[tuple]) -> Iterator[dict[bytes, tuple[list, bool]]]:
-    """Pack whole anchors into collections: each distinct fragment, its uses, and if it is settled.
-
-    An anchor is settled without sorting if each of its fragments has a copy.
-    """
-    collection, size = {}, 0
-    for _, members in groupby(rows, itemgetter(0)):
-        uses = defaultdict(list)
-        for _, text, source, first in members:
-            uses[text].append((source, first))
-        settled = min(map(len, uses.values())) > 1
-        collection.update({text: (each, settled) for text, each in uses.items()})
-        size += sum(map(len, uses.values() if settled else uses))
-        if size >= COLLECTION_BYTES:
-            yield collection
-            collection, size = {}, 0
-    yield collection
-
-
 def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
     """The first and last place of each run of marks. The final place is never marked."""
     edges = ragged.run_starts(marks).tolist()[0 if marks[0] else 1 :]
