@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages that each read what the last one kept.
 
-Every stage takes a session, the documents, and the folder that holds `labels` and `benchmark`.
-All but the last return the columns they were given, whatever their names. A null text counts as
-an empty one, and an empty table stays empty.
+Every stage takes a session, the documents, and the folder with the labelled `documents` and the
+`benchmark`. All but the last return the columns they were given, whatever their names. A null text
+counts as an empty one, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from recolake.sources.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Without labels, all stay."""
-    return drop_toxic(docs, severity_model(docs, sf_dir))
+    return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

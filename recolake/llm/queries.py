@@ -30,7 +30,7 @@ HITS = 10
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document's toxicity with a model fitted to the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, severity_model(docs, data_dir))
+    return toxicity.score_toxicity(docs, severity_model(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def severity_model(docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
-    """A toxicity model fitted to those of the documents that the folder has labels for."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
+    """A toxicity model fitted to the folder's labelled documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
     return toxicity.fit_severity_model(docs, grades, escalate_at=ESCALATE_AT)
 

@@ -141,6 +141,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows = with_odd_rows(clean + toxic + with_footer + copies + leaking)
     folder = write_corpus(
         tmp_path,
+        documents=rows,
         labels=[(n, int(n >= 100)) for n in range(20, 125)],
         benchmark=[(0, prose(20, "item"))],
     )
