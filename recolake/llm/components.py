@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.limits import TASK_ROWS
-from recolake.operators.joins import join_lookup
+from recolake.operators.joins import join_salted
 from recolake.sources.scratch import write_scratch
 
 LINKS = "node bigint, root bigint"
@@ -63,11 +63,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         folded = write_scratch(stored.frame.coalesce(tasks).mapInArrow(fold, LINKS))
         parents = write_scratch(folded.frame.groupBy("node").agg(F.min("root").alias("root")))
         above = parents.frame.toDF("root", "above")
-        jumps = join_lookup(parents.frame, above, "root", "left")
+        jumps = join_salted(parents.frame, above, "root", "left")
         if folded.rows == parents.rows and jumps.where("above IS NOT NULL").isEmpty():
             return parents.frame
-        others = join_lookup(folded.frame, parents.frame.toDF("node", "parent"), "node")
+        others = join_salted(folded.frame, parents.frame.toDF("node", "parent"), "node")
         introduced = others.where("root <> parent").select("root", "parent")
         shortened = jumps.select("node", F.coalesce("above", "root").alias("root"))
-        stored = write_scratch(shortened.union(introduced).distinct().repartitionByRange("node", "root"))
+        stored = write_scratch(
+            shortened.union(introduced).distinct().repartitionByRange("node", "root")
+        )
     return stored.frame

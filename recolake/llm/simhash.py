@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from recolake.errors import BadSettings
 from recolake.llm.bk_trees import Forest
 from recolake.llm.components import LINKS, connected_components, contracted
-from recolake.llm.corpus import DOC, contents, keyed, map_texts
+from recolake.llm.corpus import DOC, contents, keyed, map_texts, without
 from recolake.llm.ragged import one_list
 from recolake.operators.arrow import arrow_schema
-from recolake.operators.joins import broadcast_if_small, join_lookup
+from recolake.operators.joins import broadcast_if_small, join_lookup, join_salted
 from recolake.sources.scratch import materialize, write_scratch
 
 BITS = 64
@@ -62,7 +62,7 @@ def near_duplicates(
     """
     members = _grouped(docs, shingle_words, max_distance)
     smallest = members.groupBy("root").agg(F.min("doc.doc_id").alias("component_id"))
-    labelled = join_lookup(members, materialize(smallest), "root")
+    labelled = join_salted(members, smallest, "root")
     return labelled.select("doc.doc_id", "fingerprint", "component_id")
 
 
@@ -70,15 +70,18 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group of `near_duplicates`: one with its smallest id."""
-    documents = _grouped(docs, shingle_words, max_distance).groupBy("root", "doc").count()
-    first = F.min(F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc", "count")).alias("first")
-    keepers = write_scratch(
-        documents.groupBy("root").agg(first).select("first.*"), most_rows=F.max("count")
+    members = _grouped(docs, shingle_words, max_distance)
+    documents = write_scratch(
+        members.groupBy("root", "doc").count(), repeated=F.count_if(F.col("count") > 1)
     )
-    kept = keyed(docs).join(broadcast_if_small(keepers.frame.select("doc")), "doc", "left_semi")
-    if (keepers.metrics["most_rows"] or 0) > 1:
-        kept = kept.dropDuplicates(["doc"])
-    return kept.select("row.*")
+    first = F.min(F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc"))["doc"].alias("first")
+    groups = documents.frame.groupBy("root").agg(first, F.count("*").alias("size"))
+    crowded = materialize(groups.where("size > 1"))
+    others = join_salted(documents.frame, crowded, "root").where("doc <> first")
+    kept = without(docs, materialize(others.select("doc")))
+    if documents.metrics["repeated"]:
+        return keyed(kept).dropDuplicates(["doc"]).select("row.*")
+    return kept
 
 
 def link_fingerprints(
@@ -93,7 +96,9 @@ def link_fingerprints(
     trees = materialize(_shard_trees(fingerprints, max_distance, shard_rows))
     forest = F.struct(*Forest._fields)
     own = trees.select("shard", "piece", forest.alias("probes"))
-    sent = trees.where("piece > 0").select("shard", F.col("piece").alias("of"), forest.alias("trees"))
+    sent = trees.where("piece > 0").select(
+        "shard", F.col("piece").alias("of"), forest.alias("trees")
+    )
     across = own.join(broadcast_if_small(sent), "shard").where("piece < of")
     tiles = own.select("probes", F.col("probes").alias("trees")).union(
         across.repartition("shard", "piece", "of").select("probes", "trees")
@@ -118,14 +123,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     prints = materialize(map_texts(contents(docs), fingerprinted, f"{DOC}, fingerprint bigint"))
     roots = connected_components(link_fingerprints(prints, max_distance))
-    joined = join_lookup(prints, roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+    joined = join_salted(prints, roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _shard_trees(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
     """One `Forest` per `shard` and `piece`, of up to about twice `shard_rows` nodes."""
     distinct = write_scratch(fingerprints.select("fingerprint").distinct())
-    masks = _block_masks(max_distance, distinct.rows)
+    masks = block_masks(max_distance, distinct.rows)
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     shards = distinct.rows * len(masks) // shard_rows + 1
     filed = distinct.frame.select("*", F.explode(F.array(*buckets)).alias("bucket"))
@@ -136,13 +141,15 @@ def _shard_trees(fingerprints: DataFrame, max_distance: int, shard_rows: int) ->
 
     def grow(rows: pa.Table) -> pa.Table:
         forest = Forest.grow(np.asarray(rows["bucket"]), np.asarray(rows["fingerprint"]))
-        return pa.table([rows["shard"][:1], rows["piece"][:1], *map(one_list, forest)], schema=schema)
+        return pa.table(
+            [rows["shard"][:1], rows["piece"][:1], *map(one_list, forest)], schema=schema
+        )
 
     dealt = join_lookup(filed, materialize(sizes.where("pieces > 1")), "shard", "left")
     return dealt.withColumn("piece", piece).groupBy("shard", "piece").applyInArrow(grow, _TREES)
 
 
-def _block_masks(max_distance: int, fingerprints: int) -> list[int]:
+def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     """Masks of which at least one hides any `max_distance` bits, as signed numbers.
 
     A larger corpus takes more and wider masks, to keep buckets small. The links stay the same.
