@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from recolake.errors import BadSettings
 from recolake.llm import ragged
 from recolake.llm.collection_bwt import repeated_starts
-from recolake.llm.corpus import document_id, map_texts, whole_text
+from recolake.llm.corpus import document_id, map_texts, once, whole_text
 from recolake.operators.arrow import arrow_schema, table_of
 from recolake.operators.frames import union_all
 from recolake.operators.joins import join_lookup
@@ -71,16 +71,19 @@ def remove_repeats(
     runs = _repeated_windows(texts, width, math.ceil(ANCHOR_SHARE * width), hot_fragments)
     marked = join_lookup(_with_id(texts), materialize(_spans(runs, width)), "id", "left")
     spans = F.coalesce("spans", F.array())
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length("text")),
-        lambda start, end: F.substring("text", start + 1, end - start).cast("string"),
-    )
+
+    def gaps(text: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans["end"], 0),
+            F.array_append(spans["start"], F.length(text)),
+            lambda start, end: F.substring(text, start + 1, end - start).cast("string"),
+        )
+
     return marked.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
-        F.concat_ws("", gaps).cast("binary").alias("kept"),
+        F.concat_ws("", once(F.col("text"), gaps)).cast("binary").alias("kept"),
     )
 
 
@@ -235,12 +238,15 @@ def _cut(texts: DataFrame, wanted: DataFrame, is_hot: Column, width: int) -> Dat
     if fits_broadcast(ids):
         sources = sources.join(F.broadcast(ids), "id", "left_semi")
 
-    def with_text(part: Column) -> Column:
-        text = F.substring("text", part["first"] + 1, part["windows"] + width - 1)
-        return part.withField("text", text).dropFields("windows")
+    def cut_out(text: Column) -> Column:
+        def with_text(part: Column) -> Column:
+            own = F.substring(text, part["first"] + 1, part["windows"] + width - 1)
+            return part.withField("text", own).dropFields("windows")
+
+        return F.transform("wanted", with_text)
 
     joined = sources.dropDuplicates(["id"]).join(per_text, "id")
-    return joined.select("id", F.inline(F.transform("wanted", with_text)))
+    return joined.select("id", F.inline(once(F.col("text"), cut_out)))
 
 
 def _sorted_out(fragments: DataFrame, width: int, length: int, tasks: int) -> DataFrame:
