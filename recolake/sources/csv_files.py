@@ -153,7 +153,7 @@ def _records_of(uri: str) -> Iterator[str]:
 
 
 def _raw_fields(record: Column, needed: int) -> Column:
-    """The fields with their quotes. Beyond those needed, there is at least one entry for any."""
+    """The fields with their quotes. Those beyond the needed ones may stay joined in one entry."""
     quoted = F.regexp_extract_all(
         F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1
     )
