@@ -75,6 +75,16 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_tables_without_any_text_give_the_defined_rows(spark, tmp_path, job):
+    blank = [(0, None), (20, None), (None, None)]
+    folder = write_corpus(
+        tmp_path, documents=blank, pages=blank, benchmark=blank, labels=[(0, 0), (20, None)]
+    )
+    expected = {queries.similar_documents: 0, corpus_pipeline.run: 1}.get(job, len(blank))
+    assert len(job(spark, folder).collect()) == expected
+
+
 @pytest.mark.parametrize("job", WITHOUT_PYTHON, ids=lambda job: job.__name__)
 def test_no_step_runs_python_or_pairs_all_rows(spark, tiny_dir, monkeypatch, job):
     frames, write = [], DataFrameWriter.parquet

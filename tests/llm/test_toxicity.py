@@ -77,6 +77,15 @@ def test_a_single_grade_is_always_predicted(spark, given, grade):
     assert rows_of(scored) == [(n, grade, grade, float(grade > 0), grade > 0) for n in (0, 1)]
 
 
+def test_without_a_telling_term_every_text_gets_the_share_of_toxic_labels(spark):
+    docs = documents(spark, [(0, "one"), (1, "two"), (2, None), (3, "four")])
+    model = fit_severity_model(
+        docs, labels(spark, [(0, 1), (1, 0), (2, 0), (3, 0)]), escalate_at=[4]
+    )
+    chances = [row.toxic_probability for row in score_toxicity(docs, model).collect()]
+    assert chances == pytest.approx([0.25] * 4, abs=0.01)
+
+
 def test_accuracy_on_held_out_sample_labels(spark, sample_dir):
     docs, given = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     given = given.select("doc_id", F.col("toxic").alias("grade"))
