@@ -4,6 +4,21 @@ import numpy as np
 import pyarrow as pa
 
 
+class Lists:
+    """Lists of numbers that are often picked from. Held as bytes, each is copied in one piece."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.sizes, self._type = sizes, values.dtype
+        buffers = [
+            None, pa.py_buffer(offsets(sizes) * values.itemsize), pa.py_buffer(values.tobytes())
+        ]
+        self._packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+    def joined(self, picked: np.ndarray) -> np.ndarray:
+        """The picked lists, one after another."""
+        return np.frombuffer(self._packed.take(picked).buffers()[2], self._type)
+
+
 def offsets(sizes) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -12,7 +27,9 @@ def offsets(sizes) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size, one range after another."""
     edges = offsets(sizes)
-    return np.repeat(starts - edges[:-1], sizes) + np.arange(edges[-1])
+    numbers = np.repeat(starts - edges[:-1], sizes)
+    numbers += np.arange(edges[-1])
+    return numbers
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -22,14 +22,15 @@ from recolake.llm.corpus import map_texts, whole_text
 from recolake.llm.terms import count_terms, term_vectors
 from recolake.llm.wand import BestHits, Postings, search_shard
 from recolake.operators.arrow import lengths
+from recolake.operators.blocks import MAX_PARTITIONS, block_of
 from recolake.operators.joins import broadcast_if_small, join_lookup
 from recolake.operators.ranking import top_per_group
 from recolake.sources.files import task_path
 from recolake.sources.scratch import Written, materialize, write_scratch
 
 SHARD_BYTES = 8 * MEBIBYTE
-BLOCK_QUERIES = 2048
-BLOCK_TERMS = 1_000_000
+BLOCK_QUERIES = 4096
+BLOCK_TERMS = 1_500_000
 
 _SHARDS = (
     "doc_ids array<bigint>, lengths array<int>, total_length bigint, "
@@ -91,22 +92,20 @@ class SearchIndex:
         def search_tile(block: pa.Table) -> pa.Table:
             vocabulary, asked = _query_postings(block)
             best = BestHits(len(block), k)
-            places, doc_ids, scores = best.ranked()
-            for shard in _read_shards(folder, files[block["share"][0].as_py() :: shares]):
+            for shard in _read_shards(folder, files[block["tile"][0].as_py() % shares :: shares]):
                 postings = _shard_postings(shard, vocabulary, scoring, mean_length)
                 search_shard(asked, postings, np.asarray(shard["doc_ids"]), best)
-                places, doc_ids, scores = best.ranked()
+            places, doc_ids, scores = best.ranked()
             query_ids = block["query_id"].take(places)
             return pa.table({"query_id": query_ids, "doc_id": doc_ids, "score": scores})
 
-        tiles = self._weighted(vectors).select(
-            "*",
-            F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+        first = block_of("query_id", blocks) * shares
+        tiles = self._weighted(vectors).withColumn(
+            "tile", F.explode(F.sequence(first, first + shares - 1))
         )
         hits = (
-            tiles.repartition(blocks * shares, "block", "share")
-            .groupBy("block", "share")
+            tiles.repartitionById(min(blocks * shares, MAX_PARTITIONS), "tile")
+            .groupBy("tile")
             .applyInArrow(search_tile, "query_id bigint, doc_id bigint, score double")
         )
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
@@ -146,7 +145,9 @@ def _invert(portion: pa.RecordBatch) -> list:
     """One shard. Documents are numbered so that alike ones share blocks, which tightens bounds."""
     counted = count_terms(portion["text"])
     frequencies = np.bincount(counted.terms, minlength=len(counted.vocabulary))
-    commonness = np.bincount(counted.rows, counted.counts * frequencies[counted.terms], len(portion))
+    commonness = np.bincount(
+        counted.rows, counted.counts * frequencies[counted.terms], len(portion)
+    )
     order = np.argsort(commonness / np.maximum(counted.text_lengths, 1))
     numbers = np.argsort(order)[counted.rows]
     by_term = np.argsort(counted.terms * len(portion) + numbers)

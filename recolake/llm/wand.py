@@ -1,19 +1,23 @@
 """Block-max WAND on one shard of an inverted index, for many queries at a time.
 
-Posting lists are cut at the same document numbers, and each block of a list has its largest
-impact. All queries walk through the blocks together, each with the score of its k-th best hit so
-far as its threshold. A query skips a block if the maxima of its terms add up to less. Otherwise
-its short lists are read, which gives each document a tighter bound. The documents whose bound
-reaches the threshold are the pivots, and the long lists are read for those alone.
+Long posting lists are cut at the same document numbers, and each block has its largest impact; a
+short list has one maximum for all its postings. All queries walk through the blocks together, each
+with the score of its k-th best hit so far as its threshold. A query skips a block if the maxima of
+its terms add up to less. Otherwise the postings of its short lists there tighten the bound for
+each document. Those whose bound still reaches the threshold are the pivots, and the long lists
+are read only for queries and documents with a pivot.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from recolake.llm import ragged
 
-BLOCK_DOCS = 128
+BLOCK_DOCS = 256
+# Short lists are added up for so many documents at a time that the sums stay in the cache.
+SUMMED_DOCS = 16
 # A list is long if its term joins more than this share of all pairs of query and document.
 LONG_LIST_SHARE = 0.002
 MAX_LONG_LISTS = 2048
@@ -28,8 +32,11 @@ class Postings(NamedTuple):
     owners: np.ndarray
     weights: np.ndarray
 
-    def take(self, chosen) -> "Postings":
-        return Postings(*(column[chosen] for column in self))
+    def take(self, places: np.ndarray) -> "Postings":
+        return Postings(*(column.take(places) for column in self))
+
+    def where(self, chosen: np.ndarray) -> "Postings":
+        return self.take(np.flatnonzero(chosen))
 
 
 class BestHits:
@@ -55,6 +62,8 @@ class BestHits:
         rows, columns = np.nonzero(scores > self.thresholds()[queries, None])
         rounded = scores[rows, columns].round(SCORE_DECIMALS)
         self._found.append((queries[rows], doc_ids[columns], rounded))
+        if sum(len(found[0]) for found in self._found) > 4 * self._top_scores.size:
+            self.ranked()
 
     def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, document id and score of each hit. Those that were overtaken are let go."""
@@ -66,52 +75,71 @@ class BestHits:
         return self._found[0]
 
 
+class ShortLists:
+    """A shard's postings of rare terms, and the most that they can add to each query's score."""
+
+    def __init__(self, postings: Postings, queries: Postings, doc_count: int, query_count: int):
+        askers = np.bincount(queries.terms)
+        self._askers = ragged.Lists(queries.owners, askers)
+        self._weights = ragged.Lists(queries.weights, askers)
+        by_document = np.argsort(
+            postings.owners.astype(np.min_scalar_type(doc_count)), kind="stable"
+        )
+        self._postings = postings.take(by_document)
+        self._firsts = np.searchsorted(self._postings.owners, np.arange(doc_count + 1))
+        maxima = np.zeros(len(askers))
+        np.maximum.at(maxima, postings.terms, postings.weights)
+        self.bounds = np.bincount(
+            queries.owners, queries.weights * np.repeat(maxima, askers), query_count
+        )
+
+    def scores(self, start: int, end: int) -> np.ndarray:
+        """What these lists give the documents of a range, with a column per query."""
+        edges = [*range(start, end, SUMMED_DOCS), end]
+        return np.vstack([self._summed(*docs) for docs in pairwise(edges)])
+
+    def _summed(self, start: int, end: int) -> np.ndarray:
+        terms, docs, impacts = (
+            each[self._firsts[start] : self._firsts[end]] for each in self._postings
+        )
+        sizes, width = self._askers.sizes.take(terms), len(self.bounds)
+        cells, gains = np.repeat((docs - start) * width, sizes), np.repeat(impacts, sizes)
+        cells += self._askers.joined(terms)
+        gains *= self._weights.joined(terms)
+        return np.bincount(cells, gains, (end - start) * width).reshape(-1, width)
+
+
 def search_shard(queries: Postings, shard: Postings, doc_ids: np.ndarray, best: BestHits) -> None:
-    """Add a shard's hits to `best`. Its terms are numbered like the queries', and all are theirs."""
-    query_count, block_starts = len(best.thresholds()), np.arange(0, len(doc_ids), BLOCK_DOCS)
-    askers = np.bincount(queries.terms)
-    first_asker = ragged.offsets(askers)
+    """Add a shard's hits to `best`. It holds only the queries' terms, under their numbers."""
+    query_count, askers = len(best.thresholds()), np.bincount(queries.terms)
     work = askers * np.bincount(shard.terms, minlength=len(askers))
     long_terms = np.flatnonzero(work > LONG_LIST_SHARE * query_count * len(doc_ids))
     long_terms = long_terms[np.argsort(-work[long_terms])[:MAX_LONG_LISTS]]
-    columns = np.full(len(askers), -1)
+    columns = np.full(len(askers), -1, np.int16)
     columns[long_terms] = np.arange(len(long_terms))
 
     long_weights = _dense(queries, columns, (query_count, len(long_terms)))
     long_impacts = _dense(shard, columns, (len(doc_ids), len(long_terms)))
-    long_bounds = np.maximum.reduceat(long_impacts, block_starts) @ long_weights.T
-    short = shard.take(columns[shard.terms] < 0)
-    blocks = short.owners // BLOCK_DOCS
-
-    for block, (start, long_bound) in enumerate(zip(block_starts, long_bounds)):
-        here, thresholds = short.take(np.flatnonzero(blocks == block)), best.thresholds()
-        firsts = ragged.run_starts(here.terms)
-        terms, sizes = here.terms[firsts], np.diff(firsts, append=len(here.terms))
-        # A cursor is one query on one short list.
-        lists = np.repeat(np.arange(len(terms)), askers[terms])
-        cursors = ragged.ranges(first_asker[terms], askers[terms])
-        asking, weights = queries.owners[cursors], queries.weights[cursors]
-        maxima = np.maximum.reduceat(here.weights, firsts)
-        live = long_bound + np.bincount(asking, weights * maxima[lists], query_count) > thresholds
-
-        steps, width = sizes[lists] * live[asking], min(BLOCK_DOCS, len(doc_ids) - start)
-        read = ragged.ranges(firsts[lists], steps)
-        rows = (np.cumsum(live) - 1) * width - start
-        cells = np.repeat(rows[asking], steps) + here.owners[read]
-        gains = np.repeat(weights, steps) * here.weights[read]
-        partial = np.bincount(cells, gains, live.sum() * width).reshape(-1, width)
-        pivots = partial > (thresholds - long_bound)[live, None]
-
-        wanting, wanted = pivots.any(axis=1), pivots.any(axis=0)
-        if wanting.any():
-            chosen, docs = np.flatnonzero(live)[wanting], start + np.flatnonzero(wanted)
-            scores = long_weights[chosen] @ long_impacts[docs].T
-            scores += partial[wanting].compress(wanted, axis=1)
-            best.offer(chosen, doc_ids[docs], scores)
+    short = ShortLists(
+        shard.where(columns.take(shard.terms) < 0), queries, len(doc_ids), query_count
+    )
+    for start in range(0, len(doc_ids), BLOCK_DOCS):
+        impacts, ids = long_impacts[start : start + BLOCK_DOCS], doc_ids[start : start + BLOCK_DOCS]
+        lacking = best.thresholds() - long_weights @ impacts.max(axis=0)
+        live = short.bounds > lacking
+        if not live.any():
+            continue
+        partial = short.scores(start, start + len(ids))
+        pivots = partial > lacking
+        docs, chosen = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(live & pivots.any(axis=0))
+        if len(chosen):
+            scores = impacts[docs] @ long_weights[chosen].T
+            scores += partial.take(chosen, axis=1)[docs]
+            best.offer(chosen, ids[docs], scores.T)
 
 
 def _dense(entries: Postings, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """The entries of the terms that have a column, as a matrix with a row per owner."""
-    chosen, matrix = entries.take(columns[entries.terms] >= 0), np.zeros(shape)
+    chosen, matrix = entries.where(columns.take(entries.terms) >= 0), np.zeros(shape)
     matrix[chosen.owners, columns[chosen.terms]] = chosen.weights
     return matrix

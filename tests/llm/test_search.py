@@ -18,10 +18,9 @@ def postings(matrix):
 @pytest.mark.parametrize("density, tied", [(0.3, True), (5.0, True), (0.3, False)])
 def test_pruning_skips_documents_but_loses_no_hit(k, density, tied):
     chance, odds = np.random.default_rng(k), 1 / np.arange(1, 401)
-    values = chance.integers(
-        1, 5, (30_000, 400)
-    ) / 2 if tied else chance.lognormal(size=(30_000, 400))
-    impacts = values * (chance.random((30_000, 400)) < odds)
+    shape = 30_000, 400
+    values = chance.integers(1, 5, shape) / 2 if tied else chance.lognormal(size=shape)
+    impacts = values * (chance.random(shape) < odds)
     asked = (chance.random((60, 400)) < density * odds) * np.log1p(1 / odds).round(2)
     impacts[:, ~asked.any(axis=0)] = 0
     ids, best = chance.permutation(30_000), BestHits(len(asked), k)
@@ -55,3 +54,9 @@ def test_hits_equal_brute_force_however_the_index_is_sharded(spark, shard_bytes,
     expected = sorted(best_bm25(texts, queries, 5))
     assert [hit[:3] for hit in hits] == [hit[:3] for hit in expected]
     assert [hit[3] for hit in hits] == pytest.approx([hit[3] for hit in expected], abs=2e-6)
+
+
+def test_shards_without_terms_or_without_those_asked_for_add_no_hits(spark):
+    index = SearchIndex(documents(spark, [(0, None), (1, "?!"), (2, "other"), (3, "word")]), 1)
+    hits = index.search(small_frame(spark, [(7, "Word")], "query_id bigint, text string"), 3)
+    assert rows_of(hits.drop("score")) == [(7, 1, 3)]
