@@ -31,6 +31,8 @@ class Training:
     # The features are the terms whose documents are graded highest above chance, by z-score.
     max_features: int = 2048
     min_z_score: float = 3.5
+    # Their mean grade must also be this many deviations higher, which rules out everyday words.
+    min_effect: float = 0.25
     lasso: float = 0.1
     ridge: float = 0.01
 
@@ -144,11 +146,12 @@ def _telling_terms(examples: Written, training: Training) -> pa.StringArray:
     mean, spread = examples.metrics["mean"], examples.metrics["spread"]
     if not spread:
         return pa.array([], pa.string())
-    z_score = (F.sum("grade") - F.count("*") * mean) / (F.sqrt(F.count("*")) * spread)
+    effect = (F.avg("grade") - mean) / spread
     best = (
         examples.frame.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.round(z_score, 9).alias("z_score"))
+        .agg(effect.alias("effect"), F.round(effect * F.sqrt(F.count("*")), 9).alias("z_score"))
+        .where(F.col("effect") >= training.min_effect)
         .where(F.col("z_score") >= training.min_z_score)
         .orderBy(F.desc("z_score"), "term")
     )
