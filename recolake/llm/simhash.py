@@ -62,7 +62,7 @@ def near_duplicates(
     """
     members = _grouped(docs, shingle_words, max_distance)
     smallest = members.groupBy("root").agg(F.min("doc.doc_id").alias("component_id"))
-    labelled = join_salted(members, smallest, "root")
+    labelled = join_salted(members, materialize(smallest), "root")
     return labelled.select("doc.doc_id", "fingerprint", "component_id")
 
 
