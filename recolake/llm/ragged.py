@@ -1,24 +1,11 @@
 """Lists of uneven length, kept as one flat array and their sizes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 
-class Lists:
-    """Lists of numbers that are often picked from. Held as bytes, each is copied in one piece."""
-
-    def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self.sizes, self._type = sizes, values.dtype
-        buffers = [
-            None, pa.py_buffer(offsets(sizes) * values.itemsize), pa.py_buffer(values.tobytes())
-        ]
-        self._packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
-
-    def joined(self, picked: np.ndarray) -> np.ndarray:
-        """The picked lists, one after another."""
-        return np.frombuffer(self._packed.take(picked).buffers()[2], self._type)
-
-
 def offsets(sizes) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -32,6 +19,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def as_bytes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each list as one `bytes` object, so that picked lists can be joined a piece at a time."""
+    content, edges = values.tobytes(), (offsets(sizes) * values.itemsize).tolist()
+    return np.fromiter((content[start:end] for start, end in pairwise(edges)), object, len(sizes))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     changes = np.ones(len(values), bool)

@@ -20,7 +20,7 @@ from recolake.limits import MEBIBYTE
 from recolake.llm import ragged
 from recolake.llm.corpus import map_texts, whole_text
 from recolake.llm.terms import count_terms, term_vectors
-from recolake.llm.wand import BestHits, Postings, search_shard
+from recolake.llm.wand import BestHits, Postings, QueryBlock, search_shard
 from recolake.operators.arrow import lengths
 from recolake.operators.blocks import MAX_PARTITIONS, block_of
 from recolake.operators.joins import broadcast_if_small, join_lookup
@@ -29,8 +29,8 @@ from recolake.sources.files import task_path
 from recolake.sources.scratch import Written, materialize, write_scratch
 
 SHARD_BYTES = 8 * MEBIBYTE
-BLOCK_QUERIES = 4096
-BLOCK_TERMS = 1_500_000
+BLOCK_QUERIES = 8192
+BLOCK_TERMS = 2_500_000
 
 _SHARDS = (
     "doc_ids array<bigint>, lengths array<int>, total_length bigint, "
@@ -85,12 +85,13 @@ class SearchIndex:
         )
         blocks = 1 + max(vectors.rows // block_queries, vectors.metrics["terms"] // BLOCK_TERMS)
         folder, totals = self._stored.uri, self._stored.metrics
-        mean_length = (totals["length"] or 1) / (totals["documents"] or 1)
+        documents = totals["documents"] or 1
+        mean_length = (totals["length"] or 1) / documents
         files = sorted(uri.rpartition("/")[2] for uri in self._stored.frame.inputFiles())
         shares = max(1, min(len(files), queries.sparkSession.sparkContext.defaultParallelism))
 
         def search_tile(block: pa.Table) -> pa.Table:
-            vocabulary, asked = _query_postings(block)
+            vocabulary, asked = _query_block(block, documents)
             best = BestHits(len(block), k)
             for shard in _read_shards(folder, files[block["tile"][0].as_py() % shares :: shares]):
                 postings = _shard_postings(shard, vocabulary, scoring, mean_length)
@@ -100,7 +101,7 @@ class SearchIndex:
             return pa.table({"query_id": query_ids, "doc_id": doc_ids, "score": scores})
 
         first = block_of("query_id", blocks) * shares
-        tiles = self._weighted(vectors).withColumn(
+        tiles = self._with_frequencies(vectors).withColumn(
             "tile", F.explode(F.sequence(first, first + shares - 1))
         )
         hits = (
@@ -111,22 +112,20 @@ class SearchIndex:
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
         return best.select("query_id", "rank", "doc_id", "score")
 
-    def _weighted(self, vectors: Written) -> DataFrame:
-        """Each query's `entries`: its terms that the corpus has, with their weights."""
+    def _with_frequencies(self, vectors: Written) -> DataFrame:
+        """Each query's `entries`: its terms that the corpus has, and in how many documents."""
         asked = vectors.frame.select(
             "query_id", F.inline(F.arrays_zip("terms", "counts")).alias("term", "uses")
         )
         listed = F.inline(F.arrays_zip("terms", "frequencies")).alias("term", "frequency")
-        frequency, documents = F.sum("frequency"), self._stored.metrics["documents"] or 0
-        rarities = (
+        frequencies = (
             self._stored.frame.select(listed)
             .groupBy("term")
-            .agg(F.log1p((documents - frequency + 0.5) / (frequency + 0.5)).alias("rarity"))
+            .agg(F.sum("frequency").alias("frequency"))
             .join(asked.select("term").distinct(), "term")
         )
-        entry = F.struct("term", (F.col("uses") * F.col("rarity")).alias("weight"))
-        weighted = join_lookup(asked, materialize(rarities), "term")
-        return weighted.groupBy("query_id").agg(F.collect_list(entry).alias("entries"))
+        entries = F.collect_list(F.struct("term", "uses", "frequency")).alias("entries")
+        return join_lookup(asked, materialize(frequencies), "term").groupBy("query_id").agg(entries)
 
 
 def _one_text_each(rows: DataFrame, name: str) -> DataFrame:
@@ -171,13 +170,17 @@ def _read_shards(folder: str, files: list[str]) -> Iterator[dict[str, pa.Array]]
                 yield {name: row[name].flatten() for name in names}
 
 
-def _query_postings(block: pa.Table) -> tuple[pa.Array, Postings]:
+def _query_block(block: pa.Table, documents: int) -> tuple[pa.Array, QueryBlock]:
     """The vocabulary of a block of queries, and which queries ask for each of its terms."""
-    terms, weights = pc.list_flatten(block["entries"]).combine_chunks().flatten()
+    terms, uses, found_in = pc.list_flatten(block["entries"]).combine_chunks().flatten()
     coded = pc.dictionary_encode(terms)
+    numbers, frequencies = np.asarray(coded.indices, np.int64), np.zeros(len(coded.dictionary))
+    frequencies[numbers] = found_in
+    rarities = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
     owners = np.repeat(np.arange(len(block)), lengths(block["entries"]))
-    entries = Postings(np.asarray(coded.indices, np.int64), owners, np.asarray(weights))
-    return coded.dictionary, entries.take(np.argsort(entries.terms, kind="stable"))
+    entries = Postings(numbers, owners, np.asarray(uses) * rarities[numbers])
+    entries = entries.take(np.argsort(numbers, kind="stable"))
+    return coded.dictionary, QueryBlock(entries, len(block), frequencies / documents)
 
 
 def _shard_postings(

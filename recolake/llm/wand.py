@@ -16,14 +16,16 @@ import numpy as np
 from recolake.llm import ragged
 
 BLOCK_DOCS = 256
-# Short lists are added up for so many documents at a time that the sums stay in the cache.
-SUMMED_DOCS = 16
+# A block is scored for so many queries at a time that their weights stay in the cache.
+SCORED_QUERIES = 512
 # A list is long if its term joins more than this share of all pairs of query and document.
-LONG_LIST_SHARE = 0.002
+LONG_LIST_SHARE = 0.003
 MAX_LONG_LISTS = 2048
 # Scores are rounded before they are ranked, so the order in which terms are added breaks no tie.
 SCORE_DECIMALS = 6
 
+_ASKER = np.dtype([("query", np.intp), ("weight", np.float64)])
+
 
 class Postings(NamedTuple):
     """Weighted entries in order of term. An owner is the place of a document or of a query."""
@@ -75,71 +77,75 @@ class BestHits:
         return self._found[0]
 
 
-class ShortLists:
-    """A shard's postings of rare terms, and the most that they can add to each query's score."""
-
-    def __init__(self, postings: Postings, queries: Postings, doc_count: int, query_count: int):
-        askers = np.bincount(queries.terms)
-        self._askers = ragged.Lists(queries.owners, askers)
-        self._weights = ragged.Lists(queries.weights, askers)
-        by_document = np.argsort(
-            postings.owners.astype(np.min_scalar_type(doc_count)), kind="stable"
-        )
-        self._postings = postings.take(by_document)
-        self._firsts = np.searchsorted(self._postings.owners, np.arange(doc_count + 1))
-        maxima = np.zeros(len(askers))
+class QueryBlock:
+    """Queries, arranged once for all the shards that they search.
+
+    `term_shares` gives the share of the corpus's documents that has each term. The weights for
+    terms with long lists form a matrix. Every other term lists the queries that ask for it.
+    """
+
+    def __init__(self, entries: Postings, size: int, term_shares: np.ndarray):
+        self.size = size
+        work = np.bincount(entries.terms, minlength=len(term_shares)) * term_shares
+        long_terms = np.flatnonzero(work > LONG_LIST_SHARE * size)
+        long_terms = long_terms[np.argsort(-work[long_terms])[:MAX_LONG_LISTS]]
+        self._width, self._columns = len(long_terms), np.full(len(term_shares), -1, np.int16)
+        self._columns[long_terms] = np.arange(self._width)
+        self.long_weights, self._short = self.divide(entries, size)
+
+        self._askers = np.bincount(self._short.terms, minlength=len(term_shares))
+        packed = np.rec.fromarrays([self._short.owners, self._short.weights], dtype=_ASKER)
+        self._packed = ragged.as_bytes(packed, self._askers)
+
+    def divide(self, entries: Postings, owners: int) -> tuple[np.ndarray, Postings]:
+        """The entries of long lists as a matrix with a row per owner, and the other entries."""
+        is_long = self._columns.take(entries.terms) >= 0
+        chosen, matrix = entries.where(is_long), np.zeros((owners, self._width))
+        matrix[chosen.owners, self._columns.take(chosen.terms)] = chosen.weights
+        return matrix, entries.where(~is_long)
+
+    def short_bounds(self, postings: Postings) -> np.ndarray:
+        """The most that these short lists can add to each query's score."""
+        maxima = np.zeros(len(self._askers))
         np.maximum.at(maxima, postings.terms, postings.weights)
-        self.bounds = np.bincount(
-            queries.owners, queries.weights * np.repeat(maxima, askers), query_count
-        )
-
-    def scores(self, start: int, end: int) -> np.ndarray:
-        """What these lists give the documents of a range, with a column per query."""
-        edges = [*range(start, end, SUMMED_DOCS), end]
-        return np.vstack([self._summed(*docs) for docs in pairwise(edges)])
-
-    def _summed(self, start: int, end: int) -> np.ndarray:
-        terms, docs, impacts = (
-            each[self._firsts[start] : self._firsts[end]] for each in self._postings
-        )
-        sizes, width = self._askers.sizes.take(terms), len(self.bounds)
-        cells, gains = np.repeat((docs - start) * width, sizes), np.repeat(impacts, sizes)
-        cells += self._askers.joined(terms)
-        gains *= self._weights.joined(terms)
-        return np.bincount(cells, gains, (end - start) * width).reshape(-1, width)
-
-
-def search_shard(queries: Postings, shard: Postings, doc_ids: np.ndarray, best: BestHits) -> None:
+        gains = maxima.repeat(self._askers)
+        gains *= self._short.weights
+        return np.bincount(self._short.owners, gains, self.size)
+
+    def short_scores(self, terms: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+        """What one document's postings in short lists give each query.
+
+        A single document's sums fit in the processor's cache, which those of several would not.
+        """
+        askers = np.frombuffer(b"".join(self._packed.take(terms).tolist()), _ASKER)
+        gains = impacts.repeat(self._askers.take(terms))
+        gains *= askers["weight"]
+        return np.bincount(askers["query"], gains, self.size)
+
+
+def search_shard(queries: QueryBlock, shard: Postings, doc_ids: np.ndarray, best: BestHits) -> None:
     """Add a shard's hits to `best`. It holds only the queries' terms, under their numbers."""
-    query_count, askers = len(best.thresholds()), np.bincount(queries.terms)
-    work = askers * np.bincount(shard.terms, minlength=len(askers))
-    long_terms = np.flatnonzero(work > LONG_LIST_SHARE * query_count * len(doc_ids))
-    long_terms = long_terms[np.argsort(-work[long_terms])[:MAX_LONG_LISTS]]
-    columns = np.full(len(askers), -1, np.int16)
-    columns[long_terms] = np.arange(len(long_terms))
-
-    long_weights = _dense(queries, columns, (query_count, len(long_terms)))
-    long_impacts = _dense(shard, columns, (len(doc_ids), len(long_terms)))
-    short = ShortLists(
-        shard.where(columns.take(shard.terms) < 0), queries, len(doc_ids), query_count
-    )
-    for start in range(0, len(doc_ids), BLOCK_DOCS):
-        impacts, ids = long_impacts[start : start + BLOCK_DOCS], doc_ids[start : start + BLOCK_DOCS]
-        lacking = best.thresholds() - long_weights @ impacts.max(axis=0)
-        live = short.bounds > lacking
-        if not live.any():
+    long_impacts, short = queries.divide(shard, len(doc_ids))
+    narrow_owners = short.owners.astype(np.min_scalar_type(len(doc_ids)))
+    short = short.take(np.argsort(narrow_owners, kind="stable"))
+    firsts = np.searchsorted(short.owners, np.arange(len(doc_ids) + 1)).tolist()
+
+    starts = range(0, len(doc_ids), BLOCK_DOCS)
+    maxima = np.array([long_impacts[start : start + BLOCK_DOCS].max(axis=0) for start in starts])
+    block_bounds, short_bounds = maxima @ queries.long_weights.T, queries.short_bounds(short)
+    sums = np.empty((BLOCK_DOCS, queries.size))
+    for start, bounds in zip(starts, block_bounds):
+        lacking = best.thresholds() - bounds
+        if not (short_bounds > lacking).any():
             continue
-        partial = short.scores(start, start + len(ids))
+        partial = sums[: len(doc_ids) - start]
+        for row, (first, last) in zip(partial, pairwise(firsts[start : start + BLOCK_DOCS + 1])):
+            row[:] = queries.short_scores(short.terms[first:last], short.weights[first:last])
         pivots = partial > lacking
-        docs, chosen = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(live & pivots.any(axis=0))
-        if len(chosen):
-            scores = impacts[docs] @ long_weights[chosen].T
-            scores += partial.take(chosen, axis=1)[docs]
-            best.offer(chosen, ids[docs], scores.T)
-
-
-def _dense(entries: Postings, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """The entries of the terms that have a column, as a matrix with a row per owner."""
-    chosen, matrix = entries.where(columns.take(entries.terms) >= 0), np.zeros(shape)
-    matrix[chosen.owners, columns[chosen.terms]] = chosen.weights
-    return matrix
+        docs, chosen = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
+        impacts, ids = long_impacts[start + docs], doc_ids[start + docs]
+        for first in range(0, len(chosen), SCORED_QUERIES):
+            some = chosen[first : first + SCORED_QUERIES]
+            scores = impacts @ queries.long_weights.take(some, axis=0).T
+            scores += partial.take(some, axis=1)[docs]
+            best.offer(some, ids, scores.T)

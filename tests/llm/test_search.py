@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from recolake.llm.search import SearchIndex
-from recolake.llm.wand import BestHits, Postings, search_shard
+from recolake.llm.wand import BestHits, Postings, QueryBlock, search_shard
 from recolake.operators.frames import small_frame
 from tests.llm.brute_force import best_bm25
 from tests.llm.made_up import documents, prose, with_odd_rows
@@ -24,8 +24,9 @@ def test_pruning_skips_documents_but_loses_no_hit(k, density, tied):
     asked = (chance.random((60, 400)) < density * odds) * np.log1p(1 / odds).round(2)
     impacts[:, ~asked.any(axis=0)] = 0
     ids, best = chance.permutation(30_000), BestHits(len(asked), k)
+    queries = QueryBlock(postings(asked), len(asked), (impacts > 0).mean(axis=0))
     for shard in np.array_split(np.arange(30_000), 3):
-        search_shard(postings(asked), postings(impacts[shard]), ids[shard], best)
+        search_shard(queries, postings(impacts[shard]), ids[shard], best)
 
     expected = [
         (query, doc_id, -cost)
