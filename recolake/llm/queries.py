@@ -74,7 +74,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten best BM25 matches in the corpus for each document with an id divisible by 20."""
     docs = read_table(spark, data_dir, "documents")
     asking = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
-    return SearchIndex(docs).search(asking.select(F.col("doc_id").alias("query_id"), "text"), HITS)
+    queries = asking.select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs).search(queries, HITS)
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

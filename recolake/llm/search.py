@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.errors import BadSettings
@@ -25,8 +25,8 @@ from recolake.operators.arrow import lengths
 from recolake.operators.blocks import MAX_PARTITIONS, block_of
 from recolake.operators.joins import broadcast_if_small, join_lookup
 from recolake.operators.ranking import top_per_group
-from recolake.sources.files import task_path
-from recolake.sources.scratch import Written, materialize, write_scratch
+from recolake.sources.files import Location, task_path
+from recolake.sources.scratch import Written, materialize, write_parquet, write_scratch
 
 SHARD_BYTES = 8 * MEBIBYTE
 BLOCK_QUERIES = 8192
@@ -58,12 +58,25 @@ class SearchIndex:
     towards the corpus statistics, but are never hits.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        self._stored = write_scratch(
-            map_texts(_one_text_each(docs, "doc_id"), _invert, _SHARDS, shard_bytes),
-            documents=F.sum(F.size("doc_ids")),
-            length=F.sum("total_length"),
-        )
+    def __init__(self, stored: Written):
+        self._stored = stored
+
+    @classmethod
+    def build(
+        cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, path: str | None = None
+    ) -> "SearchIndex":
+        """Index the documents for this run alone, or in a new folder that later runs can `load`."""
+        shards = map_texts(_one_text_each(docs, "doc_id"), _invert, _SHARDS, shard_bytes)
+        if path is None:
+            return cls(write_scratch(shards, **_totals()))
+        return cls(write_parquet(shards, Location.of(docs.sparkSession, path), **_totals()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
+        folder = Location.of(spark, path).uri
+        shards = spark.read.schema(_SHARDS).parquet(folder)
+        totals = shards.agg(*(total.alias(name) for name, total in _totals().items()))
+        return cls(Written(shards, folder, totals.first().asDict()))
 
     def search(
         self, queries: DataFrame, k: int, scoring: Bm25 = Bm25(), block_queries: int = BLOCK_QUERIES
@@ -128,6 +141,11 @@ class SearchIndex:
         return join_lookup(asked, materialize(frequencies), "term").groupBy("query_id").agg(entries)
 
 
+def _totals() -> dict[str, Column]:
+    """The numbers of documents and of terms in all shards."""
+    return {"documents": F.sum(F.size("doc_ids")), "length": F.sum("total_length")}
+
+
 def _one_text_each(rows: DataFrame, name: str) -> DataFrame:
     """One text per non-null id. Only the texts of ids that are used twice are shuffled."""
     text = F.make_valid_utf8(whole_text()).alias("text")

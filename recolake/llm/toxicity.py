@@ -4,18 +4,20 @@ All grades share one weight per term, and differ only in the threshold that the
 to pass. So a rare grade learns from the examples of all others, and predictions never cross.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.llm.corpus import PORTION_BYTES, document_id, on_all_cores, portions, whole_text
 from recolake.llm.ordinal import SparseRows, chance_above, fit_cumulative_link
 from recolake.llm.terms import count_terms, term_vectors
+from recolake.sources.files import Location
 from recolake.sources.scratch import Written, write_scratch
 
 # The number of terms in an ordinary document.
@@ -46,6 +48,25 @@ class SeverityModel:
     grades: np.ndarray
     thresholds: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
+        saved = json.loads(Location.of(spark, path).read_text())
+        return cls(
+            pa.array(list(saved["weights"]), pa.string()),
+            np.array(list(saved["weights"].values()), np.float64),
+            np.array(saved["grades"], np.int64),
+            np.array(saved["thresholds"], np.float64),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new JSON file, so that later runs grade by the same standard."""
+        saved = {
+            "grades": self.grades.tolist(),
+            "thresholds": self.thresholds.tolist(),
+            "weights": dict(zip(self.terms.to_pylist(), self.weights.tolist())),
+        }
+        Location.of(spark, path).create_text(json.dumps(saved, indent=1, ensure_ascii=False))
+
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
         counted = count_terms(texts)
         known = np.asarray(pc.index_in(counted.vocabulary, self.terms).fill_null(-1))[counted.terms]

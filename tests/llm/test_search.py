@@ -48,7 +48,7 @@ def test_hits_equal_brute_force_however_the_index_is_sharded(spark, shard_bytes,
     texts = dict(sorted((n, text or "") for n, text in rows if n is not None))
     queries = {n: texts[n] for n in range(0, 751, 25)} | {-1: None, -2: "unheard", -3: "Two, one!"}
 
-    index = SearchIndex(documents(spark, rows), shard_bytes)
+    index = SearchIndex.build(documents(spark, rows), shard_bytes)
     asking = [*queries.items(), (0, texts[0]), (None, "one")]
     asked = small_frame(spark, asking, "query_id bigint, text string")
     hits = rows_of(index.search(asked, 5, block_queries=block_queries))
@@ -57,7 +57,17 @@ def test_hits_equal_brute_force_however_the_index_is_sharded(spark, shard_bytes,
     assert [hit[3] for hit in hits] == pytest.approx([hit[3] for hit in expected], abs=2e-6)
 
 
+def test_a_stored_index_is_searched_again_without_its_documents(spark, tmp_path):
+    texts, folder = {n: prose(40, n) for n in range(60)}, str(tmp_path / "index")
+    queries = {n: prose(10, n) for n in range(5)}
+    SearchIndex.build(documents(spark, list(texts.items())), path=folder)
+    asked = small_frame(spark, list(queries.items()), "query_id bigint, text string")
+    hits = SearchIndex.load(spark, folder).search(asked, 3)
+    assert rows_of(hits.drop("score")) == sorted(hit[:3] for hit in best_bm25(texts, queries, 3))
+
+
 def test_shards_without_terms_or_without_those_asked_for_add_no_hits(spark):
-    index = SearchIndex(documents(spark, [(0, None), (1, "?!"), (2, "other"), (3, "word")]), 1)
+    docs = documents(spark, [(0, None), (1, "?!"), (2, "other"), (3, "word")])
+    index = SearchIndex.build(docs, shard_bytes=1)
     hits = index.search(small_frame(spark, [(7, "Word")], "query_id bigint, text string"), 3)
     assert rows_of(hits.drop("score")) == [(7, 1, 3)]

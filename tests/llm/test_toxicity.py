@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from recolake.llm.corpus import read_table
 from recolake.llm.ordinal import SparseRows, fit_cumulative_link
 from recolake.llm.queries import ESCALATE_AT
-from recolake.llm.toxicity import Training, drop_toxic, fit_severity_model, score_toxicity
+from recolake.llm.toxicity import (
+    SeverityModel,
+    Training,
+    drop_toxic,
+    fit_severity_model,
+    score_toxicity,
+)
 from recolake.operators.frames import small_frame
 from tests.llm.made_up import documents, in_order, prose, with_odd_rows, words
 from tests.support import rows_of
@@ -54,6 +60,13 @@ def test_held_out_documents_get_their_grade(spark, model):
     assert all(row.toxic == (row.doc_id % 4 > 0) for row in scored)
 
 
+def test_a_saved_model_gives_the_same_predictions(spark, graded, model, tmp_path):
+    path, docs = str(tmp_path / "severity.json"), graded[0]
+    model.save(spark, path)
+    loaded = SeverityModel.load(spark, path)
+    assert rows_of(score_toxicity(docs, loaded)) == rows_of(score_toxicity(docs, model))
+
+
 def test_the_filter_reads_whole_texts_and_keeps_clean_rows_as_they_are(spark, model):
     clean = with_odd_rows([(n, prose(100, n)) for n in range(10)])
     late_abuse = (50, f"{prose(200_000, 1)} {' '.join(INSULTS * 500)}")
