@@ -23,14 +23,14 @@ from recolake.llm.terms import count_terms, term_vectors
 from recolake.llm.wand import BestHits, Postings, QueryBlock, search_shard
 from recolake.operators.arrow import lengths
 from recolake.operators.blocks import MAX_PARTITIONS, block_of
-from recolake.operators.joins import broadcast_if_small, join_lookup
+from recolake.operators.joins import broadcast_if_small, join_lookup, restrict
 from recolake.operators.ranking import top_per_group
 from recolake.sources.files import Location, task_path
 from recolake.sources.scratch import Written, materialize, write_parquet, write_scratch
 
 SHARD_BYTES = 8 * MEBIBYTE
 BLOCK_QUERIES = 8192
-BLOCK_TERMS = 2_500_000
+BLOCK_TERMS = 2_000_000
 
 _SHARDS = (
     "doc_ids array<bigint>, lengths array<int>, total_length bigint, "
@@ -87,14 +87,29 @@ class SearchIndex:
         times the term's BM25 impact in the document. It is rounded to six decimals, and ties go
         to the smaller id. A hit shares a term with its query, so a list may be short or absent.
 
-        A task holds one block of queries and streams its share of the shards past it, so the
-        thresholds reached in one shard prune the next.
+        Queries with the same text are searched once. Otherwise a large group of copies, among both
+        the queries and the documents, would tie in all its pairs.
         """
         if k < 1:
             raise BadSettings("A search must ask for at least one hit.")
+        digest = F.unhex(F.sha2("text", 256))
+        asked = materialize(_one_text_each(queries, "query_id").withColumn("digest", digest))
+        firsts = materialize(asked.groupBy("digest").agg(F.min("query_id").alias("query_id")))
+        distinct = restrict(asked, firsts.select("query_id"))
+        best = self._best_hits(distinct, k, scoring, block_queries).join(firsts, "query_id")
+        answers = materialize(best.drop("query_id"))
+        return join_lookup(asked.drop("text"), answers, "digest").drop("digest")
+
+    def _best_hits(
+        self, queries: DataFrame, k: int, scoring: Bm25, block_queries: int
+    ) -> DataFrame:
+        """The hits of queries with distinct ids.
+
+        A task holds one block of queries and streams its share of the shards past it, so the
+        thresholds reached in one shard prune the next.
+        """
         vectors = write_scratch(
-            term_vectors(_one_text_each(queries, "query_id"), "query_id"),
-            terms=F.coalesce(F.sum(F.size("terms")), F.lit(0)),
+            term_vectors(queries, "query_id"), terms=F.coalesce(F.sum(F.size("terms")), F.lit(0))
         )
         blocks = 1 + max(vectors.rows // block_queries, vectors.metrics["terms"] // BLOCK_TERMS)
         folder, totals = self._stored.uri, self._stored.metrics
@@ -190,12 +205,12 @@ def _read_shards(folder: str, files: list[str]) -> Iterator[dict[str, pa.Array]]
 
 def _query_block(block: pa.Table, documents: int) -> tuple[pa.Array, QueryBlock]:
     """The vocabulary of a block of queries, and which queries ask for each of its terms."""
-    terms, uses, found_in = pc.list_flatten(block["entries"]).combine_chunks().flatten()
-    coded = pc.dictionary_encode(terms)
-    numbers, frequencies = np.asarray(coded.indices, np.int64), np.zeros(len(coded.dictionary))
+    terms, uses, found_in = pc.list_flatten(block["entries"]).flatten()
+    coded = pc.dictionary_encode(terms).combine_chunks()
+    numbers, frequencies = np.asarray(coded.indices), np.zeros(len(coded.dictionary))
     frequencies[numbers] = found_in
     rarities = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-    owners = np.repeat(np.arange(len(block)), lengths(block["entries"]))
+    owners = np.repeat(np.arange(len(block), dtype=np.int32), lengths(block["entries"]))
     entries = Postings(numbers, owners, np.asarray(uses) * rarities[numbers])
     entries = entries.take(np.argsort(numbers, kind="stable"))
     return coded.dictionary, QueryBlock(entries, len(block), frequencies / documents)
@@ -205,7 +220,7 @@ def _shard_postings(
     shard: dict[str, pa.Array], vocabulary: pa.Array, scoring: Bm25, mean_length: float
 ) -> Postings:
     """The shard's lists for the terms of a vocabulary, numbered like those, with their impacts."""
-    numbers = np.asarray(pc.index_in(shard["terms"], vocabulary).fill_null(-1), np.int64)
+    numbers = np.asarray(pc.index_in(shard["terms"], vocabulary).fill_null(-1))
     terms = np.repeat(numbers, shard["frequencies"])
     asked = terms >= 0
     docs, counts = np.asarray(shard["docs"])[asked], np.asarray(shard["counts"])[asked]

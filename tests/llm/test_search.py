@@ -57,6 +57,14 @@ def test_hits_equal_brute_force_however_the_index_is_sharded(spark, shard_bytes,
     assert [hit[3] for hit in hits] == pytest.approx([hit[3] for hit in expected], abs=2e-6)
 
 
+def test_every_copy_of_a_query_gets_its_hits(spark, either_plan):
+    texts = {n: prose(30, n if n % 3 else "copied") for n in range(150)}
+    docs = documents(spark, list(texts.items()))
+    hits = SearchIndex.build(docs).search(docs.withColumnRenamed("doc_id", "query_id"), 3)
+    assert hits.columns == ["query_id", "rank", "doc_id", "score"]
+    assert rows_of(hits.drop("score")) == sorted(hit[:3] for hit in best_bm25(texts, texts, 3))
+
+
 def test_a_stored_index_is_searched_again_without_its_documents(spark, tmp_path):
     texts, folder = {n: prose(40, n) for n in range(60)}, str(tmp_path / "index")
     queries = {n: prose(10, n) for n in range(5)}
