@@ -5,6 +5,7 @@ corpus enter at search time, so a document scores the same in whichever shard it
 best hits of the shards merge into the exact result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,15 +23,17 @@ from recolake.llm.corpus import map_texts, whole_text
 from recolake.llm.terms import count_terms, term_vectors
 from recolake.llm.wand import BestHits, Postings, QueryBlock, search_shard
 from recolake.operators.arrow import lengths
-from recolake.operators.blocks import MAX_PARTITIONS, block_of
+from recolake.operators.blocks import BLOCK, MAX_PARTITIONS
 from recolake.operators.joins import broadcast_if_small, join_lookup, restrict
-from recolake.operators.ranking import top_per_group
+from recolake.operators.ranking import Ranges, top_per_group
 from recolake.sources.files import Location, task_path
 from recolake.sources.scratch import Written, materialize, write_parquet, write_scratch
 
 SHARD_BYTES = 8 * MEBIBYTE
 BLOCK_QUERIES = 8192
 BLOCK_TERMS = 2_000_000
+# Enough tasks to keep the cores evenly busy. Further ones would only start from low thresholds.
+TILES_PER_CORE = 4
 
 _SHARDS = (
     "doc_ids array<bigint>, lengths array<int>, total_length bigint, "
@@ -116,7 +119,8 @@ class SearchIndex:
         documents = totals["documents"] or 1
         mean_length = (totals["length"] or 1) / documents
         files = sorted(uri.rpartition("/")[2] for uri in self._stored.frame.inputFiles())
-        shares = max(1, min(len(files), queries.sparkSession.sparkContext.defaultParallelism))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        shares = max(1, min(len(files), cores, math.ceil(TILES_PER_CORE * cores / blocks)))
 
         def search_tile(block: pa.Table) -> pa.Table:
             vocabulary, asked = _query_block(block, documents)
@@ -128,8 +132,8 @@ class SearchIndex:
             query_ids = block["query_id"].take(places)
             return pa.table({"query_id": query_ids, "doc_id": doc_ids, "score": scores})
 
-        first = block_of("query_id", blocks) * shares
-        tiles = self._with_frequencies(vectors).withColumn(
+        first, mean_terms = F.col(BLOCK) * shares, vectors.metrics["terms"] // max(1, vectors.rows)
+        tiles = _in_blocks(self._with_frequencies(vectors), blocks, mean_terms).withColumn(
             "tile", F.explode(F.sequence(first, first + shares - 1))
         )
         hits = (
@@ -173,6 +177,26 @@ def _one_text_each(rows: DataFrame, name: str) -> DataFrame:
     return named.join(ids, name, "left_anti").union(greatest)
 
 
+def _in_blocks(queries: DataFrame, blocks: int, mean_terms: int) -> DataFrame:
+    """Add each query's `BLOCK`. None gets much over twice its share of the queries or of terms.
+
+    Queries are ordered by how common their most used term is, which brings those of one language
+    together. Their block has a smaller vocabulary, and skips more of the other documents.
+    """
+    if blocks == 1:
+        return queries.withColumn(BLOCK, F.lit(0))
+    queries = materialize(queries)
+    by_uses = F.transform("entries", lambda entry: entry.dropFields("term"))
+    loads = queries.select(
+        "query_id",
+        F.array_max(by_uses)["frequency"].alias("frequency"),
+        (F.size("entries") + mean_terms).alias("load"),
+    )
+    ordered = Ranges(loads, ["frequency", "query_id"]).running_total("load")
+    block = (F.col("running") - F.col("load")) * blocks / F.col("total")
+    return queries.join(ordered.select("query_id", block.cast("int").alias(BLOCK)), "query_id")
+
+
 def _invert(portion: pa.RecordBatch) -> list:
     """One shard. Documents are numbered so that alike ones share blocks, which tightens bounds."""
     counted = count_terms(portion["text"])
@@ -220,8 +244,11 @@ def _shard_postings(
     shard: dict[str, pa.Array], vocabulary: pa.Array, scoring: Bm25, mean_length: float
 ) -> Postings:
     """The shard's lists for the terms of a vocabulary, numbered like those, with their impacts."""
-    numbers = np.asarray(pc.index_in(shard["terms"], vocabulary).fill_null(-1))
-    terms = np.repeat(numbers, shard["frequencies"])
+    # The shard has the fewer terms to hash. One further place takes those that it lacks.
+    places = np.asarray(pc.index_in(vocabulary, shard["terms"]).fill_null(-1))
+    numbers = np.full(len(shard["terms"]) + 1, -1)
+    numbers[places] = np.arange(len(vocabulary))
+    terms = np.repeat(numbers[:-1], shard["frequencies"])
     asked = terms >= 0
     docs, counts = np.asarray(shard["docs"])[asked], np.asarray(shard["counts"])[asked]
     impacts = scoring.impacts(counts, np.asarray(shard["lengths"])[docs] / mean_length)

@@ -5,7 +5,8 @@ short list has one maximum for all its postings. All queries walk through the bl
 with the score of its k-th best hit so far as its threshold. A query skips a block if the maxima of
 its terms add up to less. Otherwise the postings of its short lists there tighten the bound for
 each document. Those whose bound still reaches the threshold are the pivots, and the long lists
-are read only for queries and documents with a pivot.
+are read only for queries and documents with a pivot: first rounded up in single precision, which
+is a last and very tight bound, and exactly where that bound still reaches the threshold.
 """
 
 from itertools import pairwise
@@ -24,7 +25,8 @@ MAX_LONG_LISTS = 2048
 # Scores are rounded before they are ranked, so the order in which terms are added breaks no tie.
 SCORE_DECIMALS = 6
 
-_ASKER = np.dtype([("query", np.intp), ("weight", np.float64)])
+# More than a sum over all long lists can lose by rounding in single precision.
+_ROUNDED_UP = 1 + (MAX_LONG_LISTS + 2) * float(np.finfo(np.float32).eps)
 
 
 class Postings(NamedTuple):
@@ -92,9 +94,11 @@ class QueryBlock:
         self._width, self._columns = len(long_terms), np.full(len(term_shares), -1, np.int16)
         self._columns[long_terms] = np.arange(self._width)
         self.long_weights, self._short = self.divide(entries, size)
+        self.upper_weights = (self.long_weights * _ROUNDED_UP).astype(np.float32)
 
         self._askers = np.bincount(self._short.terms, minlength=len(term_shares))
-        packed = np.rec.fromarrays([self._short.owners, self._short.weights], dtype=_ASKER)
+        self._asker = np.dtype([("weight", np.float64), ("query", np.min_scalar_type(size))])
+        packed = np.rec.fromarrays([self._short.weights, self._short.owners], dtype=self._asker)
         self._packed = ragged.as_bytes(packed, self._askers)
 
     def divide(self, entries: Postings, owners: int) -> tuple[np.ndarray, Postings]:
@@ -117,7 +121,7 @@ class QueryBlock:
 
         A single document's sums fit in the processor's cache, which those of several would not.
         """
-        askers = np.frombuffer(b"".join(self._packed.take(terms).tolist()), _ASKER)
+        askers = np.frombuffer(b"".join(self._packed.take(terms).tolist()), self._asker)
         gains = impacts.repeat(self._askers.take(terms))
         gains *= askers["weight"]
         return np.bincount(askers["query"], gains, self.size)
@@ -135,17 +139,28 @@ def search_shard(queries: QueryBlock, shard: Postings, doc_ids: np.ndarray, best
     block_bounds, short_bounds = maxima @ queries.long_weights.T, queries.short_bounds(short)
     sums = np.empty((BLOCK_DOCS, queries.size))
     for start, bounds in zip(starts, block_bounds):
-        lacking = best.thresholds() - bounds
+        thresholds = best.thresholds()
+        lacking = thresholds - bounds
         if not (short_bounds > lacking).any():
             continue
         partial = sums[: len(doc_ids) - start]
         for row, (first, last) in zip(partial, pairwise(firsts[start : start + BLOCK_DOCS + 1])):
             row[:] = queries.short_scores(short.terms[first:last], short.weights[first:last])
-        pivots = partial > lacking
-        docs, chosen = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
-        impacts, ids = long_impacts[start + docs], doc_ids[start + docs]
-        for first in range(0, len(chosen), SCORED_QUERIES):
-            some = chosen[first : first + SCORED_QUERIES]
+        block = slice(start, start + BLOCK_DOCS)
+        impacts, highest = long_impacts[block], partial.max(axis=0)
+        rough_impacts, close = impacts.astype(np.float32), np.zeros(queries.size, bool)
+        for some in _few_at_a_time(highest > lacking):
+            upper = rough_impacts @ queries.upper_weights.take(some, axis=0).T
+            within = np.flatnonzero(upper.max(axis=0) + highest[some] > thresholds[some])
+            some, upper = some[within], upper.take(within, axis=1)
+            close[some] = (upper + partial.take(some, axis=1)).max(axis=0) > thresholds[some]
+        for some in _few_at_a_time(close):
             scores = impacts @ queries.long_weights.take(some, axis=0).T
-            scores += partial.take(some, axis=1)[docs]
-            best.offer(some, ids, scores.T)
+            scores += partial.take(some, axis=1)
+            best.offer(some, doc_ids[block], scores.T)
+
+
+def _few_at_a_time(chosen: np.ndarray) -> list[np.ndarray]:
+    """The places of the chosen queries, in pieces that are scored together."""
+    places = np.flatnonzero(chosen)
+    return [places[n : n + SCORED_QUERIES] for n in range(0, len(places), SCORED_QUERIES)]

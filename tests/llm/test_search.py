@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from recolake.llm import search
 from recolake.llm.search import SearchIndex
 from recolake.llm.wand import BestHits, Postings, QueryBlock, search_shard
+from recolake.operators.blocks import BLOCK
 from recolake.operators.frames import small_frame
 from tests.llm.brute_force import best_bm25
 from tests.llm.made_up import documents, prose, with_odd_rows
@@ -79,3 +81,22 @@ def test_shards_without_terms_or_without_those_asked_for_add_no_hits(spark):
     index = SearchIndex.build(docs, shard_bytes=1)
     hits = index.search(small_frame(spark, [(7, "Word")], "query_id bigint, text string"), 3)
     assert rows_of(hits.drop("score")) == [(7, 1, 3)]
+
+
+@pytest.mark.parametrize("spread, share_scored", [(1.0, 0.2), (1e-7, 1.0)])
+def test_rough_scores_spare_exact_ones_but_decide_no_close_case(spread, share_scored):
+    chance = np.random.default_rng(0)
+    impacts, asked = 1 + spread * chance.random((30_000, 50)), 1000 * chance.random((40, 50))
+    best, ids = BestHits(len(asked), 3), np.arange(len(impacts))
+    search_shard(QueryBlock(postings(asked), len(asked), np.ones(50)), postings(impacts), ids, best)
+    expected = np.argsort(-(asked @ impacts.T).round(6), kind="stable")[:, :3]
+    assert best.ranked()[1].tolist() == expected.ravel().tolist()
+    assert best.pairs_scored <= share_scored * len(asked) * len(ids)
+
+
+def test_queries_that_use_the_same_term_most_share_a_block(spark):
+    leading = [("the", 5, 600), ("le", 5, 150)]
+    rows = [(n, [(f"rare{n}", 1, n), leading[n % 2]]) for n in range(40)]
+    schema = "query_id bigint, entries array<struct<term: string, uses: int, frequency: bigint>>"
+    blocks = search._in_blocks(spark.createDataFrame(rows, schema), 2, mean_terms=2)
+    assert rows_of(blocks.select("query_id", BLOCK)) == [(n, 1 - n % 2) for n in range(40)]
