@@ -28,7 +28,7 @@ def blocks_needed(spark: SparkSession, rows: int, row_bytes: int, cores: int | N
     return max(by_size, min(whole_waves, rows // MIN_BLOCK_ROWS))
 
 
-def block_of(key: str, blocks: Column | int) -> Column:
+def block_of(key: Column | str, blocks: Column | int) -> Column:
     """The block of a row with a unique `key`. Hashing makes the blocks equally full."""
     return F.pmod(F.xxhash64(key), blocks).cast("int")
 

@@ -1,23 +1,39 @@
 """The collaborative model: alternating least squares on ratings centred on each user's mean."""
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recolake.errors import RecolakeError
 from recolake.functions.arrays import dot, literal_array
 from recolake.functions.scores import comparable
+from recolake.operators.arrow import arrow_schema, matrix
+from recolake.operators.blocks import BLOCK, MAX_PARTITIONS, block_of, blocks_needed
 from recolake.operators.frames import stack
 from recolake.operators.joins import join_lookup, restrict
-from recolake.operators.matching import Ranking, Search, best_matches, match_rows, ranking
+from recolake.operators.matching import (
+    WORKING_COPIES,
+    Ranking,
+    Search,
+    best_matches,
+    match_rows,
+    ranking,
+)
 from recolake.operators.ranking import number_rows
 from recolake.operators.scorers import dot_product
-from recolake.operators.sizing import store_if_large
+from recolake.operators.sizing import fits_broadcast, store_if_large
 from recolake.plans.split import is_training
 from recolake.settings import AlsSettings
-from recolake.sources.scratch import Written, write_scratch
+from recolake.sources.files import task_path
+from recolake.sources.scratch import Written, fresh_scratch, write_parquet, write_scratch
 
 SIDES = ("user", "movie")
 
@@ -25,6 +41,8 @@ SIDES = ("user", "movie")
 CHECKPOINT_INTERVAL = 8
 
 _LARGEST_INT = 2**31 - 1
+# So many pairs have their factors side by side at a time.
+_MULTIPLIED_PAIRS = 4096
 
 
 @dataclass(frozen=True)
@@ -39,10 +57,12 @@ class FactorModel:
     def predict(self, pairs: DataFrame, drop_unknown: bool = False) -> DataFrame:
         """Add `user_mean` and `predicted_rating`, which is null for an unknown user or movie."""
         pairs, how = pairs.drop("user_mean"), "inner" if drop_unknown else "left"
-        with_user = join_lookup(pairs, self._users(), "user_id", how)
+        if not fits_broadcast(self.factors):
+            return _predict_in_tiles(pairs, self.factors, drop_unknown)
+        with_user = pairs.join(F.broadcast(self._users()), "user_id", how)
         movies = self._movies().toDF("movie_id", "movie_vector")
         prediction = dot("vector", "movie_vector") + F.col("user_mean")
-        return join_lookup(with_user, movies, "movie_id", how).select(
+        return with_user.join(F.broadcast(movies), "movie_id", how).select(
             *pairs.columns, "user_mean", prediction.alias("predicted_rating")
         )
 
@@ -149,6 +169,64 @@ def held_out_predictions(split: DataFrame, model: FactorModel) -> DataFrame:
     return model.predict(test, drop_unknown=True)
 
 
+def _predict_in_tiles(pairs: DataFrame, factors: DataFrame, drop_unknown: bool) -> DataFrame:
+    """`predict` for a large model, where a join would shuffle a factor along with every pair.
+
+    Users and movies are hashed into parts, whose factors are stored once. The bare pairs are
+    grouped by their two parts, which also spreads a heavy user or movie over many tasks.
+    """
+    spark = pairs.sparkSession
+    entities, rank = factors.agg(F.count("*"), F.max(F.size("factors"))).first()
+    tiles = blocks_needed(spark, pairs.count(), WORKING_COPIES * 8 * (len(pairs.columns) + 2))
+    by_factors = blocks_needed(spark, entities, WORKING_COPIES * 4 * (rank or 0), cores=1)
+    parts = max(math.ceil(math.sqrt(tiles)), by_factors)
+    factors = factors.select("side", "entity_id", "user_mean", "factors")
+    stored = write_parquet(
+        factors.withColumn("part", block_of("entity_id", parts)).repartitionById(parts, "part"),
+        fresh_scratch(spark, "factors"),
+        ["side", "part"],
+        folders=F.collect_set(F.format_string("side=%s/part=%d", "side", "part")),
+    )
+    uri, folders = stored.uri, set(stored.metrics["folders"])
+    layout = arrow_schema("entity_id bigint, user_mean double, factors array<float>")
+
+    def read(side: str, part: int) -> pa.Table:
+        (system, root), folder = task_path(uri), f"side={side}/part={part}"
+        if folder not in folders:
+            return layout.empty_table()
+        return pq.read_table(f"{root}/{folder}", filesystem=system, use_threads=False)
+
+    def predict_tile(tile: pa.Table) -> pa.Table:
+        users, movies = map(read, SIDES, divmod(tile[BLOCK][0].as_py(), parts))
+        return _predicted(tile.drop_columns(BLOCK), users, movies, drop_unknown)
+
+    user, movie = (block_of(F.col(f"{side}_id").cast("bigint"), parts) for side in SIDES)
+    added = StructType.fromDDL("user_mean double, predicted_rating double")
+    return (
+        pairs.withColumn(BLOCK, user * parts + movie)
+        .repartitionById(min(parts**2, MAX_PARTITIONS), BLOCK)
+        .groupBy(BLOCK)
+        .applyInArrow(predict_tile, StructType([*pairs.schema, *added]))
+    )
+
+
+def _predicted(pairs: pa.Table, users: pa.Table, movies: pa.Table, drop_unknown: bool) -> pa.Table:
+    user = pc.index_in(pairs["user_id"].cast("int64"), users["entity_id"])
+    movie = pc.index_in(pairs["movie_id"].cast("int64"), movies["entity_id"])
+    is_known = pc.and_(user.is_valid(), movie.is_valid()).to_numpy()
+    known, lifts = np.flatnonzero(is_known), np.zeros(len(pairs))
+    if len(known):
+        of_users, of_movies = matrix(users["factors"]), matrix(movies["factors"])
+        rows, columns = (places.fill_null(0).to_numpy() for places in (user, movie))
+        for some in np.array_split(known, math.ceil(len(known) / _MULTIPLIED_PAIRS)):
+            # A running sum adds in the same order as `dot`, so both plans agree to the last bit.
+            lifts[some] = (of_users[rows[some]] * of_movies[columns[some]]).cumsum(axis=1)[:, -1]
+    means = users["user_mean"].take(user)
+    predictions = pc.add(pa.array(lifts, mask=~is_known), means)
+    pairs = pairs.append_column("user_mean", means).append_column("predicted_rating", predictions)
+    return pairs.filter(is_known) if drop_unknown else pairs
+
+
 def _entities(rows: DataFrame, user_means: DataFrame) -> DataFrame:
     counts = {
         side: rows.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(

@@ -164,3 +164,21 @@ def test_unknown_users_and_movies_get_no_prediction(spark):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "user_id bigint, movie_id bigint")
     expected = [(1, 1, 3.0, 4.0), (1, 2, 3.0, None), (2, 1, None, None)]
     assert rows_of(FactorModel(saved).predict(pairs)) == expected
+
+
+@pytest.mark.parametrize("drop_unknown", [False, True])
+def test_a_large_model_predicts_without_shuffling_factors(spark, request, capsys, drop_unknown):
+    vectors = np.random.default_rng(0).normal(size=(201, 50)).tolist()
+    rows = [("user", n, n / 50, vectors[n]) for n in range(200)] + [("movie", 1, None, vectors[-1])]
+    schema = "side string, entity_id bigint, user_mean double, factors array<float>"
+    saved = FactorModel(spark.createDataFrame(rows, schema))
+    asked = [(user, movie) for user in [None, 7, *range(205)] for movie in [None, *range(8)]]
+    pairs = spark.createDataFrame(asked, "user_id int, movie_id bigint")
+    expected = Counter(saved.predict(pairs, drop_unknown).collect())
+
+    request.getfixturevalue("large_data_plans")
+    predicted = saved.predict(pairs, drop_unknown)
+    predicted.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "factors" not in plan
+    assert Counter(predicted.collect()) == expected
