@@ -115,6 +115,11 @@ class Search:
         idle_cores = math.ceil(cores / corpus_blocks)
         return blocks_needed(spark, query_rows, query_row_bytes, idle_cores), corpus_blocks
 
+    def piece_rows(self, spark: SparkSession) -> int:
+        """How many corpus rows a task prepares and scores at a time."""
+        room = BLOCK_BYTES.of(spark) // WORKING_COPIES
+        return min(PIECE_ROWS, 1 + room // (self.row_bytes + 8 * CHUNK_QUERIES))
+
     def run(self, queries: pa.Table, corpus: pa.Table) -> Iterator[Scored]:
         """Inside a task: each query's matches in one block of the corpus."""
         if not (len(queries) and len(corpus)):
@@ -202,7 +207,7 @@ def store_corpus(corpus: DataFrame, search: Search) -> StoredCorpus:
         search,
         stored.uri,
         files=sorted(uri.rpartition("/")[2] for uri in stored.frame.inputFiles()),
-        piece_rows=min(PIECE_ROWS, 1 + room // (search.row_bytes + 8 * CHUNK_QUERIES)),
+        piece_rows=search.piece_rows(corpus.sparkSession),
         held_queries=1 + room // (search.row_bytes + MATCH_BYTES * search.limit),
     )
 
@@ -262,9 +267,14 @@ def score_tiles(queries: DataFrame, corpus: DataFrame, search: Search, tasks: in
     queries = queries.withColumn(BLOCK, F.explode(grid_row)).drop(*grid)
     corpus = corpus.withColumn(BLOCK, F.explode(grid_column)).drop(*grid)
     kept, layout = [search.key, *search.carry, BLOCK], arrow_schema(MATCHES)
+    piece_rows = search.piece_rows(queries.sparkSession)
 
     def score_tile(query_block: pa.Table, corpus_block: pa.Table) -> pa.Table:
-        return _labelled(query_block.select(kept), search.run(query_block, corpus_block), layout)
+        found = search.scan(query_block, slices(corpus_block, piece_rows))
+        chunks = list(slices(query_block.select(kept), CHUNK_QUERIES)) or [query_block.select(kept)]
+        return pa.concat_tables(
+            _labelled(labels, islice(found, len(labels)), layout) for labels in chunks
+        )
 
     schema = StructType([*queries.select(*kept).schema, *StructType.fromDDL(MATCHES)])
     return apply_to_blocks(queries, corpus, tasks, score_tile, schema)

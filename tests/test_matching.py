@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from recolake.operators import matching
 from recolake.operators.arrow import matrix_column, slices
@@ -60,3 +61,17 @@ def test_pieces_in_any_order_give_the_exact_lists(limit, piece_rows):
 def test_a_piece_with_scores_that_cannot_be_ranked_is_refused(score):
     with pytest.raises(ValueError):
         matching.Leaders(1).offer(np.arange(2), np.array([0.0, score]))
+
+
+def test_a_tile_prepares_its_corpus_a_piece_at_a_time(vectors, monkeypatch):
+    monkeypatch.setattr(matching, "PIECE_ROWS", 400)
+
+    def scorer(piece):
+        if len(piece) > 400:
+            raise MemoryError
+        return dot_product(piece)
+
+    grid = {"first_tile": F.lit(0), "query_blocks": F.lit(1), "corpus_blocks": F.lit(1)}
+    tile, search = vectors.withColumns(grid), matching.Search(scorer, SEARCH.limit, "id", 32)
+    found = matching.score_tiles(tile, tile, search, 1)
+    assert rows_of(found.select("id", "match_ids")) == list(enumerate(BEST))
