@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.arrow import matrix_column, split_like, unit_rows
+from recolake.operators.arrow import matrix_column, slices, split_like, unit_rows
 from recolake.operators.blocks import BLOCK, apply_to_blocks, block_of, blocks_needed, supply_blocks
 from recolake.operators.sizing import fits_broadcast, spread
 
@@ -26,6 +26,8 @@ EMBEDDINGS = "movie_id bigint, synopsis_embedding array<float>"
 _NOT_LETTERS = r"\PL+"
 # A word with its separator takes about this many characters; it sizes the blocks of overviews.
 _WORD_LENGTH = 6
+# The words and sums of so many texts are held at a time, however large Spark's batches are.
+_ENCODED_TEXTS = 512
 
 
 def word_vector_encoder(word_vectors: DataFrame) -> Encoder:
@@ -68,7 +70,8 @@ def _encode_in_place(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _embed(pa.Table.from_batches([batch]), model.value).to_batches()
+            for some in slices(pa.Table.from_batches([batch]), _ENCODED_TEXTS):
+                yield from _embed(some, model.value).to_batches()
 
     return spread(texts, "movie_id").mapInArrow(embed, EMBEDDINGS)
 

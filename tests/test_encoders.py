@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from recolake.plans import embeddings
 from recolake.plans.embeddings import word_vector_encoder
 from recolake.settings import Settings
 from recolake.stages.silver import silver_synopsis_embeddings
@@ -29,6 +30,22 @@ def test_words_are_runs_of_letters_in_lower_case(spark, either_plan):
     np.testing.assert_allclose(vectors, list(texts.values()), atol=1e-7)
 
 
+def test_a_task_encodes_few_texts_at_a_time(spark, monkeypatch):
+    embed = embeddings._embed
+
+    def within_bounds(texts, model):
+        if len(texts) > 512:
+            raise MemoryError
+        return embed(texts, model)
+
+    monkeypatch.setattr(embeddings, "_embed", within_bounds)
+    count = 700 * spark.sparkContext.defaultParallelism
+    movies = spark.range(count).selectExpr("id AS movie_id", "if(id % 2 = 0, 'a', 'b') AS overview")
+    encode = word_vector_encoder(input_frame(spark, "word_vectors", [("b", AXES[0])]))
+    firsts = encode(movies).selectExpr("movie_id", "synopsis_embedding[0]")
+    assert rows_of(firsts) == [(n, n % 2) for n in range(count)]
+
+
 def message(*fields):
     """A protocol buffer message from (field number, whole number or bytes) pairs."""
 
