@@ -19,6 +19,7 @@ from recolake.operators.arrow import arrow_schema, matrix
 from recolake.operators.blocks import BLOCK, MAX_PARTITIONS, block_of, blocks_needed
 from recolake.operators.frames import stack
 from recolake.operators.joins import join_lookup, restrict
+from recolake.operators.least_squares import SIDES, RatingBlocks
 from recolake.operators.matching import (
     WORKING_COPIES,
     Ranking,
@@ -29,13 +30,17 @@ from recolake.operators.matching import (
 )
 from recolake.operators.ranking import number_rows
 from recolake.operators.scorers import dot_product
-from recolake.operators.sizing import fits_broadcast, store_if_large
+from recolake.operators.sizing import fits_broadcast, is_small
 from recolake.plans.split import is_training
 from recolake.settings import AlsSettings
 from recolake.sources.files import task_path
-from recolake.sources.scratch import Written, fresh_scratch, write_parquet, write_scratch
-
-SIDES = ("user", "movie")
+from recolake.sources.scratch import (
+    Written,
+    fresh_scratch,
+    materialize,
+    write_parquet,
+    write_scratch,
+)
 
 # After so many iterations the factors are checkpointed, so that a lost executor costs few.
 CHECKPOINT_INTERVAL = 8
@@ -126,7 +131,8 @@ class FactorModel:
 class TrainingSet:
     """The training rows of a split, prepared once for any number of fits.
 
-    Spark's ALS solves each user and movie whole, in one task, however many rows they have.
+    Few rows are fitted by Spark's ALS, and many in `RatingBlocks` from the same starting factors.
+    Both solve each user and movie whole, in one task, however many rows they have.
     """
 
     def __init__(self, split: DataFrame, user_means: DataFrame):
@@ -137,7 +143,10 @@ class TrainingSet:
                 F.col("entity_id").alias(f"{side}_id"), F.col("id").cast("int").alias(side)
             )
             rows = join_lookup(rows, ids, f"{side}_id")
-        self._rows = store_if_large(rows.select(*SIDES, "rating_norm"))
+        self._rows, self._blocks = rows.select(*SIDES, "rating_norm"), None
+        if self._entities.rows and not is_small(self._rows):
+            self._rows = materialize(self._rows)
+            self._blocks = RatingBlocks(self._rows, self._entities.metrics["largest_id"])
 
     def fit(self, settings: AlsSettings) -> DataFrame:
         """The table of a `FactorModel`, to be stored."""
@@ -148,20 +157,22 @@ class TrainingSet:
         return fitted.select("side", "entity_id", "train_count", "user_mean", "factors")
 
     def _solve(self, settings: AlsSettings) -> DataFrame:
-        trainer = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            userCol="user",
-            itemCol="movie",
-            ratingCol="rating_norm",
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        )
-        model = trainer.setNumBlocks(settings.blocks).fit(self._rows)
+        if self._blocks and settings.iterations > 0:
+            start, count = self._start(settings), settings.iterations
+            return self._blocks.fit(start, settings.rank, settings.regularisation, [count])[count]
+        model = _trainer(settings).fit(self._rows)
         sides = stack("side", {"user": model.userFactors, "movie": model.itemFactors})
         return sides.withColumnRenamed("features", "factors")
 
+    def _start(self, settings: AlsSettings) -> DataFrame:
+        """The users' factors that Spark's ALS starts from, whatever they have rated."""
+        users = self._entities.frame.where(F.col("side") == "user").select(
+            F.col("id").cast("int").alias("user"),
+            (F.col("id") % settings.blocks).cast("int").alias("movie"),
+            F.lit(0.0).alias("rating_norm"),
+        )
+        return _trainer(settings).setMaxIter(0).fit(users).userFactors.toDF("id", "factors")
+
 
 def held_out_predictions(split: DataFrame, model: FactorModel) -> DataFrame:
     """The prediction for every test row whose movie the model knows."""
@@ -227,6 +238,20 @@ def _predicted(pairs: pa.Table, users: pa.Table, movies: pa.Table, drop_unknown:
     return pairs.filter(is_known) if drop_unknown else pairs
 
 
+def _trainer(settings: AlsSettings) -> ALS:
+    trainer = ALS(
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularisation,
+        seed=settings.seed,
+        userCol="user",
+        itemCol="movie",
+        ratingCol="rating_norm",
+        checkpointInterval=CHECKPOINT_INTERVAL,
+    )
+    return trainer.setNumBlocks(settings.blocks)
+
+
 def _entities(rows: DataFrame, user_means: DataFrame) -> DataFrame:
     counts = {
         side: rows.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
