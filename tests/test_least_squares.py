@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from recolake.operators import least_squares
 from recolake.plans.als import TrainingSet
 from recolake.plans.split import chronological_split, user_means
+from recolake.plans.tuning import Tuner
 from recolake.settings import AlsSettings
 from recolake.sources.scratch import materialize
 from tests.support import input_frame, rows_of
@@ -43,3 +44,18 @@ def test_many_ratings_get_sparks_model_without_its_iterations(
     assert iterations == [0]
     assert [row[:-1] for row in fitted] == [row[:-1] for row in expected]
     np.testing.assert_allclose([r[-1] for r in fitted], [r[-1] for r in expected], atol=1e-5)
+
+
+def test_a_training_curve_does_each_iteration_once(training, request, monkeypatch):
+    expected = rows_of(Tuner(*training, SETTINGS).training_curve([1, 3]))
+    refitted, refit = [], least_squares.RatingBlocks._refit
+
+    def noting(blocks, side, *more):
+        refitted.append(side)
+        refit(blocks, side, *more)
+
+    request.getfixturevalue("large_data_plans")
+    monkeypatch.setattr(least_squares.RatingBlocks, "_refit", noting)
+    curve = rows_of(Tuner(*training, SETTINGS).training_curve([1, 3]))
+    assert refitted == ["movie", "user"] * 3
+    np.testing.assert_allclose(curve, expected, atol=1e-5)
