@@ -7,7 +7,9 @@ from recolake.errors import BadSettings, MissingTable
 from recolake.queries import lake as lake_queries
 from recolake.session import session_settings
 from recolake.settings import SETTINGS_SETTING, AlsSettings, Settings
+from recolake.sources.files import Location
 from recolake.sources.lake import Lake
+from recolake.sources.scratch import write_scratch
 from recolake.stages import bronze, gold
 from recolake.stages.updates import merge_feed
 from recolake.stages.whole_lake import PRODUCTS, STAGES
@@ -147,3 +149,16 @@ def test_the_whole_lake_is_built_once(spark, tiny_dir, tmp_path):
         assert_same_rows(lake[name].read(), by_sql(tiny_dir, name))
     dropped = raw["movies_metadata"].count() - lake["bronze_movies"].count()
     assert metrics["bronze_movies", "rows_dropped"] == dropped
+
+
+def test_a_stored_stage_leaves_no_scratch_files(spark, data_dir):
+    copies = []
+
+    @stage("ratings")
+    def demo_detour(table, ratings):
+        copies.append(write_scratch(ratings))
+        return table.draft(copies[0].frame)
+
+    workspace = Workspace(spark, data_dir)
+    assert rows_of(workspace.read(demo_detour)) == rows_of(workspace.raw["ratings"])
+    assert not Location(spark, copies[0].uri).exists()
