@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from recolake.operators import fusion
 from recolake.operators.sizing import measured_bytes
-from tests.support import rows_of
+from recolake.queries.similarity import similar_movies
+from tests.support import assert_same_rows, by_sql, rows_of
 
 
 def test_blocks_are_not_sent_copies_of_the_lists(spark, monkeypatch):
@@ -38,3 +40,15 @@ def test_blocks_are_not_sent_copies_of_the_lists(spark, monkeypatch):
         for rank, id_ in enumerate(best, 1)
     ]
     assert 0 < sum(sent) < measured_bytes(packed)
+
+
+def test_similar_movies_store_their_lists_only_for_fusion(spark, awkward_dir, monkeypatch):
+    stored, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        parquet(writer, path)
+        stored.extend(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    assert_same_rows(similar_movies(spark, awkward_dir), by_sql(awkward_dir, "similar_movies"))
+    assert "list_key" in stored and "ids" not in stored
