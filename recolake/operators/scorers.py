@@ -60,7 +60,9 @@ def shared_terms(corpus: pa.Table) -> Score:
 
     def score(queries: pa.Table) -> np.ndarray:
         scores = product(queries)
-        return np.where(scores > 0.5 * 10.0**-SCORE_DECIMALS, scores, NO_MATCH)
+        for row in scores:
+            row[:] = np.where(row > 0.5 * 10.0**-SCORE_DECIMALS, row, NO_MATCH)
+        return scores
 
     return score
 

@@ -1,11 +1,13 @@
 """Exact top-k search in a corpus of many pieces: its results, and what it moves and holds."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recolake.operators import matching
+from recolake.operators import matching, scorers
 from recolake.operators.arrow import matrix_column, slices
 from recolake.operators.scorers import NO_MATCH, dot_product
 from tests.support import rows_of
@@ -75,3 +77,15 @@ def test_a_tile_prepares_its_corpus_a_piece_at_a_time(vectors, monkeypatch):
     tile, search = vectors.withColumns(grid), matching.Search(scorer, SEARCH.limit, "id", 32)
     found = matching.score_tiles(tile, tile, search, 1)
     assert rows_of(found.select("id", "match_ids")) == list(enumerate(BEST))
+
+
+def test_pairs_without_a_shared_term_are_ruled_out_without_a_copy_of_the_scores():
+    rows = pa.table({"terms": [[n % 7] for n in range(4000)], "weights": [[1.0]] * 4000})
+    score = scorers.shared_terms(rows)
+    tracemalloc.start()
+    scores = score(rows.slice(0, 128))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    shared = np.arange(128)[:, None] % 7 == np.arange(4000) % 7
+    assert (scores == np.where(shared, 1.0, NO_MATCH)).all()
+    assert peak < 1.2 * scores.nbytes
