@@ -89,3 +89,35 @@ def test_pairs_without_a_shared_term_are_ruled_out_without_a_copy_of_the_scores(
     shared = np.arange(128)[:, None] % 7 == np.arange(4000) % 7
     assert (scores == np.where(shared, 1.0, NO_MATCH)).all()
     assert peak < 1.2 * scores.nbytes
+
+
+def assert_screening_changes_no_list(scorer, screener):
+    rng, scored = np.random.default_rng(0), []
+    points = rng.normal(size=(30_000, 16))
+    # Single precision cannot tell these apart, though their scores differ when they are ranked.
+    points[::100] = points[0] + rng.normal(size=(300, 16)) * 3e-8
+    corpus = pa.table({"id": rng.permutation(len(points)), "vector": matrix_column(points)})
+    asked = points[0] + rng.normal(size=(9, 16)) * 0.3
+    asked[3] = 0
+    liked = [corpus["id"].to_pylist()[n * 100 :: 900] for n in range(8)] + [[]]
+    queries = pa.table({"vector": matrix_column(asked), "liked": liked})
+
+    def counting(piece):
+        def score(some):
+            scored.append(len(some) * len(piece))
+            return scorers.excluding(scorer, "id", "liked")(piece)(some)
+
+        return score
+
+    search = matching.Search(counting, 5, "id", 0, screener=screener)
+    found, ids = list(search.scan(queries, slices(corpus, 1000))), corpus["id"].to_numpy()
+    # The zero vector ties with every row; the other eight need less than a fifth of them.
+    assert sum(scored) < len(corpus) * (1 + 8 / 5)
+    for matches, scores, own in zip(found, scorer(corpus)(queries).round(9), liked, strict=True):
+        best = np.lexsort((ids, -scores, np.isin(ids, own)))[:5]
+        assert matches.ids.tolist() == ids[best].tolist()
+        assert matches.scores.tolist() == scores[best].tolist()
+
+
+def test_screened_cosines_give_the_exact_lists_from_few_exact_scores():
+    assert_screening_changes_no_list(scorers.cosine, scorers.cosine_screen)
