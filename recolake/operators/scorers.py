@@ -37,6 +37,11 @@ def cosine(corpus: pa.Table) -> Score:
     return lambda queries: unit_rows(matrix(queries["vector"])) @ vectors.T
 
 
+def dot_product_screen(corpus: pa.Table) -> Screen:
+    """Screens for `dot_product`."""
+    return _screen(corpus, lambda rows: matrix(rows["vector"]))
+
+
 def cosine_screen(corpus: pa.Table) -> Screen:
     """Screens for `cosine`."""
     return _screen(corpus, lambda rows: unit_rows(matrix(rows["vector"])))

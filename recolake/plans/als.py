@@ -30,7 +30,7 @@ from recolake.operators.matching import (
     ranking,
 )
 from recolake.operators.ranking import number_rows
-from recolake.operators.scorers import dot_product
+from recolake.operators.scorers import dot_product, dot_product_screen
 from recolake.operators.sizing import fits_broadcast, is_small
 from recolake.plans.split import is_training
 from recolake.session import side_by_side
@@ -118,7 +118,9 @@ class FactorModel:
     def _search(self, queries: DataFrame, depth: int) -> tuple[Search, int]:
         movie_rows, rank = self._movies().agg(F.count("*"), F.max(F.size("vector"))).first()
         carried = queries.drop("user_id", "vector").columns
-        return Search(dot_product, depth, "user_id", 8 + 4 * (rank or 0), carried), movie_rows
+        row_bytes = 8 + 4 * (rank or 0)
+        search = Search(dot_product, depth, "user_id", row_bytes, carried, dot_product_screen)
+        return search, movie_rows
 
     def _users(self) -> DataFrame:
         return self.factors.where(F.col("side") == "user").select(

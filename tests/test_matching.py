@@ -121,3 +121,7 @@ def assert_screening_changes_no_list(scorer, screener):
 
 def test_screened_cosines_give_the_exact_lists_from_few_exact_scores():
     assert_screening_changes_no_list(scorers.cosine, scorers.cosine_screen)
+
+
+def test_screened_dot_products_give_the_exact_lists_from_few_exact_scores():
+    assert_screening_changes_no_list(dot_product, scorers.dot_product_screen)
