@@ -55,8 +55,10 @@ def model_encoder(load_model: Callable[[], TextModel]) -> Encoder:
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = load_model()
         for texts in batches:
-            vectors = unit_rows(np.asarray(model(texts.fillna("").tolist()), np.float64))
-            yield pd.Series(list(vectors.astype(np.float32)))
+            for start in range(0, len(texts), _ENCODED_TEXTS):
+                some = texts.iloc[start : start + _ENCODED_TEXTS].fillna("").tolist()
+                vectors = unit_rows(np.asarray(model(some), np.float64))
+                yield pd.Series(list(vectors.astype(np.float32)))
 
     def encode(movies: DataFrame) -> DataFrame:
         texts = spread(movies.select("movie_id", "overview"), "movie_id")

@@ -90,3 +90,14 @@ def test_a_sentence_model_replaces_the_word_vectors_and_reads_whole_texts(spark,
     vectors = [vector for _, vector in rows_of(workspace.read(silver_synopsis_embeddings))]
     expected = [0.6 * AXES[1] + 0.8 * AXES[2], AXES[2], np.zeros(384), *[AXES[1]] * 196]
     np.testing.assert_allclose(vectors, expected, atol=1e-7)
+
+
+def test_a_model_is_given_a_bounded_number_of_texts_at_a_time(spark, large_data_plans):
+    def encode(texts):
+        if len(texts) > 512:
+            raise MemoryError
+        return np.eye(2)[[int(text) % 2 for text in texts]]
+
+    movies = spark.range(0, 1200, 1, 1).selectExpr("id AS movie_id", "string(id) AS overview")
+    encoded = dict(embeddings.model_encoder(lambda: encode)(movies).collect())
+    assert encoded == {n: [1 - n % 2, n % 2] for n in range(1200)}
