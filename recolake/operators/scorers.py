@@ -106,16 +106,21 @@ def excluding(scorer: Scorer, key: str, unwanted: str) -> Scorer:
 
 
 def _screen(corpus: pa.Table, vectors_of: Callable[[pa.Table], np.ndarray]) -> Screen:
-    """Multiplies in single precision, twice as fast, and lowers each bar by the greatest error."""
+    """Multiplies in single precision, twice as fast, and lowers each bar by the greatest error.
+
+    A query is passed over if even the longest vector, pointing its way, would stay below its bar.
+    """
     single, vectors = np.finfo(np.float32), vectors_of(corpus)
     longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
     error, rough = longest * (vectors.shape[1] + 4) * single.eps, vectors.astype(np.float32)
 
     def screen(queries: pa.Table, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         asked = vectors_of(queries)
-        bars = (bars - error * np.linalg.norm(asked, axis=1)).clip(single.min).astype(np.float32)
-        too_low = asked.astype(np.float32) @ rough.T < bars[:, None]
-        return np.arange(len(queries)), too_low
+        sizes = np.linalg.norm(asked, axis=1)
+        bars = (bars - error * sizes).clip(single.min).astype(np.float32)
+        hopeful = ~(sizes * longest < bars)
+        too_low = asked[hopeful].astype(np.float32) @ rough.T < bars[hopeful, None]
+        return np.flatnonzero(hopeful), too_low
 
     return screen
 

@@ -78,7 +78,12 @@ class FactorModel:
         """The movies with the highest prediction, rated already or not, for some users or all."""
         queries = self._users() if users is None else restrict(self._users(), users)
         search, movie_rows = self._search(queries, length)
-        matches = best_matches(queries, self._movies(), search, queries.count(), movie_rows)
+        movies = self._movies()
+        if movie_rows > search.piece_rows(movies.sparkSession):
+            # With the longest factors first, most users can pass over most of the later pieces.
+            lengths = movies.withColumn("length", dot("vector", "vector"))
+            movies = lengths.orderBy(F.desc("length")).drop("length")
+        matches = best_matches(queries, movies, search, queries.count(), movie_rows)
         prediction = F.col("lift") + F.col("user_mean")
         return match_rows(matches, "rec_rank", "movie_id", "lift").select(
             "user_id", "rec_rank", "movie_id", prediction.alias("predicted_rating")

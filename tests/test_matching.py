@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recolake.operators import matching, scorers
 from recolake.operators.arrow import matrix_column, slices
 from recolake.operators.scorers import NO_MATCH, dot_product
+from recolake.plans.als import FactorModel
 from tests.support import rows_of
 
 VECTORS = np.random.default_rng(0).integers(-3, 4, size=(1500, 4)).astype(float)
@@ -125,3 +126,23 @@ def test_screened_cosines_give_the_exact_lists_from_few_exact_scores():
 
 def test_screened_dot_products_give_the_exact_lists_from_few_exact_scores():
     assert_screening_changes_no_list(dot_product, scorers.dot_product_screen)
+
+
+def test_factors_of_very_different_lengths_give_the_exact_top_movies(spark, monkeypatch):
+    rng, stored, store_corpus = np.random.default_rng(0), [], matching.store_corpus
+    users = np.vstack([rng.integers(-9, 10, (40, 4)), np.zeros(4)])
+    movies = rng.integers(-9, 10, (6000, 4)) * 2.0 ** rng.integers(-3, 3, (6000, 1))
+    rows = [("user", n, 3.0, each) for n, each in enumerate(users.tolist())]
+    rows += [("movie", n, None, each) for n, each in enumerate(movies.tolist())]
+    schema = "side string, entity_id bigint, user_mean double, factors array<float>"
+
+    def noting(corpus, search):
+        stored.extend(np.linalg.norm(row.vector) for row in corpus.collect())
+        return store_corpus(corpus, search)
+
+    monkeypatch.setattr(matching, "PIECE_ROWS", 400)
+    monkeypatch.setattr(matching, "store_corpus", noting)
+    found = FactorModel(spark.createDataFrame(rows, schema)).top_movies(1)
+    best = (users @ movies.T).argmax(axis=1).tolist()
+    assert rows_of(found.select("user_id", "movie_id")) == list(enumerate(best))
+    assert stored == sorted(stored, reverse=True)
