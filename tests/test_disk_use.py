@@ -3,10 +3,13 @@
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles
+from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
+from recolake.stages import bronze
 from recolake.stages.workspace import Workspace, stage
 
 
@@ -23,6 +26,11 @@ def lasting_shuffle_files(spark, before):
     return files
 
 
+def codecs(frame):
+    files = [pq.read_metadata(task_path(uri)[1]) for uri in frame.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_a_stage_frees_its_shuffle_files(spark, empty_dir):
     shuffled = spark.range(1000).repartition(3)
 
@@ -43,3 +51,8 @@ def test_overlapping_jobs_give_the_session_its_setting_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+@pytest.mark.parametrize("table", [bronze.bronze_movies, bronze.bronze_ratings])
+def test_tables_are_packed_tightly(spark, awkward_dir, table):
+    assert codecs(Workspace(spark, awkward_dir).read(table)) == {"ZSTD"}
