@@ -1,15 +1,17 @@
 """What jobs put on disk, and how long they keep it there."""
 
+import re
 import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles
+from recolake.plans import evaluation, hybrid
+from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
-from recolake.stages import bronze
+from recolake.stages import bronze, gold, silver
 from recolake.stages.workspace import Workspace, stage
 
 
@@ -26,6 +28,20 @@ def lasting_shuffle_files(spark, before):
     return files
 
 
+def shuffled_columns(frame):
+    """The names of the columns in each shuffle of the frame's plan."""
+    sql = frame.sparkSession._jvm.PythonSQLUtils
+    plan = sql.explainString(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 def codecs(frame):
     files = [pq.read_metadata(task_path(uri)[1]) for uri in frame.inputFiles()]
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -56,3 +72,11 @@ def test_overlapping_jobs_give_the_session_its_setting_back(spark):
 @pytest.mark.parametrize("table", [bronze.bronze_movies, bronze.bronze_ratings])
 def test_tables_are_packed_tightly(spark, awkward_dir, table):
     assert codecs(Workspace(spark, awkward_dir).read(table)) == {"ZSTD"}
+
+
+def test_coverage_shuffles_no_scores(spark, awkward_dir, no_broadcasts):
+    frames = Workspace(spark, awkward_dir).read_all(
+        silver.silver_rating_split, gold.gold_hybrid_recommendations, gold.gold_hybrid_lists
+    )
+    shuffled = set().union(*shuffled_columns(evaluation.candidate_coverage(*frames)))
+    assert "rec_rank" in shuffled and not shuffled & set(hybrid.SCORES)
