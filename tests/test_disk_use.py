@@ -11,7 +11,8 @@ from recolake.plans import evaluation, hybrid
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
-from recolake.stages import bronze, gold, silver
+from recolake.sources.scratch import scratch_folder
+from recolake.stages import bronze, exports, gold, silver
 from recolake.stages.workspace import Workspace, stage
 
 
@@ -28,6 +29,10 @@ def lasting_shuffle_files(spark, before):
     return files
 
 
+def scratch_files(spark):
+    return set(Path(task_path(scratch_folder(spark).uri)[1]).rglob("*"))
+
+
 def shuffled_columns(frame):
     """The names of the columns in each shuffle of the frame's plan."""
     sql = frame.sparkSession._jvm.PythonSQLUtils
@@ -80,3 +85,12 @@ def test_coverage_shuffles_no_scores(spark, awkward_dir, no_broadcasts):
     )
     shuffled = set().union(*shuffled_columns(evaluation.candidate_coverage(*frames)))
     assert "rec_rank" in shuffled and not shuffled & set(hybrid.SCORES)
+
+
+def test_an_export_is_packed_and_leaves_no_copies_behind(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, awkward_dir)
+    workspace.build([gold.gold_hybrid_recommendations])
+    before = scratch_files(spark)
+    exports.export(workspace.lake, str(tmp_path))
+    assert not scratch_files(spark) - before
+    assert codecs(spark.read.parquet(str(tmp_path / "bronze/ratings"))) == {"ZSTD"}
