@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from recolake.operators.arrow import matrix, matrix_column
 from recolake.operators.blocks import BLOCK, MAX_PARTITIONS, blocks_needed
+from recolake.session import brief_shuffles
 from recolake.sources.files import read_from_task, write_from_task
-from recolake.sources.scratch import fresh_scratch, scratch_folder
+from recolake.sources.scratch import brief_scratch, fresh_scratch, materialize, scratch_folder
 
 SIDES = ("user", "movie")
 
@@ -44,16 +45,22 @@ class _Block(NamedTuple):
 
 
 class RatingBlocks:
-    """Stored rows of `user`, `movie` and `rating_norm`, arranged for any number of fits.
+    """Rows of `user`, `movie` and `rating_norm`, arranged for any number of fits.
 
     The ids of each side must count from 1 without gaps; `largest_id` is that of both sides.
     """
 
     def __init__(self, rows: DataFrame, largest_id: int):
         self._spark = rows.sparkSession
+        self._folder = fresh_scratch(self._spark, "ratings").uri
+        # The fits read only the blocks, so no other copy of the ratings stays on disk.
+        with brief_scratch(self._spark), brief_shuffles(self._spark):
+            self._store(materialize(rows), largest_id)
+
+    def _store(self, rows: DataFrame, largest_id: int) -> None:
         self._blocks = blocks = blocks_needed(self._spark, rows.count(), _RATING_BYTES)
         self._stride = stride = largest_id // blocks + 1
-        self._folder = folder = fresh_scratch(self._spark, "ratings").uri
+        folder = self._folder
 
         def arranged(block: pa.Table) -> bytes:
             own, other = (block[name].to_numpy().astype(np.int64) - 1 for name in ("id", "other"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from recolake.plans import evaluation, hybrid
+from recolake.plans import als, evaluation, hybrid
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
@@ -94,3 +94,16 @@ def test_an_export_is_packed_and_leaves_no_copies_behind(spark, awkward_dir, tmp
     exports.export(workspace.lake, str(tmp_path))
     assert not scratch_files(spark) - before
     assert codecs(spark.read.parquet(str(tmp_path / "bronze/ratings"))) == {"ZSTD"}
+
+
+def test_training_keeps_the_ratings_only_in_its_blocks(spark, awkward_dir, request):
+    frames = Workspace(spark, awkward_dir).read_all(
+        silver.silver_rating_split, gold.gold_user_means
+    )
+    request.getfixturevalue("large_data_plans")
+    before = scratch_files(spark)
+    als.TrainingSet(*frames)
+    kept = scratch_files(spark) - before
+    tables = [pq.read_schema(file) for file in kept if file.suffix == ".parquet"]
+    assert {"user", "movie"} <= {file.name for file in kept}
+    assert not any("rating_norm" in table.names for table in tables)
