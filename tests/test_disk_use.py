@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from recolake.plans import als, evaluation, hybrid
+from recolake.plans.predictors import MovieBias
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
 from recolake.sources.scratch import scratch_folder
-from recolake.stages import bronze, exports, gold, silver
+from recolake.stages import baseline, bronze, exports, gold, silver
 from recolake.stages.workspace import Workspace, stage
+from tests.support import assert_same_rows, by_sql
 
 
 def shuffle_files(spark):
@@ -107,3 +109,17 @@ def test_training_keeps_the_ratings_only_in_its_blocks(spark, awkward_dir, reque
     tables = [pq.read_schema(file) for file in kept if file.suffix == ".parquet"]
     assert {"user", "movie"} <= {file.name for file in kept}
     assert not any("rating_norm" in table.names for table in tables)
+
+
+def test_comparing_limits_keeps_only_the_lists_without_their_scores(spark, awkward_dir):
+    workspace = Workspace(spark, awkward_dir)
+    split, scores = workspace.read_all(silver.silver_rating_split, baseline.baseline_movie_scores)
+    close = gold.stored_neighbours(workspace)
+    before = scratch_files(spark)
+    compared = evaluation.compare_blend_limits(
+        split, MovieBias(scores), close, workspace.settings.blend
+    )
+    (folder,) = [each for each in scratch_files(spark) - before if each.is_dir()]
+    kept = pq.read_table(folder)["hybrid_score"].combine_chunks().flatten()
+    assert kept.unique().to_pylist() == [1.0]
+    assert_same_rows(compared, by_sql(awkward_dir, "hybrid_settings_comparison"))
