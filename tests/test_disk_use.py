@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from recolake.plans import als, evaluation, hybrid
+from recolake.plans import als, evaluation, hybrid, neighbours
 from recolake.plans.predictors import MovieBias
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
@@ -123,3 +123,18 @@ def test_comparing_limits_keeps_only_the_lists_without_their_scores(spark, awkwa
     kept = pq.read_table(folder)["hybrid_score"].combine_chunks().flatten()
     assert kept.unique().to_pylist() == [1.0]
     assert_same_rows(compared, by_sql(awkward_dir, "hybrid_settings_comparison"))
+
+
+def test_many_seeds_are_picked_without_shuffling_vectors(spark, awkward_dir, request, monkeypatch):
+    index = Workspace(spark, awkward_dir).read(gold.gold_vector_index)
+    seeds = index.select("movie_id").where("movie_id % 3 = 0")
+    shuffled, write_scratch = set(), neighbours.write_scratch
+
+    def noting(frame):
+        shuffled.update(*shuffled_columns(frame))
+        return write_scratch(frame)
+
+    request.getfixturevalue("large_data_plans")
+    monkeypatch.setattr(neighbours, "write_scratch", noting)
+    neighbours.packed_lists(index, 5, seeds=seeds)
+    assert "movie_id" in shuffled and "synopsis_embedding" not in shuffled
