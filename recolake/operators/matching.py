@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +214,12 @@ class StoredCorpus:
         for held in slices(queries, self.held_queries):
             yield from self.search.scan(held, self._pieces(self.files[share::shares]))
 
+    def rows_of(self, ids: pa.Array) -> pa.Table:
+        """Inside a task: the corpus rows with these ids, in the same order."""
+        found = (piece.filter(pc.is_in(piece["id"], ids)) for piece in self._pieces(self.files))
+        rows = pa.concat_tables(found)
+        return rows.take(pc.index_in(ids, rows["id"].combine_chunks()))
+
     def _pieces(self, files: list[str]) -> Iterator[pa.Table]:
         system, root = task_path(self.folder)
         waiting = []
@@ -241,11 +248,18 @@ def store_corpus(corpus: DataFrame, search: Search) -> StoredCorpus:
 
 
 def best_matches(
-    queries: DataFrame, corpus: DataFrame, search: Search, query_rows: int, corpus_rows: int
+    queries: DataFrame,
+    corpus: DataFrame,
+    search: Search,
+    query_rows: int,
+    corpus_rows: int,
+    in_corpus: bool = False,
 ) -> DataFrame:
     """One row per query, searched in the whole corpus. Upper bounds do for the row counts.
 
     Only if the queries are too few for all cores is the corpus divided among tasks as well.
+    Queries that are `in_corpus` need only their id as the key, and the columns to carry. Tasks
+    read the rest from the stored corpus, so it is not shuffled.
     """
     spark, stored = queries.sparkSession, store_corpus(corpus, search)
     row_bytes = search.row_bytes + MATCH_BYTES * min(search.limit, corpus_rows)
@@ -257,7 +271,8 @@ def best_matches(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             block = pa.Table.from_batches([batch])
-            found = stored.matches(block, block[BLOCK][0].as_py() % shares, shares)
+            asked = stored.rows_of(batch[search.key]) if in_corpus else block
+            found = stored.matches(asked, block[BLOCK][0].as_py() % shares, shares)
             for labels in slices(block.select(kept), CHUNK_QUERIES):
                 yield from _labelled(labels, islice(found, len(labels)), layout).to_batches()
 

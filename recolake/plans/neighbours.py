@@ -107,10 +107,10 @@ def synopsis_lists(
     vectors, rows = directions(embeddings), embeddings.count()
     named = only and broadcast_if_small(only.frame.withColumnRenamed("movie_id", "id"))
     if recall is None:
-        queries = vectors.join(named, "id") if only else vectors
-        carried = queries.drop("id", "vector").columns
+        queries = (vectors.join(named, "id") if only else vectors).drop("vector")
+        carried, query_rows = queries.drop("id").columns, only.rows if only else rows
         search = Search(cosine, limit, "id", 4 * SYNOPSIS_DIMENSIONS, carried)
-        matches = best_matches(queries, vectors, search, only.rows if only else rows, rows)
+        matches = best_matches(queries, vectors, search, query_rows, rows, in_corpus=True)
     else:
         matches = approximate_matches(vectors, rows, limit, recall)
         matches = matches.join(named, "id") if only else matches

@@ -9,6 +9,7 @@ import pytest
 
 from recolake.plans import als, evaluation, hybrid, neighbours
 from recolake.plans.predictors import MovieBias
+from recolake.queries.similarity import synopsis_neighbours
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
@@ -138,3 +139,10 @@ def test_many_seeds_are_picked_without_shuffling_vectors(spark, awkward_dir, req
     monkeypatch.setattr(neighbours, "write_scratch", noting)
     neighbours.packed_lists(index, 5, seeds=seeds)
     assert "movie_id" in shuffled and "synopsis_embedding" not in shuffled
+
+
+def test_exact_neighbours_shuffle_no_vectors(spark, awkward_dir):
+    found = synopsis_neighbours(spark, awkward_dir)
+    shuffled = set().union(*shuffled_columns(found))
+    assert "id" in shuffled and not shuffled & {"vector", "synopsis_embedding"}
+    assert_same_rows(found, by_sql(awkward_dir, "synopsis_neighbours"))
