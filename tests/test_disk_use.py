@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from recolake.plans import als, evaluation, hybrid, neighbours
+from recolake.plans import als, evaluation, hybrid, neighbours, serving
 from recolake.plans.predictors import MovieBias
 from recolake.queries.similarity import synopsis_neighbours
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
@@ -16,7 +16,7 @@ from recolake.sources.lake import Lake
 from recolake.sources.scratch import scratch_folder
 from recolake.stages import baseline, bronze, exports, gold, silver
 from recolake.stages.workspace import Workspace, stage
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, rows_of
 
 
 def shuffle_files(spark):
@@ -146,3 +146,19 @@ def test_exact_neighbours_shuffle_no_vectors(spark, awkward_dir):
     shuffled = set().union(*shuffled_columns(found))
     assert "id" in shuffled and not shuffled & {"vector", "synopsis_embedding"}
     assert_same_rows(found, by_sql(awkward_dir, "synopsis_neighbours"))
+
+
+def test_serving_copies_only_the_ranks_that_were_asked_for(spark, large_data_plans):
+    lists = spark.range(60).selectExpr(
+        "id DIV 20 AS user_id", "id AS movie_id", "id % 20 + 1 AS rec_rank", "1 / 3 AS hybrid_score"
+    )
+    requests = spark.createDataFrame(
+        [(1, "hybrid", 0, 5), (2, "hybrid", 0, 7), (3, "hybrid", None, 20)],
+        "request_id bigint, serve_mode string, user_id bigint, top_k int",
+    )
+    before = scratch_files(spark)
+    assert rows_of(serving.answer_from_lists(requests, lists)) == [
+        (request, n, 0, n + 1, 0.3333) for request, top_k in [(1, 5), (2, 7)] for n in range(top_k)
+    ]
+    tables = [pq.read_table(f) for f in scratch_files(spark) - before if f.suffix == ".parquet"]
+    assert sum(len(table) for table in tables if "rec_rank" in table.column_names) == 7
