@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from recolake.plans import als, evaluation, hybrid, neighbours, serving
 from recolake.plans.predictors import MovieBias
+from recolake.queries.lake import lake_metrics
 from recolake.queries.similarity import synopsis_neighbours
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
 from recolake.sources.lake import Lake
 from recolake.sources.scratch import scratch_folder
-from recolake.stages import baseline, bronze, exports, gold, silver
+from recolake.stages import baseline, bronze, exports, gold, silver, whole_lake
 from recolake.stages.workspace import Workspace, stage
 from tests.support import assert_same_rows, by_sql, rows_of
 
@@ -162,3 +164,19 @@ def test_serving_copies_only_the_ranks_that_were_asked_for(spark, large_data_pla
     ]
     tables = [pq.read_table(f) for f in scratch_files(spark) - before if f.suffix == ".parquet"]
     assert sum(len(table) for table in tables if "rec_rank" in table.column_names) == 7
+
+
+def test_evaluating_the_lake_stores_nothing_but_its_metrics(spark, awkward_dir, monkeypatch):
+    Workspace(spark, awkward_dir).build(whole_lake.PRODUCTS)
+    freed, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        freed.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    before = scratch_files(spark)
+    assert lake_metrics(spark, awkward_dir).count()
+    kept = [file for file in scratch_files(spark) - before if file.suffix == ".parquet"]
+    assert sum(pq.read_metadata(file).num_rows for file in kept) == len(whole_lake.EVALUATIONS)
+    assert set(freed) == {"true"}
