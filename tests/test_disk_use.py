@@ -14,9 +14,9 @@ from recolake.queries.lake import lake_metrics
 from recolake.queries.similarity import synopsis_neighbours
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
 from recolake.sources.files import task_path
-from recolake.sources.lake import Lake
+from recolake.sources.lake import LATER_MOVIES, Lake
 from recolake.sources.scratch import scratch_folder
-from recolake.stages import baseline, bronze, exports, gold, silver, whole_lake
+from recolake.stages import baseline, bronze, exports, gold, silver, updates, whole_lake
 from recolake.stages.workspace import Workspace, stage
 from tests.support import assert_same_rows, by_sql, rows_of
 
@@ -180,3 +180,11 @@ def test_evaluating_the_lake_stores_nothing_but_its_metrics(spark, awkward_dir,
     kept = [file for file in scratch_files(spark) - before if file.suffix == ".parquet"]
     assert sum(pq.read_metadata(file).num_rows for file in kept) == len(whole_lake.EVALUATIONS)
     assert set(freed) == {"true"}
+
+
+def test_deliveries_are_not_kept_unpacked_once_taken_in(spark, tiny_dir, tmp_path):
+    workspace = Workspace(spark, tiny_dir, Lake(spark, str(tmp_path)))
+    before = scratch_files(spark)
+    updates.take_in_movies(workspace)
+    assert not scratch_files(spark) - before
+    assert workspace.lake[LATER_MOVIES].read().count()
