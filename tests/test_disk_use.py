@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from recolake.plans import als, evaluation, hybrid, neighbours, serving
+from recolake.plans import als, evaluation, hybrid, neighbours, pools, serving
 from recolake.plans.predictors import MovieBias
 from recolake.queries.lake import lake_metrics
 from recolake.queries.similarity import synopsis_neighbours
@@ -188,3 +188,10 @@ def test_deliveries_are_not_kept_unpacked_once_taken_in(spark, tiny_dir, tmp_pat
     updates.take_in_movies(workspace)
     assert not scratch_files(spark) - before
     assert workspace.lake[LATER_MOVIES].read().count()
+
+
+def test_draws_are_not_shuffled_one_by_one(spark, awkward_dir, no_broadcasts):
+    split = Workspace(spark, awkward_dir).read(silver.silver_rating_split)
+    shuffles = shuffled_columns(pools.evaluation_pool(split))
+    assert {"user_id", "free"} in shuffles
+    assert {"user_id", "step"} not in shuffles and {"user_id", "position"} not in shuffles
