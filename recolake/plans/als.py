@@ -110,7 +110,8 @@ class FactorModel:
 
     def ranking(self, users: DataFrame, depth: int) -> Ranking:
         """As for any `Predictor`. Users that the model does not know are left out."""
-        queries = users.join(self._users().drop("user_mean"), "user_id")
+        # A broadcast of the users would undo the way they were dealt out to tasks.
+        queries = users.join(self._users().drop("user_mean").hint("merge"), "user_id")
         search, movie_rows = self._search(queries, depth)
         return ranking(queries, self._movies(), search, movie_rows)
 

@@ -52,7 +52,10 @@ def collab_candidates(split: DataFrame, predictor: Predictor, settings: BlendSet
     """Each active user's best unseen movies under the predictor, with scores from 0 to 1."""
     users = pack_users(split, settings, predictor=predictor)
     depth = settings.collab_depth
-    queries, matches = predictor.ranking(users.frame.drop("liked"), depth)
+    tasks = min(blocks_needed(split.sparkSession, users.rows, depth * MATCH_BYTES), MAX_PARTITIONS)
+    # Dealt out first, the users meet their factors in the task that ranks for them.
+    dealt = users.frame.drop("liked").repartition(tasks, "user_id")
+    queries, matches = predictor.ranking(dealt, depth)
 
     def candidates(block: pa.Table) -> Iterator[tuple]:
         labels = (block[name].to_pylist() for name in ("user_id", "user_mean"))
@@ -60,8 +63,7 @@ def collab_candidates(split: DataFrame, predictor: Predictor, settings: BlendSet
             ids, lifts, scores = _shortlist(ranked, seen, settings)
             yield user_id, np.arange(1, len(ids) + 1, dtype=np.int32), ids, lifts + mean, scores
 
-    tasks = min(blocks_needed(split.sparkSession, users.rows, depth * MATCH_BYTES), MAX_PARTITIONS)
-    return map_to_runs(queries.repartition(tasks, "user_id"), candidates, _CANDIDATES)
+    return map_to_runs(queries, candidates, _CANDIDATES)
 
 
 def content_recommendations(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from recolake.plans import als, evaluation, hybrid, neighbours, pools, serving
 from recolake.plans.predictors import MovieBias
+from recolake.queries.hybrid import collab_candidates
 from recolake.queries.lake import lake_metrics
 from recolake.queries.similarity import synopsis_neighbours
 from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_settings
@@ -195,3 +196,8 @@ def test_draws_are_not_shuffled_one_by_one(spark, awkward_dir, no_broadcasts):
     shuffles = shuffled_columns(pools.evaluation_pool(split))
     assert {"user_id", "free"} in shuffles
     assert {"user_id", "step"} not in shuffles and {"user_id", "position"} not in shuffles
+
+
+def test_candidates_shuffle_histories_and_factors_once(spark, awkward_dir, no_broadcasts):
+    shuffles = shuffled_columns(collab_candidates(spark, awkward_dir))
+    assert [sum(name in columns for columns in shuffles) for name in ("seen", "vector")] == [1, 1]
