@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from recolake.plans import als, evaluation, hybrid, neighbours, pools, serving
+from recolake.plans import als, audience, evaluation, hybrid, neighbours, pools, serving
 from recolake.plans.predictors import MovieBias
 from recolake.queries.hybrid import collab_candidates
 from recolake.queries.lake import lake_metrics
@@ -201,3 +201,11 @@ def test_draws_are_not_shuffled_one_by_one(spark, awkward_dir, no_broadcasts):
 def test_candidates_shuffle_histories_and_factors_once(spark, awkward_dir, no_broadcasts):
     shuffles = shuffled_columns(collab_candidates(spark, awkward_dir))
     assert [sum(name in columns for columns in shuffles) for name in ("seen", "vector")] == [1, 1]
+
+
+def test_packed_users_leave_no_shuffled_ratings_behind(spark, awkward_dir):
+    workspace = Workspace(spark, awkward_dir)
+    split, close = workspace.read(silver.silver_rating_split), gold.stored_neighbours(workspace)
+    before = shuffle_files(spark)
+    users = audience.pack_users(split, workspace.settings.blend, neighbours=close)
+    assert users.rows and not lasting_shuffle_files(spark, before)
