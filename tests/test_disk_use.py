@@ -17,7 +17,7 @@ from recolake.session import SHUFFLE_CLEANUP_SETTING, brief_shuffles, session_se
 from recolake.sources.files import task_path
 from recolake.sources.lake import LATER_MOVIES, Lake
 from recolake.sources.scratch import scratch_folder
-from recolake.stages import baseline, bronze, exports, gold, silver, updates, whole_lake
+from recolake.stages import baseline, bronze, evaluate, exports, gold, silver, updates, whole_lake
 from recolake.stages.workspace import Workspace, stage
 from tests.support import assert_same_rows, by_sql, rows_of
 
@@ -209,3 +209,11 @@ def test_packed_users_leave_no_shuffled_ratings_behind(spark, awkward_dir):
     before = shuffle_files(spark)
     users = audience.pack_users(split, workspace.settings.blend, neighbours=close)
     assert users.rows and not lasting_shuffle_files(spark, before)
+
+
+def test_pools_are_not_shuffled_member_by_member(spark, awkward_dir, no_broadcasts):
+    frames = Workspace(spark, awkward_dir).read_all(
+        silver.silver_rating_split, evaluate.evaluate_pool, gold.gold_hybrid_recommendations
+    )
+    shuffled = set().union(*shuffled_columns(evaluation.sampled_metrics(*frames)))
+    assert "user_id" in shuffled and "is_positive" not in shuffled
