@@ -5,8 +5,8 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from recolake.operators import least_squares
-from recolake.plans.als import TrainingSet
-from recolake.plans.split import chronological_split, user_means
+from recolake.plans.als import FactorModel, TrainingSet
+from recolake.plans.split import chronological_split, is_training, user_means
 from recolake.plans.tuning import Tuner
 from recolake.settings import AlsSettings
 from recolake.sources.scratch import materialize
@@ -59,3 +59,30 @@ def test_a_training_curve_does_each_iteration_once(training, request, monkeypatc
     curve = rows_of(Tuner(*training, SETTINGS).training_curve([1, 3]))
     assert refitted == ["movie", "user"] * 3
     np.testing.assert_allclose(curve, expected, atol=1e-5)
+
+
+def test_comparing_settings_shuffles_only_the_test_rows_again(training, request, monkeypatch):
+    expected = rows_of(Tuner(*training, SETTINGS).compare([6], [0.05, 0.1]))
+    predicted, predict = [], FactorModel.predict
+
+    def noting(model, pairs, **options):
+        predicted.append(pairs.count())
+        return predict(model, pairs, **options)
+
+    request.getfixturevalue("large_data_plans")
+    monkeypatch.setattr(FactorModel, "predict", noting)
+    compared = rows_of(Tuner(*training, SETTINGS).compare([6], [0.05, 0.1]))
+    assert predicted == [training[0].where(~is_training()).count()] * 2
+    np.testing.assert_allclose(compared, expected, atol=1e-5)
+
+
+@pytest.mark.parametrize("held_ratings", [0, 12, 1000])
+def test_a_block_sums_the_errors_of_light_and_heavy_users(monkeypatch, held_ratings):
+    monkeypatch.setattr(least_squares, "HELD_RATINGS", held_ratings)
+    rng = np.random.default_rng(0)
+    users, movies, ratings = rng.integers(25, size=300), rng.integers(40, size=300), rng.random(300)
+    own, others = rng.random((25, 6)), rng.random((40, 6))
+    block = least_squares._arrange(users, movies, ratings)
+    errors = (own[users] * others[movies]).sum(axis=1) - ratings
+    total = least_squares._squared_errors(block, own, np.split(others, 4), 10)
+    assert total == pytest.approx(errors @ errors)
