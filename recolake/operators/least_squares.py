@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from recolake.operators.arrow import matrix, matrix_column
 from recolake.operators.blocks import BLOCK, MAX_PARTITIONS, blocks_needed
 from recolake.session import brief_shuffles
-from recolake.sources.files import read_from_task, write_from_task
+from recolake.sources.files import read_from_task, view_from_task, write_from_task
 from recolake.sources.scratch import brief_scratch, fresh_scratch, materialize, scratch_folder
 
 SIDES = ("user", "movie")
@@ -197,7 +197,7 @@ def _factor_bytes(block: pa.Table) -> bytes:
 
 
 def _factors(uri: str, rank: int) -> np.ndarray:
-    return np.frombuffer(read_from_task(uri), np.float32).reshape(-1, rank)
+    return np.frombuffer(view_from_task(uri), np.float32).reshape(-1, rank)
 
 
 def _solve(

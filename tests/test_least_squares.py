@@ -1,5 +1,7 @@
 """Training on many ratings: the same model as Spark's ALS, without its shuffles."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
@@ -15,6 +17,14 @@ from tests.support import input_frame, rows_of
 SETTINGS = AlsSettings(rank=6, iterations=3)
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     """A split and its means, with one heavy user, one heavy movie, and fewer movies than users."""
@@ -86,3 +96,11 @@ def test_a_block_sums_the_errors_of_light_and_heavy_users(monkeypatch, held_rati
     errors = (own[users] * others[movies]).sum(axis=1) - ratings
     total = least_squares._squared_errors(block, own, np.split(others, 4), 10)
     assert total == pytest.approx(errors @ errors)
+
+
+def test_picking_a_few_factors_does_not_copy_them_all(tmp_path):
+    factors, file = np.random.default_rng(0).random((50_000, 50), np.float32), tmp_path / "factors"
+    factors.tofile(file)
+    picked, peak = with_peak_bytes(lambda: least_squares._factors(f"file:{file}", 50)[[7, 49_999]])
+    np.testing.assert_array_equal(picked, factors[[7, 49_999]])
+    assert peak < factors.nbytes / 10
