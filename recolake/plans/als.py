@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from recolake.errors import RecolakeError
 from recolake.functions.arrays import dot, literal_array
 from recolake.functions.scores import comparable
-from recolake.operators.arrow import arrow_schema, matrix
+from recolake.operators.arrow import arrow_schema
 from recolake.operators.blocks import BLOCK, MAX_PARTITIONS, block_of, blocks_needed
 from recolake.operators.frames import small_frame, stack
 from recolake.operators.joins import broadcast_if_small, join_lookup, restrict
@@ -255,11 +255,15 @@ def _predicted(pairs: pa.Table, users: pa.Table, movies: pa.Table, drop_unknown:
     is_known = pc.and_(user.is_valid(), movie.is_valid()).to_numpy()
     known, lifts = np.flatnonzero(is_known), np.zeros(len(pairs))
     if len(known):
-        of_users, of_movies = matrix(users["factors"]), matrix(movies["factors"])
+        of_users, of_movies = (
+            np.asarray(pc.list_flatten(side["factors"])).reshape(len(side), -1)
+            for side in (users, movies)
+        )
         rows, columns = (places.fill_null(0).to_numpy() for places in (user, movie))
         for some in np.array_split(known, math.ceil(len(known) / _MULTIPLIED_PAIRS)):
+            products = np.multiply(of_users[rows[some]], of_movies[columns[some]], dtype=np.float64)
             # A running sum adds in the same order as `dot`, so both plans agree to the last bit.
-            lifts[some] = (of_users[rows[some]] * of_movies[columns[some]]).cumsum(axis=1)[:, -1]
+            lifts[some] = products.cumsum(axis=1)[:, -1]
     means = users["user_mean"].take(user)
     predictions = pc.add(pa.array(lifts, mask=~is_known), means)
     pairs = pairs.append_column("user_mean", means).append_column("predicted_rating", predictions)

@@ -3,10 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from recolake.operators import least_squares
+from recolake.operators.arrow import matrix_column
+from recolake.plans import als
 from recolake.plans.als import FactorModel, TrainingSet
 from recolake.plans.split import chronological_split, is_training, user_means
 from recolake.plans.tuning import Tuner
@@ -104,3 +107,13 @@ def test_picking_a_few_factors_does_not_copy_them_all(tmp_path):
     picked, peak = with_peak_bytes(lambda: least_squares._factors(f"file:{file}", 50)[[7, 49_999]])
     np.testing.assert_array_equal(picked, factors[[7, 49_999]])
     assert peak < factors.nbytes / 10
+
+
+def test_a_tile_widens_only_the_factors_of_its_pairs():
+    factors, ids = np.random.default_rng(0).random((50_000, 50), np.float32), np.arange(50_000)
+    side = pa.table({"entity_id": ids, "user_mean": ids / 2, "factors": matrix_column(factors)})
+    pairs = pa.table({"user_id": [4, 4], "movie_id": [9, -1]})
+    found, peak = with_peak_bytes(lambda: als._predicted(pairs, side, side, drop_unknown=False))
+    lift = (factors[4].astype(float) * factors[9]).cumsum()[-1]
+    assert found["predicted_rating"].to_pylist() == [lift + 2, None]
+    assert peak < factors.nbytes / 10
