@@ -83,18 +83,19 @@ def _encode_in_blocks(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     row_bytes = int(4 * SYNOPSIS_DIMENSIONS * (1 + (mean_length or 0) / _WORD_LENGTH))
     blocks = blocks_needed(texts.sparkSession, rows, row_bytes)
     texts = texts.withColumn(BLOCK, block_of("movie_id", blocks))
-
-    def words_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _words(batch["overview"])
-            owners = batch[BLOCK].take(pc.list_parent_indices(words))
-            yield pa.record_batch({BLOCK: owners, "word": pc.list_flatten(words)})
-
-    needs = texts.mapInArrow(words_used, f"{BLOCK} int, word string").distinct()
+    needs = texts.mapInArrow(_words_used, f"{BLOCK} int, word string").distinct()
     supplies = supply_blocks(needs, word_vectors, "word", blocks)
     return apply_to_blocks(texts, supplies, blocks, _embed, EMBEDDINGS)
 
 
+def _words_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in slices(pa.Table.from_batches([batch]), _ENCODED_TEXTS):
+            words = _words(some["overview"].combine_chunks())
+            owners = some[BLOCK].take(pc.list_parent_indices(words))
+            yield from pa.table({BLOCK: owners, "word": pc.list_flatten(words)}).to_batches()
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     runs = pc.split_pattern_regex(texts.fill_null(""), _NOT_LETTERS)
     coded = pc.list_flatten(runs).dictionary_encode()

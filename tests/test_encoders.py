@@ -1,8 +1,10 @@
 """Text encoders, with tiny models that are made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from recolake.operators.blocks import BLOCK
 from recolake.plans import embeddings
 from recolake.plans.embeddings import word_vector_encoder
 from recolake.settings import Settings
@@ -101,3 +103,12 @@ def test_a_model_is_given_a_bounded_number_of_texts_at_a_time(spark, large_data_
     movies = spark.range(0, 1200, 1, 1).selectExpr("id AS movie_id", "string(id) AS overview")
     encoded = dict(embeddings.model_encoder(lambda: encode)(movies).collect())
     assert encoded == {n: [1 - n % 2, n % 2] for n in range(1200)}
+
+
+def test_the_words_for_a_large_model_are_listed_a_few_texts_at_a_time():
+    batch = pa.record_batch({BLOCK: range(5000), "overview": ["Two words"] * 5000})
+    parts = list(embeddings._words_used([batch]))
+    assert max(map(len, parts)) == 2 * embeddings._ENCODED_TEXTS
+    assert [tuple(row.values()) for part in parts for row in part.to_pylist()] == [
+        (block, word) for block in range(5000) for word in ("two", "words")
+    ]
